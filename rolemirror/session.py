@@ -1,0 +1,43 @@
+"""Starting a Spark session, and running independent actions on it side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+SETTINGS = {
+    # Hot join keys are split at run time; see ``operators.joins``.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column takes longer than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Return a session with the recommended settings, which ``settings`` may override."""
+    builder = SparkSession.builder.appName("rolemirror").config(map=SETTINGS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(
+    spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]
+) -> dict[str, Result]:
+    """Call ``action`` for all names at once, so that one job's tail doesn't idle the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = {
+            name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
+        }
+    return {name: future.result() for name, future in running.items()}

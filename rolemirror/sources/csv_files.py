@@ -1,0 +1,155 @@
+"""Reading CSV extracts in file order, and writing CSV files that keep every value intact."""
+
+from __future__ import annotations
+
+import csv
+import io
+import posixpath
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from rolemirror.functions.csv_text import csv_record
+from rolemirror.sources import filesystem
+from rolemirror.sources.filesystem import Entry
+from rolemirror.sources.layouts import Layout
+
+CRLF = "\r\n"
+FINISHED_MARKER = "_SUCCESS"
+
+_MAX_HEADER_BYTES = 64 << 10
+_PART_NAME = re.compile(r"part-(\d+)(?:\.csv|-.+\.txt)")
+# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
+_ROW_BITS = 33
+
+
+class ExtractError(ValueError):
+    """An extract is absent, empty, or lacks a column that is needed."""
+
+
+def _place_in_partition() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+
+
+@dataclass(frozen=True)
+class Extract:
+    """A CSV file, or a folder of parts with one header, whose header has been checked."""
+
+    spark: SparkSession
+    layout: Layout
+    files: Sequence[Entry]
+    header: Sequence[str]
+    line_end: str
+
+    def read(self) -> DataFrame:
+        """The layout's columns as text, and a ``line_no`` that rises in file order.
+
+        Only an empty field is null. Parts are read in parallel, and count in order of name. A
+        record with the wrong number of fields fails the read, since a guess could revoke access.
+        """
+        are_distinct = len({name.lower() for name in self.header}) == len(self.header)
+        numbered = [f"field_{position}" for position in range(len(self.header))]
+        names = self.header if are_distinct else numbered
+        records = self.spark.read.csv(
+            [file.path for file in self.files],
+            schema=StructType([StructField(name, StringType()) for name in names]),
+            sep=self.layout.separator,
+            # With the line end left to detection, line breaks inside values would be rewritten.
+            lineSep=self.line_end,
+            header=True,
+            enforceSchema=not are_distinct,
+            multiLine=True,
+            escape='"',
+            mode="FAILFAST",
+        )
+        placed = records.select("*", "_metadata.file_name", _place_in_partition())
+        placed = placed.toDF(*numbered, "file_name", "line_no")
+        columns = [
+            F.col(numbered[position]).alias(name)
+            for name, position in self.layout.positions(self.header).items()
+        ]
+        return self._in_part_order(placed).select("line_no", *columns)
+
+    def _in_part_order(self, placed: DataFrame) -> DataFrame:
+        """Put each part's rank into the high bits of ``line_no``."""
+        if len(self.files) == 1:
+            return placed
+        names = F.split(F.lit("/".join(file.name for file in self.files)), "/")
+        ranks = self.spark.range(1).select(F.posexplode(names).alias("rank", "file_name"))
+        # Spark reports file names percent-encoded, with plus signs left as they are.
+        decoded = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+        line_no = F.shiftleft(F.col("rank").cast("bigint"), _ROW_BITS) + F.col("line_no")
+        ranked = placed.withColumn("file_name", decoded).join(ranks, "file_name", "left")
+        return ranked.withColumn("line_no", line_no)
+
+
+def open_extract(spark: SparkSession, path: str, layout: Layout) -> Extract:
+    """Find an extract and check its header, without reading its records.
+
+    Raises:
+        ExtractError: If there is no file, no header, or no place for one of the layout's columns.
+    """
+    files = [file for file in filesystem.list_entries(spark, path) if file.is_data and file.size]
+    if not files:
+        raise ExtractError(f"{path} is missing or empty")
+    start = filesystem.read_bytes(spark, files[0].path, _MAX_HEADER_BYTES)
+    text = io.StringIO(start.decode("utf-8-sig", errors="replace"), newline="")
+    header = next(filter(None, csv.reader(text, delimiter=layout.separator)), [])
+    missing = [
+        f"{name} ({layout.columns[name]!r})"
+        for name, position in layout.positions(header).items()
+        if position is None
+    ]
+    if missing:
+        raise ExtractError(f"{path} lacks the columns {', '.join(missing)}")
+    line_end = CRLF if text.getvalue().endswith(CRLF, 0, text.tell()) else "\n"
+    return Extract(spark, layout, files, header, line_end)
+
+
+def write_csv(
+    rows: DataFrame,
+    folder: str,
+    headers: Sequence[str] | None = None,
+    separator: str = ",",
+) -> None:
+    """Overwrite a folder of UTF-8 CSV parts, each with the header, minimal quoting and CRLF.
+
+    There is one part per partition, and one with just the header if there are no rows. The marker
+    that ``is_finished`` looks for is written last.
+
+    Raises:
+        FileExistsError: If the folder holds anything but the parts of an earlier call.
+    """
+    spark = rows.sparkSession
+    for entry in filesystem.list_entries(spark, folder):
+        if not (_PART_NAME.fullmatch(entry.name) or entry.name in (FINISHED_MARKER, "_temporary")):
+            raise FileExistsError(f"refusing to overwrite {folder}, which holds {entry.name}")
+
+    header = io.StringIO()
+    csv.writer(header, delimiter=separator, lineterminator=CRLF).writerow(headers or rows.columns)
+    record = csv_record([rows[f"`{name}`"] for name in rows.columns], separator)
+    opening = F.when(_place_in_partition() == 0, header.getvalue()).otherwise("")
+    (
+        rows.select(F.concat(opening, record))
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", 0)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        .text(folder, compression="none", lineSep=CRLF)
+    )
+
+    for entry in filesystem.list_entries(spark, folder):
+        if part := _PART_NAME.fullmatch(entry.name):
+            if not entry.size:
+                filesystem.write_text(spark, entry.path, header.getvalue())
+            name = f"part-{int(part[1]):08d}.csv"
+            filesystem.rename(spark, entry.path, posixpath.join(folder, name))
+    filesystem.write_text(spark, posixpath.join(folder, FINISHED_MARKER), "")
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether ``write_csv`` ran to its end on this folder."""
+    return filesystem.exists(spark, posixpath.join(folder, FINISHED_MARKER))

@@ -1,0 +1,87 @@
+"""Listings and small control files, on whichever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+from typing import Any, NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Entry(NamedTuple):
+    """A file or folder in a listing."""
+
+    path: str
+    size: int
+    modified: int
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return posixpath.basename(self.path)
+
+    @property
+    def is_data(self) -> bool:
+        """Whether Spark would read it; a leading underscore or dot marks a control file."""
+        return not self.name.startswith(("_", "."))
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that serves ``path``, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def list_entries(spark: SparkSession, path: str) -> list[Entry]:
+    """A folder's entries in order of name, a file's own entry, or nothing if the path is absent."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return []
+    return sorted(
+        Entry(status.getPath().toString(), status.getLen(), status.getModificationTime())
+        for status in system.listStatus(location)
+    )
+
+
+def read_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The first ``count`` bytes of a file, or all of a shorter one."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, or replace its contents."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not yet taken."""
+    system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    if system.exists(new_location):
+        raise FileExistsError(new_path)
+    if not system.rename(location, new_location):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    draft = posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}")
+    write_text(spark, draft, text)
+    rename(spark, draft, path)

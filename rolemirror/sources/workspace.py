@@ -1,0 +1,50 @@
+"""Working space in the cluster's shared folder, which outlives any executor."""
+
+from __future__ import annotations
+
+import atexit
+import posixpath
+import shutil
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@cache
+def _local_folder() -> str:
+    """A temporary folder of this process's own, which goes when the process ends."""
+    folder = tempfile.mkdtemp(prefix="rolemirror-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only local sessions can do without."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return _local_folder()
+
+
+def new_folder(spark: SparkSession, label: str = "output") -> str:
+    """An unused path in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return posixpath.join(shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once, into a Parquet table in the shared folder, and continue from that.
+
+    Besides cutting the lineage, this gives later steps column pruning and a true size to plan by.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
