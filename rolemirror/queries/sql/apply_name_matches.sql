@@ -1,0 +1,2 @@
+-- uses: resolve_identities
+SELECT * EXCLUDE (matched_by) FROM resolve_identities

@@ -1,0 +1 @@
+SELECT * FROM target_accounts WHERE role = 'Controller'

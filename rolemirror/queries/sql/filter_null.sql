@@ -1,0 +1 @@
+SELECT * FROM target_accounts WHERE employee_id IS NULL

@@ -1,0 +1 @@
+SELECT * FROM source_centres ORDER BY line_no LIMIT 5

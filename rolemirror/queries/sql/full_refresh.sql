@@ -1,0 +1,2 @@
+-- uses: cost_centre_dim
+SELECT * FROM cost_centre_dim
