@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CRLF = "\r\n"
 BYTE_ORDER_MARK = "\ufeff"
 
 

@@ -12,6 +12,7 @@ import hashlib
 import json
 import logging
 import posixpath
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from rolemirror.plans.identity import search_unmatched
 from rolemirror.plans.name_search import NameSearch
 from rolemirror.plans.provisioning import missing_delegates
 from rolemirror.session import run_together
-from rolemirror.sources.csv_files import open_extract
+from rolemirror.sources.extracts import open_extract
 from rolemirror.sources.layouts import EXTRACTS
 from rolemirror.sources.tables import Tables
 from rolemirror.sources.workspace import materialize
@@ -38,9 +39,12 @@ STEPS = ("load_source", "match_directory", "search_names", "apply_matches", "com
 STATUS_NOTE = "STATUS.json"
 
 
-def extract_paths(week_dir: str, directory_file: str) -> dict[str, str]:
+def extract_paths(
+    week_dir: str, directory_file: str, file_names: Mapping[str, str] | None = None
+) -> dict[str, str]:
     """Where a run expects its extracts. The directory changes rarely, so it lies apart."""
-    paths = {name: posixpath.join(week_dir, f"{name}.csv") for name in EXTRACTS}
+    names = {name: f"{name}.csv" for name in EXTRACTS} | dict(file_names or {})
+    paths = {name: posixpath.join(week_dir, file_name) for name, file_name in names.items()}
     return paths | {"staff_directory": directory_file}
 
 
@@ -51,6 +55,7 @@ def run_weekly_sync(
     output_dir: str,
     config: SyncConfig = DEFAULTS,
     *,
+    file_names: Mapping[str, str] | None = None,
     stop_after: str = STEPS[-1],
     single_part: bool = False,
 ) -> dict[str, int]:
@@ -58,10 +63,11 @@ def run_weekly_sync(
 
     Args:
         spark: The session to run on.
-        week_dir: The folder with the week's five extracts; see ``extract_paths``.
+        week_dir: The folder with the week's five extracts, each a file or a folder of parts.
         directory_file: The staff directory.
         output_dir: Receives ``tables`` and ``reports``.
         config: The settings of the sync.
+        file_names: The paths within ``week_dir`` of any extracts not called ``<extract>.csv``.
         stop_after: The last of ``STEPS`` to take. Stopping after ``search_names`` leaves time to
             look through the candidates before they are applied.
         single_part: Write each report as one file.
@@ -72,7 +78,7 @@ def run_weekly_sync(
     Raises:
         ExtractError: If a file or a needed column is missing. Nothing has been changed then.
     """
-    paths = extract_paths(week_dir, directory_file)
+    paths = extract_paths(week_dir, directory_file, file_names)
     return _WeeklyRun(spark, paths, output_dir, config, single_part).run(stop_after)
 
 

@@ -9,11 +9,11 @@ name that a third of all rows share costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemirror.functions.text import loosened, plain_letters
@@ -24,8 +24,11 @@ from rolemirror.sources.workspace import materialize
 FIELDS = ("email", "id", "first_name", "last_name")
 
 # A pattern is a set of fields, written as a bit mask.
+_BITS = {field: 1 << place for place, field in enumerate(FIELDS)}
 _PATTERNS = range(1 << len(FIELDS))
-_AGREES = np.array([[pattern >> bit & 1 for bit in range(len(FIELDS))] for pattern in _PATTERNS])
+_AGREES = np.array([[bool(pattern & bit) for bit in _BITS.values()] for pattern in _PATTERNS])
+# Values are compared by a hash of 128 bits, held in two columns.
+_KEY = ("key_high", "key_low")
 _MAX_ITERATIONS = 500
 
 
@@ -81,12 +84,14 @@ def link_records(directory: DataFrame, accounts: DataFrame) -> tuple[DataFrame,
     on these as well; the first in the directory is taken. The fitted model is returned too.
     """
     people = _people(directory)
-    person_keys = _keys(people, "firstname", "lastname", F.array("user_id", "hr_id"))
-    account_keys = _keys(accounts, "first_name", "last_name", F.array("employee_id"))
-    groups = person_keys.groupBy("pattern", "key").agg(
+    person_keys = _keys(people, "firstname", "lastname", ["user_id", "hr_id"])
+    account_keys = _keys(accounts, "first_name", "last_name", ["employee_id"])
+    groups = person_keys.groupBy(*_KEY).agg(
         F.count("*").alias("people"), F.min("line_no").alias("directory_line_no")
     )
-    meetings = materialize(inner_join(account_keys, groups.hint("merge"), ["pattern", "key"]), "meetings")
+    # The hint keeps Spark from broadcasting a side whose size it estimates before the explosion.
+    met = inner_join(account_keys, groups.hint("merge"), _KEY)
+    meetings = materialize(met.drop(*_KEY), "meetings")
 
     totals = meetings.groupBy("pattern").agg(F.sum(F.col("people").cast("decimal(28, 0)")))
     at_least = {pattern: int(count) for pattern, count in totals.collect()}
@@ -127,7 +132,7 @@ def _rate(count: np.ndarray, total: float) -> np.ndarray:
 
 
 def _fields_of(pattern: int) -> list[str]:
-    return [field for field, agrees in zip(FIELDS, _AGREES[pattern]) if agrees]
+    return [field for field, bit in _BITS.items() if pattern & bit]
 
 
 def _people(directory: DataFrame) -> DataFrame:
@@ -136,27 +141,25 @@ def _people(directory: DataFrame) -> DataFrame:
     return numbered.unionByName(directory.where("hr_id IS NULL"))
 
 
-def _keys(rows: DataFrame, first_name: str, last_name: str, ids: Column) -> DataFrame:
-    """For each row and each pattern whose fields it has, their values as one ``key``.
+def _keys(rows: DataFrame, first_name: str, last_name: str, ids: Sequence[str]) -> DataFrame:
+    """For each row and each pattern whose fields it has, a key that stands for their values.
 
     A row with two ids has two keys in the patterns that include the id.
     """
-    known_ids = F.array_distinct(F.filter(F.transform(ids, lambda id_: loosened(id_)), lambda id_: id_ != ""))
-    values = rows.select(
+    known_ids = F.array_except(F.array(*map(loosened, ids)), F.lit(["", None]))
+    cleaned = rows.select(
         "line_no",
         F.nullif(loosened("email"), F.lit("")).alias("email"),
         plain_letters(first_name).alias("first_name"),
         plain_letters(last_name).alias("last_name"),
         F.posexplode_outer(known_ids).alias("id_place", "id"),
-    ).withColumn("pattern", F.explode(F.lit(list(_PATTERNS[1:]))))
-
-    def includes(field: str) -> Column:
-        return F.getbit("pattern", F.lit(FIELDS.index(field))) == 1
-
-    # Each value is preceded by its length, so that different values never run together.
-    parts = [
-        F.when(includes(field), F.concat(F.length(field).cast("string"), F.lit(":"), field)).otherwise("")
-        for field in FIELDS
-    ]
-    once = includes("id") | ~F.col("id_place").eqNullSafe(1)
-    return values.where(once).select("line_no", "pattern", F.concat(*parts).alias("key")).dropna()
+    )
+    absent = " + ".join(f"if({field} IS NULL, {bit}, 0)" for field, bit in _BITS.items())
+    values = ", ".join(f"if(pattern & {bit} = 0, NULL, {field})" for field, bit in _BITS.items())
+    halves = [f"xxhash64({seed}, pattern, {values}) AS {name}" for seed, name in enumerate(_KEY)]
+    return (
+        cleaned.selectExpr("*", f"{absent} AS absent")
+        .withColumn("pattern", F.explode(F.lit(list(_PATTERNS[1:]))))
+        .where(f"pattern & absent = 0 AND (pattern & {_BITS['id']} > 0 OR nvl(id_place, 0) = 0)")
+        .selectExpr("line_no", "pattern", *halves)
+    )

@@ -16,7 +16,7 @@ from itertools import accumulate, combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.operators.joins import spread
+from rolemirror.operators.partitions import spread
 
 _SEGMENTS = 8
 

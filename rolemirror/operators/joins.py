@@ -57,12 +57,3 @@ def flag_present(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     """Add the column ``flag``, which is true if the row's key occurs in ``others``, else false."""
     present = others.select(*keys).distinct().withColumn(flag, F.lit(True))
     return left_lookup(rows, present, keys).withColumn(flag, F.isnotnull(flag))
-
-
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Deal rows out over all shuffle partitions, ahead of a step that multiplies them.
-
-    Spark sizes tasks by their input, and would leave such a step to too few of them.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, unique_key)

@@ -14,7 +14,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.operators.joins import left_lookup, spread
+from rolemirror.operators.joins import left_lookup
+from rolemirror.operators.partitions import spread
 from rolemirror.sources.workspace import materialize
 
 # Beyond this many trigrams a string meets others on single ones, as its pairs would be too many.
@@ -38,20 +39,16 @@ def similar_pairs(rows: DataFrame, column: str, threshold: float) -> DataFrame:
     smaller = _signatures(sets, share, 2 * share / (1 + share), "a")
     larger = _signatures(sets, share, share, "b")
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    least_difference = F.greatest(F.expr("bit_count(sketch_a ^ sketch_b)"), size_b - size_a)
-    could_qualify = size_a + size_b - least_difference >= 2 * _at_least(
-        share / (1 + share), size_a + size_b
-    )
+    sizes = size_a + size_b
+    least_unshared = F.greatest(F.expr("bit_count(sketch_a ^ sketch_b)"), size_b - size_a)
+    could_qualify = sizes - least_unshared >= 2 * _at_least(share / (1 + share), sizes)
     is_ordered = (size_a < size_b) | ((size_a == size_b) & (F.col("text_a") < F.col("text_b")))
-    candidates = (
-        larger.join(smaller.hint("merge"), "signature")
-        .where(could_qualify & is_ordered)
-        .select("text_a", "text_b", "size_a", "size_b")
-        .distinct()
-    )
+    # The hint keeps Spark from broadcasting a side whose size it estimates before the explosion.
+    met = larger.join(smaller.hint("merge"), "signature").where(could_qualify & is_ordered)
+    candidates = met.groupBy("text_a", "text_b").agg(F.max(sizes).alias("sizes"))
 
     common = F.col("common")
-    either = size_a + size_b - common
+    either = F.col("sizes") - common
     shared = F.size(F.array_intersect(_trigrams("text_a"), _trigrams("text_b")))
     verified = candidates.withColumn("common", shared).where(common >= _at_least(share, either))
     return verified.select("text_a", "text_b", (common / either).alias("similarity")).unionByName(
@@ -60,8 +57,7 @@ def similar_pairs(rows: DataFrame, column: str, threshold: float) -> DataFrame:
 
 
 def _trigrams(text: str) -> Column:
-    starts = F.sequence(F.lit(1), F.length(text) - 2)
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, 3)))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
 def _at_least(share: Fraction, count: Column) -> Column:

@@ -17,14 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolemirror.functions.text import fold_case
-from rolemirror.operators.joins import inner_join, semi_join, spread
+from rolemirror.operators.joins import inner_join, semi_join
+from rolemirror.operators.partitions import spread, spread_if_few_files
 
 WILDCARD = "."
 MAX_BROADCAST_BYTES = 32 << 20
 
 # Every word is probed once per width, so anchors are cut to a few widths. Zero is for needles
 # without a letter, which have to be tried at every position.
-_ANCHOR_WIDTHS = (0, 1, 2, 4, 8)
+_ANCHOR_WIDTHS = (8, 4, 2, 1, 0)
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -40,46 +41,50 @@ def substring_join(
     """Return ``(needle, row_id)`` once for each needle that occurs in a text column of a row.
 
     Args:
-        needles: Has the column ``needle``, passed through ``fold_case``. It is read three times, so
-            it should be stored. Null and empty needles match nothing.
+        needles: Has the column ``needle``, passed through ``fold_case``; a null matches nothing. It
+            is read three times, so it should be stored.
         rows: The table to search, ignoring case.
         row_id: The column that identifies a row.
-        text_columns: The columns to search, each on its own.
+        text_columns: The columns to search, each on its own. Name first the one that tends to
+            contain the others, which then need no search of their own.
         wildcards: Whether a dot in a needle stands for any one character but a line feed.
         max_broadcast_bytes: Needles up to this measured size are sent to the texts. Beyond it,
             anchors are looked up once per distinct word and everything is joined by shuffle.
     """
-    needles = needles.select("needle").where("needle <> ''")
-    anchored = needles.withColumn("anchor", _anchor(F.col("needle")))
+    needles = needles.select("needle").where("needle IS NOT NULL")
+    anchored = needles.withColumn("anchor", _anchor("needle"))
     size, widths = anchored.agg(
         F.sum(F.octet_length("needle") + _ROW_OVERHEAD_BYTES),
         F.sort_array(F.collect_set(F.length("anchor"))),
     ).first()
     shapes = _shapes(anchored, wildcards)
-    words = _texts(rows, row_id, text_columns).withColumn("word", F.explode(_words("text")))
+    words = _words(spread_if_few_files(rows, row_id), row_id, text_columns)
+    words = words.where(F.length("word") >= min(widths, default=0))
 
     if (size or 0) <= max_broadcast_bytes:
-        hits = _fragments(words, widths).join(F.broadcast(shapes), "anchor")
+        hits = _fragments(words, widths).join(F.broadcast(shapes), "anchor_hash")
         found = _windows(hits, row_id).join(F.broadcast(needles), "needle", "left_semi")
     else:
-        vocabulary = spread(words.select("word").distinct(), "word")
-        word_shapes = inner_join(_fragments(vocabulary, widths), shapes.hint("merge"), ["anchor"])
+        # The hints keep Spark from broadcasting a side whose size it estimates before an explosion.
+        vocabulary = _fragments(spread(words.select("word").distinct(), "word"), widths)
+        word_shapes = vocabulary.join(shapes.hint("merge"), "anchor_hash")
         hits = inner_join(words, word_shapes.hint("merge"), ["word"])
         found = semi_join(_windows(hits, row_id), needles, ["needle"])
     return found.distinct()
 
 
-def _words(text: Column | str) -> Column:
-    """The distinct runs of letters, and the empty word, which carries the empty anchor."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+|\z"), 0))
+def _spaced(text: Column | str) -> Column:
+    """A text of the same length in which all but the letters are spaces."""
+    return F.regexp_replace(text, r"\P{L}", " ")
 
 
-def _anchor(needle: Column) -> Column:
+def _anchor(needle: str) -> Column:
     """The start of the needle's longest word, at the greatest width that fits."""
     sized = F.transform(
-        _words(needle), lambda word: F.struct(F.length(word).alias("size"), word.alias("word"))
+        F.split(_spaced(needle), " "),
+        lambda word: F.struct(F.length(word).alias("size"), word.alias("word")),
     )
-    fitting = "|".join(f".{{{width}}}" for width in reversed(_ANCHOR_WIDTHS))
+    fitting = "|".join(f".{{{width}}}" for width in _ANCHOR_WIDTHS)
     return F.regexp_extract(F.array_max(sized)["word"], fitting, 0)
 
 
@@ -90,49 +95,51 @@ def _shapes(anchored: DataFrame, wildcards: bool) -> DataFrame:
         lambda place: F.lit(wildcards) & (F.substring("needle", place, 1) == WILDCARD),
     )
     return anchored.select(
-        "anchor",
+        F.xxhash64("anchor").alias("anchor_hash"),
         (F.position("anchor", "needle") - 1).alias("lead"),
         F.length("needle").alias("size"),
         masked.alias("masked"),
     ).distinct()
 
 
-def _texts(rows: DataFrame, row_id: str, text_columns: Sequence[str]) -> DataFrame:
-    """A row per folded text, except those within another text of the same row, which add no hit."""
-    folded = rows.select(row_id, F.array(*map(fold_case, text_columns)).alias("texts"))
-
-    def is_outermost(text: Column) -> Column:
-        covers = F.exists("texts", lambda other: (other != text) & F.contains(other, text))
-        return text.isNotNull() & ~covers.eqNullSafe(True)
-
-    return folded.select(row_id, F.explode(F.filter("texts", is_outermost)).alias("text"))
+def _words(rows: DataFrame, row_id: str, text_columns: Sequence[str]) -> DataFrame:
+    """A row per ``word`` of each folded ``text``, with the number of characters ``ahead`` of it."""
+    folded = rows.select(row_id, *[fold_case(name).alias(name) for name in text_columns])
+    first, *others = text_columns
+    further = [F.when(F.contains(first, name), None).otherwise(F.col(name)) for name in others]
+    return (
+        folded.select(row_id, F.explode(F.array(first, *further)).alias("text"))
+        .withColumn("spaced", _spaced("text"))
+        .select("*", F.posexplode(F.split("spaced", " ")).alias("index", "word"))
+        .selectExpr(
+            row_id,
+            "text",
+            "word",
+            "length(substring_index(spaced, ' ', index + 1)) - length(word) AS ahead",
+        )
+    )
 
 
 def _fragments(words: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Add as ``anchor`` each stretch of ``word`` that has one of the widths."""
-    width, length = F.col("width"), F.length("word")
+    """Add the ``start`` and the hash of each stretch of ``word`` that has one of the widths."""
     return (
         words.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-        .where(width.between(F.least(length, F.lit(1)), length))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), length - width + 1)))
-        .withColumn("anchor", F.substring("word", F.col("start"), width))
-        .drop("width", "start")
+        .where("width <= length(word)")
+        .selectExpr("*", "explode(sequence(1, length(word) - width + 1)) AS start")
+        .selectExpr("*", "xxhash64(substring(word, start, width)) AS anchor_hash")
     )
 
 
 def _windows(hits: DataFrame, row_id: str) -> DataFrame:
-    """Cut each hit's shape out of its text wherever the anchor fits, masked, as ``needle``."""
-    start, size = F.col("start"), F.col("size")
-    last_start = F.length("text") - size + 1
+    """Cut each hit's shape out of its text, and mask it, as ``needle``.
+
+    A window with a line feed at a wildcard becomes the empty needle, which every text contains.
+    """
 
     def mask(window: Column, place: Column) -> Column:
         masked = F.overlay(window, F.lit(WILDCARD), place)
         return F.when(F.substring(window, place, 1) != "\n", masked)
 
-    window = F.aggregate("masked", F.substring("text", start, size), mask)
-    return (
-        hits.where(last_start >= 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .where(F.substring("text", start + F.col("lead"), F.length("anchor")) == F.col("anchor"))
-        .select(window.alias("needle"), row_id)
-    )
+    window = F.aggregate("masked", F.expr("substring(text, ahead + start - lead, size)"), mask)
+    within_text = hits.where("ahead + start - lead BETWEEN 1 AND length(text) - size + 1")
+    return within_text.select(F.coalesce(window, F.lit("")).alias("needle"), row_id)

@@ -1,7 +1,7 @@
 """What the archive of weekly files says about assignments over time.
 
-Each assignment is reduced to the set of weeks that have it. The calendar bounds that set, so one
-aggregation replaces both the week-against-week joins and the windows.
+Each assignment is reduced to one bit per archived week. So a single aggregation with a state of
+fixed size replaces both week-against-week joins and windows, however often an assignment is named.
 """
 
 from __future__ import annotations
@@ -14,15 +14,26 @@ from rolemirror.plans.roster import ASSIGNMENT_KEY, usable_mentions
 
 
 def _weeks_held(archive: DataFrame, config: SyncConfig) -> DataFrame:
-    weeks = F.collect_set("week_date").alias("held")
-    return usable_mentions(archive, config).groupBy(*ASSIGNMENT_KEY).agg(weeks)
+    """Each assignment, the archive's ``calendar``, and its places in it, rising, as ``held``."""
+    # A week counts as soon as it has a line, even one that names nobody.
+    weeks = sorted(week for (week,) in archive.select("week_date").distinct().collect())
+    calendar = F.lit(weeks).cast("array<date>")
+    numbered = archive.withColumn("week_no", F.array_position(calendar, F.col("week_date")))
+    words = [
+        F.expr(f"bit_or(if(week_no div 64 = {word}, shiftleft(1L, week_no % 64), 0L))")
+        for word in range(len(weeks) // 64 + 1)
+    ]
+    held = F.expr("filter(sequence(0, size(calendar)), n -> getbit(bits[int(n / 64)], n % 64) = 1)")
+    return (
+        usable_mentions(numbered, config)
+        .groupBy(*ASSIGNMENT_KEY)
+        .agg(F.array(*words).alias("bits"), calendar.alias("calendar"))
+        .withColumn("held", held)
+    )
 
 
 def _periods(archive: DataFrame, config: SyncConfig) -> DataFrame:
     """The unbroken runs of each assignment. ``opens`` is the number of a run's first week."""
-    # A week counts as soon as it has a line, even one that names nobody.
-    calendar = archive.agg(F.sort_array(F.collect_set("week_date"))).scalar()
-    held = F.sort_array(F.transform("held", lambda week: F.array_position("calendar", week)))
     following = F.transform("held", lambda number: number + 1)
     runs = F.arrays_zip(
         F.array_except("held", following).alias("opens"),
@@ -30,8 +41,6 @@ def _periods(archive: DataFrame, config: SyncConfig) -> DataFrame:
     )
     return (
         _weeks_held(archive, config)
-        .withColumn("calendar", calendar)
-        .withColumn("held", held.cast("array<int>"))
         .select(*ASSIGNMENT_KEY, "calendar", F.inline(runs))
         .withColumn("valid_from", F.try_element_at("calendar", "opens"))
         .withColumn("valid_to", F.try_element_at("calendar", "closes"))
@@ -59,7 +68,9 @@ def pending_assignment_age(
 ) -> DataFrame:
     """For each assignment that the target lacks, since when and in how many weeks it was wanted."""
     ages = _weeks_held(archive, config).selectExpr(
-        *ASSIGNMENT_KEY, "bigint(size(held)) AS weeks_wanted", "array_min(held) AS first_week"
+        *ASSIGNMENT_KEY,
+        "bigint(size(held)) AS weeks_wanted",
+        "element_at(calendar, held[0]) AS first_week",
     )
     lacking = pending.select(*ASSIGNMENT_KEY, "username")
     return lacking.join(ages, list(ASSIGNMENT_KEY), "left").fillna({"weeks_wanted": 0})

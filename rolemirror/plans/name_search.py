@@ -9,12 +9,11 @@ from rolemirror.config import DEFAULTS, SyncConfig
 from rolemirror.functions.people import has_main_suffix, is_open, name_pattern
 from rolemirror.functions.text import fold_case
 from rolemirror.operators.joins import inner_join, left_lookup
-from rolemirror.operators.rows import keep_last
 from rolemirror.operators.substring_join import substring_join
 from rolemirror.sources.workspace import materialize
 
-# The columns of an account in which names are looked for.
-SEARCHED_COLUMNS = ("email", "username", "first_name", "last_name", "employee_id")
+# The columns of an account in which names are looked for. The first tends to contain the next.
+SEARCHED_COLUMNS = ("username", "email", "first_name", "last_name", "employee_id")
 
 
 def main_accounts(accounts: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
@@ -51,14 +50,13 @@ class NameSearch:
     ) -> None:
         self._config = config
         self._people = name_patterns(people, config).withColumn("needle", fold_case("name_pattern"))
-        searched = accounts.select("line_no", *SEARCHED_COLUMNS)
-        found = substring_join(self._people, searched, "line_no", SEARCHED_COLUMNS, wildcards=True)
-        hits = found.join(searched, "line_no")
+        self._accounts = accounts.select("line_no", *SEARCHED_COLUMNS)
+        hits = substring_join(self._people, accounts, "line_no", SEARCHED_COLUMNS, wildcards=True)
         self._hits = materialize(hits, "name-hits") if reuse else hits
 
     def candidates(self) -> DataFrame:
         """A row per person and matching account row."""
-        return inner_join(self._people, self._hits, ["needle"]).drop("needle")
+        return self._paired(self._hits)
 
     def unexpected_usernames(self) -> DataFrame:
         """The candidates whose username doesn't look like that of a main account."""
@@ -73,9 +71,9 @@ class NameSearch:
         hits = self._hits
         if self._config.unique_matches_only:
             unambiguous = self._emails().where("candidate_emails = 1").select("needle", "email")
-            hits = inner_join(hits, unambiguous, ["needle", "email"])
-        chosen = keep_last(hits, ["needle"], "line_no")
-        return inner_join(self._people, chosen, ["needle"]).selectExpr(
+            hits = inner_join(self._with_accounts(hits), unambiguous, ["needle", "email"])
+        last = hits.groupBy("needle").agg(F.max("line_no").alias("line_no"))
+        return self._paired(last).selectExpr(
             "user_id",
             "last_name AS lastname",
             "first_name AS firstname",
@@ -104,8 +102,14 @@ class NameSearch:
             F.count_if(F.isnull("accounts")).alias("remaining"),
         )
 
+    def _with_accounts(self, hits: DataFrame) -> DataFrame:
+        return hits.join(self._accounts, "line_no")
+
+    def _paired(self, hits: DataFrame) -> DataFrame:
+        return inner_join(self._people, self._with_accounts(hits), ["needle"]).drop("needle")
+
     def _emails(self) -> DataFrame:
-        emails = self._hits.select("needle", "email").where("email IS NOT NULL").distinct()
+        emails = self._with_accounts(self._hits).select("needle", "email").dropna().distinct()
         return emails.groupBy("needle").agg(
             F.count("*").alias("candidate_emails"), F.min("email").alias("email")
         )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolemirror.functions.csv_text import field_value, split_fields, split_records
+from rolemirror.operators.partitions import spread_if_few_files
 from rolemirror.sources.layouts import INBOX_KINDS, Layout
 
 WRONG_FIELD_COUNT = "wrong_field_count"
@@ -37,7 +38,7 @@ def _positions(layout: Layout) -> Column:
 
 
 def parse_files(files: DataFrame, layouts: Mapping[str, Layout] = INBOX_KINDS) -> DataFrame:
-    """Split files of any mix of kinds into records, in one pass and without a shuffle.
+    """Split files of any mix of kinds into records, in one pass.
 
     There is a row per data record, numbered by ``record_no``. A file that is rejected as a whole,
     or has only a header, gives one row without a number. ``reason`` says why a file or record is
@@ -61,7 +62,8 @@ def parse_files(files: DataFrame, layouts: Mapping[str, Layout] = INBOX_KINDS) -
     records = by_kind(lambda layout: split_records("file_text", layout.separator))
     data_records = F.when(F.isnull("reason"), F.slice("records", 2, F.size("records")))
     numbered = (
-        files.withColumn("records", records)
+        spread_if_few_files(files, "file_id")
+        .withColumn("records", records)
         .withColumn("header", F.transform(fields(F.get("records", 0)), field_value))
         .withColumns({"positions": by_kind(_positions), "width": F.size("header")})
         .withColumn("reason", file_reason)

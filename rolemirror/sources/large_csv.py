@@ -1,0 +1,66 @@
+"""Reading one large CSV file in many tasks, although its values may hold line breaks.
+
+Spark gives such a file to a single task, because a task that starts in the middle can't tell
+whether it is inside quotes. Counting tells it: a quoted line break makes both the first and the
+last line of its record hold an odd number of quotes. So the file is read as plain lines, the odd
+ones are counted per split, and the lines from each odd one to the next are put back together.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rolemirror.sources.workspace import materialize
+
+# A record of more lines than this is taken for the effect of a stray quote.
+MAX_RECORD_LINES = 100_000
+
+_SPLIT = ["file_name", "file_block_start"]
+
+
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each ``record`` as written, with its ``file_name`` and the ``line_no`` of its first line.
+
+    Empty lines are left out. A quote that is never closed fails the read.
+    """
+    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
+        *[f"_metadata.{name}" for name in _SPLIT],
+        "value",
+        "monotonically_increasing_id() AS place",
+        "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 AS odd",
+    )
+    earlier_splits = Window.partitionBy("file_name").orderBy("file_block_start")
+    offsets = (
+        lines.groupBy(_SPLIT)
+        .agg(F.count("*").alias("lines"), F.sum("odd").alias("odd"))
+        .select(
+            *_SPLIT,
+            (F.sum("lines").over(earlier_splits) - F.col("lines")).alias("lines_before"),
+            (F.sum("odd").over(earlier_splits) - F.col("odd")).alias("odd_before"),
+        )
+    )
+    in_split = Window.partitionBy(_SPLIT).orderBy("place")
+    numbered = lines.join(materialize(offsets, "splits"), _SPLIT).select(
+        "file_name",
+        "value",
+        "odd",
+        (F.col("lines_before") + F.row_number().over(in_split)).alias("line_no"),
+        (F.col("odd_before") + F.sum("odd").over(in_split) - F.col("odd")).alias("odd_before"),
+    )
+    numbered = materialize(numbered, "lines")
+
+    is_whole = F.expr("odd = 0 AND odd_before % 2 = 0")
+    pieces = numbered.where(~is_whole).groupBy("file_name", F.expr("odd_before div 2"))
+    first_line = F.min("line_no").alias("line_no")
+    is_broken = (F.sum("odd") != 2) | (F.count("*") > MAX_RECORD_LINES)
+    if broken := pieces.agg(first_line, is_broken.alias("is_broken")).where("is_broken").first():
+        raise ValueError(f"unclosed quote in line {broken.line_no} of {broken.file_name}")
+
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    rejoined = pieces.agg(first_line, F.array_join(in_order, "\n").alias("value"))
+    records = numbered.where(is_whole).unionByName(rejoined, allowMissingColumns=True)
+    record = F.regexp_replace("value", r"\r\z", "").alias("record")
+    return records.select("file_name", "line_no", record).where("record <> ''")

@@ -1,16 +1,63 @@
-"""A folder of named CSV reports."""
+"""Writing CSV that keeps every value intact, and folders of named reports."""
 
 from __future__ import annotations
 
+import csv
+import io
 import posixpath
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rolemirror.functions.csv_text import CRLF, csv_record
+from rolemirror.operators.partitions import place_in_partition
 from rolemirror.sources import filesystem
-from rolemirror.sources.csv_files import is_finished, open_extract, write_csv
+from rolemirror.sources.extracts import open_extract
 from rolemirror.sources.layouts import Layout
 
+FINISHED_MARKER = "_SUCCESS"
+
+_PART_NAME = re.compile(r"part-(\d+)(?:\.csv|-.+\.txt)")
+
+
+def write_csv(
+    rows: DataFrame, folder: str, headers: Sequence[str] | None = None, separator: str = ","
+) -> None:
+    """Overwrite a folder of UTF-8 CSV parts, each with the header, minimal quoting and CRLF.
+
+    There is one part per partition, and one with just the header if there are no rows.
+    ``FINISHED_MARKER`` is written last.
+
+    Raises:
+        FileExistsError: If the folder holds anything but the parts of an earlier call.
+    """
+    spark = rows.sparkSession
+    for entry in filesystem.list_entries(spark, folder):
+        if not (_PART_NAME.fullmatch(entry.name) or entry.name in (FINISHED_MARKER, "_temporary")):
+            raise FileExistsError(f"refusing to overwrite {folder}, which holds {entry.name}")
+
+    header = io.StringIO()
+    csv.writer(header, delimiter=separator, lineterminator=CRLF).writerow(headers or rows.columns)
+    record = csv_record([F.col(f"`{name}`") for name in rows.columns], separator)
+    opening = F.when(place_in_partition() == 0, header.getvalue()).otherwise("")
+    (
+        rows.select(F.concat(opening, record))
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", 0)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        .text(folder, compression="none", lineSep=CRLF)
+    )
+
+    for entry in filesystem.list_entries(spark, folder):
+        if part := _PART_NAME.fullmatch(entry.name):
+            if not entry.size:
+                filesystem.write_text(spark, entry.path, header.getvalue())
+            name = f"part-{int(part[1]):08d}.csv"
+            filesystem.rename(spark, entry.path, posixpath.join(folder, name))
+    filesystem.write_text(spark, posixpath.join(folder, FINISHED_MARKER), "")
+
 
 class ReportFolder:
     """Reports in ``<folder>/<name>/part-*.csv``.
@@ -41,7 +88,7 @@ class ReportFolder:
 
     def is_finished(self, name: str) -> bool:
         """Whether a report is there and was written to its end."""
-        return is_finished(self.spark, self.path(name))
+        return filesystem.exists(self.spark, posixpath.join(self.path(name), FINISHED_MARKER))
 
     def read(self, name: str, headers: Mapping[str, str]) -> DataFrame:
         """Read a finished report back, given the header of each column to return."""
