@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar="EXTRACT=PATH",
         help="where an extract lies within the week's folder",
     )
-    sync.add_argument("--stop-after", choices=STEPS, default=STEPS[-1], help="the last step to take")
+    sync.add_argument("--stop-after", choices=STEPS, default=STEPS[-1], help="the last step")
     sync.add_argument("--single-part", action="store_true", help="write each report as one file")
     sync.set_defaults(command=_sync)
 

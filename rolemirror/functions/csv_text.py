@@ -41,16 +41,14 @@ def field_value(field: Column) -> Column:
     return F.nullif(F.when(is_quoted, inner).otherwise(field), F.lit(""))
 
 
-def csv_record(values: Sequence[Column], separator: str = ",") -> Column:
-    """One record without line end, with quotes only where a value needs them."""
-    special = rf'["\r\n{re.escape(separator)}]'
-    quote, doubled, empty = F.lit('"'), F.lit('""'), F.lit("")
+def csv_record(columns: Sequence[str], separator: str = ",") -> Column:
+    """The columns as one record without line end, with quotes only where a value needs them."""
 
-    def as_field(value: Column) -> Column:
-        text = F.coalesce(value.cast("string"), empty)
-        quoted = F.concat(quote, F.replace(text, quote, doubled), quote)
-        return F.when(text.rlike(special), quoted).otherwise(text)
+    def as_field(column: str) -> Column:
+        text = f"nvl(string(`{column}`), '')"
+        is_special = " OR ".join(f"contains({text}, char({ord(c)}))" for c in f'"{CRLF}{separator}')
+        return F.expr(f"""if({is_special}, '"' || replace({text}, '"', '""') || '"', {text})""")
 
-    record = F.concat_ws(separator, *map(as_field, values))
+    record = F.concat_ws(separator, *map(as_field, columns))
     # A record of one empty field needs quotes, or it would be taken for an empty line.
-    return record if len(values) > 1 else F.coalesce(F.nullif(record, empty), doubled)
+    return record if len(columns) > 1 else F.when(record == "", '""').otherwise(record)

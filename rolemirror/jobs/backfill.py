@@ -78,9 +78,9 @@ class WeeklySnapshots:
             return self._spark.read.schema(schema).parquet(folder)
 
         stored = run_together(self._spark, store, tables)
-        malformed = people_mentions(lines, config).where("user_id IS NULL")
+        entries = people_mentions(lines, config).where("user_id IS NULL")
         counted = {_COUNTED_AS[table]: rows for table, rows in stored.items()}
-        counted["malformed"] = malformed.select("week_date", "line_no", "role", "list_pos").distinct()
+        counted["malformed"] = entries.select("week_date", "line_no", "role", "list_pos").distinct()
         totals = [F.count_if(F.col("counted") == name).alias(name) for name in counted]
         counts = union_labelled(counted, "counted").groupBy("week_date").agg(*totals)
 

@@ -38,7 +38,8 @@ def _with_evidence(pairs: DataFrame, config: SyncConfig) -> tuple[DataFrame, lis
     """Add categories that describe how a person and an account agree, and return their names."""
     fullname, suffix = F.lower("fullname"), config.contractor_suffix.lower()
     address = F.lower(F.coalesce("email", "username"))
-    mailbox, domain = F.substring_index(address, "@", 1), F.regexp_extract(address, r"@([^_\s]*)", 1)
+    mailbox = F.substring_index(address, "@", 1)
+    domain = F.regexp_extract(address, r"@([^_\s]*)", 1)
     spellings = {
         "_person": plain_letters(drop_suffix(fullname, suffix)),
         "_account": plain_letters(F.concat_ws("", "first_name", "last_name")),
@@ -116,7 +117,7 @@ class ConfirmationModel:
         return scored.select(*pairs.columns, chance.alias(column))
 
     def rank(self, candidates: DataFrame) -> DataFrame:
-        """Score each person's candidates and number them from the likeliest; later lines win ties."""
+        """Number each person's candidates from the likeliest down; a later line wins a tie."""
         scored = self.score(candidates, "score").select("user_id", "line_no", "username", "score")
         ranked = rank_descending(
             materialize(scored, "scores"), "user_id", "score", "line_no", "candidate_rank"

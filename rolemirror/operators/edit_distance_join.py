@@ -10,7 +10,7 @@ it is, and as a signature covers most of the string, a shared first name is not
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate, combinations, product
 
 from pyspark.sql import DataFrame
@@ -41,27 +41,26 @@ def edit_distance_join(
     return candidates.select(left_key, right_key, distance).where("distance >= 0")
 
 
-def _signatures(rows: DataFrame, key: str, growths: Iterable[Sequence[int]]) -> DataFrame:
+def _signatures(rows: DataFrame, key: str, growths: Sequence[Sequence[int]]) -> DataFrame:
     """The signatures of each distinct key, supposing its edited segments grew by ``growths``."""
+    edits = len(growths[0])
     variants = [
         {"edited": edited, "shifts": [0, *accumulate(growth)]}
-        for growth in growths
-        for edited in combinations(range(_SEGMENTS), len(growth))
+        for edited, growth in product(combinations(range(_SEGMENTS), edits), growths)
     ]
-    edits = len(variants[0]["edited"])
-    table = F.from_json(
-        F.lit(json.dumps(variants)), "array<struct<edited: array<int>, shifts: array<int>>>"
-    )
-    edited, shifts = F.col("edited"), F.col("shifts")
-    length = F.length(key) - shifts[edits]
+    schema = "array<struct<edited: array<int>, shifts: array<int>>>"
 
     # The stretches ahead of, between and behind the edited segments, at their unedited places.
-    starts = [F.lit(0)] + [F.floor((edited[i] + 1) * length / _SEGMENTS) for i in range(edits)]
-    ends = [F.floor(edited[i] * length / _SEGMENTS) for i in range(edits)] + [length]
+    starts = ["0", *[f"(edited[{i}] + 1) * size div {_SEGMENTS}" for i in range(edits)]]
+    ends = [*[f"edited[{i}] * size div {_SEGMENTS}" for i in range(edits)], "size"]
     stretches = [
-        F.substring(key, (start + shifts[i] + 1).cast("int"), (end - start).cast("int"))
+        f"substring(`{key}`, {start} + shifts[{i}] + 1, {end} - {start})"
         for i, (start, end) in enumerate(zip(starts, ends))
     ]
-    keys = spread(rows.select(key).where(F.col(key) != "").distinct(), key)
-    signature = F.xxhash64(length, edited, *stretches).alias("signature")
-    return keys.select(key, F.inline(table)).where(length > 0).select(key, signature)
+    return (
+        spread(rows.select(key).where(F.col(key) != "").distinct(), key)
+        .select(key, F.inline(F.from_json(F.lit(json.dumps(variants)), schema)))
+        .withColumn("size", F.length(key) - F.get("shifts", edits))
+        .where("size > 0")
+        .selectExpr(f"`{key}`", f"xxhash64(size, edited, {', '.join(stretches)}) AS signature")
+    )

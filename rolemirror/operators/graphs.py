@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.operators.joins import inner_join, left_lookup
+from rolemirror.operators.joins import left_lookup
 from rolemirror.operators.rows import union_all
 from rolemirror.sources.workspace import materialize
 
@@ -50,22 +50,17 @@ def follow_chains(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that an edge ``(a, b)`` joins to another with its ``component``.
 
-    The label is one of the component's nodes. In each pass every node merges into the first of
-    itself and its neighbours, and only edges between different groups go on, so the graph shrinks
-    geometrically (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020). "First" is by id
-    and by hash in turn: ids collapse stars at once, and hashes break up long sorted paths.
+    The label is one of the component's nodes. Each pass merges neighbouring nodes into groups, and
+    only the edges between different groups go on, so the graph shrinks geometrically (randomised
+    contraction: Bögeholz, Brand and Todor, ICDE 2020).
     """
     merges: list[DataFrame] = []
     edges = materialize(edges.where("a <> b"), "edges")
     while not edges.isEmpty():
-        order = F.xxhash64("b", F.lit(len(merges))) if len(merges) % 2 else F.col("b")
-        pairs = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (a, b)")
-        chosen = pairs.groupBy("a").agg(F.min_by("b", order))
-        merge = materialize(chosen.toDF("node", "component"), "merges")
-        merges.append(merge)
+        merges.append(_neighbourhoods(edges, seed=len(merges)))
         for _ in ("a", "b"):
-            # Relabel one end and turn the edge over, so that both joins read ``merge`` alike.
-            relabelled = inner_join(edges.withColumnRenamed("a", "node"), merge, ["node"])
+            # Relabel one end and turn the edge over, so that both joins share their right side.
+            relabelled = left_lookup(edges.withColumnRenamed("a", "node"), merges[-1], ["node"])
             edges = relabelled.selectExpr("b AS a", "component AS b")
         between = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(between.distinct(), "edges")
@@ -75,3 +70,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         onward = left_lookup(merge, labels.toDF("component", "merged_into"), ["component"])
         labels = onward.selectExpr("node", "coalesce(merged_into, component) AS component")
     return labels
+
+
+def _neighbourhoods(edges: DataFrame, seed: int) -> DataFrame:
+    """Group nodes by where a few steps to the neighbour with the lowest hash lead them.
+
+    Such a walk soon just goes back and forth between two nodes, of which the lower names the group.
+    So a star of any size becomes one group, and a path falls into groups of several nodes.
+    """
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, next)")
+    lowest = F.min_by("next", F.xxhash64("next", F.lit(seed))).alias("next")
+    walks = steps = materialize(both_ways.groupBy("node").agg(lowest), "steps")
+    for _ in range(2):
+        walks = left_lookup(walks, steps.toDF("next", "onward"), ["next"]).selectExpr(
+            "node", "least(next, onward) AS component", "onward AS next"
+        )
+    return materialize(walks.drop("next"), "groups")

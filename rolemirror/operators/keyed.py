@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolemirror.operators.joins import anti_join, flag_present
@@ -28,11 +28,8 @@ def update_columns(table: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
     """
     columns = [name for name in updates.columns if name not in keys]
     incoming = updates.select(*keys, F.struct(*columns).alias("_new"))
-    is_updated = F.isnotnull("_new")
-    values = {
-        name: F.when(is_updated, F.col(f"_new.{name}")).otherwise(F.col(name)) for name in columns
-    }
-    return table.join(incoming, list(keys), "left").withColumns(values).select(*table.columns)
+    merged = table.join(incoming, list(keys), "left")
+    return merged.withColumns(_new_values(columns, "_new IS NOT NULL")).select(*table.columns)
 
 
 def upsert_columns(
@@ -48,23 +45,23 @@ def upsert_columns(
     other columns keep what is stored or, for a new key, come from its first incoming row. The added
     column ``outcome`` is ``inserted``, ``updated`` or ``kept``.
     """
-    columns = [name for name in table.columns if name not in keys]
-    chosen = [
-        (F.max_by if name in overwrite else F.min_by)(name, order_by).alias(name)
-        for name in columns
-    ]
-    incoming = rows.groupBy(*keys).agg(F.struct(*chosen).alias("_new"))
-    stored = table.select(*keys, F.struct(*columns).alias("_old"))
-    is_incoming, is_new = F.isnotnull("_new"), F.isnull("_old")
-    values = {
-        name: F.when(is_incoming if name in overwrite else is_new, F.col(f"_new.{name}")).otherwise(
-            F.col(f"_old.{name}")
-        )
-        for name in columns
-    }
-    outcome = F.when(is_new, "inserted").when(is_incoming, "updated").otherwise("kept")
-    merged = stored.join(incoming, list(keys), "full").withColumns(values)
-    return merged.select(*table.columns, outcome.alias("outcome"))
+    others = [name for name in table.columns if name not in (*keys, *overwrite)]
+    last = [F.max_by(name, order_by).alias(name) for name in overwrite]
+    first = [F.min_by(name, order_by).alias(name) for name in others]
+    incoming = rows.groupBy(*keys).agg(F.struct(*last, *first).alias("_new"))
+    outcome = F.when(F.isnull("_is_stored"), "inserted").when(F.isnull("_new"), "kept")
+    return (
+        table.withColumn("_is_stored", F.lit(True))
+        .join(incoming, list(keys), "full")
+        .withColumns(_new_values(overwrite, "_new IS NOT NULL"))
+        .withColumns(_new_values(others, "_is_stored IS NULL"))
+        .select(*table.columns, outcome.otherwise("updated").alias("outcome"))
+    )
+
+
+def _new_values(columns: Sequence[str], condition: str) -> dict[str, Column]:
+    """Each column's value from the struct ``_new`` where the condition holds, else its own."""
+    return {name: F.expr(f"if({condition}, _new.`{name}`, `{name}`)") for name in columns}
 
 
 def delete_cascade(

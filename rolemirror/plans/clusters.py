@@ -41,7 +41,7 @@ def _links(records: DataFrame) -> DataFrame:
 
 
 def identity_clusters(directory: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Give every row its cluster's size and name: the first directory row, else the first account."""
+    """Give every row its cluster's size and name: its first directory row, else first account."""
     records = _records(directory, accounts)
     labelled = records.join(connected_components(_links(records)), "node", "left")
     members = materialize(

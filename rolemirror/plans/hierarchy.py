@@ -26,7 +26,7 @@ def missing_supervisors(directory: DataFrame) -> DataFrame:
 
 
 def supervisor_chains(directory: DataFrame) -> DataFrame:
-    """How each person's reporting line ends: at the ``top``, ``missing`` a person, or a ``loop``."""
+    """How each reporting line ends: at the ``top``, at a ``missing`` person, or in a ``loop``."""
     people = staff_rows(directory.where("hr_id IS NOT NULL"))
     walks = follow_chains(people.selectExpr("hr_id AS node", "n1_hr_id AS target"))
     ending = F.when(F.isnull("last"), "loop").when(F.isnull("target"), "top").otherwise("missing")

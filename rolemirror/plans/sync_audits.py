@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.functions.people import target_label
+from rolemirror.functions.people import has_managed_role, is_open, target_label
 from rolemirror.functions.text import loosened, pad_code
-from rolemirror.operators.joins import anti_join, flag_present, inner_join, semi_join
-from rolemirror.operators.rows import row_counts
+from rolemirror.operators.joins import anti_join, flag_present, inner_join, left_lookup, semi_join
+from rolemirror.operators.rows import keep_first, keep_last, row_counts
 from rolemirror.plans import roster
 from rolemirror.plans.access import GRANT_KEY, AccessDiff
 from rolemirror.plans.directory import staff_rows
@@ -36,6 +36,50 @@ def unclonable_accounts(diff: AccessDiff) -> DataFrame:
     )
 
 
+def surplus_role_accounts(diff: AccessDiff) -> DataFrame:
+    """The open account rows of a managed role that no wanted assignment needs."""
+    accounts = diff.extracts["target_accounts"]
+    in_use = accounts.where(has_managed_role(diff.config) & is_open(diff.config))
+    surplus = anti_join(in_use.where("username IS NOT NULL"), diff.resolved, ["username"])
+    return surplus.select("line_no", "username", "email", "role")
+
+
+def unconfirmed_name_matches(people: Resolution, reviews: DataFrame) -> DataFrame:
+    """The people who get access on the strength of a name alone, and how much of it.
+
+    ``verdict`` is ``rejected`` if the latest verdict on the person and email says that they don't
+    belong together, and ``undecided`` if there is none.
+    """
+    decided = reviews.where("confirmed IS NOT NULL")
+    latest = keep_last(decided, ["user_id", "email"], "reviewed_at", "review_id")
+    at_stake = people.bridge.groupBy("user_id").agg(F.count("*").alias("assignments"))
+    verdict = F.when(F.isnull("confirmed"), "undecided").otherwise("rejected")
+    return (
+        people.users.where("matched_by = 'name'")
+        .join(latest.select("user_id", "email", "confirmed"), ["user_id", "email"], "left")
+        .where("confirmed IS NOT TRUE")
+        .join(at_stake, "user_id")
+        .select("user_id", "fullname", "email", verdict.alias("verdict"), "assignments")
+    )
+
+
+def revocation_shares(diff: AccessDiff, target_centres: DataFrame) -> DataFrame:
+    """Per company, the share of its managed assignments that the weekly file no longer wants.
+
+    A share near 1 is the mark of a weekly file that lacks a company or was cut short.
+    """
+    managed = diff.extracts["target_assignments"].where(has_managed_role(diff.config))
+    held = managed.select(*GRANT_KEY).dropna().distinct()
+    checked = flag_present(held, diff.resolved, GRANT_KEY, "is_wanted")
+    centres = keep_first(target_centres, ["cost_centre_code"], "line_no")
+    return (
+        left_lookup(checked, centres, ["cost_centre_code"])
+        .groupBy("company_code")
+        .agg(F.count("*").alias("held"), F.count_if(~F.col("is_wanted")).alias("unwanted"))
+        .withColumn("unwanted_share", F.col("unwanted") / F.col("held"))
+    )
+
+
 def upload_preflight(diff: AccessDiff, target_centres: DataFrame) -> DataFrame:
     """The additions that the target will refuse even after the account upload has been loaded."""
     profiles = templates(diff.extracts["target_profiles"], diff.config)

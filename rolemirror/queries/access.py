@@ -124,7 +124,7 @@ def delegate_upload(spark: SparkSession, data_dir: str, output_dir: str | None =
 def build_upload_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write all upload files, and list their changes in the order in which the target needs them."""
+    """Write all upload files, and list their changes in the order that the target needs."""
     planned = reports.change_reports(access_diff(spark, data_dir).materialized())
     stored = run_together(
         spark, lambda name: materialize(reports.report_rows(name, planned[name]), name), planned

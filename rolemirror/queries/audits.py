@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rolemirror.plans import directory, extract_audits, provisioning, roster, sync_audits
 from rolemirror.plans.identity import Resolution
-from rolemirror.queries.common import access_diff, report_folder
+from rolemirror.queries.common import access_diff, report_folder, resolution
 from rolemirror.sources.dataset import Dataset
 from rolemirror.sources.workspace import materialize
 
@@ -65,6 +65,23 @@ def unclonable_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync_audits.unclonable_accounts(access_diff(spark, data_dir))
 
 
+def surplus_role_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open controller and CFO accounts that the sync leaves without any cost centre."""
+    return sync_audits.surplus_role_accounts(access_diff(spark, data_dir))
+
+
+def unconfirmed_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name matches that the sync applies although nobody has confirmed them."""
+    people = resolution(spark, data_dir)
+    return sync_audits.unconfirmed_name_matches(people, people.extracts["match_reviews"])
+
+
+def revocation_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each company's controller and CFO access the weekly file would revoke."""
+    diff = access_diff(spark, data_dir)
+    return sync_audits.revocation_shares(diff, diff.extracts["target_centres"])
+
+
 def upload_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The additions that will fail, because their cost centre or account won't be in the target."""
     diff = access_diff(spark, data_dir)

@@ -24,7 +24,18 @@ from rolemirror.queries import (
     streams,
 )
 
-MODULES = (people, access, maintenance, inbox, audits, history, streams, organisation, learning, steps)
+MODULES = (
+    people,
+    access,
+    maintenance,
+    inbox,
+    audits,
+    history,
+    streams,
+    organisation,
+    learning,
+    steps,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -48,7 +59,7 @@ def sql_files() -> dict[str, str]:
 
 
 def standalone_sql(text: str) -> str:
-    """Put the files that SQL names in ``-- uses:`` lines, and those they use, into its WITH clause."""
+    """Give SQL a WITH clause of the files named in its ``-- uses:`` lines, and in theirs."""
 
     def uses(sql: str) -> list[str]:
         return " ".join(re.findall(r"^-- uses: (.+)$", sql, re.MULTILINE)).split()

@@ -39,6 +39,6 @@ def assignment_history(
 
 
 def pending_assignment_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each missing assignment has been asked for, which exposes uploads that keep failing."""
+    """How long each missing assignment has been wanted, to expose uploads that keep failing."""
     diff = access_diff(spark, data_dir)
     return history.pending_assignment_age(diff.to_add, diff.extracts["source_archive"])

@@ -1,6 +1,6 @@
 """Reading and checking the files that have been delivered for the next run.
 
-Each query sets the rejected files and records aside, with the reason, as a CSV report.
+The queries that parse them set rejected files and records aside, with the reason, as a CSV report.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def read_centre_files(
 def read_account_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The records of the target's delivered user reports, whose headers vary in case and spacing."""
+    """The records of the delivered user reports, whose headers vary in case and spacing."""
     return _read_kind(spark, data_dir, "accounts", output_dir)
 
 
@@ -62,3 +62,8 @@ def validate_inbox_files(
     """Each delivered file's status, with its numbers of accepted and rejected records."""
     parsed = inbox.parse_files(Dataset(spark, data_dir)["inbox_files"]).drop("values")
     return inbox.file_verdicts(_rejects_set_aside(parsed, "rejected", output_dir))
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were sent again unchanged, whose records would be counted twice."""
+    return inbox.repeated_files(Dataset(spark, data_dir)["inbox_files"])

@@ -45,7 +45,7 @@ def match_confirmation_model(
 
 
 def rank_name_candidates(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Rank each unmatched person's candidates by a score learned from verdicts before ``cutoff``."""
+    """Rank each unmatched person's candidates as learned from the verdicts before ``cutoff``."""
     people = resolution(spark, data_dir)
     earlier = people.extracts["match_reviews"].where(F.col("reviewed_at") < cutoff)
     return ConfirmationModel.train(earlier).rank(people.search.candidates())

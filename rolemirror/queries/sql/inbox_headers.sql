@@ -6,7 +6,8 @@ SELECT file_id, len(fields) AS width,
                list_position(fields, name)
                FOR name IN ['Cost center', 'Désignation CC', 'Entity', 'Controller Name',
                             'CFO Name']]
-           WHEN 'directory' THEN [if(place <= len(fields), place, NULL) FOR place IN [1, 4, 5, 12, 13]]
+           WHEN 'directory' THEN [
+               if(place <= len(fields), place, NULL) FOR place IN [1, 4, 5, 12, 13]]
            WHEN 'centres' THEN [
                list_position(fields, name)
                FOR name IN ['Cost Centre', 'Cost Centre Code', 'Cost Centre Owner',

@@ -6,7 +6,8 @@ WITH owners AS (
 ), pieces AS (
     SELECT mailbox, len(trigrams) AS size, unnest(trigrams) AS piece
     FROM (
-        SELECT mailbox, list_distinct([name[i:i + 2] FOR i IN range(1, length(name) - 1)]) AS trigrams
+        SELECT mailbox,
+               list_distinct([name[i:i + 2] FOR i IN range(1, length(name) - 1)]) AS trigrams
         FROM owners
     )
 )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolemirror.functions.csv_text import field_value, split_fields, split_records
+from rolemirror.operators.joins import left_lookup
 from rolemirror.operators.partitions import spread_if_few_files
 from rolemirror.sources.layouts import INBOX_KINDS, Layout
 
@@ -108,3 +109,11 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
         F.count_if(F.isnotnull("record_no") & F.isnull("reason")).alias("accepted"),
         F.count_if(F.col("reason") == WRONG_FIELD_COUNT).alias("rejected"),
     )
+
+
+def repeated_files(files: DataFrame) -> DataFrame:
+    """The files that have the kind and text of an earlier one. Only digests are shuffled."""
+    digests = files.select(*_FILE, F.sha2("file_text", 256).alias("digest")).dropna()
+    firsts = digests.groupBy("kind", "digest").agg(F.min("file_id").alias("first_file_id"))
+    repeats = left_lookup(digests, firsts, ["kind", "digest"]).where("file_id > first_file_id")
+    return repeats.select(*_FILE, "first_file_id")

@@ -40,7 +40,7 @@ def write_csv(
 
     header = io.StringIO()
     csv.writer(header, delimiter=separator, lineterminator=CRLF).writerow(headers or rows.columns)
-    record = csv_record([F.col(f"`{name}`") for name in rows.columns], separator)
+    record = csv_record(rows.columns, separator)
     opening = F.when(place_in_partition() == 0, header.getvalue()).otherwise("")
     (
         rows.select(F.concat(opening, record))

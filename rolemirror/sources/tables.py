@@ -14,8 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rolemirror.session import run_together
 from rolemirror.sources import filesystem
@@ -26,14 +25,12 @@ Tables = Mapping[str, DataFrame]
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Give rows exactly the columns of ``schema``, with nulls in those they lack."""
     present = set(rows.columns)
-    return rows.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in StructType.fromDDL(schema)
-        ]
-    )
+
+    def column(field: StructField) -> str:
+        value = f"`{field.name}`" if field.name in present else "NULL"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
+
+    return rows.selectExpr(*map(column, StructType.fromDDL(schema)))
 
 
 def _read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:

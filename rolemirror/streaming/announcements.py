@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.operators.rows import union_all
 from rolemirror.plans.access import GRANT_KEY, AccessDiff
 from rolemirror.plans.directory import enrich_from_directory
 from rolemirror.plans.roster import usable_mentions
@@ -38,8 +39,8 @@ class NewPeople(_Announcer):
 
     def changes(self, batch: DataFrame, batch_id: int) -> Tables:
         named = usable_mentions(batch, self.config).select("user_id").distinct()
-        known = self.standing["stored_users"].select("user_id")
-        new = named.join(known.union(self.table("people").select("user_id")), "user_id", "left_anti")
+        known = union_all([self.standing["stored_users"], self.table("people")])
+        new = named.join(known, "user_id", "left_anti")
         enriched = enrich_from_directory(new, self.standing["staff_directory"])
         return {"people": enriched.withColumn("needs_matching", F.isnull("email"))}
 

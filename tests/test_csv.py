@@ -139,7 +139,8 @@ def test_delivered_files_are_parsed_as_by_a_standard_reader(spark):
             continue
         for number, record in enumerate(records, start=1):
             if len(record) == len(header):
-                expected.append((file_id, number, None, tuple(record[p] or None for p in positions)))
+                values = tuple(record[position] or None for position in positions)
+                expected.append((file_id, number, None, values))
             else:
                 expected.append((file_id, number, "wrong_field_count", None))
 

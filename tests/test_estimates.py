@@ -62,7 +62,8 @@ def test_the_confirmation_model_is_good_on_later_verdicts_and_can_be_reloaded(
     scores = learning.match_confirmation_model(spark, str(sample), str(tmp_path))
     reviews = Dataset(spark, str(sample))["match_reviews"]
     later = reviews.where(F.col("reviewed_at") >= learning.CUTOFF)
-    area = area_under_roc(scores.join(later, "review_id").select("probability", "confirmed").collect())
+    labelled = scores.join(later, "review_id").select("probability", "confirmed")
+    area = area_under_roc(labelled.collect())
     assert area >= 0.9
 
     note = json.loads((tmp_path / "reports" / "confirmation_model.json").read_text())
@@ -76,9 +77,9 @@ def test_later_verdicts_affect_no_score(spark, awkward_dir, tmp_path):
     flipped = F.col("confirmed") == (F.col("reviewed_at") < learning.CUTOFF)
     changed = reviews.withColumn("confirmed", flipped).repartition(3)
     changed.write.parquet(str(tmp_path / "match_reviews.parquet"))
-    scores = [learning.match_confirmation_model(spark, str(data)) for data in (awkward_dir, tmp_path)]
-    assert bag(scores[0]) == bag(scores[1])
-    assert all(0 <= row.probability <= 1 for row in scores[0].collect())
+    scores = learning.match_confirmation_model(spark, str(awkward_dir)).collect()
+    assert bag(learning.match_confirmation_model(spark, str(tmp_path))) == bag(scores)
+    assert all(0 <= row.probability <= 1 for row in scores)
 
 
 def test_candidates_are_all_ranked_and_the_right_ones_score_higher(spark, sample):

@@ -67,7 +67,8 @@ def test_usernames_follow_the_role(spark):
         ("A B (x1) ,C D(x2)", [(0, "x1", "A B"), (1, "x2", "C D")]),
         ("Stone, Ada (x1)", [(0, None, None), (1, "x1", "Ada")]),
         (",\xa0A\t( x1 ),", [(1, " x1 ", "A")]),
-        ("(x1), A (), ) (x2), A ((x3))", [(0, "x1", ""), (1, None, None), (2, None, None), (3, "(x3", "A")]),
+        ("(x1), A ((x2))", [(0, "x1", ""), (1, "(x2", "A")]),
+        ("A (), ) (x1)", [(0, None, None), (1, None, None)]),
         (None, []),
     ],
 )
@@ -77,8 +78,9 @@ def test_lists_of_people(spark, cell, expected):
 
 
 def test_fields_are_quoted_only_where_needed(spark):
-    cases = {" a ": " a ,z", "#": "#,z", None: ",z", "a,b": '"a,b",z', '"': '"""",z', "\r": '"\r",z'}
-    assert_maps(spark, csv_record([F.col(VALUE), F.lit("z")]), cases)
+    cases = {" a ": " a ", "#": "#", "a,b": '"a,b"', '"': '""""', "\r": '"\r"', None: '""'}
+    assert_maps(spark, csv_record([VALUE]), cases)
+    assert_maps(spark, csv_record([VALUE, VALUE], "|"), {None: "|", ",": ",|,", "|": '"|"|"|"'})
 
 
 def test_a_config_from_json_keeps_the_other_defaults():

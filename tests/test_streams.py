@@ -29,7 +29,9 @@ def deliver(data_dir, table, rows):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_disorder_replays_and_crashes_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_disorder_replays_and_crashes_change_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
     tables = awkward_tables(seed=1)
     streamed = "inbox_files" if name == "stream_inbox_ingest" else "source_archive"
     rows = tables.pop(streamed)

@@ -42,9 +42,13 @@ def test_substring_join_finds_exactly_the_occurrences(spark, wildcards, max_broa
     chance, alphabet = random.Random(3), "aaaabbbBÉé𠮷.\n1*"
     texts = [random_text(chance, alphabet, chance.randrange(30)) for _ in range(80)]
     texts += [random_text(chance, alphabet, 3000) + "tail.end"]
-    rows = [(i, chance.choice([text, None]), text, chance.choice(texts)) for i, text in enumerate(texts)]
+    rows = [
+        (row_id, chance.choice([text, None]), text, chance.choice(texts))
+        for row_id, text in enumerate(texts)
+    ]
     cuts = [text[chance.randrange(9) :][: chance.randrange(14)].lower() for text in texts]
-    needles = {*cuts, *(mistyped(chance, cut, ".", 2) for cut in cuts), "...", "1.1", "", "tail.end"}
+    needles = {*cuts, "...", "1.1", "", "tail.end"}
+    needles |= {mistyped(chance, cut, ".", 2) for cut in cuts}
 
     def occurs(needle, text):
         pattern = re.escape(needle).replace(r"\.", ".") if wildcards else re.escape(needle)

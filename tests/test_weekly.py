@@ -177,7 +177,8 @@ def test_a_run_that_crashes_in_every_step_takes_none_twice(week, monkeypatch):
             crashes.remove(progress["step"])
             raise InterruptedError
 
-        commit(store, tables, progress=progress, check=crash if progress["step"] in crashes else check)
+        is_due = progress["step"] in crashes
+        commit(store, tables, progress=progress, check=crash if is_due else check)
 
     monkeypatch.setattr(TableStore, "commit", crash_once_per_step)
     for _ in STEPS:
