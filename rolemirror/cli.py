@@ -20,7 +20,7 @@ from rolemirror.sources.layouts import EXTRACTS
 
 def _config(path: str) -> SyncConfig:
     try:
-        return SyncConfig.from_dict(json.loads(Path(path).read_text(encoding="utf-8")))
+        return SyncConfig.from_json(Path(path).read_text(encoding="utf-8"))
     except (OSError, TypeError, ValueError) as error:
         raise argparse.ArgumentTypeError(str(error)) from error
 

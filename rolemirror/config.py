@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Any
 
 
 @dataclass(frozen=True)
@@ -68,9 +68,9 @@ class SyncConfig:
     hold_unresolved: bool = False
 
     @classmethod
-    def from_dict(cls, settings: Mapping[str, Any]) -> SyncConfig:
-        """Build a config from parsed JSON; whatever is left out keeps its default."""
-        values = dict(settings)
+    def from_json(cls, text: str) -> SyncConfig:
+        """Read settings from a JSON object; whatever is left out keeps its default."""
+        values = json.loads(text)
         if "roles" in values:
             values["roles"] = tuple(Role(**role) for role in values["roles"])
         values["upload_constants"] = UPLOAD_CONSTANTS | values.get("upload_constants", {})

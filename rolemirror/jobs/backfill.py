@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.config import SyncConfig
 from rolemirror.jobs.tables import TABLE_SCHEMAS, source_tables
 from rolemirror.operators.rows import union_labelled
 from rolemirror.plans.roster import people_mentions
@@ -50,7 +50,7 @@ class WeeklySnapshots:
         return read_or_empty(self._spark, folder, TABLE_SCHEMAS[table])
 
     def backfill(
-        self, archive: DataFrame, config: SyncConfig = DEFAULTS, weeks_per_step: int = 13
+        self, archive: DataFrame, config: SyncConfig, weeks_per_step: int = 13
     ) -> list[date]:
         """Load the weeks that are new, or whose lines or settings have changed, and return them.
 
@@ -84,10 +84,10 @@ class WeeklySnapshots:
         totals = [F.count_if(F.col("counted") == name).alias(name) for name in counted]
         counts = union_labelled(counted, "counted").groupBy("week_date").agg(*totals)
 
-        entries = F.arrays_zip(F.lit(list(checksums)), F.lit(list(checksums.values())))
+        weeks = F.arrays_zip(F.lit(list(checksums)), F.lit(list(checksums.values())))
         loaded = (
             self._spark.range(1)
-            .select(F.inline(entries).alias("week_date", "checksum"), F.lit(load).alias("load"))
+            .select(F.inline(weeks).alias("week_date", "checksum"), F.lit(load).alias("load"))
             .join(counts, "week_date", "left")
             .fillna(0)
         )

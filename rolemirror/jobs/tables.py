@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.config import SyncConfig
 from rolemirror.operators.constraints import key_violations, orphan_rows, require_none
 from rolemirror.plans import roster
 from rolemirror.sources.dataset import SCHEMAS
@@ -27,13 +27,19 @@ def open_tables(spark: SparkSession, output_dir: str) -> TableStore:
     return TableStore(spark, posixpath.join(output_dir, "tables"), TABLE_SCHEMAS)
 
 
-def import_tables(store: TableStore, dataset: Mapping[str, DataFrame]) -> None:
-    """Take over, unchecked, the tables that a run elsewhere left in a dataset."""
-    store.commit({name: dataset[copy] for name, copy in DATASET_NAMES.items()})
+def import_tables(store: TableStore, dataset: Tables, names: Iterable[str] = DATASET_NAMES) -> None:
+    """Create the tables that are absent, as unchecked copies of those in a dataset."""
+    absent = [name for name in names if not store.part_count(name)]
+    store.commit({name: dataset[DATASET_NAMES[name]] for name in absent})
+
+
+def current_table(store: TableStore, dataset: Tables, name: str) -> DataFrame:
+    """A table as it is stored or, until it has first been written, as the dataset has it."""
+    return store.read(name) if store.part_count(name) else dataset[DATASET_NAMES[name]]
 
 
 def source_tables(
-    source: DataFrame, config: SyncConfig = DEFAULTS, per: Sequence[str] = ()
+    source: DataFrame, config: SyncConfig, per: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
     """The contents that a weekly file gives the three tables."""
     mentions = roster.usable_mentions(source, config)

@@ -31,7 +31,7 @@ from rolemirror.session import run_together
 from rolemirror.sources.extracts import open_extract
 from rolemirror.sources.layouts import EXTRACTS
 from rolemirror.sources.tables import Tables
-from rolemirror.sources.workspace import materialize
+from rolemirror.sources.workspace import materialize, temporary_workspace
 
 logger = logging.getLogger(__name__)
 
@@ -79,7 +79,9 @@ def run_weekly_sync(
         ExtractError: If a file or a needed column is missing. Nothing has been changed then.
     """
     paths = extract_paths(week_dir, directory_file, file_names)
-    return _WeeklyRun(spark, paths, output_dir, config, single_part).run(stop_after)
+    attempt = _WeeklyRun(spark, paths, output_dir, config, single_part)
+    with temporary_workspace(spark):
+        return attempt.run(stop_after)
 
 
 def output_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.config import SyncConfig
 from rolemirror.functions.people import has_main_suffix
 from rolemirror.functions.text import drop_suffix, joined, plain_letters
 from rolemirror.operators.ranking import rank_descending
@@ -73,10 +74,10 @@ class ConfirmationModel:
     """
 
     pipeline: PipelineModel
-    config: SyncConfig = DEFAULTS
+    config: SyncConfig
 
     @classmethod
-    def train(cls, reviews: DataFrame, config: SyncConfig = DEFAULTS) -> ConfirmationModel:
+    def train(cls, reviews: DataFrame, config: SyncConfig) -> ConfirmationModel:
         """Fit the model to the pairs that have a verdict in ``confirmed``.
 
         The verdicts are read once, into counts per combination of evidence, and the optimiser
@@ -102,7 +103,7 @@ class ConfirmationModel:
         return cls(Pipeline(stages=stages).fit(training), config)
 
     @classmethod
-    def load(cls, folder: str, config: SyncConfig = DEFAULTS) -> ConfirmationModel:
+    def load(cls, folder: str, config: SyncConfig) -> ConfirmationModel:
         """Read a model that ``save`` stored."""
         return cls(PipelineModel.load(folder), config)
 
@@ -127,16 +128,10 @@ class ConfirmationModel:
 
 def quality(scored: DataFrame) -> dict[str, float | None]:
     """How well ``probability`` foretells ``confirmed``; a measure is None if it is undefined."""
-    levels = scored.groupBy("probability").agg(
-        F.count_if("confirmed").alias("yes"), F.count_if(~F.col("confirmed")).alias("no")
-    )
-    yes, no = F.col("yes").cast("double"), F.col("no").cast("double")
-    # The window spans the distinct scores, of which there are at most 10 ** _DECIMALS + 1.
-    beaten = F.sum(no).over(Window.orderBy("probability")) - no / 2
-    correct = F.when(F.col("probability") >= 0.5, yes).otherwise(no)
-    measures = levels.withColumn("beaten", beaten).agg(
-        F.coalesce(F.sum(yes + no), F.lit(0)).cast("bigint").alias("decided"),
-        F.try_divide(F.sum(correct), F.sum(yes + no)).alias("accuracy"),
-        F.try_divide(F.sum(yes * F.col("beaten")), F.sum(yes) * F.sum(no)).alias("area_under_roc"),
-    )
-    return measures.first().asDict()
+    decided = scored.selectExpr("probability", "double(confirmed) AS label").dropna()
+    count, confirmed_share, accuracy = decided.selectExpr(
+        "count(*)", "avg(label)", "avg(if(probability >= 0.5, label, 1 - label))"
+    ).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
+    area = evaluator.evaluate(decided) if count and 0 < confirmed_share < 1 else None
+    return {"decided": count, "accuracy": accuracy, "area_under_roc": area}

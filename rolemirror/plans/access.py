@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.config import SyncConfig
 from rolemirror.functions.people import has_managed_role, role_username, target_label
 from rolemirror.functions.text import joined
 from rolemirror.operators.joins import anti_join, flag_present, left_lookup, semi_join
@@ -38,7 +38,7 @@ class AccessDiff:
 
     assignments: DataFrame
     extracts: Mapping[str, DataFrame]
-    config: SyncConfig = DEFAULTS
+    config: SyncConfig
 
     @classmethod
     def from_tables(
@@ -46,7 +46,7 @@ class AccessDiff:
         bridge: DataFrame,
         users: DataFrame,
         extracts: Mapping[str, DataFrame],
-        config: SyncConfig = DEFAULTS,
+        config: SyncConfig,
     ) -> AccessDiff:
         """Compare the target with a table of assignments and a table of their people."""
         return cls(left_lookup(bridge, users, ["user_id"]), extracts, config)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.config import SyncConfig
 from rolemirror.functions.people import is_open
 from rolemirror.operators.constraints import key_violations, orphan_rows
 from rolemirror.operators.joins import semi_join
@@ -15,7 +15,7 @@ from rolemirror.operators.rows import keep_first, union_labelled
 from rolemirror.plans import roster
 
 
-def broken_keys(extracts: Mapping[str, DataFrame], config: SyncConfig = DEFAULTS) -> DataFrame:
+def broken_keys(extracts: Mapping[str, DataFrame], config: SyncConfig) -> DataFrame:
     """The key values that repeat, or are missing, where the sync expects them to identify a row."""
 
     def violations(rows: DataFrame, keys: Sequence[str], primary: bool) -> DataFrame:
@@ -54,7 +54,7 @@ def broken_links(extracts: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled(rules, "rule_name").select("rule_name", "line_no", "missing_key")
 
 
-def source_conflicts(source: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
+def source_conflicts(source: DataFrame, config: SyncConfig) -> DataFrame:
     """The cost centres and people with several names in the weekly file, and the name kept."""
 
     def conflicts(spellings: DataFrame, kept: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def centre_master_diff(centres: DataFrame, target_centres: DataFrame) -> DataFra
 
 
 def closed_user_assignments(
-    granted: DataFrame, accounts: DataFrame, config: SyncConfig = DEFAULTS
+    granted: DataFrame, accounts: DataFrame, config: SyncConfig
 ) -> DataFrame:
     """The target's assignments whose account is closed in every row that lists it."""
     states = accounts.groupBy("username").agg(F.bool_or(is_open(config)).alias("is_open"))

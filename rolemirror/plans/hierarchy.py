@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.config import SyncConfig
 from rolemirror.functions.people import is_open
 from rolemirror.operators.graphs import follow_chains
 from rolemirror.operators.joins import anti_join, flag_present
@@ -36,7 +36,7 @@ def supervisor_chains(directory: DataFrame) -> DataFrame:
 
 
 def nearest_open_supervisor(
-    profiles: DataFrame, granted: DataFrame, config: SyncConfig = DEFAULTS
+    profiles: DataFrame, granted: DataFrame, config: SyncConfig
 ) -> DataFrame:
     """For each closed account, the first open one above it, and how many centres it still holds."""
     users = keep_first(profiles.where("username IS NOT NULL"), ["username"], "line_no")

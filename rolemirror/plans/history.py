@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.config import SyncConfig
 from rolemirror.plans.roster import ASSIGNMENT_KEY, usable_mentions
 
 
@@ -47,14 +47,14 @@ def _periods(archive: DataFrame, config: SyncConfig) -> DataFrame:
     )
 
 
-def assignment_history(archive: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
+def assignment_history(archive: DataFrame, config: SyncConfig) -> DataFrame:
     """The periods in which each assignment held. ``valid_to`` is exclusive, and null if open."""
     return _periods(archive, config).selectExpr(
         *ASSIGNMENT_KEY, "valid_from", "valid_to", "bigint(closes - opens) AS weeks"
     )
 
 
-def weekly_assignment_changes(archive: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
+def weekly_assignment_changes(archive: DataFrame, config: SyncConfig) -> DataFrame:
     """The assignments that each week ``added`` or ``removed`` against the week before."""
     bounds = _periods(archive, config).selectExpr(
         *ASSIGNMENT_KEY, "if(opens > 1, valid_from, NULL) AS added", "valid_to AS removed"
@@ -63,9 +63,7 @@ def weekly_assignment_changes(archive: DataFrame, config: SyncConfig = DEFAULTS)
     return changes.dropna().select("week_date", *ASSIGNMENT_KEY, "change_type")
 
 
-def pending_assignment_age(
-    pending: DataFrame, archive: DataFrame, config: SyncConfig = DEFAULTS
-) -> DataFrame:
+def pending_assignment_age(pending: DataFrame, archive: DataFrame, config: SyncConfig) -> DataFrame:
     """For each assignment that the target lacks, since when and in how many weeks it was wanted."""
     ages = _weeks_held(archive, config).selectExpr(
         *ASSIGNMENT_KEY,

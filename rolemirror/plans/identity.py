@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.config import SyncConfig
 from rolemirror.functions.text import loosened
 from rolemirror.operators.joins import inner_join
 from rolemirror.operators.keyed import update_columns
@@ -30,7 +30,7 @@ def unmatched_people(users: DataFrame) -> DataFrame:
 
 
 def search_unmatched(
-    users: DataFrame, accounts: DataFrame, config: SyncConfig = DEFAULTS, reuse: bool = False
+    users: DataFrame, accounts: DataFrame, config: SyncConfig, reuse: bool = False
 ) -> NameSearch:
     """Search the target's open main accounts for the people who have no email."""
     return NameSearch(without_email(users), main_accounts(accounts, config), config, reuse)
@@ -58,7 +58,7 @@ class Resolution:
     def __init__(
         self,
         extracts: Mapping[str, DataFrame],
-        config: SyncConfig = DEFAULTS,
+        config: SyncConfig,
         reuse_search: bool = False,
     ) -> None:
         self.extracts = extracts
@@ -75,11 +75,15 @@ class Resolution:
         """The assignments that the weekly file calls for."""
         return roster.assignment_bridge(self.mentions)
 
+    @cached_property
+    def named(self) -> DataFrame:
+        """The people whom the weekly file names."""
+        return roster.people_dim(self.mentions, self.config)
+
     @cached_property
     def enriched(self) -> DataFrame:
         """The people with their directory details; stored, as the name search rereads them."""
-        people = roster.people_dim(self.mentions, self.config)
-        enriched = enrich_from_directory(people, self.extracts["staff_directory"])
+        enriched = enrich_from_directory(self.named, self.extracts["staff_directory"])
         return materialize(enriched, "enriched")
 
     @cached_property

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.config import SyncConfig
 from rolemirror.functions.people import has_main_suffix, is_open, name_pattern
 from rolemirror.functions.text import fold_case
 from rolemirror.operators.joins import inner_join, left_lookup
@@ -16,12 +16,12 @@ from rolemirror.sources.workspace import materialize
 SEARCHED_COLUMNS = ("username", "email", "first_name", "last_name", "employee_id")
 
 
-def main_accounts(accounts: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
+def main_accounts(accounts: DataFrame, config: SyncConfig) -> DataFrame:
     """The accounts that a person can be matched to: main accounts that are not closed."""
     return accounts.where((F.col("role") == config.main_role) & is_open(config))
 
 
-def name_patterns(people: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
+def name_patterns(people: DataFrame, config: SyncConfig) -> DataFrame:
     """Each person's id and name, with the ``name_pattern`` to search for."""
     pattern = name_pattern("fullname", config).alias("name_pattern")
     return people.select("user_id", "fullname", pattern)
@@ -45,7 +45,7 @@ class NameSearch:
         self,
         people: DataFrame,
         accounts: DataFrame,
-        config: SyncConfig = DEFAULTS,
+        config: SyncConfig,
         reuse: bool = False,
     ) -> None:
         self._config = config

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.config import SyncConfig
 from rolemirror.functions.people import compact_name, surname
 from rolemirror.functions.text import drop_suffix, fold_case, joined
 from rolemirror.operators.edit_distance_join import edit_distance_join
@@ -17,7 +17,7 @@ from rolemirror.plans.name_search import SEARCHED_COLUMNS, main_accounts
 
 
 def fuzzy_name_matches(
-    people: DataFrame, accounts: DataFrame, config: SyncConfig = DEFAULTS, max_distance: int = 2
+    people: DataFrame, accounts: DataFrame, config: SyncConfig, max_distance: int = 2
 ) -> DataFrame:
     """Pair people with every open main account whose name is within a few typing errors.
 
@@ -37,7 +37,7 @@ def fuzzy_name_matches(
 
 
 def surname_search(
-    people: DataFrame, accounts: DataFrame, config: SyncConfig = DEFAULTS, min_length: int = 4
+    people: DataFrame, accounts: DataFrame, config: SyncConfig, min_length: int = 4
 ) -> DataFrame:
     """Pair people with every account, of any role or status, in which their surname occurs.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.config import SyncConfig
 from rolemirror.functions.people import has_managed_role, is_open, per_role, target_label
 from rolemirror.operators.joins import anti_join, flag_present, inner_join
 from rolemirror.operators.rows import keep_first
@@ -19,16 +19,14 @@ UPLOAD_NAMES = {
 }
 
 
-def templates(profiles: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
+def templates(profiles: DataFrame, config: SyncConfig) -> DataFrame:
     """The profiles that get copied: all, or with ``one_per_username`` each email's first open."""
     if config.one_per_username:
         return keep_first(profiles.where(is_open(config)), ["email"], "line_no")
     return profiles
 
 
-def clone_profiles(
-    missing: DataFrame, profiles: DataFrame, config: SyncConfig = DEFAULTS
-) -> DataFrame:
+def clone_profiles(missing: DataFrame, profiles: DataFrame, config: SyncConfig) -> DataFrame:
     """Copy the templates with each missing account's email, under its username and role.
 
     An account whose email has no template gives no row.
@@ -38,23 +36,23 @@ def clone_profiles(
     return copies.withColumns({"display_name": display_name, "role": target_label(config)})
 
 
-def add_upload_constants(profiles: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
+def add_upload_constants(profiles: DataFrame, config: SyncConfig) -> DataFrame:
     """Add the columns that are the same in every record of an account upload."""
     constants = {name: F.lit(value) for name, value in config.upload_constants.items()}
     return profiles.withColumns(constants)
 
 
-def account_upload(clones: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
+def account_upload(clones: DataFrame, config: SyncConfig) -> DataFrame:
     """Give cloned profiles all the columns of the account upload."""
     return add_upload_constants(clones.withColumnsRenamed(UPLOAD_NAMES), config)
 
 
-def missing_delegates(accounts: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
+def missing_delegates(accounts: DataFrame, config: SyncConfig) -> DataFrame:
     """The account rows of a managed role that name no delegate."""
     return accounts.where(has_managed_role(config) & F.isnull("delegate_username"))
 
 
-def delegations_to_add(accounts: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
+def delegations_to_add(accounts: DataFrame, config: SyncConfig) -> DataFrame:
     """The open role accounts that are not yet delegated to their owner's main account.
 
     ``main_exists`` says whether that account is in the target, so that the pair can be uploaded.

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.config import SyncConfig
 from rolemirror.functions.people import mention_id, mention_name, per_role
 from rolemirror.functions.text import pad_code, strip_white_space
 from rolemirror.operators.rows import keep_first, keep_last
@@ -20,18 +20,18 @@ from rolemirror.operators.rows import keep_first, keep_last
 ASSIGNMENT_KEY = ("cost_centre_code", "user_id", "role")
 
 
-def pad_numeric_codes(lines: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
+def pad_numeric_codes(lines: DataFrame, config: SyncConfig) -> DataFrame:
     """Give ``cost_centre_code`` back the leading zeros that spreadsheets strip."""
     padded = pad_code(F.col("cost_centre_code"), config.code_width)
     return lines.withColumn("cost_centre_code", padded)
 
 
-def coded_lines(source: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
+def coded_lines(source: DataFrame, config: SyncConfig) -> DataFrame:
     """The lines that have a cost-centre code, with it padded."""
     return pad_numeric_codes(source.where("cost_centre_code IS NOT NULL"), config)
 
 
-def unpivot_roles(lines: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
+def unpivot_roles(lines: DataFrame, config: SyncConfig) -> DataFrame:
     """Turn the column of each role into a row with ``role`` and that role's list of ``people``."""
     role_names = {role.source_column: role.name for role in config.roles}
     others = [name for name in lines.columns if name not in role_names]
@@ -55,34 +55,28 @@ def explode_people(lists: DataFrame, column: str) -> DataFrame:
     )
 
 
-def people_mentions(source: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
+def people_mentions(source: DataFrame, config: SyncConfig) -> DataFrame:
     """Every entry of every list, malformed ones too, with the other columns of its line."""
     return explode_people(unpivot_roles(pad_numeric_codes(source, config), config), "people")
 
 
-def usable_mentions(source: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
+def usable_mentions(source: DataFrame, config: SyncConfig) -> DataFrame:
     """The mentions that have both a cost centre and a user id."""
     coded = source.where("cost_centre_code IS NOT NULL")
     return people_mentions(coded, config).where("user_id IS NOT NULL")
 
 
-def first_centre_lines(
-    source: DataFrame, config: SyncConfig = DEFAULTS, per: Sequence[str] = ()
-) -> DataFrame:
+def first_centre_lines(source: DataFrame, config: SyncConfig, per: Sequence[str] = ()) -> DataFrame:
     """The line that describes each cost centre: the first with its padded code."""
     return keep_first(coded_lines(source, config), [*per, "cost_centre_code"], "line_no")
 
 
-def cost_centre_dim(
-    source: DataFrame, config: SyncConfig = DEFAULTS, per: Sequence[str] = ()
-) -> DataFrame:
+def cost_centre_dim(source: DataFrame, config: SyncConfig, per: Sequence[str] = ()) -> DataFrame:
     """One name per cost centre."""
     return first_centre_lines(source, config, per).select(*per, "cost_centre_code", "name")
 
 
-def people_dim(
-    mentions: DataFrame, config: SyncConfig = DEFAULTS, per: Sequence[str] = ()
-) -> DataFrame:
+def people_dim(mentions: DataFrame, config: SyncConfig, per: Sequence[str] = ()) -> DataFrame:
     """One name per user id: the last spelling under the last role in which the id is mentioned."""
     role_rank = per_role(config, config.roles.index)
     winners = keep_last(mentions, [*per, "user_id"], role_rank, "line_no", "list_pos")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.config import SyncConfig
 from rolemirror.plans.roster import usable_mentions
 
 # 2 ** 14 registers give a standard error below 1%.
@@ -15,7 +15,7 @@ _QUANTILE_ACCURACY = 10_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def people_per_entity(archive: DataFrame, config: SyncConfig = DEFAULTS) -> DataFrame:
+def people_per_entity(archive: DataFrame, config: SyncConfig) -> DataFrame:
     """About how many people hold a role in each entity, per week and (null week) over all weeks.
 
     Mentions are sketched once per week, and the weekly sketches merged for the overall figure.

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolemirror.config import DEFAULTS
 from rolemirror.jobs import reports
 from rolemirror.jobs.target_copy import apply_to_target_copy
 from rolemirror.operators.rows import union_all
@@ -68,7 +65,7 @@ def clone_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles that get copied for missing accounts, under their new username and role."""
     diff = access_diff(spark, data_dir)
     profiles = diff.extracts["target_profiles"]
-    clones = provisioning.clone_profiles(diff.missing_upload_accounts, profiles)
+    clones = provisioning.clone_profiles(diff.missing_upload_accounts, profiles, diff.config)
     return clones.select(*profiles.columns)
 
 
@@ -81,12 +78,12 @@ def account_upload_one_per_username(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write an account upload that creates each username once, from the first open profile."""
-    diff = access_diff(spark, data_dir, replace(DEFAULTS, one_per_username=True))
+    diff = access_diff(spark, data_dir, one_per_username=True)
     upload = materialize(diff.account_upload, "account-upload")
     reports.write_reports(report_folder(spark, output_dir), {"account_upload": upload})
-    return upload.withColumnRenamed("line_no", "profile_line_no").selectExpr(
+    return upload.selectExpr(
         "username",
-        "profile_line_no",
+        "line_no AS profile_line_no",
         "email",
         "role_name",
         "display_name",
@@ -105,8 +102,8 @@ def guarded_deletions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Decide on each deletion, sparing unmanaged roles and unresolved posts, and write the rest."""
-    guarded = replace(DEFAULTS, managed_roles_only=True, hold_unresolved=True)
-    decided = materialize(access_diff(spark, data_dir, guarded).deletion_decisions, "deletions")
+    diff = access_diff(spark, data_dir, managed_roles_only=True, hold_unresolved=True)
+    decided = materialize(diff.deletion_decisions, "deletions")
     upload = {"assignments_to_delete": decided.where("decision = 'delete'")}
     reports.write_reports(report_folder(spark, output_dir), upload)
     return decided.select("line_no", *GRANT_KEY, "role", "decision")
@@ -114,8 +111,9 @@ def guarded_deletions(
 
 def delegate_upload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the role accounts not delegated to their main account; write those where it exists."""
-    accounts = Dataset(spark, data_dir)["target_accounts"]
-    pairs = materialize(provisioning.delegations_to_add(accounts), "delegations")
+    data = Dataset(spark, data_dir)
+    missing = provisioning.delegations_to_add(data["target_accounts"], data.config)
+    pairs = materialize(missing, "delegations")
     upload = pairs.where("main_exists").drop("main_exists")
     report_folder(spark, output_dir).write("delegate_upload", upload)
     return pairs

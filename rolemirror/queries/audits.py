@@ -13,7 +13,8 @@ from rolemirror.sources.workspace import materialize
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the extracts break the primary and unique keys that the sync relies on."""
-    return extract_audits.broken_keys(Dataset(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    return extract_audits.broken_keys(data, data.config)
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,8 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost centres and people that the weekly file names in several ways, and the name kept."""
-    return extract_audits.source_conflicts(Dataset(spark, data_dir)["source_centres"])
+    data = Dataset(spark, data_dir)
+    return extract_audits.source_conflicts(data["source_centres"], data.config)
 
 
 def directory_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +36,14 @@ def directory_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def centre_master_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost centres that are missing from the target's own list, obsolete in it, or renamed."""
     data = Dataset(spark, data_dir)
-    centres = roster.cost_centre_dim(data["source_centres"])
+    centres = roster.cost_centre_dim(data["source_centres"], data.config)
     return extract_audits.centre_master_diff(centres, data["target_centres"])
 
 
 def missing_delegates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The controller and CFO account rows that name no delegate."""
-    found = provisioning.missing_delegates(Dataset(spark, data_dir)["target_accounts"])
+    data = Dataset(spark, data_dir)
+    found = provisioning.missing_delegates(data["target_accounts"], data.config)
     return found.select("line_no", "username", "email", "role", "user_status")
 
 
@@ -50,7 +53,8 @@ def closed_user_assignments(
     """Report the cost centres that closed accounts still hold in the target."""
     data = Dataset(spark, data_dir)
     granted, accounts = data["target_assignments"], data["target_accounts"]
-    held = materialize(extract_audits.closed_user_assignments(granted, accounts), "closed")
+    found = extract_audits.closed_user_assignments(granted, accounts, data.config)
+    held = materialize(found, "closed")
     report_folder(spark, output_dir).write("closed_user_assignments", held)
     return held
 
@@ -112,4 +116,5 @@ def entity_sync_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows at each stage of the weekly run."""
-    return sync_audits.stage_row_counts(Resolution(Dataset(spark, data_dir), reuse_search=True))
+    data = Dataset(spark, data_dir)
+    return sync_audits.stage_row_counts(Resolution(data, data.config, reuse_search=True))

@@ -49,11 +49,12 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 @cache
 def sql_files() -> dict[str, str]:
-    """The text of each file in ``sql``, by the name of what it computes."""
-    files = (resources.files("rolemirror.queries") / "sql").iterdir()
+    """The text of each file in ``sql/<module>``, by the name of what it computes."""
+    folders = (resources.files("rolemirror.queries") / "sql").iterdir()
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in files
+        for folder in folders
+        for file in folder.iterdir()
         if file.name.endswith(".sql")
     }
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rolemirror.config import DEFAULTS, SyncConfig
 from rolemirror.jobs import reports
 from rolemirror.plans.access import AccessDiff
 from rolemirror.plans.identity import Resolution
@@ -13,14 +14,15 @@ from rolemirror.sources.reports import ReportFolder
 from rolemirror.sources.workspace import materialize, new_folder
 
 
-def resolution(spark: SparkSession, data_dir: str, config: SyncConfig = DEFAULTS) -> Resolution:
-    """The people of a dataset's weekly file."""
-    return Resolution(Dataset(spark, data_dir), config)
+def resolution(spark: SparkSession, data_dir: str, **settings: bool) -> Resolution:
+    """The people of a dataset's weekly file. ``settings`` override those of the dataset."""
+    data = Dataset(spark, data_dir)
+    return Resolution(data, replace(data.config, **settings))
 
 
-def access_diff(spark: SparkSession, data_dir: str, config: SyncConfig = DEFAULTS) -> AccessDiff:
+def access_diff(spark: SparkSession, data_dir: str, **settings: bool) -> AccessDiff:
     """The comparison of a dataset's weekly file with its target."""
-    return AccessDiff.from_resolution(resolution(spark, data_dir, config))
+    return AccessDiff.from_resolution(resolution(spark, data_dir, **settings))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -17,21 +17,24 @@ def backfill_weekly_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load every archived week into snapshots of the three tables, and count their rows."""
+    data = Dataset(spark, data_dir)
     snapshots = WeeklySnapshots(spark, output_folder(spark, output_dir))
-    snapshots.backfill(Dataset(spark, data_dir)["source_archive"])
+    snapshots.backfill(data["source_archive"], data.config)
     return snapshots.loaded_weeks()
 
 
 def weekly_assignment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assignments that each archived week added or removed against the week before."""
-    return history.weekly_assignment_changes(Dataset(spark, data_dir)["source_archive"])
+    data = Dataset(spark, data_dir)
+    return history.weekly_assignment_changes(data["source_archive"], data.config)
 
 
 def assignment_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the validity periods that tell auditors who held which cost centre when."""
-    periods = history.assignment_history(Dataset(spark, data_dir)["source_archive"])
+    data = Dataset(spark, data_dir)
+    periods = history.assignment_history(data["source_archive"], data.config)
     folder = posixpath.join(output_folder(spark, output_dir), "history")
     store = TableStore(spark, folder, {"periods": periods.schema.toNullable().toDDL()})
     store.commit({"periods": periods})
@@ -41,4 +44,4 @@ def assignment_history(
 def pending_assignment_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each missing assignment has been wanted, to expose uploads that keep failing."""
     diff = access_diff(spark, data_dir)
-    return history.pending_assignment_age(diff.to_add, diff.extracts["source_archive"])
+    return history.pending_assignment_age(diff.to_add, diff.extracts["source_archive"], diff.config)

@@ -30,9 +30,9 @@ def match_confirmation_model(
 
     The model is stored, and a note beside the reports gives its folder and its held-out quality.
     """
-    reviews, folder = Dataset(spark, data_dir)["match_reviews"], output_folder(spark, output_dir)
-    is_earlier = F.col("reviewed_at") < cutoff
-    model = ConfirmationModel.train(reviews.where(is_earlier))
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    reviews, is_earlier = data["match_reviews"], F.col("reviewed_at") < cutoff
+    model = ConfirmationModel.train(reviews.where(is_earlier), data.config)
     model_folder = posixpath.join(folder, "models", f"confirmation-{uuid.uuid4().hex}")
     model.save(model_folder)
 
@@ -44,11 +44,20 @@ def match_confirmation_model(
     return scored.selectExpr("review_id", "probability", "probability >= 0.5 AS predicted")
 
 
-def rank_name_candidates(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Rank each unmatched person's candidates as learned from the verdicts before ``cutoff``."""
+def rank_name_candidates(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, model_dir: str | None = None
+) -> DataFrame:
+    """Rank each unmatched person's candidate accounts by a learned score.
+
+    The model is the one stored in ``model_dir``, or else learned from verdicts before ``cutoff``.
+    """
     people = resolution(spark, data_dir)
-    earlier = people.extracts["match_reviews"].where(F.col("reviewed_at") < cutoff)
-    return ConfirmationModel.train(earlier).rank(people.search.candidates())
+    if model_dir:
+        model = ConfirmationModel.load(model_dir, people.config)
+    else:
+        earlier = people.extracts["match_reviews"].where(F.col("reviewed_at") < cutoff)
+        model = ConfirmationModel.train(earlier, people.config)
+    return model.rank(people.search.candidates())
 
 
 def unsupervised_record_linkage(

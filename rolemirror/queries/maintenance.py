@@ -1,4 +1,4 @@
-"""Changes to the stored tables, which start out as the dataset's ``stored_*`` tables."""
+"""Changes to the tables in ``output_dir``, which start out as the dataset's ``stored_*`` tables."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from rolemirror.operators.joins import anti_join
 from rolemirror.operators.rows import union_labelled
 from rolemirror.plans import roster
 from rolemirror.plans.directory import DETAILS
-from rolemirror.queries.common import output_folder
+from rolemirror.queries.common import output_folder, resolution
 from rolemirror.sources.dataset import Dataset
 from rolemirror.sources.tables import TableStore
 from rolemirror.sources.workspace import materialize
@@ -23,17 +23,16 @@ def _store(spark: SparkSession, output_dir: str | None) -> TableStore:
 
 def table_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Create the users table from the weekly file's people, with nulls for what it doesn't give."""
-    mentions = roster.usable_mentions(Dataset(spark, data_dir)["source_centres"])
     store = _store(spark, output_dir)
-    store.commit({"users": roster.people_dim(mentions)})
+    store.commit({"users": resolution(spark, data_dir).named})
     return store.read("users")
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace all the stored cost centres by this week's."""
     data, store = Dataset(spark, data_dir), _store(spark, output_dir)
-    store.commit({"cost_centres": data["stored_centres"]})
-    store.commit({"cost_centres": roster.cost_centre_dim(data["source_centres"])})
+    tables.import_tables(store, data, ["cost_centres"])
+    store.commit({"cost_centres": roster.cost_centre_dim(data["source_centres"], data.config)})
     return store.read("cost_centres")
 
 
@@ -43,7 +42,8 @@ def load_source_tables(
     """Replace all three tables by the weekly file, if their keys hold, and list their rows."""
     data, store = Dataset(spark, data_dir), _store(spark, output_dir)
     tables.import_tables(store, data)
-    store.commit(tables.source_tables(data["source_centres"]), check=tables.check_tables)
+    loaded = tables.source_tables(data["source_centres"], data.config)
+    store.commit(loaded, check=tables.check_tables)
     stored = {name: store.read(name) for name in tables.TABLE_SCHEMAS}
     return union_labelled(stored, "table_name").select(
         "table_name", "cost_centre_code", "name", "user_id", "fullname", "email", "role"
@@ -54,41 +54,45 @@ def insert_if_absent(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add this week's new cost centres to the stored ones, leaving those as they are."""
-    data = Dataset(spark, data_dir)
-    lines = roster.coded_lines(data["source_centres"])
-    merged = keyed.insert_if_absent(data["stored_centres"], lines, ["cost_centre_code"], "line_no")
-    centres = materialize(merged, "cost-centres")
-    _store(spark, output_dir).commit({"cost_centres": centres})
-    return centres
+    data, store = Dataset(spark, data_dir), _store(spark, output_dir)
+    centres = tables.current_table(store, data, "cost_centres")
+    lines = roster.coded_lines(data["source_centres"], data.config)
+    merged = keyed.insert_if_absent(centres, lines, ["cost_centre_code"], "line_no")
+    merged = materialize(merged, "cost-centres")
+    store.commit({"cost_centres": merged})
+    return merged
 
 
 def upsert_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the whole directory into the stored users; known people keep their full name."""
-    data = Dataset(spark, data_dir)
+    data, store = Dataset(spark, data_dir), _store(spark, output_dir)
+    users = tables.current_table(store, data, "users")
     staff = data["staff_directory"].where("user_id IS NOT NULL")
     incoming = staff.withColumn("fullname", joined(" ", "lastname", "firstname"))
-    merged = keyed.upsert_columns(data["stored_users"], incoming, ["user_id"], DETAILS, "line_no")
-    users = materialize(merged, "users")
-    _store(spark, output_dir).commit({"users": users})
-    return users
+    merged = keyed.upsert_columns(users, incoming, ["user_id"], DETAILS, "line_no")
+    merged = materialize(merged, "users")
+    store.commit({"users": merged})
+    return merged
 
 
 def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the cost centres that have left the weekly file; return the surviving assignments."""
     data, store, key = Dataset(spark, data_dir), _store(spark, output_dir), ["cost_centre_code"]
-    stored = data["stored_centres"]
-    ended = anti_join(stored, roster.coded_lines(data["source_centres"]), key)
-    centres, links = keyed.delete_cascade(stored, data["stored_assignments"], ended, key)
+    centres = tables.current_table(store, data, "cost_centres")
+    links = tables.current_table(store, data, "cc_users")
+    ended = anti_join(centres, roster.coded_lines(data["source_centres"], data.config), key)
+    centres, links = keyed.delete_cascade(centres, links, materialize(ended, "ended"), key)
     store.commit({"cost_centres": centres, "cc_users": links})
     return store.read("cc_users")
 
 
 def delete_set_null(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the people who have left the weekly file; return the assignments, theirs vacated."""
-    data, key = Dataset(spark, data_dir), ["user_id"]
-    stored = data["stored_users"]
-    departed = anti_join(stored, roster.usable_mentions(data["source_centres"]), key)
-    users, links = keyed.delete_set_null(stored, data["stored_assignments"], departed, key)
+    data, store, key = Dataset(spark, data_dir), _store(spark, output_dir), ["user_id"]
+    users = tables.current_table(store, data, "users")
+    links = tables.current_table(store, data, "cc_users")
+    departed = anti_join(users, roster.usable_mentions(data["source_centres"], data.config), key)
+    users, links = keyed.delete_set_null(users, links, materialize(departed, "departed"), key)
     links = materialize(links, "assignments")
-    _store(spark, output_dir).commit({"users": users, "cc_users": links})
+    store.commit({"users": users, "cc_users": links})
     return links

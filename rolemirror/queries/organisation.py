@@ -21,7 +21,8 @@ def supervisor_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_open_supervisor(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each closed account, the nearest open supervisor who can take over its cost centres."""
     data = Dataset(spark, data_dir)
-    return hierarchy.nearest_open_supervisor(data["target_profiles"], data["target_assignments"])
+    profiles, granted = data["target_profiles"], data["target_assignments"]
+    return hierarchy.nearest_open_supervisor(profiles, granted, data.config)
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,8 @@ def similar_account_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_people_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many people hold roles in each entity, per week and over the whole archive."""
-    return workload.people_per_entity(Dataset(spark, data_dir)["source_archive"])
+    data = Dataset(spark, data_dir)
+    return workload.people_per_entity(data["source_archive"], data.config)
 
 
 def approx_workload_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

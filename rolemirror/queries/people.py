@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rolemirror.jobs import reports
-from rolemirror.jobs.tables import open_tables
+from rolemirror.jobs.tables import current_table, open_tables
 from rolemirror.operators.joins import semi_join
 from rolemirror.operators.keyed import update_columns
 from rolemirror.plans import directory, identity, near_names, roster
@@ -16,19 +16,21 @@ from rolemirror.sources.workspace import materialize
 
 def people_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per entry in the weekly file's lists of people; malformed ones have no user id."""
-    return roster.people_mentions(Dataset(spark, data_dir)["source_centres"]).select(
+    data = Dataset(spark, data_dir)
+    return roster.people_mentions(data["source_centres"], data.config).select(
         "line_no", "role", "list_pos", "cost_centre_code", "token", "user_id", "fullname"
     )
 
 
 def cost_centre_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """One name per padded cost-centre code, from the first line that has the code."""
-    return roster.cost_centre_dim(Dataset(spark, data_dir)["source_centres"])
+    data = Dataset(spark, data_dir)
+    return roster.cost_centre_dim(data["source_centres"], data.config)
 
 
 def people_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """One name per user id: the last spelling as a CFO, else the last as a controller."""
-    return roster.people_dim(resolution(spark, data_dir).mentions)
+    return resolution(spark, data_dir).named
 
 
 def assignment_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,7 @@ def resolve_identities(
     store.commit({"users": update_columns(store.read("users"), entries, ["user_id"])})
 
     enriched = store.read("users")
-    search = identity.search_unmatched(enriched, data["target_accounts"], reuse=True)
+    search = identity.search_unmatched(enriched, data["target_accounts"], data.config, reuse=True)
     found = reports.search_reports(enriched, search)
     reports.write_reports(reports.open_reports(spark, folder), found)
     users = materialize(identity.apply_name_matches(enriched, search.matches()), "users")
@@ -112,14 +114,16 @@ def still_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For those still unmatched, the open main accounts within two typing errors of their name."""
+    data = Dataset(spark, data_dir)
     people = materialize(still_unmatched(spark, data_dir), "still-unmatched")
-    return near_names.fuzzy_name_matches(people, Dataset(spark, data_dir)["target_accounts"])
+    return near_names.fuzzy_name_matches(people, data["target_accounts"], data.config)
 
 
 def surname_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For those still unmatched, every account in which their surname occurs."""
+    data = Dataset(spark, data_dir)
     people = materialize(still_unmatched(spark, data_dir), "still-unmatched")
-    return near_names.surname_search(people, Dataset(spark, data_dir)["target_accounts"])
+    return near_names.surname_search(people, data["target_accounts"], data.config)
 
 
 def apply_confirmed_matches(
@@ -139,8 +143,9 @@ def identity_changes(
     """List whose email differs from the stored users, and store this run's for the next time."""
     people = resolution(spark, data_dir)
     store = open_tables(spark, output_folder(spark, output_dir))
+    earlier = current_table(store, people.extracts, "users")
     store.commit({"users": people.users})
-    return identity.identity_changes(people.extracts["stored_users"], store.read("users"))
+    return identity.identity_changes(earlier, store.read("users"))
 
 
 def shared_emails(spark: SparkSession, data_dir: str) -> DataFrame:

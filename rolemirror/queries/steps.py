@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolemirror.config import CONTROLLER, DEFAULTS
+from rolemirror.config import CONTROLLER
 from rolemirror.functions.people import has_main_suffix, has_managed_role, is_open
 from rolemirror.functions.text import joined
 from rolemirror.operators import joins, rows
 from rolemirror.plans import access, directory, name_search, provisioning, roster
-from rolemirror.queries.common import report_folder
+from rolemirror.queries.common import report_folder, resolution
 from rolemirror.sources.dataset import Dataset
 from rolemirror.sources.layouts import EXTRACTS, PROFILES
 
@@ -21,7 +21,8 @@ AWKWARD_NAMES = "van[ ._-]?der|^o'|š"
 def _stored_diff(spark: SparkSession, data_dir: str) -> access.AccessDiff:
     """The comparison of the target with the tables of an earlier run."""
     data = Dataset(spark, data_dir)
-    return access.AccessDiff.from_tables(data["stored_assignments"], data["stored_users"], data)
+    links, users = data["stored_assignments"], data["stored_users"]
+    return access.AccessDiff.from_tables(links, users, data, data.config)
 
 
 def first_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -62,23 +63,27 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_constants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles with the fixed columns of the account upload."""
-    return provisioning.add_upload_constants(Dataset(spark, data_dir)["target_profiles"])
+    data = Dataset(spark, data_dir)
+    return provisioning.add_upload_constants(data["target_profiles"], data.config)
 
 
-def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The target's controller accounts."""
-    accounts = Dataset(spark, data_dir)["target_accounts"]
-    return accounts.where(F.col("role") == CONTROLLER.target_label)
+def filter_equals(
+    spark: SparkSession, data_dir: str, role: str = CONTROLLER.target_label
+) -> DataFrame:
+    """The target's accounts of exactly one role."""
+    return Dataset(spark, data_dir)["target_accounts"].where(F.col("role") == role)
 
 
 def filter_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target's accounts of any role that the sync manages."""
-    return Dataset(spark, data_dir)["target_accounts"].where(has_managed_role(DEFAULTS))
+    data = Dataset(spark, data_dir)
+    return data["target_accounts"].where(has_managed_role(data.config))
 
 
 def filter_not_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target's accounts that are not closed, including those without a status."""
-    return Dataset(spark, data_dir)["target_accounts"].where(is_open(DEFAULTS))
+    data = Dataset(spark, data_dir)
+    return data["target_accounts"].where(is_open(data.config))
 
 
 def filter_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +93,8 @@ def filter_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target's accounts whose username ends like that of a main account."""
-    return Dataset(spark, data_dir)["target_accounts"].where(has_main_suffix(DEFAULTS))
+    data = Dataset(spark, data_dir)
+    return data["target_accounts"].where(has_main_suffix(data.config))
 
 
 def left_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +105,7 @@ def left_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory rows of the people whom the weekly file names."""
     data = Dataset(spark, data_dir)
-    mentions = roster.usable_mentions(data["source_centres"])
+    mentions = roster.usable_mentions(data["source_centres"], data.config)
     named = joins.semi_join(data["staff_directory"], mentions, ["user_id"])
     return named.select("line_no", "user_id", *directory.DETAILS)
 
@@ -119,8 +125,8 @@ def composite_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def pattern_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stored user, all the accounts in which their name pattern occurs."""
     data = Dataset(spark, data_dir)
-    pairs = name_search.NameSearch(data["stored_users"], data["target_accounts"]).candidates()
-    return pairs.select("user_id", "name_pattern", "line_no", "username")
+    search = name_search.NameSearch(data["stored_users"], data["target_accounts"], data.config)
+    return search.candidates().select("user_id", "name_pattern", "line_no", "username")
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +143,7 @@ def keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last spelling of each person's name within each role of the weekly file."""
-    mentions = roster.usable_mentions(Dataset(spark, data_dir)["source_centres"])
+    mentions = resolution(spark, data_dir).mentions
     last = rows.keep_last(mentions, ["user_id", "role"], "line_no", "list_pos")
     return last.select("user_id", "role", "fullname")
 
@@ -145,20 +151,21 @@ def keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holders that an earlier run stored followed by those named this week, repeats kept."""
     data = Dataset(spark, data_dir)
-    named = roster.usable_mentions(data["source_centres"]).select(*roster.ASSIGNMENT_KEY)
-    return rows.union_all([data["stored_assignments"], named])
+    named = roster.usable_mentions(data["source_centres"], data.config)
+    return rows.union_all([data["stored_assignments"], named.select(*roster.ASSIGNMENT_KEY)])
 
 
 def union_with_precedence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The controllers and the CFOs as one list of people, in which a CFO's entry wins."""
-    spellings = keep_last(spark, data_dir)
-    by_role = [spellings.where(F.col("role") == role.name) for role in DEFAULTS.roles]
+    spellings, roles = keep_last(spark, data_dir), Dataset(spark, data_dir).config.roles
+    by_role = [spellings.where(F.col("role") == role.name) for role in roles]
     return rows.union_with_precedence(by_role, ["user_id"])
 
 
 def pad_numeric_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly file with the leading zeros of its codes restored."""
-    return roster.pad_numeric_codes(Dataset(spark, data_dir)["source_centres"])
+    data = Dataset(spark, data_dir)
+    return roster.pad_numeric_codes(data["source_centres"], data.config)
 
 
 def explode_people(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,13 +176,14 @@ def explode_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly file with a row per line and role."""
-    return roster.unpivot_roles(Dataset(spark, data_dir)["source_centres"])
+    data = Dataset(spark, data_dir)
+    return roster.unpivot_roles(data["source_centres"], data.config)
 
 
 def name_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pattern by which each person of the weekly file would be searched for."""
-    mentions = roster.usable_mentions(Dataset(spark, data_dir)["source_centres"])
-    return name_search.name_patterns(roster.people_dim(mentions))
+    people = resolution(spark, data_dir)
+    return name_search.name_patterns(people.named, people.config)
 
 
 def role_usernames(spark: SparkSession, data_dir: str) -> DataFrame:

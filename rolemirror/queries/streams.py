@@ -24,8 +24,9 @@ def stream_inbox_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered weekly files into an assignment table, each file exactly once."""
-    job = InboxIngest(spark, _folder(spark, output_dir, "inbox_ingest"))
-    job.catch_up(Dataset(spark, data_dir).stream("inbox_files"))
+    data = Dataset(spark, data_dir)
+    job = InboxIngest(spark, _folder(spark, output_dir, "inbox_ingest"), data.config)
+    job.catch_up(data.stream("inbox_files"))
     return job.table("assignments")
 
 
@@ -33,8 +34,9 @@ def stream_latest_centres(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each cost centre's newest details, however late or often its lines arrive."""
-    job = LatestCentres(spark, _folder(spark, output_dir, "latest_centres"))
-    job.catch_up(Dataset(spark, data_dir).stream("source_archive"))
+    data = Dataset(spark, data_dir)
+    job = LatestCentres(spark, _folder(spark, output_dir, "latest_centres"), data.config)
+    job.catch_up(data.stream("source_archive"))
     return job.table("centres").select(
         "cost_centre_code", "week_date", "name", "entity", "controllers", "cfos"
     )
@@ -44,8 +46,9 @@ def stream_weekly_intake(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Count each entity's lines per week, and those that are late or lack a code."""
-    job = WeeklyIntake(spark, _folder(spark, output_dir, "weekly_intake"))
-    job.catch_up(Dataset(spark, data_dir).stream("source_archive"))
+    data = Dataset(spark, data_dir)
+    job = WeeklyIntake(spark, _folder(spark, output_dir, "weekly_intake"), data.config)
+    job.catch_up(data.stream("source_archive"))
     return job.table("intake").drop("batch_id")
 
 
@@ -54,7 +57,7 @@ def stream_new_people(
 ) -> DataFrame:
     """Announce, once each, the people in arriving lines who are not among the stored users."""
     data = Dataset(spark, data_dir)
-    job = NewPeople(spark, _folder(spark, output_dir, "new_people"), data)
+    job = NewPeople(spark, _folder(spark, output_dir, "new_people"), data, data.config)
     job.catch_up(data.stream("source_archive"))
     return job.table("people")
 
@@ -63,8 +66,8 @@ def stream_assignments_to_add(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Announce each week's missing assignments as its lines arrive, ahead of the full run."""
-    data = Dataset(spark, data_dir)
-    job = AssignmentsToAdd(spark, _folder(spark, output_dir, "assignments_to_add"), data)
+    data, folder = Dataset(spark, data_dir), _folder(spark, output_dir, "assignments_to_add")
+    job = AssignmentsToAdd(spark, folder, data, data.config)
     job.catch_up(data.stream("source_archive"))
     return job.additions()
 
@@ -73,6 +76,7 @@ def stream_cfo_handovers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Track when a cost centre's CFOs change, correcting the record as late lines arrive."""
-    job = CfoHandovers(spark, _folder(spark, output_dir, "cfo_handovers"))
-    job.catch_up(Dataset(spark, data_dir).stream("source_archive"))
+    data = Dataset(spark, data_dir)
+    job = CfoHandovers(spark, _folder(spark, output_dir, "cfo_handovers"), data.config)
+    job.catch_up(data.stream("source_archive"))
     return job.handovers()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,6 +43,7 @@ def run_together(
     """Call ``action`` for all names at once, so that one job's tail doesn't idle the cluster."""
     with ThreadPoolExecutor() as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), name)
+            for name in names
         }
     return {name: future.result() for name, future in running.items()}

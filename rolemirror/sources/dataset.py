@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Iterable, Iterator, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.sources import filesystem
 from rolemirror.sources.layouts import DIRECTORY, EXTRACTS, SOURCE
 
+CONFIG_FILE = "sync_config.json"
+
 
 def text_schema(columns: Iterable[str]) -> str:
     """The schema of a table that holds only text."""
@@ -57,6 +62,14 @@ class Dataset(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
+    @cached_property
+    def config(self) -> SyncConfig:
+        """The settings in the folder's ``CONFIG_FILE``, or the defaults if it has none."""
+        files = filesystem.list_entries(self._spark, posixpath.join(self._folder, CONFIG_FILE))
+        if not files:
+            return DEFAULTS
+        return SyncConfig.from_json(filesystem.read_text(self._spark, files[0]))
+
     def stream(self, name: str, bytes_per_batch: int = 256 << 30) -> DataFrame:
         """A table as a stream of its files, so that a backlog is worked off in bounded batches."""
         # A file stream refuses the path of a single file, but takes a pattern that matches it.

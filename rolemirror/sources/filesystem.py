@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -60,6 +62,11 @@ def read_bytes(spark: SparkSession, path: str, count: int) -> bytes:
         stream.close()
 
 
+def read_text(spark: SparkSession, file: Entry) -> str:
+    """The whole of a small UTF-8 file."""
+    return read_bytes(spark, file.path, file.size).decode()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, or replace its contents."""
     system, location = _locate(spark, path)
@@ -85,3 +92,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     draft = posixpath.join(posixpath.dirname(path), f"_{uuid.uuid4().hex}")
     write_text(spark, draft, text)
     rename(spark, draft, path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder within ``parent``, and remove that new folder when the block ends."""
+    path = posixpath.join(parent, f"temporary-{uuid.uuid4().hex}")
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)

@@ -61,7 +61,7 @@ class TableStore:
         self.progress: dict[str, Any] = {}
         listing = filesystem.list_entries(spark, posixpath.join(folder, "commits"))
         if commits := [entry for entry in listing if entry.is_data]:
-            last = json.loads(filesystem.read_bytes(spark, commits[-1].path, commits[-1].size))
+            last = json.loads(filesystem.read_text(spark, commits[-1]))
             self._version = last["version"]
             self._parts = last["tables"]
             self.progress = last["progress"]
@@ -71,9 +71,18 @@ class TableStore:
         return self._read_parts(name, self._parts.get(name, []))
 
     def part_count(self, name: str) -> int:
-        """The number of writes that a table consists of: one, plus one per append since."""
+        """The number of writes that a table consists of; zero if it was never written."""
         return len(self._parts.get(name, []))
 
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and unfinished writes, which can go once no job is running."""
+        return [
+            entry.path
+            for name in self._schemas
+            for entry in filesystem.list_entries(self._spark, posixpath.join(self._folder, name))
+            if f"{name}/{entry.name}" not in self._parts.get(name, [])
+        ]
+
     def commit(
         self,
         replace: Tables | None = None,

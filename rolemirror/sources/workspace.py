@@ -7,12 +7,19 @@ import posixpath
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rolemirror.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 @cache
 def _local_folder() -> str:
@@ -33,10 +40,25 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return posixpath.join(shared_folder(spark), spark.sparkContext.applicationId)
+
+
 def new_folder(spark: SparkSession, label: str = "output") -> str:
     """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return posixpath.join(shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
+    parent = _temporary_folder.get() or _application_folder(spark)
+    return posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block materializes when it ends. This is for jobs that return no rows."""
+    with filesystem.temporary_folder(spark, _application_folder(spark)) as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

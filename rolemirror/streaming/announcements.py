@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.config import SyncConfig
 from rolemirror.operators.rows import union_all
 from rolemirror.plans.access import GRANT_KEY, AccessDiff
 from rolemirror.plans.directory import enrich_from_directory
@@ -26,7 +26,7 @@ class _Announcer(StreamJob):
     """A stream job that also reads ``standing`` tables, which don't change while it runs."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, standing: Tables, config: SyncConfig = DEFAULTS
+        self, spark: SparkSession, folder: str, standing: Tables, config: SyncConfig
     ) -> None:
         super().__init__(spark, folder, config)
         self.standing = standing
@@ -48,33 +48,26 @@ class NewPeople(_Announcer):
 class AssignmentsToAdd(_Announcer):
     """Appends to a folder per week what ``target_assignments`` lacks, going by ``stored_users``.
 
-    Each batch has a subfolder of its own within a week, so a replay rewrites just that.
+    The folders are plain Parquet, for other programs to pick up. A batch adds only what is not yet
+    there, so after a stop its replay writes just the rest.
     """
 
     schemas = {}
 
     def additions(self) -> DataFrame:
         """All the additions announced so far."""
-        return self._announced().select("week_date", *GRANT_KEY)
+        schema = f"{text_schema(GRANT_KEY)}, week_date date"
+        announced = read_or_empty(self.spark, self._additions_folder(), schema)
+        return announced.select("week_date", *GRANT_KEY)
 
     def changes(self, batch: DataFrame, batch_id: int) -> Tables:
         wanted = usable_mentions(batch, self.config).drop("fullname")
         users = self.standing["stored_users"]
         diff = AccessDiff.from_tables(wanted, users, self.standing, self.config)
         missing = diff.to_add.select("week_date", *GRANT_KEY).distinct()
-        earlier = self._announced().where(F.col("batch_id") < batch_id)
-        (
-            missing.join(earlier, missing.columns, "left_anti")
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.partitionBy("week_date", "batch_id")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self._additions_folder(), mode="overwrite")
-        )
+        new = missing.join(self.additions(), missing.columns, "left_anti")
+        new.write.mode("append").partitionBy("week_date").parquet(self._additions_folder())
         return {}
 
     def _additions_folder(self) -> str:
         return posixpath.join(self.folder, "additions")
-
-    def _announced(self) -> DataFrame:
-        schema = f"{text_schema(GRANT_KEY)}, week_date date, batch_id bigint"
-        return read_or_empty(self.spark, self._additions_folder(), schema)

@@ -18,17 +18,22 @@ from rolemirror.sources.dataset import text_schema
 from rolemirror.sources.layouts import SOURCE
 from rolemirror.sources.tables import Tables
 from rolemirror.sources.workspace import materialize
-from rolemirror.streaming.sink import Merge, StreamJob
-
-
-def _latest_batch(*keys: str) -> Merge:
-    return lambda versions: keep_last(versions, keys, "batch_id")
+from rolemirror.streaming.sink import StreamJob
 
 
 def _newest_lines(lines: DataFrame) -> DataFrame:
     return keep_last(lines, ["cost_centre_code"], "week_date", -F.col("line_no"))
 
 
+def _add_up_lines(counts: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("line_count", "late_lines", "no_code_lines")]
+    return counts.groupBy("week_date", "entity").agg(*totals)
+
+
+def _latest_holders(versions: DataFrame) -> DataFrame:
+    return keep_last(versions, ["cost_centre_code", "week_date"], "batch_id")
+
+
 class LatestCentres(StreamJob):
     """Keeps ``centres``: for each cost centre, the first line of the newest week that has it.
 
@@ -43,41 +48,38 @@ class LatestCentres(StreamJob):
 
 
 class WeeklyIntake(StreamJob):
-    """Keeps ``intake``: per week and entity, how many lines came, came late, or lack a code."""
+    """Keeps ``intake``: per week and entity, how many lines came, came late, or lack a code.
+
+    Spark's state remembers each line, which counts only in the batch that first brings it. An
+    aggregation does this because, unlike ``dropDuplicates``, it merges copies before the shuffle.
+    """
 
     schemas = {
         "intake": (
             "week_date date, entity string, line_count bigint, late_lines bigint, "
-            "no_code_lines bigint, batch_id bigint"
+            "no_code_lines bigint"
         )
     }
-    merges = {"intake": _latest_batch("week_date", "entity")}
+    merges = {"intake": _add_up_lines}
     output_mode = "update"
     due_within = timedelta(hours=48)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        due = F.col("week_date").cast("timestamp_ntz") + F.make_dt_interval(
-            secs=F.lit(self.due_within.total_seconds())
-        )
-        lines = stream.select(
-            "line_no",
-            "week_date",
-            "entity",
-            (F.col("received_at") > due).alias("is_late"),
-            F.isnull("cost_centre_code").alias("has_no_code"),
+        due = F.timestamp_add(
+            "SECOND",
+            F.lit(self.due_within // timedelta(seconds=1)),
+            F.col("week_date").cast("timestamp_ntz"),
         )
-        return (
-            lines.dropDuplicates(["line_no"])
-            .groupBy("week_date", "entity")
-            .agg(
-                F.count("*").alias("line_count"),
-                F.count_if("is_late").alias("late_lines"),
-                F.count_if("has_no_code").alias("no_code_lines"),
-            )
+        # In a stream this is the time of the batch, which Spark keeps if it replays the batch.
+        lines = stream.withColumn("batch_time", F.current_timestamp())
+        return lines.groupBy("line_no", "week_date", "entity").agg(
+            F.max((F.col("received_at") > due).cast("int")).alias("late_lines"),
+            F.max(F.isnull("cost_centre_code").cast("int")).alias("no_code_lines"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
 
     def changes(self, batch: DataFrame, batch_id: int) -> Tables:
-        return {"intake": batch.withColumn("batch_id", F.lit(batch_id))}
+        return {"intake": _add_up_lines(batch.where("is_new").withColumn("line_count", F.lit(1)))}
 
 
 class CfoHandovers(StreamJob):
@@ -93,7 +95,7 @@ class CfoHandovers(StreamJob):
             "new_cfos string, batch_id bigint"
         )
     }
-    merges = {"holders": _latest_batch("cost_centre_code", "week_date")}
+    merges = {"holders": _latest_holders}
     output_mode = "update"
 
     def handovers(self) -> DataFrame:
@@ -110,7 +112,7 @@ class CfoHandovers(StreamJob):
         stored = self.table("holders").select(*touched.columns)
         versions = semi_join(stored, touched, ["cost_centre_code"]).unionByName(touched)
         weeks = Window.partitionBy("cost_centre_code").orderBy("week_date")
-        linked = self.merges["holders"](versions).withColumns(
+        linked = _latest_holders(versions).withColumns(
             {
                 "previous_week": F.lag("week_date").over(weeks),
                 "old_cfos": F.lag("new_cfos").over(weeks),

@@ -10,8 +10,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.config import SyncConfig
 from rolemirror.sources.tables import Tables, TableStore, conform
+from rolemirror.sources.workspace import temporary_workspace
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -21,8 +22,8 @@ class StreamJob(ABC):
 
     A batch appends only its own changes, in one commit that also records the batch's number, so a
     batch that Spark replays after a stop is recognised and not stored twice. A table listed in
-    ``merges`` holds several changes per key, which are merged when it is read, and for good once
-    they have piled up to ``max_parts``.
+    ``merges`` holds several changes per key, which are merged when it is read. Once a table has
+    ``max_parts`` parts, it is rewritten as one.
     """
 
     schemas: ClassVar[Mapping[str, str]]
@@ -30,7 +31,7 @@ class StreamJob(ABC):
     output_mode: ClassVar[str] = "append"
     max_parts = 16
 
-    def __init__(self, spark: SparkSession, folder: str, config: SyncConfig = DEFAULTS) -> None:
+    def __init__(self, spark: SparkSession, folder: str, config: SyncConfig) -> None:
         self.spark = spark
         self.folder = folder
         self.config = config
@@ -69,11 +70,12 @@ class StreamJob(ABC):
             # Spark's own state only moves on if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        replace, append = {}, {}
-        for name, rows in self.changes(batch, batch_id).items():
-            if name in self.merges and self._store.part_count(name) >= self.max_parts:
-                everything = conform(rows, self.schemas[name]).unionByName(self._store.read(name))
-                replace[name] = self.merges[name](everything)
-            else:
-                append[name] = rows
-        self._store.commit(replace, append, progress={"batch": batch_id})
+        with temporary_workspace(self.spark):
+            append = dict(self.changes(batch, batch_id))
+            crowded = [name for name in append if self._store.part_count(name) >= self.max_parts]
+            replace = {name: self._compacted(name, append.pop(name)) for name in crowded}
+            self._store.commit(replace, append, progress={"batch": batch_id})
+
+    def _compacted(self, name: str, changes: DataFrame) -> DataFrame:
+        rows = conform(changes, self.schemas[name]).unionByName(self._store.read(name))
+        return self.merges[name](rows) if name in self.merges else rows

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from rolemirror.queries.catalog import equivalent_sql
 from rolemirror.sources.dataset import SCHEMAS
 
 _ARROW_TYPES = {
@@ -65,6 +66,11 @@ def run_sql(folder: Path, statement: str) -> tuple[list[str], Counter]:
         return result.columns, bag(result.fetchall())
 
 
+def sql_rows(folder: Path, name: str) -> Counter:
+    """The rows of one of the library's SQL files."""
+    return run_sql(folder, equivalent_sql(name))[1]
+
+
 def read_parts(folder: Path) -> tuple[list[str], list[list[str]]]:
     """The header and the records of a folder of CSV parts, as Python's own reader sees them."""
     headers, records = set(), []

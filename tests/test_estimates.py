@@ -10,12 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rolemirror.config import DEFAULTS
 from rolemirror.models.confirmation import ConfirmationModel
 from rolemirror.models.linkage import LinkageModel, link_records
 from rolemirror.queries import learning, organisation
-from rolemirror.queries.catalog import standalone_sql
 from rolemirror.sources.dataset import SCHEMAS, Dataset
-from tests.support import bag, frame, run_sql
+from tests.support import bag, frame, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -31,20 +31,15 @@ def area_under_roc(scored):
 
 
 def test_people_per_entity_are_within_five_percent(spark, sample):
-    statement = """-- uses: archived_mentions
-        SELECT entity, week_date, count(DISTINCT user_id) FROM archived_mentions
-        GROUP BY GROUPING SETS ((entity, week_date), (entity))"""
-    exact = {row[:2]: row[2] for row in run_sql(sample, standalone_sql(statement))[1]}
+    exact = {row[:2]: row[2] for row in sql_rows(sample, "people_per_entity")}
     estimates = organisation.approx_people_per_entity(spark, str(sample)).collect()
     assert bag(row[:2] for row in estimates) == bag(exact)
     assert all(row.people == pytest.approx(exact[row[:2]], rel=0.05, abs=2) for row in estimates)
 
 
 def test_workload_quantiles_have_nearly_the_right_rank(spark, sample):
-    statement = """SELECT role, count(DISTINCT cost_centre_code) FROM target_assignments
-        WHERE role || username || cost_centre_code IS NOT NULL GROUP BY role, username"""
     loads = defaultdict(list)
-    for role, load in sorted(run_sql(sample, statement)[1].elements()):
+    for role, load in sorted(sql_rows(sample, "account_loads").elements()):
         loads[role].append(load)
     rows = organisation.approx_workload_quantiles(spark, str(sample)).collect()
     assert sorted(row.role for row in rows) == list(loads)
@@ -68,7 +63,7 @@ def test_the_confirmation_model_is_good_on_later_verdicts_and_can_be_reloaded(
 
     note = json.loads((tmp_path / "reports" / "confirmation_model.json").read_text())
     assert note["area_under_roc"] == pytest.approx(area)
-    reloaded = ConfirmationModel.load(note["model"]).score(later)
+    reloaded = ConfirmationModel.load(note["model"], DEFAULTS).score(later)
     assert bag(reloaded, "review_id", "probability") == bag(scores, "review_id", "probability")
 
 
@@ -83,10 +78,7 @@ def test_later_verdicts_affect_no_score(spark, awkward_dir, tmp_path):
 
 
 def test_candidates_are_all_ranked_and_the_right_ones_score_higher(spark, sample):
-    statement = """-- uses: name_hits
-        SELECT user_id, line_no, arg_max(confirmed, review_id) FILTER (reviewed_at >= '2025-01-01')
-        FROM name_hits LEFT JOIN match_reviews USING (user_id, username) GROUP BY ALL"""
-    labels = {row[:2]: row[2] for row in run_sql(sample, standalone_sql(statement))[1]}
+    labels = {row[:2]: row[2] for row in sql_rows(sample, "labelled_candidates")}
     ranked = learning.rank_name_candidates(spark, str(sample)).collect()
     assert bag(row[:2] for row in ranked) == bag(labels)
     assert area_under_roc([(row.score, labels[row[:2]]) for row in ranked]) >= 0.85

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import json
+
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -91,7 +93,8 @@ def test_a_config_from_json_keeps_the_other_defaults():
         "username_suffix": "_OWN",
         "display_suffix": " (Owner)",
     }
-    config = SyncConfig.from_dict({"roles": [role], "upload_constants": {"login_type": "SSO"}})
+    settings = {"roles": [role], "upload_constants": {"login_type": "SSO"}}
+    config = SyncConfig.from_json(json.dumps(settings))
     assert config.roles == (Role(**role),)
     assert config.upload_constants == DEFAULTS.upload_constants | {"login_type": "SSO"}
     assert config.code_width == DEFAULTS.code_width

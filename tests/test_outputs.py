@@ -1,71 +1,68 @@
-"""The files and tables that queries leave behind agree with the rows they return."""
+"""The files and tables that queries leave behind, and what a second call makes of them."""
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from rolemirror.jobs.tables import open_tables
-from rolemirror.queries.catalog import QUERIES, equivalent_sql, standalone_sql
-from tests.support import bag, read_parts, run_sql
+from rolemirror.queries import maintenance, people
+from rolemirror.queries.catalog import QUERIES
+from rolemirror.sources.dataset import CONFIG_FILE
+from tests.support import bag, read_parts, sql_rows, write_dataset
+
+UPLOADS = ("accounts_to_create", "account_upload", "assignments_to_add", "assignments_to_delete")
 
+# For each query, its reports or its table, and the SQL that gives their rows.
 REPORTS = {
-    "build_upload_files": {
-        name: equivalent_sql(name)
-        for name in (
-            "accounts_to_create",
-            "account_upload",
-            "assignments_to_add",
-            "assignments_to_delete",
-        )
-    },
-    "resolve_identities": {
-        name: equivalent_sql(name) for name in ("unmatched_people", "name_match_candidates")
-    },
-    "guarded_deletions": {
-        "assignments_to_delete": standalone_sql(
-            """-- uses: guarded_deletions
-            SELECT cost_centre_code, cost_centre, username, role, cost_centre_status,
-                   cost_centre_code || '_' || username
-            FROM target_assignments
-            WHERE line_no IN (SELECT line_no FROM guarded_deletions WHERE decision = 'delete')"""
-        )
-    },
-    "delegate_upload": {
-        "delegate_upload": standalone_sql(
-            """-- uses: delegate_upload
-            SELECT username, delegate_username FROM delegate_upload WHERE main_exists"""
-        )
-    },
+    "build_upload_files": {name: name for name in UPLOADS},
+    "resolve_identities": {name: name for name in ("unmatched_people", "name_match_candidates")},
+    "guarded_deletions": {"assignments_to_delete": "released_deletions"},
+    "delegate_upload": {"delegate_upload": "uploadable_delegations"},
 }
-
 TABLES = {
-    "resolve_identities": ("users", "-- uses: apply_name_matches\nFROM apply_name_matches"),
-    "identity_changes": ("users", "-- uses: apply_name_matches\nFROM apply_name_matches"),
-    "upsert_columns": (
-        "users",
-        "-- uses: upsert_columns\nSELECT * EXCLUDE (outcome) FROM upsert_columns",
-    ),
-    "delete_set_null": (
-        "users",
-        "-- uses: people_dim\nFROM stored_users SEMI JOIN people_dim USING (user_id)",
-    ),
-    "delete_cascade": (
-        "cost_centres",
-        """-- uses: cost_centre_dim
-        FROM stored_centres SEMI JOIN cost_centre_dim USING (cost_centre_code)""",
-    ),
+    "resolve_identities": {"users": "apply_name_matches"},
+    "identity_changes": {"users": "apply_name_matches"},
+    "delete_set_null": {"users": "remaining_users"},
+    "delete_cascade": {"cost_centres": "remaining_centres", "cc_users": "delete_cascade"},
 }
 
 
 @pytest.mark.parametrize("query", REPORTS | TABLES)
 def test_what_a_query_stores(spark, awkward_dir, tmp_path, query):
     QUERIES[query](spark, str(awkward_dir), str(tmp_path))
-    for report, statement in REPORTS.get(query, {}).items():
-        _, expected = run_sql(awkward_dir, statement)
+    for report, sql in REPORTS.get(query, {}).items():
+        expected = [[value or "" for value in row] for row in sql_rows(awkward_dir, sql).elements()]
         _, records = read_parts(tmp_path / "reports" / report)
         assert records
-        assert bag(records) == bag([value or "" for value in row] for row in expected.elements())
-    if query in TABLES:
-        table, statement = TABLES[query]
-        _, expected = run_sql(awkward_dir, standalone_sql(statement))
-        assert bag(open_tables(spark, str(tmp_path)).read(table)) == expected
+        assert bag(records) == bag(expected)
+    for table, sql in TABLES.get(query, {}).items():
+        assert bag(open_tables(spark, str(tmp_path)).read(table)) == sql_rows(awkward_dir, sql)
+
+
+@pytest.mark.parametrize(
+    ("query", "change"),
+    [
+        (maintenance.insert_if_absent, "inserted"),
+        (maintenance.upsert_columns, "outcome = 'inserted'"),
+        (maintenance.delete_set_null, "vacated"),
+        (people.identity_changes, "true"),
+    ],
+)
+def test_a_second_call_starts_from_what_the_first_stored(
+    spark, awkward_dir, tmp_path, query, change
+):
+    first, second = (query(spark, str(awkward_dir), str(tmp_path)) for _ in range(2))
+    assert not first.where(change).isEmpty()
+    assert second.where(change).isEmpty()
+
+
+def test_queries_follow_the_settings_of_their_dataset(spark, tmp_path):
+    line = {"line_no": 1, "cost_centre_code": "7", "cfos": "Ada Stone [x] (u1)"}
+    account = {"line_no": 1, "email": "ada.stone@x.example", "role": "Group Manager"}
+    write_dataset(tmp_path, {"source_centres": [line], "target_accounts": [account]})
+    settings = {"code_width": 3, "main_role": "Group Manager", "contractor_suffix": " [x]"}
+    (tmp_path / CONFIG_FILE).write_text(json.dumps(settings))
+    additions = QUERIES["assignments_to_add"](spark, str(tmp_path))
+    assert bag(additions) == bag([("007", "ada.stone@x.example_CFO")])

@@ -6,13 +6,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rolemirror.config import DEFAULTS
 from rolemirror.jobs.backfill import WeeklySnapshots
 from rolemirror.jobs.tables import check_tables, open_tables, source_tables
 from rolemirror.operators.constraints import ConstraintError
 from rolemirror.plans.history import assignment_history
+from rolemirror.session import run_together
 from rolemirror.sources.dataset import SCHEMAS, Dataset
+from rolemirror.sources.filesystem import exists
 from rolemirror.sources.tables import TableStore
-from rolemirror.sources.workspace import materialize, shared_folder
+from rolemirror.sources.workspace import materialize, shared_folder, temporary_workspace
 from tests.support import bag, frame
 
 TABLES = {"one": "a string, b string", "two": "a string"}
@@ -28,6 +31,8 @@ def test_tables_start_empty_and_take_replacements_and_appends(spark, tmp_path):
     reopened = TableStore(spark, str(tmp_path), TABLES)
     assert bag(reopened.read("one")) == bag([("x", "X"), ("y", None)])
     assert reopened.progress == {"step": 3}
+    (superseded,) = reopened.unused_folders()
+    assert "one/0000000001-" in superseded
 
 
 def test_if_one_table_of_a_commit_fails_none_changes(spark, tmp_path):
@@ -62,6 +67,16 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_temporary_workspace_removes_only_what_was_made_within_it(spark):
+    def stored_file(label):
+        return materialize(spark.range(1), label).inputFiles()[0]
+
+    before = stored_file("before")
+    with temporary_workspace(spark):
+        within = run_together(spark, stored_file, ["within"])["within"]
+    assert [exists(spark, file) for file in (before, within)] == [True, False]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -82,18 +97,19 @@ def test_a_stopped_backfill_resumes_and_late_lines_reload_only_their_week(
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(TableStore, "commit", commit_once)
-        WeeklySnapshots(spark, str(tmp_path)).backfill(punctual, weeks_per_step=2)
+        WeeklySnapshots(spark, str(tmp_path)).backfill(punctual, DEFAULTS, weeks_per_step=2)
 
     snapshots = WeeklySnapshots(spark, str(tmp_path))
     assert snapshots.read("cc_users", weeks[0]).isEmpty()
     with pytest.raises(LookupError):
         snapshots.read("cc_users", weeks[2])
-    assert snapshots.backfill(punctual) == weeks[2:]
-    assert snapshots.backfill(archive) == weeks[:1]
-    assert snapshots.backfill(archive) == []
+    assert snapshots.backfill(punctual, DEFAULTS) == weeks[2:]
+    assert snapshots.backfill(archive, DEFAULTS) == weeks[:1]
+    assert snapshots.backfill(archive, DEFAULTS) == []
     assert bag(snapshots.loaded_weeks(), "week_date") == bag([week] for week in weeks)
     for week in weeks[:2]:
-        for table, rows in source_tables(archive.where(F.col("week_date") == week)).items():
+        lines = archive.where(F.col("week_date") == week)
+        for table, rows in source_tables(lines, DEFAULTS).items():
             assert bag(snapshots.read(table, week), *rows.columns) == bag(rows)
 
 
@@ -103,7 +119,7 @@ def test_history_spans_more_weeks_than_a_machine_word_has_bits(spark):
         {"week_date": week, "cost_centre_code": "A", "cfos": "" if n in (62, 100) else "Ada (u1)"}
         for n, week in enumerate(weeks)
     ]
-    periods = assignment_history(frame(spark, SCHEMAS["source_archive"], lines))
+    periods = assignment_history(frame(spark, SCHEMAS["source_archive"], lines), DEFAULTS)
     assert bag(periods, "valid_from", "valid_to", "weeks") == bag(
         [(weeks[0], weeks[62], 62), (weeks[63], weeks[100], 37), (weeks[101], None, 39)]
     )

@@ -9,14 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rolemirror.config import DEFAULTS
 from rolemirror.queries import streams
-from rolemirror.queries.catalog import QUERIES, equivalent_sql
+from rolemirror.queries.catalog import QUERIES
 from rolemirror.sources.dataset import SCHEMAS
 from rolemirror.sources.tables import TableStore
 from rolemirror.streaming.inbox import InboxIngest
 from rolemirror.streaming.sink import StreamJob
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, bag, run_sql
+from tests.support import arrow_table, bag, sql_rows
 
 STREAMS = [name for name, query in QUERIES.items() if query.__module__ == streams.__name__]
 
@@ -60,7 +61,7 @@ def test_disorder_replays_and_crashes_change_nothing(
                 catch_up()
         catch_up()
 
-    assert bag(catch_up()) == run_sql(awkward_dir, equivalent_sql(name))[1]
+    assert bag(catch_up()) == sql_rows(awkward_dir, name)
 
 
 def test_late_lines_correct_and_withdraw_handovers(spark, tmp_path):
@@ -82,5 +83,5 @@ def test_a_bad_file_is_set_aside_once(spark, tmp_path):
     for _ in range(2):
         deliver(tmp_path, "inbox_files", [(1, "bad.csv", "source", "Entity\nFR")])
         assert streams.stream_inbox_ingest(spark, str(tmp_path), str(tmp_path)).isEmpty()
-    rejects = InboxIngest(spark, str(tmp_path / "streams" / "inbox_ingest")).table("rejects")
-    assert bag(rejects, "file_name", "reason") == bag([("bad.csv", "missing_columns")])
+    job = InboxIngest(spark, str(tmp_path / "streams" / "inbox_ingest"), DEFAULTS)
+    assert bag(job.table("rejects"), "file_name", "reason") == bag([("bad.csv", "missing_columns")])
