@@ -13,7 +13,7 @@ from pathlib import Path
 from rolemirror.config import DEFAULTS, SyncConfig
 from rolemirror.jobs.weekly import STEPS, run_weekly_sync
 from rolemirror.queries.catalog import QUERIES
-from rolemirror.session import build_session
+from rolemirror.runtime.session import build_session
 from rolemirror.sources.extracts import ExtractError
 from rolemirror.sources.layouts import EXTRACTS
 

@@ -14,7 +14,7 @@ from rolemirror.config import SyncConfig
 from rolemirror.jobs.tables import TABLE_SCHEMAS, source_tables
 from rolemirror.operators.rows import union_labelled
 from rolemirror.plans.roster import people_mentions
-from rolemirror.session import run_together
+from rolemirror.runtime.session import run_together
 from rolemirror.sources.tables import TableStore, conform, read_or_empty
 
 _COUNTED_AS = {"cost_centres": "centres", "users": "people", "cc_users": "assignments"}

@@ -12,7 +12,7 @@ from rolemirror.plans.directory import DETAILS
 from rolemirror.plans.identity import unmatched_people
 from rolemirror.plans.name_search import NameSearch
 from rolemirror.plans.roster import ASSIGNMENT_KEY
-from rolemirror.session import run_together
+from rolemirror.runtime.session import run_together
 from rolemirror.sources.reports import ReportFolder
 
 

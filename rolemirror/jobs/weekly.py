@@ -27,11 +27,11 @@ from rolemirror.plans.directory import directory_entries
 from rolemirror.plans.identity import search_unmatched
 from rolemirror.plans.name_search import NameSearch
 from rolemirror.plans.provisioning import missing_delegates
-from rolemirror.session import run_together
+from rolemirror.runtime.session import run_together
+from rolemirror.runtime.workspace import materialize, temporary_workspace
 from rolemirror.sources.extracts import open_extract
 from rolemirror.sources.layouts import EXTRACTS
 from rolemirror.sources.tables import Tables
-from rolemirror.sources.workspace import materialize, temporary_workspace
 
 logger = logging.getLogger(__name__)
 

@@ -17,7 +17,7 @@ from rolemirror.functions.people import has_main_suffix
 from rolemirror.functions.text import drop_suffix, joined, plain_letters
 from rolemirror.operators.ranking import rank_descending
 from rolemirror.operators.rows import union_all
-from rolemirror.sources.workspace import materialize
+from rolemirror.runtime.workspace import materialize
 
 _FEATURE_SLOTS = 1 << 12
 _MAX_TYPOS = 3

@@ -9,8 +9,10 @@ name that a third of all rows share costs no more than any other.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,18 +21,25 @@ from pyspark.sql import functions as F
 from rolemirror.functions.text import loosened, plain_letters
 from rolemirror.operators.joins import inner_join
 from rolemirror.operators.rows import keep_first, keep_last
-from rolemirror.sources.workspace import materialize
+from rolemirror.runtime.workspace import materialize
 
 FIELDS = ("email", "id", "first_name", "last_name")
 
-# A pattern is a set of fields, written as a bit mask.
+# A set of fields is written as a bit mask. A pair's pattern is two of them: the fields that are
+# absent on either side, which count for nothing, and those that agree.
 _BITS = {field: 1 << place for place, field in enumerate(FIELDS)}
-_PATTERNS = range(1 << len(FIELDS))
-_AGREES = np.array([[bool(pattern & bit) for bit in _BITS.values()] for pattern in _PATTERNS])
+_SETS = range(1 << len(FIELDS))
+_PATTERNS = list(product(_SETS, _SETS))
+_HAS_FIELD = np.array([[bool(fields & bit) for bit in _BITS.values()] for fields in _SETS])
+_AGREES = np.array([_HAS_FIELD[agreeing] for _, agreeing in _PATTERNS])
+_DIFFERS = np.array([~_HAS_FIELD[absent | agreeing] for absent, agreeing in _PATTERNS])
+
 # Values are compared by a hash of 128 bits, held in two columns.
 _KEY = ("key_high", "key_low")
 _MAX_ITERATIONS = 500
 
+Pattern = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class LinkageModel:
@@ -41,30 +50,32 @@ class LinkageModel:
     if_different: np.ndarray
 
     @classmethod
-    def fit(cls, pairs: np.ndarray) -> LinkageModel:
+    def fit(cls, pair_counts: Mapping[Pattern, int]) -> LinkageModel:
         """Estimate the rates from the number of pairs per pattern, by expectation-maximisation."""
+        pairs = np.array([pair_counts.get(pattern, 0) for pattern in _PATTERNS], dtype=float)
         # To begin with, pairs that agree on most fields are taken for matches.
         chances = (_AGREES.mean(axis=1) > 0.5).astype(float)
         for _ in range(_MAX_ITERATIONS):
             same, different = pairs * chances, pairs * (1 - chances)
             model = cls(
                 _rate(same.sum(), pairs.sum()),
-                _rate(same @ _AGREES, same.sum()),
-                _rate(different @ _AGREES, different.sum()),
+                _rate(same @ _AGREES, same @ (_AGREES | _DIFFERS)),
+                _rate(different @ _AGREES, different @ (_AGREES | _DIFFERS)),
             )
-            previous, chances = chances, model.chances()
+            previous, chances = chances, np.array(list(model.chances().values()))
             if np.allclose(previous, chances, rtol=0, atol=1e-9):
                 break
         return model
 
-    def chances(self) -> np.ndarray:
+    def chances(self) -> dict[Pattern, float]:
         """For each pattern, the chance that a pair which shows it is one human."""
 
         def likelihood(rates: np.ndarray) -> np.ndarray:
-            return np.where(_AGREES, rates, 1 - rates).prod(axis=1)
+            return (rates**_AGREES * (1 - rates) ** _DIFFERS).prod(axis=1)
 
         same = self.match_share * likelihood(self.if_same)
-        return same / (same + (1 - self.match_share) * likelihood(self.if_different))
+        different = (1 - self.match_share) * likelihood(self.if_different)
+        return dict(zip(_PATTERNS, (same / (same + different)).tolist()))
 
     def weights(self) -> dict[str, dict[str, float]]:
         """What agreement and disagreement in each field are worth, in bits of evidence."""
@@ -80,72 +91,53 @@ class LinkageModel:
 def link_records(directory: DataFrame, accounts: DataFrame) -> tuple[DataFrame, LinkageModel]:
     """Link each account row to its likeliest directory person, if that one is likelier than not.
 
-    ``agreeing`` names the fields they have in common. ``rivals`` counts the other people who agree
-    on these as well; the first in the directory is taken. The fitted model is returned too.
+    ``agreeing`` names the fields they have in common. ``rivals`` counts the other people who look
+    just the same in this; the first in the directory is taken. The fitted model is returned too.
     """
-    people = _people(directory)
-    person_keys = _keys(people, "firstname", "lastname", ["user_id", "hr_id"])
-    account_keys = _keys(accounts, "first_name", "last_name", ["employee_id"])
-    groups = person_keys.groupBy(*_KEY).agg(
-        F.count("*").alias("people"), F.min("line_no").alias("directory_line_no")
+    people = _comparable(_people(directory), "firstname", "lastname", ["user_id", "hr_id"])
+    holders = _comparable(accounts, "first_name", "last_name", ["employee_id"])
+    groups = (
+        _keys(people)
+        .groupBy(*_KEY, F.col("absent").alias("person_lacks"))
+        .agg(F.count("*").alias("people"), F.min("line_no").alias("directory_line_no"))
     )
     # The hint keeps Spark from broadcasting a side whose size it estimates before the explosion.
-    met = inner_join(account_keys, groups.hint("merge"), _KEY)
-    meetings = materialize(met.drop(*_KEY), "meetings")
-
-    totals = meetings.groupBy("pattern").agg(F.sum(F.col("people").cast("decimal(28, 0)")))
-    at_least = {pattern: int(count) for pattern, count in totals.collect()}
-    model = LinkageModel.fit(exact_patterns(at_least | {0: people.count() * accounts.count()}))
+    met = inner_join(_keys(holders), groups.hint("merge"), _KEY).selectExpr(
+        "line_no", "absent | person_lacks AS absent", "agreeing", "people", "directory_line_no"
+    )
+    meetings = materialize(met, "meetings")
+    model = LinkageModel.fit(_pair_counts(meetings, people, holders))
 
-    pattern = F.col("pattern")
-    rated = meetings.withColumn("probability", F.lit(model.chances().tolist())[pattern])
-    best = keep_last(rated.where("probability > 0.5"), ["line_no"], "probability", "pattern")
+    chances = F.expr(f"array({', '.join(f'{chance!r}D' for chance in model.chances().values())})")
+    pattern = F.col("absent") * len(_SETS) + F.col("agreeing")
+    likely = meetings.withColumn("probability", F.get(chances, pattern)).where("probability > 0.5")
+    best = keep_last(likely, ["line_no"], "probability", "agreeing", -F.col("directory_line_no"))
     persons = directory.selectExpr("line_no AS directory_line_no", "hr_id", "user_id")
-    linked = inner_join(best.join(accounts, "line_no"), persons, ["directory_line_no"])
-    links = linked.select(
+    names = [F.expr(f"if(agreeing & {bit} > 0, '{field}', NULL)") for field, bit in _BITS.items()]
+    links = inner_join(best.join(accounts, "line_no"), persons, ["directory_line_no"]).select(
         F.col("line_no").alias("account_line_no"),
         "username",
         *persons.columns,
-        F.lit([",".join(_fields_of(each)) for each in _PATTERNS])[pattern].alias("agreeing"),
+        F.concat_ws(",", *names).alias("agreeing"),
         "probability",
         (F.col("people") - 1).alias("rivals"),
     )
     return links, model
 
 
-def exact_patterns(at_least: Mapping[int, int]) -> np.ndarray:
-    """From the pairs that agree on at least each pattern, those that agree on it and no more."""
-    counts = [
-        sum(
-            (-1) ** (wider ^ pattern).bit_count() * at_least.get(wider, 0)
-            for wider in _PATTERNS
-            if wider & pattern == pattern
-        )
-        for pattern in _PATTERNS
-    ]
-    return np.array(counts, dtype=float)
-
-
-def _rate(count: np.ndarray, total: float) -> np.ndarray:
+def _rate(count: np.ndarray, total: np.ndarray) -> np.ndarray:
     """A share, kept off 0 and 1 so that no single field can rule a pair in or out."""
     return (count + 0.5) / (total + 1)
 
 
-def _fields_of(pattern: int) -> list[str]:
-    return [field for field, bit in _BITS.items() if pattern & bit]
-
-
 def _people(directory: DataFrame) -> DataFrame:
     """The first row per staff number, and every row that has none."""
     numbered = keep_first(directory.where("hr_id IS NOT NULL"), ["hr_id"], "line_no")
     return numbered.unionByName(directory.where("hr_id IS NULL"))
 
 
-def _keys(rows: DataFrame, first_name: str, last_name: str, ids: Sequence[str]) -> DataFrame:
-    """For each row and each pattern whose fields it has, a key that stands for their values.
-
-    A row with two ids has two keys in the patterns that include the id.
-    """
+def _comparable(rows: DataFrame, first_name: str, last_name: str, ids: Sequence[str]) -> DataFrame:
+    """The cleaned ``FIELDS`` and the set of those ``absent``, with a further row per further id."""
     known_ids = F.array_except(F.array(*map(loosened, ids)), F.lit(["", None]))
     cleaned = rows.select(
         "line_no",
@@ -155,11 +147,31 @@ def _keys(rows: DataFrame, first_name: str, last_name: str, ids: Sequence[str])
         F.posexplode_outer(known_ids).alias("id_place", "id"),
     )
     absent = " + ".join(f"if({field} IS NULL, {bit}, 0)" for field, bit in _BITS.items())
-    values = ", ".join(f"if(pattern & {bit} = 0, NULL, {field})" for field, bit in _BITS.items())
-    halves = [f"xxhash64({seed}, pattern, {values}) AS {name}" for seed, name in enumerate(_KEY)]
+    columns = ("line_no", *FIELDS, f"{absent} AS absent", "nvl(id_place, 0) = 0 AS is_first")
+    return materialize(cleaned.selectExpr(*columns), "fields")
+
+
+def _keys(records: DataFrame) -> DataFrame:
+    """For each set of fields on which a record could be ``agreeing``, a key for their values."""
+    values = ", ".join(f"if(agreeing & {bit} > 0, {field}, NULL)" for field, bit in _BITS.items())
+    halves = [f"xxhash64({seed}, agreeing, {values}) AS {name}" for seed, name in enumerate(_KEY)]
     return (
-        cleaned.selectExpr("*", f"{absent} AS absent")
-        .withColumn("pattern", F.explode(F.lit(list(_PATTERNS[1:]))))
-        .where(f"pattern & absent = 0 AND (pattern & {_BITS['id']} > 0 OR nvl(id_place, 0) = 0)")
-        .selectExpr("line_no", "pattern", *halves)
+        records.withColumn("agreeing", F.explode(F.lit(list(_SETS[1:]))))
+        .where(f"agreeing & absent = 0 AND (is_first OR agreeing & {_BITS['id']} > 0)")
+        .selectExpr("line_no", "absent", "agreeing", *halves)
     )
+
+
+def _pair_counts(meetings: DataFrame, people: DataFrame, holders: DataFrame) -> Counter[Pattern]:
+    """The number of pairs with each pattern. At most one row per pattern leaves the cluster."""
+    met = meetings.groupBy("absent", "agreeing").agg(F.sum(F.col("people").cast("decimal(28, 0)")))
+    at_least = [(absent, agreeing, int(pairs)) for absent, agreeing, pairs in met.collect()]
+    sides = (people.where("is_first"), holders.where("is_first"))
+    sizes = [side.groupBy("absent").count().collect() for side in sides]
+    at_least += [(one | other, 0, left * right) for (one, left), (other, right) in product(*sizes)]
+
+    exactly: Counter[Pattern] = Counter()
+    for (absent, agreeing, pairs), fewer in product(at_least, _SETS):
+        if fewer & agreeing == fewer:
+            exactly[absent, fewer] += (-1) ** (agreeing ^ fewer).bit_count() * pairs
+    return exactly

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rolemirror.operators.joins import left_lookup
 from rolemirror.operators.rows import union_all
-from rolemirror.sources.workspace import materialize
+from rolemirror.runtime.workspace import materialize
 
 _JUMPS_PER_PASS = 3
 

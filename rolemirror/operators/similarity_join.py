@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rolemirror.operators.joins import left_lookup
 from rolemirror.operators.partitions import spread
-from rolemirror.sources.workspace import materialize
+from rolemirror.runtime.workspace import materialize
 
 # Beyond this many trigrams a string meets others on single ones, as its pairs would be too many.
 _MAX_PAIRED_SIZE = 64

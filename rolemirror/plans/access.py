@@ -15,7 +15,7 @@ from rolemirror.functions.text import joined
 from rolemirror.operators.joins import anti_join, flag_present, left_lookup, semi_join
 from rolemirror.plans import provisioning
 from rolemirror.plans.identity import Resolution
-from rolemirror.sources.workspace import materialize
+from rolemirror.runtime.workspace import materialize
 
 # What identifies an assignment in the target. The role is implied by the username.
 GRANT_KEY = ("cost_centre_code", "username")

@@ -9,7 +9,7 @@ from rolemirror.functions.text import loosened
 from rolemirror.operators.graphs import connected_components
 from rolemirror.operators.joins import inner_join, left_lookup
 from rolemirror.operators.rows import union_labelled
-from rolemirror.sources.workspace import materialize
+from rolemirror.runtime.workspace import materialize
 
 
 def _records(directory: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ fixed size replaces both week-against-week joins and windows, however often an a
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +15,14 @@ from rolemirror.config import SyncConfig
 from rolemirror.plans.roster import ASSIGNMENT_KEY, usable_mentions
 
 
+def archived_weeks(archive: DataFrame) -> list[date]:
+    """The weeks in order. A week counts as soon as it has a line, even one that names nobody."""
+    return sorted(week for (week,) in archive.select("week_date").distinct().collect())
+
+
 def _weeks_held(archive: DataFrame, config: SyncConfig) -> DataFrame:
     """Each assignment, the archive's ``calendar``, and its places in it, rising, as ``held``."""
-    # A week counts as soon as it has a line, even one that names nobody.
-    weeks = sorted(week for (week,) in archive.select("week_date").distinct().collect())
+    weeks = archived_weeks(archive)
     calendar = F.lit(weeks).cast("array<date>")
     numbered = archive.withColumn("week_no", F.array_position(calendar, F.col("week_date")))
     words = [

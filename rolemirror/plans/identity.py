@@ -16,7 +16,7 @@ from rolemirror.operators.rows import keep_last
 from rolemirror.plans import roster
 from rolemirror.plans.directory import enrich_from_directory
 from rolemirror.plans.name_search import NameSearch, main_accounts
-from rolemirror.sources.workspace import materialize
+from rolemirror.runtime.workspace import materialize
 
 
 def without_email(users: DataFrame) -> DataFrame:

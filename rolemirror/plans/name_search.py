@@ -10,7 +10,7 @@ from rolemirror.functions.people import has_main_suffix, is_open, name_pattern
 from rolemirror.functions.text import fold_case
 from rolemirror.operators.joins import inner_join, left_lookup
 from rolemirror.operators.substring_join import substring_join
-from rolemirror.sources.workspace import materialize
+from rolemirror.runtime.workspace import materialize
 
 # The columns of an account in which names are looked for. The first tends to contain the next.
 SEARCHED_COLUMNS = ("username", "email", "first_name", "last_name", "employee_id")

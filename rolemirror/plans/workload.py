@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rolemirror.config import SyncConfig
 from rolemirror.plans.roster import usable_mentions
+from rolemirror.runtime.workspace import materialize
 
 # 2 ** 14 registers give a standard error below 1%.
 _SKETCH_BITS = 14
@@ -45,10 +46,11 @@ def heavy_usernames(granted: DataFrame, one_in: int = 500) -> DataFrame:
     A second scan counts just those, so the long tail of usernames is never shuffled.
     """
     usernames = granted.select("username").dropna()
-    (suspects,) = usernames.freqItems(["username"], 1 / (2 * one_in)).first()
-    username = F.col("username")
-    counts = usernames.groupBy(F.when(username.isin(suspects), username).alias("username")).agg(
-        F.count("*").alias("estimated_rows")
-    )
+    summary = usernames.freqItems(["username"], 1 / (2 * one_in))
+    suspects = F.broadcast(summary.selectExpr("explode(username_freqItems) AS suspect"))
+    # All other usernames fall into the null group, which counts only towards the total.
+    marked = usernames.join(suspects, F.col("username") == F.col("suspect"), "left")
+    counts = marked.groupBy("suspect").count().toDF("username", "estimated_rows")
+    counts = materialize(counts, "suspects")
     total = counts.agg(F.sum("estimated_rows")).scalar()
-    return counts.where(username.isNotNull() & (F.col("estimated_rows") * one_in >= total))
+    return counts.dropna().where(F.col("estimated_rows") * one_in >= total)

@@ -11,9 +11,9 @@ from rolemirror.operators.rows import union_all
 from rolemirror.plans import provisioning
 from rolemirror.plans.access import GRANT_KEY
 from rolemirror.queries.common import access_diff, output_folder, published, report_folder
-from rolemirror.session import run_together
+from rolemirror.runtime.session import run_together
+from rolemirror.runtime.workspace import materialize
 from rolemirror.sources.dataset import Dataset
-from rolemirror.sources.workspace import materialize
 
 
 def resolved_assignments(

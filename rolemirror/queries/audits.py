@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rolemirror.plans import directory, extract_audits, provisioning, roster, sync_audits
 from rolemirror.plans.identity import Resolution
 from rolemirror.queries.common import access_diff, report_folder, resolution
+from rolemirror.runtime.workspace import materialize
 from rolemirror.sources.dataset import Dataset
-from rolemirror.sources.workspace import materialize
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

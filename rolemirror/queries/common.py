@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rolemirror.jobs import reports
 from rolemirror.plans.access import AccessDiff
 from rolemirror.plans.identity import Resolution
+from rolemirror.runtime.workspace import materialize, new_folder
 from rolemirror.sources.dataset import Dataset
 from rolemirror.sources.reports import ReportFolder
-from rolemirror.sources.workspace import materialize, new_folder
 
 
 def resolution(spark: SparkSession, data_dir: str, **settings: bool) -> Resolution:

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemirror.queries.common import report_folder
+from rolemirror.runtime.workspace import materialize
 from rolemirror.sources import inbox
 from rolemirror.sources.dataset import Dataset
 from rolemirror.sources.layouts import INBOX_KINDS
-from rolemirror.sources.workspace import materialize
 
 
 def _rejects_set_aside(parsed: DataFrame, report: str, output_dir: str | None) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from rolemirror.models.confirmation import ConfirmationModel, quality
 from rolemirror.models.linkage import link_records
 from rolemirror.queries.common import output_folder, report_folder, resolution
+from rolemirror.runtime.workspace import materialize
 from rolemirror.sources.dataset import Dataset
-from rolemirror.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -12,9 +12,9 @@ from rolemirror.operators.rows import union_labelled
 from rolemirror.plans import roster
 from rolemirror.plans.directory import DETAILS
 from rolemirror.queries.common import output_folder, resolution
+from rolemirror.runtime.workspace import materialize
 from rolemirror.sources.dataset import Dataset
 from rolemirror.sources.tables import TableStore
-from rolemirror.sources.workspace import materialize
 
 
 def _store(spark: SparkSession, output_dir: str | None) -> TableStore:

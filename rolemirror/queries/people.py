@@ -10,8 +10,8 @@ from rolemirror.operators.joins import semi_join
 from rolemirror.operators.keyed import update_columns
 from rolemirror.plans import directory, identity, near_names, roster
 from rolemirror.queries.common import output_folder, published, resolution
+from rolemirror.runtime.workspace import materialize
 from rolemirror.sources.dataset import Dataset
-from rolemirror.sources.workspace import materialize
 
 
 def people_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolemirror.sources import filesystem
+from rolemirror.runtime import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rolemirror.config import DEFAULTS, SyncConfig
-from rolemirror.sources import filesystem
+from rolemirror.runtime import filesystem
 from rolemirror.sources.layouts import DIRECTORY, EXTRACTS, SOURCE
 
 CONFIG_FILE = "sync_config.json"

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rolemirror.functions.csv_text import CRLF, field_value, split_fields
+from rolemirror.functions.csv_text import CRLF
 from rolemirror.operators.partitions import place_in_partition
-from rolemirror.sources import filesystem, large_csv
+from rolemirror.operators.rows import union_all
+from rolemirror.runtime import filesystem
+from rolemirror.sources import large_csv
 from rolemirror.sources.layouts import Layout
 
-MAX_UNSPLIT_BYTES = 512 << 20
+MAX_UNSPLIT_BYTES = 1 << 30
 
 _MAX_HEADER_BYTES = 64 << 10
 # The low bits of ``line_no`` are a record's place in its part, the high ones the part's rank.
@@ -43,50 +45,57 @@ class Extract:
         """The layout's columns as text, and a ``line_no`` that rises in file order.
 
         Only an empty field is null. Parts count in order of name. Each is read by one task, or by
-        many if any is larger than ``max_unsplit_bytes``. A part with another header, or a record
+        many if it is larger than ``max_unsplit_bytes``. A part with another header, or a record
         with the wrong number of fields, fails the read, since a guess could revoke access.
+
+        Only the order of ``line_no`` is the same in every scan, so store the rows to join on it.
         """
-        is_large = any(file.size > max_unsplit_bytes for file in self.files)
-        records = self._read_in_splits() if is_large else self._read_whole_parts()
+        small = [_literal(file.path) for file in self.files if file.size <= max_unsplit_bytes]
+        large = [_literal(file.path) for file in self.files if file.size > max_unsplit_bytes]
+        readers = [(self._read_whole, small), (self._read_in_splits, large)]
+        records = union_all(read(paths) for read, paths in readers if paths)
         columns = [
             f"fields[{position}] AS `{name}`"
             for name, position in self.layout.positions(self.header).items()
         ]
         return self._in_part_order(records).selectExpr("line_no", *columns)
 
-    def _paths(self) -> list[str]:
-        """The paths, with the signs escaped that Spark would take for a pattern."""
-        return [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in self.files]
+    def _dialect(self) -> dict[str, str]:
+        return {
+            "sep": self.layout.separator,
+            "escape": '"',
+            "charToEscapeQuoteEscaping": '"',
+            "mode": "FAILFAST",
+        }
 
-    def _read_whole_parts(self) -> DataFrame:
+    def _read_whole(self, paths: list[str]) -> DataFrame:
         # Spark compares each part's header with the schema, which can't hold a name twice.
         are_distinct = len({name.lower() for name in self.header}) == len(self.header)
         names = self.header if are_distinct else map(str, range(len(self.header)))
-        records = self.spark.read.csv(
-            self._paths(),
+        records = self.spark.read.options(**self._dialect()).csv(
+            paths,
             schema=StructType([StructField(name, StringType()) for name in names]),
-            sep=self.layout.separator,
-            # With the line end left to detection, line breaks inside values would be rewritten.
-            lineSep=self.line_end,
             header=True,
             enforceSchema=not are_distinct,
             multiLine=True,
-            escape='"',
-            mode="FAILFAST",
+            # With the line end left to detection, line breaks inside values would be rewritten.
+            lineSep=self.line_end,
         )
         line_no = place_in_partition().alias("line_no")
         return records.select("_metadata.file_name", line_no, F.array("*").alias("fields"))
 
-    def _read_in_splits(self) -> DataFrame:
-        fields = F.transform(split_fields("record", self.layout.separator), field_value)
-        is_header = F.col("line_no") <= self.header_lines
-        fits = F.when(is_header, F.col("fields") == F.lit([name or None for name in self.header]))
-        fits = fits.otherwise(F.size("fields") == len(self.header))
-        problem = F.format_string("line %d of %s doesn't fit the header", "line_no", "file_name")
-        return (
-            large_csv.read_records(self.spark, self._paths())
-            .withColumn("fields", fields)
-            .where(F.when(fits, ~is_header).otherwise(F.raise_error(problem)))
+    def _read_in_splits(self, paths: list[str]) -> DataFrame:
+        schema = ", ".join(f"field_{position} string" for position in range(len(self.header)))
+        parsed = F.from_csv("record", schema, self._dialect())
+        header = F.struct(*[F.lit(name or None) for name in self.header]).cast(f"struct<{schema}>")
+        is_data = (
+            F.when(F.col("line_no") > self.header_lines, True)
+            .when(parsed == header, False)
+            .otherwise(F.raise_error(F.concat("file_name", F.lit(" has another header"))))
+        )
+        records = large_csv.read_records(self.spark, paths).where(is_data)
+        return records.withColumn("parsed", parsed).select(
+            "file_name", "line_no", F.array("parsed.*").alias("fields")
         )
 
     def _in_part_order(self, records: DataFrame) -> DataFrame:
@@ -101,6 +110,11 @@ class Extract:
         return ranked.withColumn("line_no", line_no)
 
 
+def _literal(path: str) -> str:
+    """A path with the signs escaped that Spark would take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def open_extract(spark: SparkSession, path: str, layout: Layout) -> Extract:
     """Find an extract and check its header, without reading its records.
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rolemirror.sources.workspace import materialize
+from rolemirror.runtime.workspace import materialize
 
 # A record of more lines than this is taken for the effect of a stray quote.
 MAX_RECORD_LINES = 100_000
@@ -24,43 +24,52 @@ _SPLIT = ["file_name", "file_block_start"]
 def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each ``record`` as written, with its ``file_name`` and the ``line_no`` of its first line.
 
-    Empty lines are left out. A quote that is never closed fails the read.
+    Empty lines are left out.
+
+    Raises:
+        ValueError: If a file has a quote that is never closed.
     """
-    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
+    scan = spark.read.text(list(paths), lineSep="\n").selectExpr(
         *[f"_metadata.{name}" for name in _SPLIT],
         "value",
         "monotonically_increasing_id() AS place",
-        "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 AS odd",
-    )
-    earlier_splits = Window.partitionBy("file_name").orderBy("file_block_start")
-    offsets = (
-        lines.groupBy(_SPLIT)
-        .agg(F.count("*").alias("lines"), F.sum("odd").alias("odd"))
-        .select(
-            *_SPLIT,
-            (F.sum("lines").over(earlier_splits) - F.col("lines")).alias("lines_before"),
-            (F.sum("odd").over(earlier_splits) - F.col("odd")).alias("odd_before"),
-        )
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
     )
-    in_split = Window.partitionBy(_SPLIT).orderBy("place")
-    numbered = lines.join(materialize(offsets, "splits"), _SPLIT).select(
+    # A second scan could cut the files differently, if executors have come or gone by then.
+    lines = materialize(scan, "lines")
+    in_split = Window.partitionBy(_SPLIT).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = lines.join(_split_offsets(lines), _SPLIT).select(
         "file_name",
         "value",
         "odd",
         (F.col("lines_before") + F.row_number().over(in_split)).alias("line_no"),
         (F.col("odd_before") + F.sum("odd").over(in_split) - F.col("odd")).alias("odd_before"),
     )
-    numbered = materialize(numbered, "lines")
 
     is_whole = F.expr("odd = 0 AND odd_before % 2 = 0")
-    pieces = numbered.where(~is_whole).groupBy("file_name", F.expr("odd_before div 2"))
-    first_line = F.min("line_no").alias("line_no")
-    is_broken = (F.sum("odd") != 2) | (F.count("*") > MAX_RECORD_LINES)
-    if broken := pieces.agg(first_line, is_broken.alias("is_broken")).where("is_broken").first():
-        raise ValueError(f"unclosed quote in line {broken.line_no} of {broken.file_name}")
-
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
-    rejoined = pieces.agg(first_line, F.array_join(in_order, "\n").alias("value"))
+    rejoined = (
+        numbered.where(~is_whole)
+        .groupBy("file_name", F.expr("odd_before div 2"))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("value"))
+    )
     records = numbered.where(is_whole).unionByName(rejoined, allowMissingColumns=True)
-    record = F.regexp_replace("value", r"\r\z", "").alias("record")
-    return records.select("file_name", "line_no", record).where("record <> ''")
+    record = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS record"
+    return records.where(r"value NOT IN ('', '\r')").selectExpr("file_name", "line_no", record)
+
+
+def _split_offsets(lines: DataFrame) -> DataFrame:
+    """For each split, how many lines and how many odd lines its file has ahead of it."""
+    so_far = Window.partitionBy("file_name").orderBy("file_block_start")
+    counts = lines.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.sum("odd").alias("odd"))
+    before = {f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in ("lines", "odd")}
+    splits = materialize(counts.withColumns(before), "splits")
+
+    # Only a stray quote leaves a file's end, or whole splits, inside quotes.
+    is_broken = F.expr(
+        f"sum(odd) % 2 = 1 OR sum(if(odd = 0, odd_before % 2 * lines, 0)) > {MAX_RECORD_LINES}"
+    )
+    files = splits.groupBy("file_name").agg(is_broken.alias("is_broken"))
+    if broken := files.where("is_broken").first():
+        raise ValueError(f"{broken.file_name} has a quote that is not closed")
+    return splits.select(*_SPLIT, *before)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rolemirror.functions.csv_text import CRLF, csv_record
 from rolemirror.operators.partitions import place_in_partition
-from rolemirror.sources import filesystem
+from rolemirror.runtime import filesystem
 from rolemirror.sources.extracts import open_extract
 from rolemirror.sources.layouts import Layout
 

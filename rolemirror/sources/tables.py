@@ -16,8 +16,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from rolemirror.session import run_together
-from rolemirror.sources import filesystem
+from rolemirror.runtime import filesystem
+from rolemirror.runtime.session import run_together
 
 Tables = Mapping[str, DataFrame]
 

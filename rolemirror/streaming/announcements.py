@@ -16,6 +16,7 @@ from rolemirror.config import SyncConfig
 from rolemirror.operators.rows import union_all
 from rolemirror.plans.access import GRANT_KEY, AccessDiff
 from rolemirror.plans.directory import enrich_from_directory
+from rolemirror.plans.history import archived_weeks
 from rolemirror.plans.roster import usable_mentions
 from rolemirror.sources.dataset import text_schema
 from rolemirror.sources.tables import Tables, read_or_empty
@@ -65,7 +66,8 @@ class AssignmentsToAdd(_Announcer):
         users = self.standing["stored_users"]
         diff = AccessDiff.from_tables(wanted, users, self.standing, self.config)
         missing = diff.to_add.select("week_date", *GRANT_KEY).distinct()
-        new = missing.join(self.additions(), missing.columns, "left_anti")
+        announced = self.additions().where(F.col("week_date").isin(archived_weeks(batch)))
+        new = missing.join(announced, missing.columns, "left_anti")
         new.write.mode("append").partitionBy("week_date").parquet(self._additions_folder())
         return {}
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemirror.plans.roster import ASSIGNMENT_KEY, usable_mentions
+from rolemirror.runtime.workspace import materialize
 from rolemirror.sources import inbox
 from rolemirror.sources.dataset import text_schema
 from rolemirror.sources.layouts import SOURCE
 from rolemirror.sources.tables import Tables
-from rolemirror.sources.workspace import materialize
 from rolemirror.streaming.sink import StreamJob
 
 

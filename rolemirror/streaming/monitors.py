@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from rolemirror.operators.joins import semi_join
 from rolemirror.operators.rows import keep_last
 from rolemirror.plans.roster import coded_lines, usable_mentions
+from rolemirror.runtime.workspace import materialize
 from rolemirror.sources.dataset import text_schema
 from rolemirror.sources.layouts import SOURCE
 from rolemirror.sources.tables import Tables
-from rolemirror.sources.workspace import materialize
 from rolemirror.streaming.sink import StreamJob
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rolemirror.config import SyncConfig
+from rolemirror.runtime.workspace import temporary_workspace
 from rolemirror.sources.tables import Tables, TableStore, conform
-from rolemirror.sources.workspace import temporary_workspace
 
 Merge = Callable[[DataFrame], DataFrame]
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from rolemirror.session import build_session
+from rolemirror.runtime.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
 

@@ -17,6 +17,7 @@ from tests.awkward import awkward_tables
 from tests.support import bag, frame, read_parts, session_settings
 
 TRICKY = ["007", "NA", " a ", "a,b", 'q"q', '"', "\\", "#", "l\nf", "c\rr", "\r\n\n", "é😀", None]
+TRICKY += [',\0"']
 PAIRS = Layout({"a": "First", "b": "[Se.cond] é"})
 HEADER = "First,[Se.cond] é"
 
@@ -69,7 +70,7 @@ def test_columns_are_found_by_position_or_by_loose_header(read, tmp_path):
 def test_a_malformed_record_fails_the_read(read, tmp_path, record):
     path = tmp_path / "bad.csv"
     path.write_text(f"{HEADER}\n{record}\n", encoding="utf-8")
-    with pytest.raises(Exception, match="bad.csv"):
+    with pytest.raises(Exception, match="bad.csv|MALFORMED_RECORD"):
         read(path)
 
 

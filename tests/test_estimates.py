@@ -112,9 +112,7 @@ def test_linkage_finds_the_right_people_with_a_third_of_the_emails_hidden(spark,
 
 def test_linkage_fits_the_model_of_all_pairs_and_picks_each_accounts_best(spark):
     first_names, last_names = ["ann", "bo", "cy", None], ["ash", "birch", "cole", "dale", "elm"]
-    people = [
-        (f"{n % 27}@x", f"u{n}", first_names[n % 4], last_names[n % 5]) for n in range(30)
-    ]
+    people = [(f"{n % 27}@x", f"u{n}", first_names[n % 4], last_names[n % 5]) for n in range(30)]
     holders = [
         tuple(None if (n + field) % 5 == 0 else value for field, value in enumerate(person))
         for n, person in enumerate(people + people[:7])
@@ -125,13 +123,15 @@ def test_linkage_fits_the_model_of_all_pairs_and_picks_each_accounts_best(spark)
         return frame(spark, SCHEMAS[name], records)
 
     def pattern(person, holder):
-        return sum(1 << i for i, (a, b) in enumerate(zip(person, holder)) if a and a == b)
+        fields = list(zip([1, 2, 4, 8], person, holder))
+        absent = sum(bit for bit, *values in fields if None in values)
+        return absent, sum(bit for bit, one, other in fields if one and one == other)
 
     links, model = link_records(
         table("staff_directory", ["email", "user_id", "firstname", "lastname"], people),
         table("target_accounts", ["email", "employee_id", "first_name", "last_name"], holders),
     )
-    pairs = np.bincount([pattern(*pair) for pair in product(people, holders)], minlength=16)
+    pairs = Counter(pattern(*pair) for pair in product(people, holders))
     chances = LinkageModel.fit(pairs).chances()
     assert model.chances() == pytest.approx(chances)
     best = [max(chances[pattern(person, holder)] for person in people) for holder in holders]

@@ -11,11 +11,11 @@ from rolemirror.jobs.backfill import WeeklySnapshots
 from rolemirror.jobs.tables import check_tables, open_tables, source_tables
 from rolemirror.operators.constraints import ConstraintError
 from rolemirror.plans.history import assignment_history
-from rolemirror.session import run_together
+from rolemirror.runtime.filesystem import exists
+from rolemirror.runtime.session import run_together
+from rolemirror.runtime.workspace import materialize, shared_folder, temporary_workspace
 from rolemirror.sources.dataset import SCHEMAS, Dataset
-from rolemirror.sources.filesystem import exists
 from rolemirror.sources.tables import TableStore
-from rolemirror.sources.workspace import materialize, shared_folder, temporary_workspace
 from tests.support import bag, frame
 
 TABLES = {"one": "a string, b string", "two": "a string"}
