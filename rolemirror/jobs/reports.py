@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,6 +100,7 @@ def search_reports(enriched: DataFrame, search: NameSearch) -> dict[str, DataFra
 
 def change_reports(diff: AccessDiff) -> dict[str, DataFrame]:
     """The three uploads, and the overview of all the accounts that the target lacks."""
+    diff = replace(diff, reuse_additions=True)
     return {
         "accounts_to_create": diff.accounts_to_create,
         "account_upload": diff.account_upload,

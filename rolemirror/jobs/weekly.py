@@ -184,7 +184,7 @@ class _WeeklyRun:
         return {}
 
     def _apply_matches(self) -> Tables:
-        matches = self._search.matches()
+        matches = self._search.resolved_people()
         return {"users": update_columns(self._store.read("users"), matches, ["user_id"])}
 
     def _compare(self) -> Tables:

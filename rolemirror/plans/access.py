@@ -34,11 +34,13 @@ class AccessDiff:
         assignments: Every assignment of the weekly file, with its person's details.
         extracts: Has ``target_accounts``, ``target_assignments`` and ``target_profiles``.
         config: The settings of the sync.
+        reuse_additions: Store ``to_add``, for callers that also want the account upload.
     """
 
     assignments: DataFrame
     extracts: Mapping[str, DataFrame]
     config: SyncConfig
+    reuse_additions: bool = False
 
     @classmethod
     def from_tables(
@@ -93,7 +95,9 @@ class AccessDiff:
     @cached_property
     def to_add(self) -> DataFrame:
         """The wanted assignments that the target lacks, whether or not their account exists."""
-        return anti_join(self.resolved, self.extracts["target_assignments"], GRANT_KEY)
+        missing = anti_join(self.resolved, self.extracts["target_assignments"], GRANT_KEY)
+        additions = missing.drop("fullname", "lastname", "firstname", "hr_id")
+        return materialize(additions, "additions") if self.reuse_additions else additions
 
     @cached_property
     def missing_upload_accounts(self) -> DataFrame:

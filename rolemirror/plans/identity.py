@@ -36,14 +36,11 @@ def search_unmatched(
     return NameSearch(without_email(users), main_accounts(accounts, config), config, reuse)
 
 
-def apply_name_matches(enriched: DataFrame, matches: DataFrame) -> DataFrame:
-    """Overwrite the details of people matched by name, and add how each was ``matched_by``."""
-
-    def labelled(people: DataFrame, method: str) -> DataFrame:
-        matched_by = F.when(F.isnotnull("email"), method).otherwise("none")
-        return people.withColumn("matched_by", matched_by)
-
-    return update_columns(labelled(enriched, "directory"), labelled(matches, "name"), ["user_id"])
+def apply_name_matches(enriched: DataFrame, search: NameSearch) -> DataFrame:
+    """Replace the people without an email by the search's result, and add ``matched_by``."""
+    by_directory = enriched.where("email IS NOT NULL").withColumn("matched_by", F.lit("directory"))
+    by_name = F.when(F.isnull("email"), "none").otherwise("name")
+    return by_directory.unionByName(search.resolved_people().withColumn("matched_by", by_name))
 
 
 class Resolution:
@@ -95,7 +92,7 @@ class Resolution:
     @cached_property
     def users(self) -> DataFrame:
         """The people after both kinds of matching."""
-        return apply_name_matches(self.enriched, self.search.matches())
+        return apply_name_matches(self.enriched, self.search)
 
 
 def confirmed_matches(reviews: DataFrame) -> DataFrame:

@@ -14,6 +14,13 @@ from rolemirror.runtime.workspace import materialize
 
 # The columns of an account in which names are looked for. The first tends to contain the next.
 SEARCHED_COLUMNS = ("username", "email", "first_name", "last_name", "employee_id")
+# Each detail of a person, and the column of a matched account that it is taken from.
+_DETAIL_SOURCES = {
+    "lastname": "last_name",
+    "firstname": "first_name",
+    "email": "email",
+    "hr_id": "employee_id",
+}
 
 
 def main_accounts(accounts: DataFrame, config: SyncConfig) -> DataFrame:
@@ -22,9 +29,8 @@ def main_accounts(accounts: DataFrame, config: SyncConfig) -> DataFrame:
 
 
 def name_patterns(people: DataFrame, config: SyncConfig) -> DataFrame:
-    """Each person's id and name, with the ``name_pattern`` to search for."""
-    pattern = name_pattern("fullname", config).alias("name_pattern")
-    return people.select("user_id", "fullname", pattern)
+    """Add the ``name_pattern`` by which each person is searched for."""
+    return people.withColumn("name_pattern", name_pattern("fullname", config))
 
 
 class NameSearch:
@@ -35,18 +41,14 @@ class NameSearch:
     than their product.
 
     Args:
-        people: Those to search for, with ``user_id`` and ``fullname``. Best read from storage.
+        people: Those to search for, as rows of the users table. Best read from storage.
         accounts: The rows to search.
         config: The naming conventions.
         reuse: Store the hits, for when several results will be taken from the search.
     """
 
     def __init__(
-        self,
-        people: DataFrame,
-        accounts: DataFrame,
-        config: SyncConfig,
-        reuse: bool = False,
+        self, people: DataFrame, accounts: DataFrame, config: SyncConfig, reuse: bool = False
     ) -> None:
         self._config = config
         self._people = name_patterns(people, config).withColumn("needle", fold_case("name_pattern"))
@@ -56,36 +58,35 @@ class NameSearch:
 
     def candidates(self) -> DataFrame:
         """A row per person and matching account row."""
-        return self._paired(self._hits)
+        people = self._people.select("user_id", "fullname", "name_pattern", "needle")
+        return inner_join(people, self._with_accounts(self._hits), ["needle"]).drop("needle")
 
     def unexpected_usernames(self) -> DataFrame:
         """The candidates whose username doesn't look like that of a main account."""
         odd = self.candidates().where(~has_main_suffix(self._config))
         return odd.select("user_id", "name_pattern", "email", "username")
 
-    def matches(self) -> DataFrame:
-        """The details that each matched person takes from their last candidate in the file.
+    def resolved_people(self) -> DataFrame:
+        """The people, with the details of their last candidate in the file in place of their own.
 
-        With ``unique_matches_only``, people whose candidates have several emails are left out.
+        Those without a candidate stay as they are. With ``unique_matches_only``, so do those whose
+        candidates have several emails.
         """
         hits = self._hits
         if self._config.unique_matches_only:
             unambiguous = self._emails().where("candidate_emails = 1").select("needle", "email")
             hits = inner_join(self._with_accounts(hits), unambiguous, ["needle", "email"])
-        last = hits.groupBy("needle").agg(F.max("line_no").alias("line_no"))
-        return self._paired(last).selectExpr(
-            "user_id",
-            "last_name AS lastname",
-            "first_name AS firstname",
-            "email",
-            "employee_id AS hr_id",
-        )
+        last = self._with_accounts(hits.groupBy("needle").agg(F.max("line_no").alias("line_no")))
+        renamed = {column: f"new_{detail}" for detail, column in _DETAIL_SOURCES.items()}
+        details = [f"if(line_no IS NULL, {name}, new_{name}) AS {name}" for name in _DETAIL_SOURCES]
+        found = left_lookup(self._people, last.withColumnsRenamed(renamed), ["needle"])
+        return found.selectExpr("user_id", "fullname", *details)
 
     def ambiguity(self) -> DataFrame:
         """For each person, how many emails their candidates have, and the email if just one."""
         emails = F.coalesce("candidate_emails", F.lit(0))
         outcome = F.when(emails == 0, "no_match").when(emails == 1, "resolved")
-        return left_lookup(self._people, self._emails(), ["needle"]).select(
+        return left_lookup(self._people.drop("email"), self._emails(), ["needle"]).select(
             "user_id",
             emails.alias("candidate_emails"),
             outcome.otherwise("ambiguous").alias("outcome"),
@@ -105,9 +106,6 @@ class NameSearch:
     def _with_accounts(self, hits: DataFrame) -> DataFrame:
         return hits.join(self._accounts, "line_no")
 
-    def _paired(self, hits: DataFrame) -> DataFrame:
-        return inner_join(self._people, self._with_accounts(hits), ["needle"]).drop("needle")
-
     def _emails(self) -> DataFrame:
         emails = self._with_accounts(self._hits).select("needle", "email").dropna().distinct()
         return emails.groupBy("needle").agg(

@@ -102,7 +102,7 @@ def resolve_identities(
     search = identity.search_unmatched(enriched, data["target_accounts"], data.config, reuse=True)
     found = reports.search_reports(enriched, search)
     reports.write_reports(reports.open_reports(spark, folder), found)
-    users = materialize(identity.apply_name_matches(enriched, search.matches()), "users")
+    users = materialize(identity.apply_name_matches(enriched, search), "users")
     store.commit({"users": users})
     return users
 

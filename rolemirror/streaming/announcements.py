@@ -17,7 +17,7 @@ from rolemirror.operators.rows import union_all
 from rolemirror.plans.access import GRANT_KEY, AccessDiff
 from rolemirror.plans.directory import enrich_from_directory
 from rolemirror.plans.history import archived_weeks
-from rolemirror.plans.roster import usable_mentions
+from rolemirror.plans.roster import ASSIGNMENT_KEY, usable_mentions
 from rolemirror.sources.dataset import text_schema
 from rolemirror.sources.tables import Tables, read_or_empty
 from rolemirror.streaming.sink import StreamJob
@@ -62,7 +62,7 @@ class AssignmentsToAdd(_Announcer):
         return announced.select("week_date", *GRANT_KEY)
 
     def changes(self, batch: DataFrame, batch_id: int) -> Tables:
-        wanted = usable_mentions(batch, self.config).drop("fullname")
+        wanted = usable_mentions(batch, self.config).select("week_date", *ASSIGNMENT_KEY)
         users = self.standing["stored_users"]
         diff = AccessDiff.from_tables(wanted, users, self.standing, self.config)
         missing = diff.to_add.select("week_date", *GRANT_KEY).distinct()

@@ -34,7 +34,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
-    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1), parts=3)
 
 
 @pytest.fixture(scope="session")

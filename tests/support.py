@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import product
 from pathlib import Path
 
 import duckdb
@@ -41,10 +42,18 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping])
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
-def write_dataset(folder: Path, tables: Mapping[str, Iterable]) -> Path:
-    """Write all the tables of a dataset; those not given are empty."""
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+def add_part(folder: Path, table: str, rows: Iterable[Sequence | Mapping]) -> None:
+    """Add a file to one of a dataset's tables."""
+    parts = folder / f"{table}.parquet"
+    parts.mkdir(exist_ok=True)
+    number = len(list(parts.iterdir()))
+    pq.write_table(arrow_table(SCHEMAS[table], rows), parts / f"{number}.parquet")
+
+
+def write_dataset(folder: Path, tables: Mapping[str, Sequence], parts: int = 1) -> Path:
+    """Write all the tables of a dataset, each dealt over some files. Those not given are empty."""
+    for table, part in product(SCHEMAS, range(parts)):
+        add_part(folder, table, tables.get(table, [])[part::parts])
     return folder
 
 

@@ -5,30 +5,21 @@ from __future__ import annotations
 import random
 from datetime import date
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rolemirror.config import DEFAULTS
 from rolemirror.queries import streams
 from rolemirror.queries.catalog import QUERIES
-from rolemirror.sources.dataset import SCHEMAS
 from rolemirror.sources.tables import TableStore
 from rolemirror.streaming.inbox import InboxIngest
 from rolemirror.streaming.sink import StreamJob
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, bag, sql_rows
+from tests.support import add_part, bag, sql_rows
 
 STREAMS = [name for name, query in QUERIES.items() if query.__module__ == streams.__name__]
 
 
-def deliver(data_dir, table, rows):
-    folder = data_dir / f"{table}.parquet"
-    folder.mkdir(exist_ok=True)
-    number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(SCHEMAS[table], rows), folder / f"{number}.parquet")
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_disorder_replays_and_crashes_change_nothing(
     spark, awkward_dir, tmp_path, monkeypatch, name
@@ -38,7 +29,7 @@ def test_disorder_replays_and_crashes_change_nothing(
     rows = tables.pop(streamed)
     random.Random(9).shuffle(rows)
     for table, standing in tables.items():
-        deliver(tmp_path, table, standing)
+        add_part(tmp_path, table, standing)
     monkeypatch.setattr(StreamJob, "max_parts", 2)
     commit = TableStore.commit
 
@@ -54,7 +45,7 @@ def test_disorder_replays_and_crashes_change_nothing(
 
     for part, crash in enumerate([None, crash_before_commit, crash_after_commit, None]):
         replayed = rows[part - 1 :: 8] if part else []
-        deliver(tmp_path, streamed, rows[part::4] + replayed)
+        add_part(tmp_path, streamed, rows[part::4] + replayed)
         if crash:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 patch.setattr(TableStore, "commit", crash)
@@ -69,7 +60,7 @@ def test_late_lines_correct_and_withdraw_handovers(spark, tmp_path):
 
     def after(*lines):
         rows = [{"cost_centre_code": "A", "week_date": week, "cfos": cfos} for week, cfos in lines]
-        deliver(tmp_path, "source_archive", rows)
+        add_part(tmp_path, "source_archive", rows)
         handovers = streams.stream_cfo_handovers(spark, str(tmp_path), str(tmp_path / "output"))
         return bag(handovers.drop("cost_centre_code"))
 
@@ -81,7 +72,7 @@ def test_late_lines_correct_and_withdraw_handovers(spark, tmp_path):
 def test_a_bad_file_is_set_aside_once(spark, tmp_path):
     # A made-up file without the needed columns, which is delivered twice.
     for _ in range(2):
-        deliver(tmp_path, "inbox_files", [(1, "bad.csv", "source", "Entity\nFR")])
+        add_part(tmp_path, "inbox_files", [(1, "bad.csv", "source", "Entity\nFR")])
         assert streams.stream_inbox_ingest(spark, str(tmp_path), str(tmp_path)).isEmpty()
     job = InboxIngest(spark, str(tmp_path / "streams" / "inbox_ingest"), DEFAULTS)
     assert bag(job.table("rejects"), "file_name", "reason") == bag([("bad.csv", "missing_columns")])
