@@ -91,8 +91,8 @@ def _query(arguments: argparse.Namespace) -> None:
 
 
 def _list(_arguments: argparse.Namespace) -> None:
-    for name, query in QUERIES.items():
-        print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
+    sys.stdout.write("".join(f"{name:32} {summary}\n" for name, summary in summaries.items()))
 
 
 def main(argv: Sequence[str] | None = None) -> int:

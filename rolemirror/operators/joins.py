@@ -31,7 +31,7 @@ def _sliceable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pair the rows with equal keys. Either side may have hot keys."""
+    """Pair the rows with equal keys. For a key that is hot on both sides, use ``pair_join``."""
     return _sliceable_join(left, right, keys, "inner")
 
 

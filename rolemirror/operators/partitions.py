@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Deal rows out over all shuffle partitions, ahead of a step that multiplies them."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # On the bare key, Spark would fold this into an earlier shuffle and then coalesce that.
-    return rows.repartition(partitions, F.xxhash64(unique_key))
+    return rows.repartition(shuffle_partitions(rows), F.xxhash64(unique_key))
 
 
 def spread_if_few_files(rows: DataFrame, unique_key: str) -> DataFrame:

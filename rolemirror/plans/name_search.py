@@ -9,6 +9,7 @@ from rolemirror.config import SyncConfig
 from rolemirror.functions.people import has_main_suffix, is_open, name_pattern
 from rolemirror.functions.text import fold_case
 from rolemirror.operators.joins import inner_join, left_lookup
+from rolemirror.operators.pair_join import pair_join
 from rolemirror.operators.substring_join import substring_join
 from rolemirror.runtime.workspace import materialize
 
@@ -58,13 +59,12 @@ class NameSearch:
 
     def candidates(self) -> DataFrame:
         """A row per person and matching account row."""
-        people = self._people.select("user_id", "fullname", "name_pattern", "needle")
-        return inner_join(people, self._with_accounts(self._hits), ["needle"]).drop("needle")
+        return self._paired(self._with_accounts(self._hits))
 
     def unexpected_usernames(self) -> DataFrame:
         """The candidates whose username doesn't look like that of a main account."""
-        odd = self.candidates().where(~has_main_suffix(self._config))
-        return odd.select("user_id", "name_pattern", "email", "username")
+        odd = self._with_accounts(self._hits).where(~has_main_suffix(self._config))
+        return self._paired(odd).select("user_id", "name_pattern", "email", "username")
 
     def resolved_people(self) -> DataFrame:
         """The people, with the details of their last candidate in the file in place of their own.
@@ -106,6 +106,10 @@ class NameSearch:
     def _with_accounts(self, hits: DataFrame) -> DataFrame:
         return hits.join(self._accounts, "line_no")
 
+    def _paired(self, hits: DataFrame) -> DataFrame:
+        people = self._people.select("user_id", "fullname", "name_pattern", "needle")
+        return pair_join(hits, people, "needle").drop("needle")
+
     def _emails(self) -> DataFrame:
         emails = self._with_accounts(self._hits).select("needle", "email").dropna().distinct()
         return emails.groupBy("needle").agg(

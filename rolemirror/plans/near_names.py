@@ -10,10 +10,12 @@ from rolemirror.functions.people import compact_name, surname
 from rolemirror.functions.text import drop_suffix, fold_case, joined
 from rolemirror.operators.edit_distance_join import edit_distance_join
 from rolemirror.operators.joins import inner_join
+from rolemirror.operators.pair_join import pair_join
 from rolemirror.operators.rows import keep_first
 from rolemirror.operators.similarity_join import similar_pairs
 from rolemirror.operators.substring_join import substring_join
 from rolemirror.plans.name_search import SEARCHED_COLUMNS, main_accounts
+from rolemirror.runtime.workspace import materialize
 
 
 def fuzzy_name_matches(
@@ -26,13 +28,16 @@ def fuzzy_name_matches(
     person_key = compact_name(drop_suffix("fullname", config.contractor_suffix))
     account_key = compact_name(F.concat("first_name", "last_name"))
     sought = people.select("user_id", person_key.alias("person_key"))
-    offered = main_accounts(accounts, config).withColumn("account_key", account_key)
+    offered = main_accounts(accounts, config).select(
+        "line_no", "username", "email", account_key.alias("account_key")
+    )
 
     near = edit_distance_join(sought, "person_key", offered, "account_key", max_distance)
     # The window runs over distinct spellings, of which only so many lie near any one name.
     least = F.min("distance").over(Window.partitionBy("person_key"))
     rated = near.withColumn("is_closest", F.col("distance") == least)
-    pairs = inner_join(inner_join(offered, rated, ["account_key"]), sought, ["person_key"])
+    hits = inner_join(offered, rated, ["account_key"])
+    pairs = pair_join(hits, sought, "person_key")
     return pairs.select("user_id", "line_no", "username", "email", "distance", "is_closest")
 
 
@@ -49,8 +54,9 @@ def surname_search(
         .withColumn("needle", fold_case("surname"))
     )
     found = substring_join(sought, accounts, "line_no", SEARCHED_COLUMNS, wildcards=False)
-    pairs = inner_join(found.join(accounts, "line_no"), sought, ["needle"])
-    return pairs.select("user_id", "surname", "line_no", "username", "role", "user_status")
+    shown = accounts.select("line_no", "username", "role", "user_status")
+    pairs = pair_join(found.join(shown, "line_no"), sought, "needle")
+    return pairs.select("user_id", "surname", *shown.columns)
 
 
 def similar_account_names(accounts: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -60,11 +66,11 @@ def similar_account_names(accounts: DataFrame, threshold: float = 0.7) -> DataFr
     """
     name = joined(" ", F.lower("first_name"), F.lower("last_name")).alias("name")
     named = accounts.select(F.lower("email").alias("email"), name, "line_no").dropna()
-    owners = keep_first(named, ["email"], "line_no").drop("line_no")
+    owners = materialize(keep_first(named, ["email"], "line_no").drop("line_no"), "owners")
 
     pairs = similar_pairs(owners, "name", threshold)
-    for side in ("a", "b"):
-        pairs = inner_join(pairs, owners.toDF(f"email_{side}", f"text_{side}"), [f"text_{side}"])
+    for email, text in (("email_a", "text_a"), ("email_b", "text_b")):
+        pairs = pair_join(pairs, owners.toDF(email, text), text)
     return pairs.where("text_a <> text_b OR email_a < email_b").selectExpr(
         "least(email_a, email_b) AS email_a", "greatest(email_a, email_b) AS email_b", "similarity"
     )

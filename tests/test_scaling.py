@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rolemirror.operators import joins
+from rolemirror.operators.pair_join import pair_join
 from rolemirror.operators.partitions import spread
 from rolemirror.operators.rows import keep_first
 from rolemirror.operators.substring_join import substring_join
 from rolemirror.queries.catalog import QUERIES
-from tests.support import final_plan, session_settings
+from tests.support import bag, final_plan, session_settings, sql_rows, write_dataset
 
 # A cluster in miniature: nothing fits a broadcast, and a few kilobytes make a partition large.
 MINIATURE = {
@@ -41,6 +42,30 @@ def test_a_hot_key_is_sliced_even_against_a_side_aggregated_on_it(skewed, join):
     assert "skew=true" in final_plan(join(skewed, dimension, ["key"]))
 
 
+def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_spread_and_complete(skewed):
+    rows = skewed.where("id < 900").select("key", "id")
+    partners = rows.toDF("key", "partner")
+    pairs = pair_join(rows, partners, "key", per_slice=16)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 8
+    assert bag(pairs) == bag(rows.join(partners, "key"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["name_match_candidates", "fuzzy_name_matches", "surname_search", "similar_account_names"],
+)
+def test_a_crowd_of_namesakes_loses_no_pair(spark, tmp_path, name):
+    lines = [
+        {"line_no": n, "cost_centre_code": "1", "cfos": f"{first_name} Smith (u{n})"}
+        for n, first_name in enumerate(["John", "Jon"] * 140)
+    ]
+    namesake = {"first_name": "John", "last_name": "Smith", "role": "Manager"}
+    accounts = [namesake | {"line_no": n, "email": f"john.smith{n}@x.example"} for n in range(270)]
+    write_dataset(tmp_path, {"source_centres": lines, "target_accounts": accounts})
+    assert bag(QUERIES[name](spark, str(tmp_path))) == sql_rows(tmp_path, name)
+
+
 def test_a_hot_key_is_reduced_before_it_is_shuffled(skewed):
     plan = final_plan(keep_first(skewed, ["key"], "id"))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
