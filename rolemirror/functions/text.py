@@ -72,4 +72,5 @@ def plain_letters(text: Column | str) -> Column:
     """Only the letters of a text, in lower case and without accents; null if it has none."""
     letters = F.regexp_replace(fold_case(text), r"\P{L}+", "")
     plain = F.translate(letters, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    return F.nullif(plain, F.lit(""))
+    # ``translate`` is slow, and a text with one byte per letter has no accents.
+    return F.when(F.octet_length(letters) > F.length(letters), plain).when(letters != "", letters)

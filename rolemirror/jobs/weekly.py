@@ -189,7 +189,7 @@ class _WeeklyRun:
 
     def _compare(self) -> Tables:
         links, users = self._store.read("cc_users"), self._store.read("users")
-        diff = AccessDiff.from_tables(links, users, self._extracts, self._config).materialized()
+        diff = AccessDiff(links, users, self._extracts, self._config).materialized()
         wanted = {"resolved_assignments": diff.resolved, "unresolved_assignments": diff.unresolved}
         reports.write_reports(self._reports, wanted | reports.change_reports(diff))
         reports.write_upload_order(self._reports)

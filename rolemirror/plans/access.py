@@ -31,36 +31,36 @@ class AccessDiff:
     """What the target lacks and what it has too much, each planned when first asked for.
 
     Attributes:
-        assignments: Every assignment of the weekly file, with its person's details.
+        bridge: The assignments that are called for.
+        users: Their people, with whatever emails have been found.
         extracts: Has ``target_accounts``, ``target_assignments`` and ``target_profiles``.
         config: The settings of the sync.
+        stored: A stored copy of ``assignments``, as ``materialized`` makes it.
         reuse_additions: Store ``to_add``, for callers that also want the account upload.
     """
 
-    assignments: DataFrame
+    bridge: DataFrame
+    users: DataFrame
     extracts: Mapping[str, DataFrame]
     config: SyncConfig
+    stored: DataFrame | None = None
     reuse_additions: bool = False
 
-    @classmethod
-    def from_tables(
-        cls,
-        bridge: DataFrame,
-        users: DataFrame,
-        extracts: Mapping[str, DataFrame],
-        config: SyncConfig,
-    ) -> AccessDiff:
-        """Compare the target with a table of assignments and a table of their people."""
-        return cls(left_lookup(bridge, users, ["user_id"]), extracts, config)
-
     @classmethod
     def from_resolution(cls, people: Resolution) -> AccessDiff:
         """Compare the target with the weekly file of the same extracts."""
-        return cls.from_tables(people.bridge, people.users, people.extracts, people.config)
+        return cls(people.bridge, people.users, people.extracts, people.config)
 
     def materialized(self) -> AccessDiff:
         """The same comparison over stored assignments, for taking several results from it."""
-        return replace(self, assignments=materialize(self.assignments, "assignments"))
+        return replace(self, stored=materialize(self.assignments, "assignments"))
+
+    @cached_property
+    def assignments(self) -> DataFrame:
+        """Every assignment with its person's details."""
+        if self.stored is not None:
+            return self.stored
+        return left_lookup(self.bridge, self.users, ["user_id"])
 
     @cached_property
     def with_usernames(self) -> DataFrame:
@@ -80,12 +80,17 @@ class AccessDiff:
     @cached_property
     def required_accounts(self) -> DataFrame:
         """The role accounts that the wanted state needs."""
-        return _accounts_of(self.resolved)
+        holders = self.stored
+        if holders is None:
+            # Cost centres don't matter here, and without them there are far fewer rows to join.
+            roles = self.bridge.select("user_id", "role").distinct()
+            holders = roles.join(self.users, "user_id")
+        return self._accounts_of(holders.where("email IS NOT NULL"))
 
     @cached_property
     def existing_accounts(self) -> DataFrame:
         """The target's account rows with a required username, whatever their role or status."""
-        return semi_join(self.extracts["target_accounts"], self.resolved, ["username"])
+        return semi_join(self.extracts["target_accounts"], self.required_accounts, ["username"])
 
     @cached_property
     def accounts_to_create(self) -> DataFrame:
@@ -102,7 +107,8 @@ class AccessDiff:
     @cached_property
     def missing_upload_accounts(self) -> DataFrame:
         """The accounts that have to be created before ``to_add`` can be uploaded."""
-        return anti_join(_accounts_of(self.to_add), self.extracts["target_accounts"], ["username"])
+        needed = self._accounts_of(self.to_add)
+        return anti_join(needed, self.extracts["target_accounts"], ["username"])
 
     @cached_property
     def account_upload(self) -> DataFrame:
@@ -134,6 +140,6 @@ class AccessDiff:
         """The unwanted rows that no guard holds back."""
         return self.deletion_decisions.where("decision = 'delete'").drop("decision")
 
-
-def _accounts_of(assignments: DataFrame) -> DataFrame:
-    return assignments.select("email", "role", "username").distinct()
+    def _accounts_of(self, holders: DataFrame) -> DataFrame:
+        accounts = holders.select("email", "role").distinct()
+        return accounts.withColumn("username", role_username(self.config))

@@ -40,7 +40,7 @@ def surplus_role_accounts(diff: AccessDiff) -> DataFrame:
     """The open account rows of a managed role that no wanted assignment needs."""
     accounts = diff.extracts["target_accounts"]
     in_use = accounts.where(has_managed_role(diff.config) & is_open(diff.config))
-    surplus = anti_join(in_use.where("username IS NOT NULL"), diff.resolved, ["username"])
+    surplus = anti_join(in_use.where("username IS NOT NULL"), diff.required_accounts, ["username"])
     return surplus.select("line_no", "username", "email", "role")
 
 

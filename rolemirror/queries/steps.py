@@ -21,8 +21,7 @@ AWKWARD_NAMES = "van[ ._-]?der|^o'|š"
 def _stored_diff(spark: SparkSession, data_dir: str) -> access.AccessDiff:
     """The comparison of the target with the tables of an earlier run."""
     data = Dataset(spark, data_dir)
-    links, users = data["stored_assignments"], data["stored_users"]
-    return access.AccessDiff.from_tables(links, users, data, data.config)
+    return access.AccessDiff(data["stored_assignments"], data["stored_users"], data, data.config)
 
 
 def first_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rolemirror.functions.csv_text import CRLF
+from rolemirror.operators.joins import left_lookup
 from rolemirror.operators.partitions import place_in_partition
 from rolemirror.operators.rows import union_all
 from rolemirror.runtime import filesystem
@@ -105,7 +106,7 @@ class Extract:
         ranks = self.spark.range(1).select(F.posexplode(names).alias("rank", "file_name"))
         # Spark reports file names percent-encoded, with plus signs left as they are.
         decoded = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
-        ranked = records.withColumn("file_name", decoded).join(ranks, "file_name", "left")
+        ranked = left_lookup(records.withColumn("file_name", decoded), ranks, ["file_name"])
         line_no = F.shiftleft(F.col("rank").cast("bigint"), _PLACE_BITS) + F.col("line_no")
         return ranked.withColumn("line_no", line_no)
 

@@ -64,7 +64,7 @@ class AssignmentsToAdd(_Announcer):
     def changes(self, batch: DataFrame, batch_id: int) -> Tables:
         wanted = usable_mentions(batch, self.config).select("week_date", *ASSIGNMENT_KEY)
         users = self.standing["stored_users"]
-        diff = AccessDiff.from_tables(wanted, users, self.standing, self.config)
+        diff = AccessDiff(wanted, users, self.standing, self.config)
         missing = diff.to_add.select("week_date", *GRANT_KEY).distinct()
         announced = self.additions().where(F.col("week_date").isin(archived_weeks(batch)))
         new = missing.join(announced, missing.columns, "left_anti")
