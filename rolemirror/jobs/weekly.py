@@ -108,6 +108,7 @@ class _WeeklyRun:
         self._files = {name: open_extract(spark, paths[name], EXTRACTS[name]) for name in EXTRACTS}
         self._store = open_tables(spark, output_dir)
         self._reports = reports.open_reports(spark, output_dir, single_part)
+        self._extracts: Tables = {}
         self._checks: dict[str, int] = {}
         inputs = [extract.files for extract in self._files.values()]
         self._run_id = hashlib.sha256(repr((inputs, config)).encode()).hexdigest()
@@ -122,7 +123,8 @@ class _WeeklyRun:
         }
         steps = STEPS[self._resume() : STEPS.index(stop_after) + 1]
         if steps:
-            logger.info("read the extracts %s", ", ".join(self._extracts))
+            # All are parsed up front, so that a bad record fails the run before any change.
+            self._extracts = run_together(self._spark, self._parse, self._files)
             self._write_status(finished=False)
         for step in steps:
             self._store.commit(
@@ -152,12 +154,8 @@ class _WeeklyRun:
         status = {"run": self._run_id, "finished": finished, "checks": self._checks}
         self._reports.write_note(STATUS_NOTE, json.dumps(status, indent=2) + "\n")
 
-    @cached_property
-    def _extracts(self) -> Tables:
-        """All extracts, parsed once and up front, so that a bad record fails the run early."""
-        return run_together(
-            self._spark, lambda name: materialize(self._files[name].read(), name), self._files
-        )
+    def _parse(self, extract: str) -> DataFrame:
+        return materialize(self._files[extract].read(), extract)
 
     @cached_property
     def _search(self) -> NameSearch:

@@ -10,6 +10,7 @@ from rolemirror.operators.rows import union_all
 from rolemirror.runtime.workspace import materialize
 
 _JUMPS_PER_PASS = 3
+_WALK = "struct(last, target, steps, has_ended)"
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -33,20 +34,26 @@ def follow_chains(links: DataFrame) -> DataFrame:
         open_now = walks.count()
         if open_now in (0, open_before):
             return union_all([*ended, walks.select("node")]).drop("has_ended")
-        progress = union_all([*ended[:-1], latest]).selectExpr(
-            "node AS target", "struct(last, target, steps, has_ended) AS onward"
-        )
+        progress = union_all([*ended[:-1], latest]).selectExpr("node AS at", f"{_WALK} AS onward")
         for _ in range(_JUMPS_PER_PASS):
-            walks = left_lookup(walks, progress, ["target"]).selectExpr(
-                "node",
-                "coalesce(onward.last, last) AS last",
-                "if(onward IS NULL, target, onward.target) AS target",
-                "steps + coalesce(onward.steps + 1, 0) AS steps",
-                "coalesce(onward.has_ended, true) AS has_ended",
-            )
+            walks = _jump(walks, progress)
         latest, open_before = materialize(walks, "walks"), open_now
 
 
+def _jump(walks: DataFrame, progress: DataFrame) -> DataFrame:
+    """Extend each open walk by the walk that starts at its target, or end it if there is none."""
+    # Ended walks would all crowd onto one key, so each looks up its own node instead.
+    asking = walks.selectExpr("*", "if(has_ended, node, target) AS at")
+    answered = left_lookup(asking, progress, ["at"])
+    return answered.withColumn("onward", F.expr("if(has_ended, NULL, onward)")).selectExpr(
+        "node",
+        "coalesce(onward.last, last) AS last",
+        "if(onward IS NULL, target, onward.target) AS target",
+        "steps + coalesce(onward.steps + 1, 0) AS steps",
+        "coalesce(onward.has_ended, true) AS has_ended",
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that an edge ``(a, b)`` joins to another with its ``component``.
 
