@@ -15,31 +15,33 @@ from rolemirror.operators.partitions import shuffle_partitions
 from rolemirror.runtime.workspace import materialize
 
 
-def pair_join(rows: DataFrame, partners: DataFrame, key: str, per_slice: int = 128) -> DataFrame:
+def pair_join(rows: DataFrame, partners: DataFrame, *keys: str, per_slice: int = 128) -> DataFrame:
     """Pair every row with all the partners of its key.
 
+    A filter on the result becomes part of the join, so the pairs that it rejects are never made.
+
     Args:
         rows: One side. Its rows, like those of the other, should differ from each other.
         partners: The side that is cheaper to read twice.
-        key: The column to join on.
+        keys: The columns to join on.
         per_slice: The rows of one side in a tile. If no key has more partners, none is needed.
     """
-    partners = partners.where(F.isnotnull(key))
-    if partners.groupBy(key).count().where(F.col("count") > per_slice).isEmpty():
-        return inner_join(rows, partners, [key])
+    partners = partners.dropna(subset=keys)
+    if partners.groupBy(*keys).count().where(F.col("count") > per_slice).isEmpty():
+        return inner_join(rows, partners, keys)
 
     rows, partitions = materialize(rows, "rows"), shuffle_partitions(rows)
 
     def slice_counts(side: DataFrame, name: str) -> DataFrame:
         slices = F.least(F.ceil(F.count("*") / per_slice), F.lit(partitions))
-        return side.groupBy(key).agg(slices.alias(f"{name}s"))
+        return side.groupBy(*keys).agg(slices.alias(f"{name}s"))
 
-    grid = slice_counts(rows, "_row_slice").join(slice_counts(partners, "_partner_slice"), key)
+    grid = slice_counts(rows, "_row_slice").join(slice_counts(partners, "_partner_slice"), [*keys])
     grid = materialize(grid.where("_row_slices * _partner_slices > 1"), "tiles")
-    tile = [key, "_row_slice", "_partner_slice"]
+    tile = [*keys, "_row_slice", "_partner_slice"]
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        sized = left_lookup(side, grid, [key]).fillna(1, [f"{own}s", f"{other}s"])
+        sized = left_lookup(side, grid, keys).fillna(1, [f"{own}s", f"{other}s"])
         salt = F.pmod(F.xxhash64(*side.columns), f"{own}s").alias(own)
         copies = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
         return sized.select(*side.columns, salt, copies).repartition(partitions, *tile)

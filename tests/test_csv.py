@@ -8,13 +8,14 @@ import random
 
 import pytest
 
+from rolemirror.runtime.session import session_settings
 from rolemirror.sources import inbox
 from rolemirror.sources.dataset import SCHEMAS
 from rolemirror.sources.extracts import MAX_UNSPLIT_BYTES, ExtractError, open_extract
 from rolemirror.sources.layouts import INBOX_KINDS, Layout, normalize_headers
 from rolemirror.sources.reports import ReportFolder, write_csv
 from tests.awkward import awkward_tables
-from tests.support import bag, frame, read_parts, session_settings
+from tests.support import bag, frame, read_parts
 
 TRICKY = ["007", "NA", " a ", "a,b", 'q"q', '"', "\\", "#", "l\nf", "c\rr", "\r\n\n", "é😀", None]
 TRICKY += [',\0"']

@@ -13,7 +13,8 @@ from rolemirror.operators.partitions import spread
 from rolemirror.operators.rows import keep_first
 from rolemirror.operators.substring_join import substring_join
 from rolemirror.queries.catalog import QUERIES
-from tests.support import bag, final_plan, session_settings, sql_rows, write_dataset
+from rolemirror.runtime.session import session_settings
+from tests.support import bag, final_plan, sql_rows, write_dataset
 
 # A cluster in miniature: nothing fits a broadcast, and a few kilobytes make a partition large.
 MINIATURE = {
