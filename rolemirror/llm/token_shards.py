@@ -124,8 +124,9 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer, key: str) -> tuple[Data
             yield to_batch(records, schema)
 
     # Equal ranges of a hash are equally full, so no pass is needed to sample their bounds.
-    n_parts, rank = shuffle_partitions(docs), F.xxhash64(F.lit(key), "doc_id", "text")
-    part = F.shiftright(F.shiftrightunsigned(rank, 32) * n_parts, 32).cast("int")
+    n_parts = shuffle_partitions(docs)
+    rank = F.shiftrightunsigned(F.xxhash64(F.lit(key), "doc_id", "text"), 1)
+    part = F.shiftright(F.shiftright(rank, 31) * n_parts, 32).cast("int")
     ordered = id_and_text(docs).repartitionById(n_parts, part)
     tokenized = ordered.sortWithinPartitions(rank, "doc_id").mapInArrow(tokenize, _TOKENIZED)
     tokenized = settle(tokenized.withColumn("part", F.spark_partition_id()), "tokens")
