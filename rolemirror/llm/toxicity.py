@@ -36,8 +36,7 @@ class Training:
         max_examples: The most labelled documents to learn from. Beyond that they are sampled by a
             hash of their id. This bound lets the labels be broadcast, so no text is shuffled.
         max_features: The most n-grams in the model; those that tell the classes apart best.
-        min_evidence: The least G statistic of such an n-gram. With millions of n-grams to choose
-            from, weaker ones are mostly chance.
+        min_evidence: The least G statistic of such an n-gram; by default, significant at 1 %.
         smoothing: What is added to each count in the log-count ratios.
         penalty: The L2 penalty, against the loss summed over all examples.
         max_iterations: The most passes of the optimiser.
@@ -45,7 +44,7 @@ class Training:
 
     max_examples: int = 200_000
     max_features: int = 4096
-    min_evidence: float = 20.0
+    min_evidence: float = 6.63
     smoothing: float = 1.0
     penalty: float = 30.0
     max_iterations: int = 40
@@ -65,8 +64,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    Other labels and null ids are ignored, and an id with both labels is toxic. If one class has no
-    example, or no n-gram has enough evidence, every text gets the smoothed share of toxic examples.
+    The two classes weigh the same, however rare the toxic one is. Other labels and null ids are
+    ignored, and an id with both labels is toxic. If one class has no example, or no n-gram has
+    enough evidence, every text gets the smoothed share of toxic examples.
     """
     chosen = (
         labels.selectExpr("cast(doc_id AS long)", "cast(toxic AS double) AS label")
@@ -83,17 +83,19 @@ def fit_toxicity(
         return ToxicityModel((), (), math.log((n_toxic + 1) / (n_clean + 1)))
 
     ngrams, scales = tuple(ratios), np.array([*ratios.values()])
+    class_weight = F.when(F.col("label") == 1, n_clean / n_toxic).otherwise(1.0)
     regression = LogisticRegression(
-        regParam=training.penalty / (n_toxic + n_clean),
+        regParam=training.penalty / (2 * n_clean),
         maxIter=training.max_iterations,
         standardization=False,
-    ).fit(_scaled_features(examples, ngrams, scales))
+        weightCol="weight",
+    ).fit(_scaled_features(examples, ngrams, scales).withColumn("weight", class_weight))
     weights = regression.coefficients.toArray() * scales
     return ToxicityModel(ngrams, tuple(weights.tolist()), regression.intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's ``doc_id`` and ``score``, the probability that its whole text is toxic.
+    """Each row's ``doc_id`` and a ``score`` from 0 to 1 for its whole text; over 0.5 is toxic.
 
     Only the text counts. A null or empty one gets the score of the bias alone. Repeated rows and
     null ids are scored like any other.
@@ -191,4 +193,6 @@ def _scaled_features(examples: DataFrame, ngrams: tuple[int, ...], scales: np.nd
         return SparseVector(len(scales), found, scales[found])
 
     rows = examples.mapInArrow(find, "label double, found array<long>")
-    return settle(rows.select("label", vector("found").alias("features")), "features")
+    # The optimiser passes over the vectors many times, and they are far smaller than their texts.
+    vectors = rows.hint("rebalance").select("label", vector("found").alias("features"))
+    return settle(vectors, "features")
