@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 CRLF = "\r\n"
 BYTE_ORDER_MARK = "\ufeff"
 
+_QUOTED = '"(?:[^"]++|"")*+"'
+
 
 def _field(separator: str) -> str:
     """The pattern of one field. It is possessive, so long fields need no backtracking or stack."""
-    return rf'(?:"(?:[^"]++|"")*+")?+(?:[^{re.escape(separator)}\r\n]++|\r(?!\n))*+'
+    return rf"(?:{_QUOTED})?+(?:[^{re.escape(separator)}\r\n]++|\r(?!\n))*+"
 
 
 def split_records(text: Column | str, separator: str) -> Column:
@@ -28,17 +30,24 @@ def split_records(text: Column | str, separator: str) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(record), 1), "")
 
 
-def split_fields(record: Column | str, separator: str) -> Column:
+def ends_in_quotes(line: Column, separator: str) -> Column:
+    """Whether a line that begins a record leaves a quoted value open."""
+    field = rf'(?:{_QUOTED}|(?!"))[^{re.escape(separator)}]*+'
+    return ~line.rlike(rf"\A{field}(?:{re.escape(separator)}{field})*+\z")
+
+
+def split_fields(record: Column, separator: str) -> Column:
     """The fields of a record, still in their quotes."""
     closed_field = f"({_field(separator)}){re.escape(separator)}"
-    return F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(closed_field), 1)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(closed_field), 1)
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, re.escape(separator)))
 
 
 def field_value(field: Column) -> Column:
     """The text that a field stands for. An empty field, quoted or not, is null."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.nullif(F.when(is_quoted, inner).otherwise(field), F.lit(""))
+    # A quoted value is a row of quoted stretches, with a real quote wherever two of them meet.
+    unquoted = F.regexp_replace(field, r'\G"([^"]*+)"(?=("?))', "$1$2")
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def csv_record(columns: Sequence[str], separator: str = ",") -> Column:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -47,30 +48,56 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_entries(spark: SparkSession, path: str) -> list[Entry]:
-    """A folder's entries in order of name, a file's own entry, or nothing if the path is absent."""
+def _statuses(spark: SparkSession, path: str, pattern: str) -> Sequence[Any]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
+    return system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+
+
+def list_entries(spark: SparkSession, path: str, pattern: str = "*") -> list[Entry]:
+    """A folder's entries in order of name, a file's own entry, or nothing if the path is absent."""
     return sorted(
         Entry(status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in system.listStatus(location)
+        for status in _statuses(spark, path, pattern)
     )
 
 
-def read_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """The first ``count`` bytes of a file, or all of a shorter one."""
+def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """How many of a folder's entries match a glob, without fetching any of them from the JVM."""
+    return len(_statuses(spark, folder, pattern))
+
+
+class _Reader(io.RawIOBase):
+    """A Hadoop input stream as a Python one."""
+
+    def __init__(self, stream: Any) -> None:
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = self._stream.readNBytes(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+
+@contextmanager
+def open_text(spark: SparkSession, path: str) -> Iterator[io.TextIOWrapper]:
+    """A UTF-8 file, fetched only as far as it is read, with its line ends as they are."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readNBytes(count))
+        yield io.TextIOWrapper(io.BufferedReader(_Reader(stream)), "utf-8-sig", "replace", "")
     finally:
         stream.close()
 
 
 def read_text(spark: SparkSession, file: Entry) -> str:
     """The whole of a small UTF-8 file."""
-    return read_bytes(spark, file.path, file.size).decode()
+    with open_text(spark, file.path) as text:
+        return text.read()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

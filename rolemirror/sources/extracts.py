@@ -1,34 +1,26 @@
-"""Reading CSV extracts as text and in file order."""
+"""Reading CSV extracts as text and in file order, by one grammar at every size.
+
+LF or CRLF ends a record, in any mix. A quote opens a quoted value only at the start of a field, and
+is an ordinary character anywhere else. Empty lines and a byte-order mark are skipped.
+"""
 
 from __future__ import annotations
 
 import csv
-import io
-import re
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from rolemirror.functions.csv_text import CRLF
-from rolemirror.operators.joins import left_lookup
-from rolemirror.operators.partitions import place_in_partition
-from rolemirror.operators.rows import union_all
+from rolemirror.functions.csv_text import field_value, split_fields
 from rolemirror.runtime import filesystem
-from rolemirror.sources import large_csv
+from rolemirror.runtime.workspace import materialize
+from rolemirror.sources.csv_records import ExtractError, RecordScan
 from rolemirror.sources.layouts import Layout
 
-MAX_UNSPLIT_BYTES = 1 << 30
-
-_MAX_HEADER_BYTES = 64 << 10
-# The low bits of ``line_no`` are a record's place in its part, the high ones the part's rank.
-_PLACE_BITS = 42
-
-
-class ExtractError(ValueError):
-    """An extract is absent, empty, or lacks a column that is needed."""
+_PLACE = ("part", "record_no", "line_no")
 
 
 @dataclass(frozen=True)
@@ -39,81 +31,64 @@ class Extract:
     layout: Layout
     files: Sequence[filesystem.Entry]
     header: Sequence[str]
-    header_lines: int
-    line_end: str
 
-    def read(self, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES) -> DataFrame:
-        """The layout's columns as text, and a ``line_no`` that rises in file order.
+    def read(self, pad_short_records: bool = False) -> DataFrame:
+        """Parse the extract into a stored table of ``line_no`` and the layout's columns.
 
-        Only an empty field is null. Parts count in order of name. Each is read by one task, or by
-        many if it is larger than ``max_unsplit_bytes``. A part with another header, or a record
-        with the wrong number of fields, fails the read, since a guess could revoke access.
+        ``line_no`` counts the data records from 1, through the parts in order of name. Only an
+        empty field is null. With ``pad_short_records``, so are the fields that a record lacks, and
+        a further column ``was_short`` says where that happened.
 
-        Only the order of ``line_no`` is the same in every scan, so store the rows to join on it.
+        Raises:
+            ExtractError: For a quote that is never closed, a part with another header, or a record
+                with the wrong number of fields, since a guess could revoke access.
         """
-        small = [_literal(file.path) for file in self.files if file.size <= max_unsplit_bytes]
-        large = [_literal(file.path) for file in self.files if file.size > max_unsplit_bytes]
-        readers = [(self._read_whole, small), (self._read_in_splits, large)]
-        records = union_all(read(paths) for read, paths in readers if paths)
-        columns = [
-            f"fields[{position}] AS `{name}`"
+        scan = RecordScan(self.spark, self.files, self.layout.separator)
+        rows = self._parsed(scan.records(), pad_short_records)
+        if scan.has_pieces:
+            in_order = F.sort_array(F.collect_list(F.struct("piece", "record")))["record"]
+            crossing = rows.where("piece IS NOT NULL").groupBy(*_PLACE)
+            whole = crossing.agg(F.array_join(in_order, "\n").alias("record"))
+            whole = whole.withColumn("piece", F.lit(None).cast("long"))
+            rows = rows.unionByName(self._parsed(whole, pad_short_records))
+        columns = [f"`{name}`" for name in self.layout.columns] + ["was_short"] * pad_short_records
+        return rows.where("piece IS NULL AND record_no > 0").select("line_no", *columns)
+
+    def _parsed(self, records: DataFrame, pad_short_records: bool) -> DataFrame:
+        """Store the fields of whole records, and the text of those that are only a piece."""
+        record = F.expr(r"if(endswith(record, '\r'), left(record, length(record) - 1), record)")
+        fields = split_fields(F.col("bare"), self.layout.separator)
+        split = records.withColumn("bare", record).withColumn("fields", fields)
+
+        fault, first_fault = self._fault(pad_short_records), Observation()
+        located = F.when(F.isnull("piece") & F.isnotnull(fault), F.struct(*_PLACE, fault))
+        values = [
+            field_value(F.get("fields", position)).alias(name)
             for name, position in self.layout.positions(self.header).items()
         ]
-        return self._in_part_order(records).selectExpr("line_no", *columns)
-
-    def _dialect(self) -> dict[str, str]:
-        return {
-            "sep": self.layout.separator,
-            "escape": '"',
-            "charToEscapeQuoteEscaping": '"',
-            "mode": "FAILFAST",
-        }
-
-    def _read_whole(self, paths: list[str]) -> DataFrame:
-        # Spark compares each part's header with the schema, which can't hold a name twice.
-        are_distinct = len({name.lower() for name in self.header}) == len(self.header)
-        names = self.header if are_distinct else map(str, range(len(self.header)))
-        records = self.spark.read.options(**self._dialect()).csv(
-            paths,
-            schema=StructType([StructField(name, StringType()) for name in names]),
-            header=True,
-            enforceSchema=not are_distinct,
-            multiLine=True,
-            # With the line end left to detection, line breaks inside values would be rewritten.
-            lineSep=self.line_end,
+        rows = split.observe(first_fault, F.to_json(F.min(located)).alias("fault")).select(
+            *_PLACE,
+            "piece",
+            F.when(F.isnotnull("piece"), F.col("record")).alias("record"),
+            (F.size("fields") < len(self.header)).alias("was_short"),
+            *values,
         )
-        line_no = place_in_partition().alias("line_no")
-        return records.select("_metadata.file_name", line_no, F.array("*").alias("fields"))
-
-    def _read_in_splits(self, paths: list[str]) -> DataFrame:
-        schema = ", ".join(f"field_{position} string" for position in range(len(self.header)))
-        parsed = F.from_csv("record", schema, self._dialect())
-        header = F.struct(*[F.lit(name or None) for name in self.header]).cast(f"struct<{schema}>")
-        is_data = (
-            F.when(F.col("line_no") > self.header_lines, True)
-            .when(parsed == header, False)
-            .otherwise(F.raise_error(F.concat("file_name", F.lit(" has another header"))))
+        stored = materialize(rows, "extract")
+        if found := first_fault.get["fault"]:
+            part, record_no, _, reason = json.loads(found).values()
+            raise ExtractError(f"{self.files[part].path}, record {record_no}: {reason}")
+        return stored
+
+    def _fault(self, pad_short_records: bool) -> Column:
+        """What is wrong with a record's ``fields``, or null."""
+        size, width = F.size("fields"), len(self.header)
+        names = json.dumps([name or None for name in self.header])
+        header = F.from_json(F.lit(names), "array<string>")
+        is_other_header = ~F.transform("fields", field_value).eqNullSafe(header)
+        misfits = size > width if pad_short_records else size != width
+        return F.when(F.col("record_no") == 0, F.when(is_other_header, "another header")).when(
+            misfits, F.format_string(f"%d fields where the header has {width}", size)
         )
-        records = large_csv.read_records(self.spark, paths).where(is_data)
-        return records.withColumn("parsed", parsed).select(
-            "file_name", "line_no", F.array("parsed.*").alias("fields")
-        )
-
-    def _in_part_order(self, records: DataFrame) -> DataFrame:
-        if len(self.files) == 1:
-            return records
-        names = F.split(F.lit("/".join(file.name for file in self.files)), "/")
-        ranks = self.spark.range(1).select(F.posexplode(names).alias("rank", "file_name"))
-        # Spark reports file names percent-encoded, with plus signs left as they are.
-        decoded = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
-        ranked = left_lookup(records.withColumn("file_name", decoded), ranks, ["file_name"])
-        line_no = F.shiftleft(F.col("rank").cast("bigint"), _PLACE_BITS) + F.col("line_no")
-        return ranked.withColumn("line_no", line_no)
-
-
-def _literal(path: str) -> str:
-    """A path with the signs escaped that Spark would take for a pattern."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def open_extract(spark: SparkSession, path: str, layout: Layout) -> Extract:
@@ -125,10 +100,11 @@ def open_extract(spark: SparkSession, path: str, layout: Layout) -> Extract:
     files = [file for file in filesystem.list_entries(spark, path) if file.is_data and file.size]
     if not files:
         raise ExtractError(f"{path} is missing or empty")
-    start = filesystem.read_bytes(spark, files[0].path, _MAX_HEADER_BYTES)
-    text = io.StringIO(start.decode("utf-8-sig", errors="replace"), newline="")
-    reader = csv.reader(text, delimiter=layout.separator)
-    header = next(filter(None, reader), [])
+    try:
+        with filesystem.open_text(spark, files[0].path) as lines:
+            header = next(filter(None, csv.reader(lines, delimiter=layout.separator)), [])
+    except csv.Error as error:
+        raise ExtractError(f"{files[0].path} has no readable header: {error}") from error
     missing = [
         f"{name} ({layout.columns[name]!r})"
         for name, position in layout.positions(header).items()
@@ -136,5 +112,4 @@ def open_extract(spark: SparkSession, path: str, layout: Layout) -> Extract:
     ]
     if missing:
         raise ExtractError(f"{path} lacks the columns {', '.join(missing)}")
-    line_end = CRLF if text.getvalue().endswith(CRLF, 0, text.tell()) else "\n"
-    return Extract(spark, layout, files, header, reader.line_num, line_end)
+    return Extract(spark, layout, files, header)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rolemirror.functions.csv_text import field_value, split_fields, split_records
 from rolemirror.operators.joins import left_lookup
-from rolemirror.operators.partitions import spread_if_few_files
+from rolemirror.operators.partitions import shuffle_partitions, spread_if_few_files
 from rolemirror.sources.layouts import INBOX_KINDS, Layout
 
 WRONG_FIELD_COUNT = "wrong_field_count"
@@ -22,6 +22,7 @@ REJECTS_SCHEMA = (
 )
 
 _FILE = ("file_id", "file_name", "kind")
+_RUN_BITS = 10
 
 
 def _positions(layout: Layout) -> Column:
@@ -75,6 +76,8 @@ def parse_files(files: DataFrame, layouts: Mapping[str, Layout] = INBOX_KINDS) -
             "reason",
             F.posexplode_outer(data_records).alias("index", "record"),
         )
+        # A file is one value, but from here on its records need not stay in one task.
+        .repartition(shuffle_partitions(files), "file_id", F.shiftright("index", _RUN_BITS))
         .withColumn("fields", fields(F.col("record")))
     )
     fits = F.array_size("fields") == F.col("width")

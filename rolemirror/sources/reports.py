@@ -5,7 +5,6 @@ from __future__ import annotations
 import csv
 import io
 import posixpath
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,49 +17,60 @@ from rolemirror.sources.extracts import open_extract
 from rolemirror.sources.layouts import Layout
 
 FINISHED_MARKER = "_SUCCESS"
+SINGLE_PART = "part-00000.csv"
 
-_PART_NAME = re.compile(r"part-(\d+)(?:\.csv|-.+\.txt)")
+_FIRST_PART = "part-00000-*"
+_OWN_ENTRIES = f"{{part-[0-9]*.txt,part-[0-9]*.csv,{FINISHED_MARKER},_temporary}}"
 
 
 def write_csv(
-    rows: DataFrame, folder: str, headers: Sequence[str] | None = None, separator: str = ","
+    rows: DataFrame,
+    folder: str,
+    headers: Sequence[str] | None = None,
+    separator: str = ",",
+    single_part: bool = False,
 ) -> None:
     """Overwrite a folder of UTF-8 CSV parts, each with the header, minimal quoting and CRLF.
 
-    There is one part per partition, and one with just the header if there are no rows.
-    ``FINISHED_MARKER`` is written last.
+    There is one part per partition, and one with just the header if there are no rows. The parts
+    keep the names that their tasks gave them, ``part-*.txt``, since on an object store a rename is
+    a copy. With ``single_part``, one task writes everything to ``SINGLE_PART``, which is for small
+    files that are uploaded by hand. ``FINISHED_MARKER`` is written last.
 
     Raises:
         FileExistsError: If the folder holds anything but the parts of an earlier call.
     """
     spark = rows.sparkSession
-    for entry in filesystem.list_entries(spark, folder):
-        if not (_PART_NAME.fullmatch(entry.name) or entry.name in (FINISHED_MARKER, "_temporary")):
-            raise FileExistsError(f"refusing to overwrite {folder}, which holds {entry.name}")
+    own_entries = filesystem.count_entries(spark, folder, _OWN_ENTRIES)
+    if filesystem.count_entries(spark, folder) > own_entries:
+        raise FileExistsError(f"refusing to overwrite {folder}, which holds more than a report")
 
     header = io.StringIO()
     csv.writer(header, delimiter=separator, lineterminator=CRLF).writerow(headers or rows.columns)
-    record = csv_record(rows.columns, separator)
+    rows = rows.repartition(1) if single_part else rows
+    # Spark would number the rows of an in-memory table on the driver, before it deals them out.
+    # It never does so with generated rows, so each task sees which row is its own first.
+    records = rows.select(F.explode(F.array(csv_record(rows.columns, separator))).alias("record"))
     opening = F.when(place_in_partition() == 0, header.getvalue()).otherwise("")
     (
-        rows.select(F.concat(opening, record))
+        records.select(F.concat(opening, "record"))
         .write.mode("overwrite")
         .option("maxRecordsPerFile", 0)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         .text(folder, compression="none", lineSep=CRLF)
     )
 
-    for entry in filesystem.list_entries(spark, folder):
-        if part := _PART_NAME.fullmatch(entry.name):
-            if not entry.size:
-                filesystem.write_text(spark, entry.path, header.getvalue())
-            name = f"part-{int(part[1]):08d}.csv"
-            filesystem.rename(spark, entry.path, posixpath.join(folder, name))
+    # Only the first task writes a file even if it has no rows.
+    for first in filesystem.list_entries(spark, folder, _FIRST_PART):
+        if not first.size:
+            filesystem.write_text(spark, first.path, header.getvalue())
+        if single_part:
+            filesystem.rename(spark, first.path, posixpath.join(folder, SINGLE_PART))
     filesystem.write_text(spark, posixpath.join(folder, FINISHED_MARKER), "")
 
 
 class ReportFolder:
-    """Reports in ``<folder>/<name>/part-*.csv``.
+    """Reports in ``<folder>/<name>/part-*``.
 
     Args:
         spark: The session to read and write with.
@@ -80,7 +90,7 @@ class ReportFolder:
 
     def write(self, name: str, rows: DataFrame, headers: Sequence[str] | None = None) -> None:
         """Overwrite a report. Its headers are the column names unless others are given."""
-        write_csv(rows.repartition(1) if self._single_part else rows, self.path(name), headers)
+        write_csv(rows, self.path(name), headers, single_part=self._single_part)
 
     def write_note(self, name: str, text: str) -> None:
         """Put a small text file beside the reports."""

@@ -82,7 +82,7 @@ def sql_rows(folder: Path, name: str) -> Counter:
 def read_parts(folder: Path) -> tuple[list[str], list[list[str]]]:
     """The header and the records of a folder of CSV parts, as Python's own reader sees them."""
     headers, records = set(), []
-    for part in sorted(folder.glob("part-*.csv")):
+    for part in sorted(folder.glob("part-*")):
         with part.open(encoding="utf-8", newline="") as file:
             header, *more = csv.reader(file)
         headers.add(tuple(header))

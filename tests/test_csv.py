@@ -8,10 +8,11 @@ import random
 
 import pytest
 
+from rolemirror.runtime import filesystem
 from rolemirror.runtime.session import session_settings
 from rolemirror.sources import inbox
 from rolemirror.sources.dataset import SCHEMAS
-from rolemirror.sources.extracts import MAX_UNSPLIT_BYTES, ExtractError, open_extract
+from rolemirror.sources.extracts import ExtractError, open_extract
 from rolemirror.sources.layouts import INBOX_KINDS, Layout, normalize_headers
 from rolemirror.sources.reports import ReportFolder, write_csv
 from tests.awkward import awkward_tables
@@ -23,16 +24,21 @@ PAIRS = Layout({"a": "First", "b": "[Se.cond] é"})
 HEADER = "First,[Se.cond] é"
 
 
-@pytest.fixture(params=["whole", "split"])
+@pytest.fixture(params=[1, 3, 24], ids="splits={}".format)
 def read(request, spark):
-    """Read an extract in file order, either part by part or in splits of 200 bytes."""
-
-    def records(path, layout=PAIRS):
-        limit = MAX_UNSPLIT_BYTES if request.param == "whole" else 0
-        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-            rows = open_extract(spark, str(path), layout).read(limit).collect()
-        assert len({row.line_no for row in rows}) == len(rows)
-        return [row[1:] for row in sorted(rows)]
+    """Read an extract in file order, cut into about so many splits, in batches of a few lines."""
+
+    def records(path, layout=PAIRS, **options):
+        settings = {
+            "spark.sql.files.minPartitionNum": str(request.param),
+            "spark.sql.files.openCostInBytes": "1",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        }
+        with session_settings(spark, settings):
+            rows = open_extract(spark, str(path), layout).read(**options)
+        rows = sorted(rows.collect())
+        assert [row.line_no for row in rows] == list(range(1, len(rows) + 1))
+        return [row[1:] for row in rows]
 
     return records
 
@@ -67,18 +73,51 @@ def test_columns_are_found_by_position_or_by_loose_header(read, tmp_path):
     assert read(path, layout) == [("2", "5")]
 
 
-@pytest.mark.parametrize("record", ["1", "1,2,3", '"1,2\n3,4'])
-def test_a_malformed_record_fails_the_read(read, tmp_path, record):
+def test_untidy_parts_read_as_by_a_standard_reader(read, tmp_path):
+    pick = random.Random(3).choice
+    fields = ["", "x", '5" disks', 'a""b"', '""', '"a"b"', '"\n"', '",""\r\n\n,"', '"\n"""', ' "']
+    line_ends = ["\n", "\r\n", "\n\r\n\n"]
+    texts = [
+        f'{HEADER}\n5" disks,a\nb,c',
+        f'{HEADER}\n5" disks,a\nb,3" disks\n',
+        f"{HEADER}\nid1,ada@x\r\nid2,bo@x\r\n",
+        f"{HEADER}\r\nid1,ada@x\nid2,bo@x\n",
+        HEADER + "".join(f"{pick(line_ends)}{pick(fields)},{pick(fields)}" for _ in range(80)),
+    ]
+    expected = []
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+        expected.append([tuple(value or None for value in record) for record in records])
+    assert read(tmp_path) == sum(expected, [])
+    assert read(tmp_path / "2.csv") == expected[2]
+
+
+def test_a_header_is_read_to_its_end(read, tmp_path):
+    others = [f"column\n{number}" for number in range(8000)]
+    path = write_file(tmp_path / "wide.csv", [[*others, *HEADER.split(",")], [*others, "1", "2"]])
+    assert read(path) == [("1", "2")]
+
+
+def test_short_records_are_padded_on_request(read, tmp_path):
+    path = tmp_path / "short.csv"
+    path.write_text(f'{HEADER}\n1\n2,\n"3\n"', encoding="utf-8")
+    expected = [("1", None, True), ("2", None, False), ("3\n", None, True)]
+    assert read(path, pad_short_records=True) == expected
+
+
+@pytest.mark.parametrize("record", ["1", '1,"2\n\n",3', '"1,2\n3,4'])
+def test_a_malformed_record_is_named(read, tmp_path, record):
     path = tmp_path / "bad.csv"
-    path.write_text(f"{HEADER}\n{record}\n", encoding="utf-8")
-    with pytest.raises(Exception, match="bad.csv|MALFORMED_RECORD"):
+    path.write_text(f'{HEADER}\n"a\nb",c\n\n{record}\nd,e\n', encoding="utf-8")
+    with pytest.raises(ExtractError, match="bad.csv, record 2: "):
         read(path)
 
 
 def test_a_part_with_another_header_fails_the_read(read, tmp_path):
     write_file(tmp_path / "a.csv", [HEADER.split(","), ["1", "2"]])
     write_file(tmp_path / "swapped.csv", [HEADER.split(",")[::-1], ["2", "1"]])
-    with pytest.raises(Exception, match="swapped.csv"):
+    with pytest.raises(ExtractError, match="swapped.csv.*another header"):
         read(tmp_path)
 
 
@@ -100,7 +139,27 @@ def test_written_bytes_are_those_of_a_standard_writer(spark, tmp_path):
     write_csv(frame(spark, "a, b", records).coalesce(1), str(tmp_path), HEADER.split(","))
     expected = io.StringIO()
     csv.writer(expected).writerows([HEADER.split(","), *records])
-    assert (tmp_path / "part-00000000.csv").read_bytes() == expected.getvalue().encode()
+    (part,) = tmp_path.glob("part-*")
+    assert part.read_bytes() == expected.getvalue().encode()
+
+
+def test_every_part_of_an_in_memory_table_has_the_header_and_keeps_its_name(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.delattr(filesystem, "rename")
+    records = [[str(number)] for number in range(8)]
+    with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "4"}):
+        write_csv(frame(spark, "a", records), str(tmp_path))
+    assert len(list(tmp_path.glob("part-*"))) == 4
+    assert read_parts(tmp_path) == (["a"], records)
+
+
+@pytest.mark.parametrize("records", [[], [["1"], ["2"]]])
+def test_a_single_part_is_ready_for_upload(spark, tmp_path, records):
+    for _ in range(2):
+        write_csv(frame(spark, "a", records), str(tmp_path), single_part=True)
+    assert [part.name for part in tmp_path.glob("part-*")] == ["part-00000.csv"]
+    assert read_parts(tmp_path) == (["a"], records)
 
 
 def test_every_part_has_the_header_and_an_empty_report_replaces_a_full_one(spark, tmp_path):
