@@ -5,6 +5,7 @@ for some choice of ``k`` segments all the rest reappears in the left string, mer
 the edits inserted and deleted. That rest is hashed into a signature, and only strings with a common
 signature are compared. No pair is missed, a string has the same number of signatures however long
 it is, and as a signature covers most of the string, a shared first name is not enough to meet.
+Very short strings do crowd onto one signature, whose meetings are then cut into tiles.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from itertools import accumulate, combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.operators.partitions import spread
+from rolemirror.operators.pair_join import pair_join
+from rolemirror.operators.partitions import shuffle_partitions
 
 _SEGMENTS = 8
 
@@ -37,7 +39,8 @@ def edit_distance_join(
 
     distance = F.levenshtein(left_key, right_key, max_distance).alias("distance")
     # The hint keeps Spark from broadcasting a side whose size it estimates before the explosion.
-    candidates = probes.join(index.hint("merge"), "signature").drop("signature").distinct()
+    met = pair_join(probes, index.hint("merge"), "signature")
+    candidates = met.select(left_key, right_key).distinct()
     return candidates.select(left_key, right_key, distance).where("distance >= 0")
 
 
@@ -57,10 +60,16 @@ def _signatures(rows: DataFrame, key: str, growths: Sequence[Sequence[int]]) ->
         f"substring(`{key}`, {start} + shifts[{i}] + 1, {end} - {start})"
         for i, (start, end) in enumerate(zip(starts, ends))
     ]
+    signature = F.expr(f"xxhash64(size, edited, {', '.join(stretches)})").alias("signature")
+    keys = rows.select(key).where(F.col(key) != "").distinct()
     return (
-        spread(rows.select(key).where(F.col(key) != "").distinct(), key)
-        .select(key, F.inline(F.from_json(F.lit(json.dumps(variants)), schema)))
+        keys.withColumn("_key_hash", F.xxhash64(key))
+        .repartition(shuffle_partitions(rows), "_key_hash")
+        .select("*", F.inline(F.from_json(F.lit(json.dumps(variants)), schema)))
         .withColumn("size", F.length(key) - F.get("shifts", edits))
         .where("size > 0")
-        .selectExpr(f"`{key}`", f"xxhash64(size, edited, {', '.join(stretches)}) AS signature")
+        # Short keys repeat their signatures. With the hash kept, merging them takes no shuffle.
+        .select("_key_hash", key, signature)
+        .distinct()
+        .drop("_key_hash")
     )

@@ -7,7 +7,9 @@ side is salted into slices, and copied once for every slice of the other side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolemirror.operators.joins import inner_join, left_lookup
@@ -31,12 +33,8 @@ def pair_join(rows: DataFrame, partners: DataFrame, *keys: str, per_slice: int =
         return inner_join(rows, partners, keys)
 
     rows, partitions = materialize(rows, "rows"), shuffle_partitions(rows)
-
-    def slice_counts(side: DataFrame, name: str) -> DataFrame:
-        slices = F.least(F.ceil(F.count("*") / per_slice), F.lit(partitions))
-        return side.groupBy(*keys).agg(slices.alias(f"{name}s"))
-
-    grid = slice_counts(rows, "_row_slice").join(slice_counts(partners, "_partner_slice"), [*keys])
+    row_slices = _slice_counts(rows, keys, per_slice, "_row_slices")
+    grid = row_slices.join(_slice_counts(partners, keys, per_slice, "_partner_slices"), [*keys])
     grid = materialize(grid.where("_row_slices * _partner_slices > 1"), "tiles")
     tile = [*keys, "_row_slice", "_partner_slice"]
 
@@ -49,3 +47,27 @@ def pair_join(rows: DataFrame, partners: DataFrame, *keys: str, per_slice: int =
     left = tiled(rows, "_row_slice", "_partner_slice")
     right = tiled(partners, "_partner_slice", "_row_slice")
     return left.join(right.hint("merge"), tile).drop("_row_slice", "_partner_slice")
+
+
+def pairs_within(rows: DataFrame, key: str, member: str, per_slice: int = 128) -> DataFrame:
+    """Each two different members that share a key, once, as ``<member>_a`` and ``<member>_b``.
+
+    Only the tiles on and above the diagonal are made. ``rows`` is read several times.
+    """
+    crowded = _slice_counts(rows, [key], per_slice, "_slices").where("_slices > 1")
+    sized = left_lookup(rows, crowded, [key]).fillna(1, ["_slices"])
+    own, tile = F.pmod(F.xxhash64(member), "_slices"), [key, "_low", "_high"]
+
+    def tiled(end: str, low: Column, high: Column) -> DataFrame:
+        columns = F.col(member).alias(f"{member}_{end}"), low.alias("_low"), high.alias("_high")
+        return sized.select(key, *columns).repartition(shuffle_partitions(rows), *tile)
+
+    first = tiled("a", own, F.explode(F.sequence(own, F.col("_slices") - 1)))
+    second = tiled("b", F.explode(F.sequence(F.lit(0), own)), own)
+    pairs = first.join(second.hint("merge"), tile)
+    return pairs.where(f"_low < _high OR {member}_a < {member}_b").drop("_low", "_high")
+
+
+def _slice_counts(rows: DataFrame, keys: Sequence[str], per_slice: int, name: str) -> DataFrame:
+    slices = F.least(F.ceil(F.count("*") / per_slice), F.lit(shuffle_partitions(rows)))
+    return rows.groupBy(*keys).agg(slices.alias(name))

@@ -4,7 +4,7 @@ Put each string's trigrams in order, rarest first. Two similar strings have so m
 their first two common trigrams lie near the front of both lists (the extended prefix filter of
 Wang, Li and Feng, SIGMOD 2012). Strings therefore meet only on a pair of rare trigrams, and a
 64-bit sketch of their sets dismisses most of those meetings inside the join. Both filters are
-exact: every qualifying pair is found.
+exact: every qualifying pair is found. The meetings on a crowded signature are cut into tiles.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolemirror.operators.joins import left_lookup
+from rolemirror.operators.pair_join import pair_join
 from rolemirror.operators.partitions import spread
 from rolemirror.runtime.workspace import materialize
 
@@ -44,7 +45,7 @@ def similar_pairs(rows: DataFrame, column: str, threshold: float) -> DataFrame:
     could_qualify = sizes - least_unshared >= 2 * _at_least(share / (1 + share), sizes)
     is_ordered = (size_a < size_b) | ((size_a == size_b) & (F.col("text_a") < F.col("text_b")))
     # The hint keeps Spark from broadcasting a side whose size it estimates before the explosion.
-    met = larger.join(smaller.hint("merge"), "signature").where(could_qualify & is_ordered)
+    met = pair_join(larger, smaller.hint("merge"), "signature").where(could_qualify & is_ordered)
     candidates = met.groupBy("text_a", "text_b").agg(F.max(sizes).alias("sizes"))
 
     common = F.col("common")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemirror.config import SyncConfig
@@ -10,8 +10,8 @@ from rolemirror.functions.people import compact_name, surname
 from rolemirror.functions.text import drop_suffix, fold_case, joined
 from rolemirror.operators.edit_distance_join import edit_distance_join
 from rolemirror.operators.joins import inner_join
-from rolemirror.operators.pair_join import pair_join
-from rolemirror.operators.rows import keep_first
+from rolemirror.operators.pair_join import pair_join, pairs_within
+from rolemirror.operators.rows import keep_first, union_all
 from rolemirror.operators.similarity_join import similar_pairs
 from rolemirror.operators.substring_join import substring_join
 from rolemirror.plans.name_search import SEARCHED_COLUMNS, main_accounts
@@ -33,12 +33,12 @@ def fuzzy_name_matches(
     )
 
     near = edit_distance_join(sought, "person_key", offered, "account_key", max_distance)
-    # The window runs over distinct spellings, of which only so many lie near any one name.
-    least = F.min("distance").over(Window.partitionBy("person_key"))
-    rated = near.withColumn("is_closest", F.col("distance") == least)
-    hits = inner_join(offered, rated, ["account_key"])
-    pairs = pair_join(hits, sought, "person_key")
-    return pairs.select("user_id", "line_no", "username", "email", "distance", "is_closest")
+    near = materialize(near, "near-spellings")
+    least = near.groupBy("person_key").agg(F.min("distance").alias("least"))
+    hits = pair_join(inner_join(near, least, ["person_key"]), offered, "account_key")
+    return pair_join(hits, sought, "person_key").selectExpr(
+        "user_id", "line_no", "username", "email", "distance", "distance = least AS is_closest"
+    )
 
 
 def surname_search(
@@ -68,9 +68,11 @@ def similar_account_names(accounts: DataFrame, threshold: float = 0.7) -> DataFr
     named = accounts.select(F.lower("email").alias("email"), name, "line_no").dropna()
     owners = materialize(keep_first(named, ["email"], "line_no").drop("line_no"), "owners")
 
-    pairs = similar_pairs(owners, "name", threshold)
+    pairs = similar_pairs(owners, "name", threshold).where("text_a <> text_b")
     for email, text in (("email_a", "text_a"), ("email_b", "text_b")):
         pairs = pair_join(pairs, owners.toDF(email, text), text)
-    return pairs.where("text_a <> text_b OR email_a < email_b").selectExpr(
+    # A name too short for a trigram is similar to nothing, not even to itself.
+    namesakes = pairs_within(owners.where("length(name) >= 3"), "name", "email")
+    return union_all([pairs, namesakes.withColumn("similarity", F.lit(1.0))]).selectExpr(
         "least(email_a, email_b) AS email_a", "greatest(email_a, email_b) AS email_b", "similarity"
     )

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations_with_replacement, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from rolemirror.operators import joins
-from rolemirror.operators.pair_join import pair_join
+from rolemirror.operators import edit_distance_join, joins, similarity_join
+from rolemirror.operators.pair_join import pair_join, pairs_within
 from rolemirror.operators.partitions import spread
 from rolemirror.operators.rows import keep_first
 from rolemirror.operators.substring_join import substring_join
 from rolemirror.queries.catalog import QUERIES
 from rolemirror.runtime.session import session_settings
-from tests.support import bag, final_plan, sql_rows, write_dataset
+from tests.support import bag, final_plan, frame, sql_rows, write_dataset
 
 # A cluster in miniature: nothing fits a broadcast, and a few kilobytes make a partition large.
 MINIATURE = {
@@ -35,6 +36,12 @@ def skewed(spark):
         )
 
 
+def largest_share(rows) -> float:
+    """The share of the rows that the busiest task makes."""
+    per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(per_task) / sum(per_task)
+
+
 @pytest.mark.parametrize(
     "join", [joins.inner_join, joins.left_lookup, joins.semi_join, joins.anti_join]
 )
@@ -47,11 +54,51 @@ def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_spread_and_complete(sk
     rows = skewed.where("id < 900").select("key", "id")
     partners = rows.toDF("key", "partner")
     pairs = pair_join(rows, partners, "key", per_slice=16)
-    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(per_task) < sum(per_task) / 8
+    assert largest_share(pairs) < 1 / 8
     assert bag(pairs) == bag(rows.join(partners, "key"))
 
 
+def test_the_pairs_within_a_hot_key_are_spread_and_made_once(skewed):
+    rows = skewed.where("id < 900").select("key", "id")
+    pairs = pairs_within(rows, "key", "id", per_slice=16)
+    assert largest_share(pairs) < 1 / 8
+    expected = rows.join(rows.toDF("key", "partner"), "key").where("id < partner").drop("key")
+    assert bag(pairs.selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)")) == bag(expected)
+
+
+@pytest.fixture
+def meetings(spark, monkeypatch):
+    """What the string joins pair on signatures, before any filter."""
+    made = []
+
+    def noting_join(*arguments):
+        made.append(pair_join(*arguments))
+        return made[-1]
+
+    for module in (edit_distance_join, similarity_join):
+        monkeypatch.setattr(module, "pair_join", noting_join)
+    with session_settings(spark, MINIATURE):
+        yield made
+
+
+def test_different_short_names_on_one_signature_are_spread_and_complete(spark, meetings):
+    letters = [chr(0x4E00 + number) for number in range(45)]
+    names = frame(spark, "a", [("x" + "".join(ending),) for ending in product(letters, repeat=2)])
+    near = edit_distance_join.edit_distance_join(names, "a", names.toDF("b"), "b", 2)
+    expected = names.join(names.toDF("b")).selectExpr("a", "b", "levenshtein(a, b) AS distance")
+    digest = F.count("*"), F.bit_xor(F.xxhash64("a", "b", "distance"))
+    assert near.agg(*digest).first() == expected.where("distance <= 2").agg(*digest).first()
+    assert largest_share(*meetings) < 1 / 8
+
+
+def test_different_similar_names_on_one_signature_are_spread_and_complete(spark, meetings):
+    names = [f"john smi{chr(0x4E00 + number)}" for number in range(2000)]
+    similar = similarity_join.similar_pairs(frame(spark, "name", zip(names)), "name", 0.75)
+    found = similar.selectExpr("least(text_a, text_b)", "greatest(text_a, text_b)").toArrow()
+    assert sorted(zip(*found.to_pydict().values())) == [*combinations_with_replacement(names, 2)]
+    assert largest_share(*meetings) < 1 / 8
+
+
 @pytest.mark.parametrize(
     "name",
     ["name_match_candidates", "fuzzy_name_matches", "surname_search", "similar_account_names"],
@@ -85,6 +132,14 @@ def test_needles_beyond_the_size_limit_are_not_broadcast(skewed):
     assert "Broadcast" not in final_plan(found)
 
 
+def test_a_word_in_every_text_is_sliced_when_needles_are_shuffled(skewed):
+    texts = skewed.where("id < 6000").selectExpr("id", "left(payload, 12) || '@example' AS email")
+    needles = texts.where("id < 20").selectExpr("email AS needle")
+    found = substring_join(needles, texts, "id", ["email"], wildcards=False, max_broadcast_bytes=0)
+    assert re.search(r"Join\(skew=true\) \[_key_hash#\d+L, word#", final_plan(found))
+    assert bag(found, "id") == bag(zip(range(20)))
+
+
 @pytest.mark.parametrize(
     "name",
     ["missing_upload_accounts", "fuzzy_name_matches", "surname_search", "similar_account_names"],
