@@ -49,7 +49,7 @@ def stream_weekly_intake(
     data = Dataset(spark, data_dir)
     job = WeeklyIntake(spark, _folder(spark, output_dir, "weekly_intake"), data.config)
     job.catch_up(data.stream("source_archive"))
-    return job.table("intake").drop("batch_id")
+    return job.table("intake")
 
 
 def stream_new_people(

@@ -87,20 +87,23 @@ class CfoHandovers(StreamJob):
 
     Spark's state holds the CFOs per centre and week. When a batch changes them, that week's row and
     the next one's are written anew, which corrects or withdraws the handovers they stood for.
+    A batch reads only the ``buckets`` of the codes that it touches, and merges only those codes.
     """
 
     schemas = {
         "holders": (
             "cost_centre_code string, week_date date, previous_week date, old_cfos string, "
-            "new_cfos string, batch_id bigint"
+            "new_cfos string, batch_id bigint, bucket int"
         )
     }
     merges = {"holders": _latest_holders}
+    clustered_by = {"holders": "bucket"}
     output_mode = "update"
+    buckets = 1024
 
     def handovers(self) -> DataFrame:
         """The weeks in which a cost centre has other CFOs than when it last had any."""
-        return self.table("holders").where("old_cfos <> new_cfos").drop("batch_id")
+        return self.table("holders").where("old_cfos <> new_cfos").drop("batch_id", "bucket")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         cfos = F.array_join(F.sort_array(F.collect_set("user_id")), ",").alias("new_cfos")
@@ -108,8 +111,11 @@ class CfoHandovers(StreamJob):
         return mentions.groupBy("cost_centre_code", "week_date").agg(cfos)
 
     def changes(self, batch: DataFrame, batch_id: int) -> Tables:
-        touched = materialize(batch, "holders").withColumn("batch_id", F.lit(batch_id))
-        stored = self.table("holders").select(*touched.columns)
+        bucket = F.pmod(F.xxhash64("cost_centre_code"), F.lit(self.buckets)).cast("int")
+        touched = materialize(batch.withColumn("bucket", bucket), "holders")
+        touched = touched.withColumn("batch_id", F.lit(batch_id))
+        in_touched_bucket = F.col("bucket").isin(touched.agg(F.collect_set("bucket")).first()[0])
+        stored = self.unmerged("holders").where(in_touched_bucket).select(*touched.columns)
         versions = semi_join(stored, touched, ["cost_centre_code"]).unionByName(touched)
         weeks = Window.partitionBy("cost_centre_code").orderBy("week_date")
         linked = _latest_holders(versions).withColumns(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from typing import ClassVar
@@ -11,11 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rolemirror.config import SyncConfig
+from rolemirror.runtime.session import session_settings
 from rolemirror.runtime.workspace import temporary_workspace
 from rolemirror.sources.tables import Tables, TableStore, conform
 
 Merge = Callable[[DataFrame], DataFrame]
 
+# Without a watermark, state grows with all history. So it is kept on disk and not on the heap, and
+# a batch checkpoints only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream, its checkpoint and its tables, together in one folder.
@@ -23,11 +36,13 @@ class StreamJob(ABC):
     A batch appends only its own changes, in one commit that also records the batch's number, so a
     batch that Spark replays after a stop is recognised and not stored twice. A table listed in
     ``merges`` holds several changes per key, which are merged when it is read. Once a table has
-    ``max_parts`` parts, it is rewritten as one.
+    ``max_parts`` parts, it is rewritten as one. A table listed in ``clustered_by`` is written in
+    order of that column, so that a filter on it skips most of what is stored.
     """
 
     schemas: ClassVar[Mapping[str, str]]
     merges: ClassVar[Mapping[str, Merge]] = {}
+    clustered_by: ClassVar[Mapping[str, str]] = {}
     output_mode: ClassVar[str] = "append"
     max_parts = 16
 
@@ -47,10 +62,14 @@ class StreamJob(ABC):
 
     def table(self, name: str) -> DataFrame:
         """A table as of the last finished batch."""
-        rows = self._store.read(name)
+        rows = self.unmerged(name)
         needs_merge = name in self.merges and self._store.part_count(name) > 1
         return self.merges[name](rows) if needs_merge else rows
 
+    def unmerged(self, name: str) -> DataFrame:
+        """All stored changes to a table, for narrowing them down before they are merged."""
+        return self._store.read(name)
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         writer = (
@@ -59,7 +78,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", posixpath.join(self.folder, "checkpoint"))
             .foreachBatch(self._store_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A stream copies the session's settings as it starts.
+        with _starting, session_settings(self.spark, STATE_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived, then stop."""
@@ -74,7 +95,15 @@ class StreamJob(ABC):
             append = dict(self.changes(batch, batch_id))
             crowded = [name for name in append if self._store.part_count(name) >= self.max_parts]
             replace = {name: self._compacted(name, append.pop(name)) for name in crowded}
-            self._store.commit(replace, append, progress={"batch": batch_id})
+            progress = {"batch": batch_id}
+            self._store.commit(self._clustered(replace), self._clustered(append), progress=progress)
+
+    def _clustered(self, tables: Tables) -> Tables:
+        columns = {name: column for name, column in self.clustered_by.items() if name in tables}
+        return dict(tables) | {
+            name: tables[name].hint("rebalance", column).sortWithinPartitions(column)
+            for name, column in columns.items()
+        }
 
     def _compacted(self, name: str, changes: DataFrame) -> DataFrame:
         rows = conform(changes, self.schemas[name]).unionByName(self._store.read(name))

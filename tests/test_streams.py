@@ -11,11 +11,13 @@ from pyspark.errors import StreamingQueryException
 from rolemirror.config import DEFAULTS
 from rolemirror.queries import streams
 from rolemirror.queries.catalog import QUERIES
+from rolemirror.sources.dataset import Dataset
 from rolemirror.sources.tables import TableStore
+from rolemirror.streaming import monitors
 from rolemirror.streaming.inbox import InboxIngest
-from rolemirror.streaming.sink import StreamJob
+from rolemirror.streaming.sink import STATE_SETTINGS, StreamJob
 from tests.awkward import awkward_tables
-from tests.support import add_part, bag, sql_rows
+from tests.support import add_part, bag, final_plan, sql_rows
 
 STREAMS = [name for name, query in QUERIES.items() if query.__module__ == streams.__name__]
 
@@ -76,3 +78,33 @@ def test_a_bad_file_is_set_aside_once(spark, tmp_path):
         assert streams.stream_inbox_ingest(spark, str(tmp_path), str(tmp_path)).isEmpty()
     job = InboxIngest(spark, str(tmp_path / "streams" / "inbox_ingest"), DEFAULTS)
     assert bag(job.table("rejects"), "file_name", "reason") == bag([("bad.csv", "missing_columns")])
+
+
+@pytest.mark.parametrize("job_class", [monitors.WeeklyIntake, monitors.CfoHandovers])
+def test_state_is_kept_in_rocksdb_on_a_plain_session(spark, awkward_dir, tmp_path, job_class):
+    lines = Dataset(spark, str(awkward_dir)).stream("source_archive")
+    query = job_class(spark, str(tmp_path), DEFAULTS).start(lines, availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].customMetrics["rocksdbPutCount"] > 0
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
+    assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
+
+
+def test_a_handover_batch_merges_only_the_codes_it_touches(spark, tmp_path, monkeypatch):
+    def deliver(day, codes):
+        line = {"week_date": date(2025, 1, day), "cfos": f"(u{day})"}
+        add_part(tmp_path, "source_archive", [line | {"cost_centre_code": c} for c in codes])
+        return streams.stream_cfo_handovers(spark, str(tmp_path), str(tmp_path / "output"))
+
+    deliver(6, [f"C{number}" for number in range(300)])
+    merge, merged = monitors._latest_holders, []
+
+    def noting_merge(versions):
+        merged.append((bag(versions, "cost_centre_code"), final_plan(versions)))
+        return merge(versions)
+
+    monkeypatch.setattr(monitors, "_latest_holders", noting_merge)
+    assert bag(deliver(13, ["C7"]), "cost_centre_code", "new_cfos") == bag([("C7", "u13")])
+    ((codes, plan),) = merged
+    assert codes == {("C7",): 2}
+    assert "EqualTo(bucket," in plan
