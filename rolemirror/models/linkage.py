@@ -10,12 +10,12 @@ name that a third of all rows share costs no more than any other.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import product, starmap
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolemirror.functions.text import loosened, plain_letters
@@ -28,6 +28,7 @@ FIELDS = ("email", "id", "first_name", "last_name")
 # A set of fields is written as a bit mask. A pair's pattern is two of them: the fields that are
 # absent on either side, which count for nothing, and those that agree.
 _BITS = {field: 1 << place for place, field in enumerate(FIELDS)}
+_IDENTIFIERS = _BITS["email"] | _BITS["id"]
 _SETS = range(1 << len(FIELDS))
 _PATTERNS = list(product(_SETS, _SETS))
 _HAS_FIELD = np.array([[bool(fields & bit) for bit in _BITS.values()] for fields in _SETS])
@@ -67,15 +68,19 @@ class LinkageModel:
                 break
         return model
 
-    def chances(self) -> dict[Pattern, float]:
-        """For each pattern, the chance that a pair which shows it is one human."""
+    def odds(self) -> dict[Pattern, float]:
+        """For each pattern, the odds that a pair which shows it is one human."""
 
         def likelihood(rates: np.ndarray) -> np.ndarray:
             return (rates**_AGREES * (1 - rates) ** _DIFFERS).prod(axis=1)
 
         same = self.match_share * likelihood(self.if_same)
         different = (1 - self.match_share) * likelihood(self.if_different)
-        return dict(zip(_PATTERNS, (same / (same + different)).tolist()))
+        return dict(zip(_PATTERNS, (same / different).tolist()))
+
+    def chances(self) -> dict[Pattern, float]:
+        """The ``odds`` as probabilities."""
+        return {pattern: odds / (1 + odds) for pattern, odds in self.odds().items()}
 
     def weights(self) -> dict[str, dict[str, float]]:
         """What agreement and disagreement in each field are worth, in bits of evidence."""
@@ -89,29 +94,35 @@ class LinkageModel:
 
 
 def link_records(directory: DataFrame, accounts: DataFrame) -> tuple[DataFrame, LinkageModel]:
-    """Link each account row to its likeliest directory person, if that one is likelier than not.
+    """Link each account row to its likeliest directory person, if the two alone look like a match.
 
-    ``agreeing`` names the fields they have in common. ``rivals`` counts the other people who look
-    just the same in this; the first in the directory is taken. The fitted model is returned too.
+    An account has one owner at most, so ``probability`` is shared among all the people who have a
+    field in common with it, by their odds. ``agreeing`` names the common fields of the link, and
+    ``rivals`` counts the other people who agree on those too. Of equally likely people the first in
+    the directory is taken; ``is_name_only_tie`` warns that only a shared name speaks for the link.
+    Directory rows with one user id, as after a rehire, are one person. The model is returned too.
     """
     people = _comparable(_people(directory), "firstname", "lastname", ["user_id", "hr_id"])
     holders = _comparable(accounts, "first_name", "last_name", ["employee_id"])
     groups = (
         _keys(people)
         .groupBy(*_KEY, F.col("absent").alias("person_lacks"))
-        .agg(F.count("*").alias("people"), F.min("line_no").alias("directory_line_no"))
+        .agg(
+            F.count("*").alias("people"),
+            F.count_distinct("human").alias("humans"),
+            F.min("line_no").alias("directory_line_no"),
+        )
     )
     # The hint keeps Spark from broadcasting a side whose size it estimates before the explosion.
     met = inner_join(_keys(holders), groups.hint("merge"), _KEY).selectExpr(
-        "line_no", "absent | person_lacks AS absent", "agreeing", "people", "directory_line_no"
+        *("line_no", "absent | person_lacks AS absent", "agreeing"),
+        *("people", "humans", "directory_line_no"),
     )
     meetings = materialize(met, "meetings")
     model = LinkageModel.fit(_pair_counts(meetings, people, holders))
 
-    chances = F.expr(f"array({', '.join(f'{chance!r}D' for chance in model.chances().values())})")
-    pattern = F.col("absent") * len(_SETS) + F.col("agreeing")
-    likely = meetings.withColumn("probability", F.get(chances, pattern)).where("probability > 0.5")
-    best = keep_last(likely, ["line_no"], "probability", "agreeing", -F.col("directory_line_no"))
+    likely = _weighed(meetings, model).where("odds > 1")
+    best = keep_last(likely, ["line_no"], "odds", "agreeing", -F.col("directory_line_no"))
     persons = directory.selectExpr("line_no AS directory_line_no", "hr_id", "user_id")
     names = [F.expr(f"if(agreeing & {bit} > 0, '{field}', NULL)") for field, bit in _BITS.items()]
     links = inner_join(best.join(accounts, "line_no"), persons, ["directory_line_no"]).select(
@@ -120,11 +131,37 @@ def link_records(directory: DataFrame, accounts: DataFrame) -> tuple[DataFrame,
         *persons.columns,
         F.concat_ws(",", *names).alias("agreeing"),
         "probability",
-        (F.col("people") - 1).alias("rivals"),
+        "rivals",
+        F.expr(f"rivals > 0 AND agreeing & {_IDENTIFIERS} = 0").alias("is_name_only_tie"),
     )
     return links, model
 
 
+def _weighed(meetings: DataFrame, model: LinkageModel) -> DataFrame:
+    """Add ``odds``, ``probability`` and ``rivals``. An account has a few hundred meetings at most.
+
+    A person is in the meeting of every subset of their agreeing fields. Each of these adds a part
+    of their odds, chosen by inclusion and exclusion so that the parts sum to the whole.
+    """
+
+    def per_pattern(values: Iterable[float]) -> Column:
+        table = F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+        return F.get(table, F.col("absent") * len(_SETS) + F.col("agreeing"))
+
+    def part_of_odds(absent: int, agreeing: int) -> float:
+        subsets = (fewer for fewer in _SETS[1:] if fewer & agreeing == fewer)
+        return sum((-1) ** (agreeing ^ each).bit_count() * odds[absent, each] for each in subsets)
+
+    odds, account = model.odds(), Window.partitionBy("line_no")
+    all_odds = F.sum(F.col("humans") * per_pattern(starmap(part_of_odds, _PATTERNS))).over(account)
+    return meetings.withColumn("odds", per_pattern(odds.values())).withColumns(
+        {
+            "probability": F.least(F.col("odds") / (1 + all_odds), F.lit(1.0)),
+            "rivals": F.sum("humans").over(Window.partitionBy("line_no", "agreeing")) - 1,
+        }
+    )
+
+
 def _rate(count: np.ndarray, total: np.ndarray) -> np.ndarray:
     """A share, kept off 0 and 1 so that no single field can rule a pair in or out."""
     return (count + 0.5) / (total + 1)
@@ -141,14 +178,17 @@ def _comparable(rows: DataFrame, first_name: str, last_name: str, ids: Sequence[
     known_ids = F.array_except(F.array(*map(loosened, ids)), F.lit(["", None]))
     cleaned = rows.select(
         "line_no",
+        F.when(F.size(known_ids) > 0, F.xxhash64(F.get(known_ids, 0)))
+        .otherwise(F.col("line_no"))
+        .alias("human"),
         F.nullif(loosened("email"), F.lit("")).alias("email"),
         plain_letters(first_name).alias("first_name"),
         plain_letters(last_name).alias("last_name"),
         F.posexplode_outer(known_ids).alias("id_place", "id"),
     )
     absent = " + ".join(f"if({field} IS NULL, {bit}, 0)" for field, bit in _BITS.items())
-    columns = ("line_no", *FIELDS, f"{absent} AS absent", "nvl(id_place, 0) = 0 AS is_first")
-    return materialize(cleaned.selectExpr(*columns), "fields")
+    derived = (f"{absent} AS absent", "nvl(id_place, 0) = 0 AS is_first")
+    return materialize(cleaned.selectExpr("line_no", "human", *FIELDS, *derived), "fields")
 
 
 def _keys(records: DataFrame) -> DataFrame:
@@ -158,7 +198,7 @@ def _keys(records: DataFrame) -> DataFrame:
     return (
         records.withColumn("agreeing", F.explode(F.lit(list(_SETS[1:]))))
         .where(f"agreeing & absent = 0 AND (is_first OR agreeing & {_BITS['id']} > 0)")
-        .selectExpr("line_no", "absent", "agreeing", *halves)
+        .selectExpr("line_no", "human", "absent", "agreeing", *halves)
     )
 
 

@@ -134,6 +134,38 @@ def test_linkage_fits_the_model_of_all_pairs_and_picks_each_accounts_best(spark)
     pairs = Counter(pattern(*pair) for pair in product(people, holders))
     chances = LinkageModel.fit(pairs).chances()
     assert model.chances() == pytest.approx(chances)
-    best = [max(chances[pattern(person, holder)] for person in people) for holder in holders]
-    expected = {line_no: chance for line_no, chance in enumerate(best) if chance > 0.5}
+    odds, expected = LinkageModel.fit(pairs).odds(), {}
+    for line_no, holder in enumerate(holders):
+        patterns = [pattern(person, holder) for person in people]
+        rivalling = [odds[absent, agreeing] for absent, agreeing in patterns if agreeing]
+        if max(rivalling) > 1:
+            expected[line_no] = max(rivalling) / (1 + sum(rivalling))
     assert dict(links.select("account_line_no", "probability").collect()) == pytest.approx(expected)
+
+
+def test_namesakes_share_the_probability_of_an_account_that_has_only_the_name(spark):
+    def person(number, name):
+        return f"{number}@x", f"u{number}", f"{name}first", f"{name}last"
+
+    # Made-up people. Two are namesakes, and one was hired twice.
+    known = [person(n, "".join(letters)) for n, letters in enumerate(product("abcdef", repeat=2))]
+    namesakes = [person(90, "twin"), (None, *person(91, "twin")[1:])]
+    staff = [*known, *namesakes, person(92, "back"), person(92, "back")]
+    holders = [*known, *((None, None, *person(0, name)[2:]) for name in ("twin", "back"))]
+    directory = [
+        dict(zip(("email", "user_id", "firstname", "lastname"), row), line_no=n, hr_id=f"h{n}")
+        for n, row in enumerate(staff)
+    ]
+    accounts = [
+        dict(zip(("email", "employee_id", "first_name", "last_name"), row), line_no=n)
+        for n, row in enumerate(holders)
+    ]
+    links, _ = link_records(
+        frame(spark, SCHEMAS["staff_directory"], directory),
+        frame(spark, SCHEMAS["target_accounts"], accounts),
+    )
+    *certain, tied, rehired = links.orderBy("account_line_no").collect()
+    assert (tied.rivals, tied.is_name_only_tie) == (1, True)
+    assert tied.probability <= 0.5
+    for link in (*certain, rehired):
+        assert link.probability > 0.9 and not link.rivals and not link.is_name_only_tie
