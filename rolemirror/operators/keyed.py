@@ -32,6 +32,12 @@ def update_columns(table: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
     return merged.withColumns(_new_values(columns, "_new IS NOT NULL")).select(*table.columns)
 
 
+def upsert_rows(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put whole rows, which are unique on ``keys``, in place of or beside the stored ones."""
+    untouched = table.join(rows, list(keys), "left_anti")
+    return untouched.unionByName(rows.select(*table.columns))
+
+
 def upsert_columns(
     table: DataFrame,
     rows: DataFrame,

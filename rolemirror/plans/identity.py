@@ -24,6 +24,11 @@ def without_email(users: DataFrame) -> DataFrame:
     return users.where("email IS NULL")
 
 
+def still_unmatched(users: DataFrame) -> DataFrame:
+    """What is known of the people who have no email after all matching."""
+    return without_email(users).drop("email", "matched_by")
+
+
 def unmatched_people(users: DataFrame) -> DataFrame:
     """The people without an email, as the report for manual follow-up lists them."""
     return without_email(users).selectExpr("user_id AS code", "fullname AS user_fullname")

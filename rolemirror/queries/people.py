@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rolemirror.jobs import reports
 from rolemirror.jobs.tables import current_table, open_tables
 from rolemirror.operators.joins import semi_join
-from rolemirror.operators.keyed import update_columns
+from rolemirror.operators.keyed import upsert_columns, upsert_rows
 from rolemirror.plans import directory, identity, near_names, roster
 from rolemirror.queries.common import output_folder, published, resolution
 from rolemirror.runtime.workspace import materialize
@@ -93,23 +93,20 @@ def resolve_identities(
 ) -> DataFrame:
     """Store each person with an email from the directory or else by name, and report the search."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    people = identity.Resolution(data, data.config, reuse_search=True)
     store = open_tables(spark, folder)
-    store.commit({"users": people_dim(spark, data_dir)})
-    entries = directory.directory_entries(data["staff_directory"])
-    store.commit({"users": update_columns(store.read("users"), entries, ["user_id"])})
+    store.commit({"users": upsert_rows(store.read("users"), people.enriched, ["user_id"])})
 
-    enriched = store.read("users")
-    search = identity.search_unmatched(enriched, data["target_accounts"], data.config, reuse=True)
-    found = reports.search_reports(enriched, search)
+    found = reports.search_reports(people.enriched, people.search)
     reports.write_reports(reports.open_reports(spark, folder), found)
-    users = materialize(identity.apply_name_matches(enriched, search), "users")
-    store.commit({"users": users})
+    users = materialize(people.users, "users")
+    store.commit({"users": upsert_rows(store.read("users"), users, ["user_id"])})
     return users
 
 
 def still_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people who have no email after both kinds of matching, for follow-up by hand."""
-    return identity.without_email(resolution(spark, data_dir).users).drop("email", "matched_by")
+    return identity.still_unmatched(resolution(spark, data_dir).users)
 
 
 def fuzzy_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,11 +126,17 @@ def surname_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_confirmed_matches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the users with the matches confirmed by hand, which outrank only the name search."""
+    """Apply the matches confirmed by hand, which outrank only the name search.
+
+    Their emails are upserted into the stored users, who are this week's if none are stored yet.
+    """
     people = resolution(spark, data_dir)
     confirmed = identity.apply_confirmed_matches(people.users, people.extracts["match_reviews"])
     users = materialize(confirmed, "users")
-    open_tables(spark, output_folder(spark, output_dir)).commit({"users": users})
+    store = open_tables(spark, output_folder(spark, output_dir))
+    stored = store.read("users") if store.part_count("users") else users
+    reviewed = users.where("matched_by = 'review'")
+    store.commit({"users": upsert_columns(stored, reviewed, ["user_id"], ["email"], "review_id")})
     return users.select("user_id", "email", "matched_by", "review_id")
 
 

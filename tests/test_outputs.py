@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pytest
 
-from rolemirror.jobs.tables import open_tables
+from rolemirror.jobs import reports
+from rolemirror.jobs.tables import check_tables, import_tables, open_tables
 from rolemirror.queries import maintenance, people
 from rolemirror.queries.catalog import QUERIES
-from rolemirror.sources.dataset import CONFIG_FILE
+from rolemirror.sources.dataset import CONFIG_FILE, Dataset
+from rolemirror.sources.layouts import INBOX_KINDS
 from tests.support import bag, read_parts, sql_rows, write_dataset
 
 UPLOADS = ("accounts_to_create", "account_upload", "assignments_to_add", "assignments_to_delete")
 
 # For each query, its reports or its table, and the SQL that gives their rows.
 REPORTS = {
+    **{name: {name: name} for name in reports.HEADERS},
+    "closed_user_assignments": {"closed_user_assignments": "closed_user_assignments"},
     "build_upload_files": {name: name for name in UPLOADS},
     "resolve_identities": {name: name for name in ("unmatched_people", "name_match_candidates")},
     "guarded_deletions": {"assignments_to_delete": "released_deletions"},
@@ -29,11 +34,15 @@ TABLES = {
 }
 
 
+def as_record(row):
+    return ["" if value is None else str(value) for value in row]
+
+
 @pytest.mark.parametrize("query", REPORTS | TABLES)
 def test_what_a_query_stores(spark, awkward_dir, tmp_path, query):
     QUERIES[query](spark, str(awkward_dir), str(tmp_path))
     for report, sql in REPORTS.get(query, {}).items():
-        expected = [[value or "" for value in row] for row in sql_rows(awkward_dir, sql).elements()]
+        expected = map(as_record, sql_rows(awkward_dir, sql).elements())
         _, records = read_parts(tmp_path / "reports" / report)
         assert records
         assert bag(records) == bag(expected)
@@ -66,3 +75,76 @@ def test_queries_follow_the_settings_of_their_dataset(spark, tmp_path):
     (tmp_path / CONFIG_FILE).write_text(json.dumps(settings))
     additions = QUERIES["assignments_to_add"](spark, str(tmp_path))
     assert bag(additions) == bag([("007", "ada.stone@x.example_CFO")])
+
+
+def test_the_upload_with_one_record_per_username_is_written(spark, awkward_dir, tmp_path):
+    result = QUERIES["account_upload_one_per_username"](spark, str(awkward_dir), str(tmp_path))
+    header, records = read_parts(tmp_path / "reports" / "account_upload")
+    assert records and header == list(reports.HEADERS["account_upload"].values())
+    places = [header.index(name) for name in ("Username", "Display Name", "[SA] EUR")]
+    expected = result.select("username", "display_name", "signature_authority").collect()
+    assert bag([record[i] for i in places] for record in records) == bag(map(as_record, expected))
+
+
+@pytest.mark.parametrize(
+    ("query", "report", "kinds"),
+    [
+        ("read_source_files", "rejected_source", ["source"]),
+        ("read_directory_files", "rejected_directory", ["directory"]),
+        ("read_account_files", "rejected_accounts", ["accounts"]),
+        ("read_centre_files", "rejected_centres", ["centres"]),
+        ("validate_inbox_files", "rejected", list(INBOX_KINDS)),
+    ],
+)
+def test_rejected_files_and_records_are_set_aside(spark, tmp_path, query, report, kinds):
+    # Of each kind, a made-up file without the needed columns and one with a record cut short.
+    files, expected = [], []
+    for kind, layout in INBOX_KINDS.items():
+        names = map(str, range(13) if kind == "directory" else layout.columns.values())
+        files.append((len(files), "odd.csv", kind, "x\n1"))
+        files.append((len(files), "cut.csv", kind, layout.separator.join(names) + "\ncut"))
+        if kind in kinds:
+            expected.append(["odd.csv", kind, "", "missing_columns", ""])
+            expected.append(["cut.csv", kind, "1", "wrong_field_count", "cut"])
+    QUERIES[query](spark, str(write_dataset(tmp_path, {"inbox_files": files})), str(tmp_path))
+    _, records = read_parts(tmp_path / "reports" / report)
+    assert bag(record[1:] for record in records) == bag(expected)
+
+
+@pytest.fixture
+def reviewed_dir(tmp_path):
+    """Made-up people: Ada and Bo have confirmed matches, and Old is only in the stored tables."""
+    review = {"reviewed_at": datetime(2025, 1, 1), "username": "any", "confirmed": True}
+    tables = {
+        "source_centres": [{"line_no": 1, "cost_centre_code": "A", "cfos": "Ada (u1), Bo (u2)"}],
+        "match_reviews": [
+            review | {"review_id": 1, "user_id": "u1", "email": "ada@new"},
+            review | {"review_id": 2, "user_id": "u2", "email": "bo@new"},
+        ],
+        "stored_centres": [("Z", "Closed down")],
+        "stored_users": [("u1", "Ada S", "S", "Ada", "ada@old"), ("u9", "Old", "O", "O", "old@old")],
+        "stored_assignments": [("Z", "u9", "cfo")],
+    }
+    return str(write_dataset(tmp_path, tables))
+
+
+@pytest.mark.parametrize(
+    ("query", "this_week"),
+    [
+        (people.apply_confirmed_matches, [("u1", "Ada S", "ada@new"), ("u2", "Bo", "bo@new")]),
+        (people.resolve_identities, [("u1", "Ada", None), ("u2", "Bo", None)]),
+    ],
+)
+def test_an_upsert_keeps_other_users_and_their_references(spark, reviewed_dir, query, this_week):
+    import_tables(open_tables(spark, reviewed_dir), Dataset(spark, reviewed_dir))
+    assert bag(query(spark, reviewed_dir, reviewed_dir), "user_id") == bag([["u1"], ["u2"]])
+    store = open_tables(spark, reviewed_dir)
+    stored = bag(store.read("users"), "user_id", "fullname", "email")
+    assert stored == bag([*this_week, ("u9", "Old", "old@old")])
+    check_tables({name: store.read(name) for name in ("cost_centres", "users", "cc_users")})
+
+
+def test_confirmed_matches_create_the_users_table_if_there_is_none(spark, reviewed_dir):
+    people.apply_confirmed_matches(spark, reviewed_dir, reviewed_dir)
+    stored = bag(open_tables(spark, reviewed_dir).read("users"), "fullname", "email")
+    assert stored == bag([("Ada", "ada@new"), ("Bo", "bo@new")])
