@@ -1,4 +1,4 @@
-"""The command line: run the weekly sync or any query."""
+"""The command line: run the weekly sync, the weekly audit or any query."""
 
 from __future__ import annotations
 
@@ -7,13 +7,18 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 from pathlib import Path
 
 from rolemirror.config import DEFAULTS, SyncConfig
+from rolemirror.jobs.audit import AUDITS, open_audit, run_weekly_audit
+from rolemirror.jobs.inputs import extract_paths, import_week
 from rolemirror.jobs.weekly import STEPS, run_weekly_sync
+from rolemirror.operators.rows import RegexError
 from rolemirror.queries.catalog import QUERIES
 from rolemirror.runtime.session import build_session
+from rolemirror.runtime.workspace import new_folder
 from rolemirror.sources.extracts import ExtractError
 from rolemirror.sources.layouts import EXTRACTS
 
@@ -34,15 +39,12 @@ def _file_name(argument: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rolemirror", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    sync = commands.add_parser("sync", help="run the weekly sync, or finish a stopped run")
-    sync.add_argument("week_dir", help="the folder with the week's CSV extracts")
-    sync.add_argument("directory_file", help="the staff directory")
-    sync.add_argument("output_dir", help="the folder for tables and reports")
-    sync.add_argument("--config", type=_config, default=DEFAULTS, help="a JSON file of settings")
-    sync.add_argument(
+    week = argparse.ArgumentParser(add_help=False)
+    week.add_argument("week_dir", help="the folder with the week's CSV extracts")
+    week.add_argument("directory_file", help="the staff directory")
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--config", type=_config, default=DEFAULTS, help="a JSON file of settings")
+    reading.add_argument(
         "--file",
         type=_file_name,
         action="append",
@@ -50,18 +52,40 @@ def _parser() -> argparse.ArgumentParser:
         metavar="EXTRACT=PATH",
         help="where an extract lies within the week's folder",
     )
+
+    parser = argparse.ArgumentParser(prog="rolemirror", description=__doc__)
+    add_command = parser.add_subparsers(required=True).add_parser
+
+    sync = add_command("sync", parents=[week, reading], help="run or finish the weekly sync")
+    sync.add_argument("output_dir", help="the folder for tables and reports")
     sync.add_argument("--stop-after", choices=STEPS, default=STEPS[-1], help="the last step")
     sync.add_argument("--single-part", action="store_true", help="write each report as one file")
     sync.set_defaults(command=_sync)
 
-    query = commands.add_parser("query", help="run a query on a folder of Parquet tables")
+    audit = add_command("audit", parents=[week, reading], help="check a week's extracts")
+    audit.add_argument("expression", help="a regular expression to look for in the accounts")
+    audit.add_argument("output_dir", help="the folder for the reports")
+    audit.add_argument(
+        "--report",
+        choices=AUDITS,
+        action="append",
+        metavar="NAME",
+        help=f"write only this report; may be repeated; one of {', '.join(AUDITS)}",
+    )
+    audit.set_defaults(command=_audit)
+
+    query = add_command("query", parents=[reading], help="run a query on tables or on extracts")
     query.add_argument("name", choices=QUERIES, metavar="name", help="as given by the list command")
-    query.add_argument("data_dir", help="the folder of Parquet tables")
+    query.add_argument("data_dir", help="the folder of Parquet tables, or of a week's extracts")
+    query.add_argument("--directory-file", help="read CSV extracts, with this staff directory")
+    query.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query"
+    )
     query.add_argument("--output-dir", help="the folder for any tables and reports that it writes")
     query.add_argument("--save", metavar="PATH", help="store the result as a new Parquet table")
     query.set_defaults(command=_query)
 
-    commands.add_parser("list", help="list the queries").set_defaults(command=_list)
+    add_command("list", help="list the queries").set_defaults(command=_list)
     return parser
 
 
@@ -79,11 +103,54 @@ def _sync(arguments: argparse.Namespace) -> None:
     print(json.dumps(checks, indent=2))
 
 
+def _audit(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    written = run_weekly_audit(
+        spark,
+        arguments.week_dir,
+        arguments.directory_file,
+        arguments.expression,
+        arguments.output_dir,
+        arguments.config,
+        reports=arguments.report or AUDITS,
+        file_names=dict(arguments.file),
+    )
+    print(*map(open_audit(spark, arguments.output_dir).path, written), sep="\n")
+
+
+def _options(name: str) -> Mapping[str, object]:
+    """The optional parameters of a query, with their defaults."""
+    parameters = inspect.signature(QUERIES[name]).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
+
+
+def _option(argument: str, defaults: Mapping[str, object]) -> tuple[str, object]:
+    """Read ``NAME=VALUE`` as a value of the same type as that parameter's default."""
+    name, _, text = argument.partition("=")
+    if name not in defaults:
+        known = ", ".join(defaults) or "none"
+        raise argparse.ArgumentTypeError(f"the query has no parameter {name}; it has {known}")
+    kind = str if defaults[name] is None else type(defaults[name])
+    try:
+        return name, kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{name}: {error}") from error
+
+
 def _query(arguments: argparse.Namespace) -> None:
-    query = QUERIES[arguments.name]
-    writes_files = "output_dir" in inspect.signature(query).parameters
-    options = {"output_dir": arguments.output_dir} if writes_files else {}
-    result = query(build_session(), arguments.data_dir, **options)
+    defaults = _options(arguments.name)
+    options = dict(_option(argument, defaults) for argument in arguments.set)
+    if "output_dir" in defaults:
+        options.setdefault("output_dir", arguments.output_dir)
+    if not arguments.directory_file and (arguments.file or arguments.config is not DEFAULTS):
+        raise argparse.ArgumentTypeError("--config and --file go with --directory-file")
+
+    spark, data_dir = build_session(), arguments.data_dir
+    if arguments.directory_file:
+        paths = extract_paths(data_dir, arguments.directory_file, dict(arguments.file))
+        data_dir = new_folder(spark, "week")
+        import_week(spark, paths, data_dir, arguments.config)
+    result = QUERIES[arguments.name](spark, data_dir, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -91,8 +158,11 @@ def _query(arguments: argparse.Namespace) -> None:
 
 
 def _list(_arguments: argparse.Namespace) -> None:
-    summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
-    sys.stdout.write("".join(f"{name:32} {summary}\n" for name, summary in summaries.items()))
+    def line(name: str) -> str:
+        options = "".join(f" [{option}]" for option in _options(name) if option != "output_dir")
+        return f"{name:32} {inspect.getdoc(QUERIES[name]).splitlines()[0]}{options}\n"
+
+    sys.stdout.write("".join(map(line, QUERIES)))
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -102,7 +172,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("rolemirror").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except ExtractError as error:
+    except (ExtractError, RegexError, argparse.ArgumentTypeError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

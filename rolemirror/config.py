@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,7 @@ class SyncConfig:
             from every profile with its email.
         managed_roles_only: Never delete a target assignment of a role that is not managed.
         hold_unresolved: Never delete the holder of a post whose wanted holder has no email.
+        pad_short_records: Take the fields that a CSV record lacks for null, instead of stopping.
     """
 
     roles: tuple[Role, ...] = (CONTROLLER, CFO)
@@ -66,6 +67,7 @@ class SyncConfig:
     one_per_username: bool = False
     managed_roles_only: bool = False
     hold_unresolved: bool = False
+    pad_short_records: bool = False
 
     @classmethod
     def from_json(cls, text: str) -> SyncConfig:
@@ -76,5 +78,9 @@ class SyncConfig:
         values["upload_constants"] = UPLOAD_CONSTANTS | values.get("upload_constants", {})
         return cls(**values)
 
+    def to_json(self) -> str:
+        """The settings in the form that ``from_json`` reads."""
+        return json.dumps(asdict(self))
+
 
 DEFAULTS = SyncConfig()

@@ -11,14 +11,14 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-import posixpath
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rolemirror.config import DEFAULTS, SyncConfig
 from rolemirror.jobs import reports
+from rolemirror.jobs.inputs import extract_paths, open_extracts, parse_extracts
 from rolemirror.jobs.tables import TABLE_SCHEMAS, check_tables, open_tables, source_tables
 from rolemirror.operators.keyed import update_columns
 from rolemirror.operators.rows import row_counts
@@ -28,26 +28,25 @@ from rolemirror.plans.identity import search_unmatched
 from rolemirror.plans.name_search import NameSearch
 from rolemirror.plans.provisioning import missing_delegates
 from rolemirror.runtime.session import run_together
-from rolemirror.runtime.workspace import materialize, temporary_workspace
-from rolemirror.sources.extracts import open_extract
+from rolemirror.runtime.workspace import temporary_workspace
 from rolemirror.sources.layouts import EXTRACTS
 from rolemirror.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-STEPS = ("load_source", "match_directory", "search_names", "apply_matches", "compare")
+# The steps in order, and the extracts that each needs. The first wants all of them readable, so
+# that a bad record fails the run before any change.
+_STEP_INPUTS = {
+    "load_source": tuple(EXTRACTS),
+    "match_directory": ("staff_directory",),
+    "search_names": ("target_accounts",),
+    "apply_matches": ("target_accounts",),
+    "compare": ("target_accounts", "target_assignments", "target_profiles"),
+}
+STEPS = tuple(_STEP_INPUTS)
 STATUS_NOTE = "STATUS.json"
 
 
-def extract_paths(
-    week_dir: str, directory_file: str, file_names: Mapping[str, str] | None = None
-) -> dict[str, str]:
-    """Where a run expects its extracts. The directory changes rarely, so it lies apart."""
-    names = {name: f"{name}.csv" for name in EXTRACTS} | dict(file_names or {})
-    paths = {name: posixpath.join(week_dir, file_name) for name, file_name in names.items()}
-    return paths | {"staff_directory": directory_file}
-
-
 def run_weekly_sync(
     spark: SparkSession,
     week_dir: str,
@@ -76,7 +75,7 @@ def run_weekly_sync(
         The match counts, and the number of findings of the delegate and username checks.
 
     Raises:
-        ExtractError: If a file or a needed column is missing. Nothing has been changed then.
+        ExtractError: If a file, a column or a record can't be read. Nothing has been changed then.
     """
     paths = extract_paths(week_dir, directory_file, file_names)
     attempt = _WeeklyRun(spark, paths, output_dir, config, single_part)
@@ -88,7 +87,7 @@ def output_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Count the rows of the three tables and eight reports, as they are stored."""
     store, folder = open_tables(spark, output_dir), reports.open_reports(spark, output_dir)
     outputs = {name: store.read(name) for name in TABLE_SCHEMAS}
-    outputs |= {name: reports.read_report(folder, name) for name in reports.HEADERS}
+    outputs |= run_together(spark, partial(reports.read_report, folder), reports.HEADERS)
     return row_counts(outputs, "output_name")
 
 
@@ -105,7 +104,7 @@ class _WeeklyRun:
     ) -> None:
         self._spark = spark
         self._config = config
-        self._files = {name: open_extract(spark, paths[name], EXTRACTS[name]) for name in EXTRACTS}
+        self._files = open_extracts(spark, paths)
         self._store = open_tables(spark, output_dir)
         self._reports = reports.open_reports(spark, output_dir, single_part)
         self._extracts: Tables = {}
@@ -123,8 +122,8 @@ class _WeeklyRun:
         }
         steps = STEPS[self._resume() : STEPS.index(stop_after) + 1]
         if steps:
-            # All are parsed up front, so that a bad record fails the run before any change.
-            self._extracts = run_together(self._spark, self._parse, self._files)
+            needed = {name: self._files[name] for step in steps for name in _STEP_INPUTS[step]}
+            self._extracts = parse_extracts(self._spark, needed, self._config)
             self._write_status(finished=False)
         for step in steps:
             self._store.commit(
@@ -154,9 +153,6 @@ class _WeeklyRun:
         status = {"run": self._run_id, "finished": finished, "checks": self._checks}
         self._reports.write_note(STATUS_NOTE, json.dumps(status, indent=2) + "\n")
 
-    def _parse(self, extract: str) -> DataFrame:
-        return materialize(self._files[extract].read(), extract)
-
     @cached_property
     def _search(self) -> NameSearch:
         users, accounts = self._store.read("users"), self._extracts["target_accounts"]
@@ -172,12 +168,10 @@ class _WeeklyRun:
     def _search_names(self) -> Tables:
         found = reports.search_reports(self._store.read("users"), self._search)
         reports.write_reports(self._reports, found)
-        findings = {
-            "missing_delegates": missing_delegates(self._extracts["target_accounts"], self._config),
-            "unexpected_usernames": self._search.unexpected_usernames(),
-        }
-        matches = self._search.summary().unpivot([], None, "check", "row_count")
-        self._checks = dict(matches.unionByName(row_counts(findings, "check")).collect())
+        undelegated = missing_delegates(self._extracts["target_accounts"], self._config)
+        delegates = row_counts({"missing_delegates": undelegated}, "check")
+        matches = self._search.checked_summary().unpivot([], None, "check", "row_count")
+        self._checks = dict(matches.unionByName(delegates).collect())
         logger.info("checks: %s", self._checks)
         return {}
 

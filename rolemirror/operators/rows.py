@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rolemirror.functions.text import any_matches
@@ -52,8 +53,22 @@ def union_with_precedence(tables: Sequence[DataFrame], keys: Sequence[str]) -> D
     return keep_last(ranked, keys, "_rank").drop("_rank")
 
 
+class RegexError(ValueError):
+    """A search expression is not a valid regular expression."""
+
+
+def check_regex(spark: SparkSession, regex: str) -> None:
+    """Raise ``RegexError`` now, rather than let Spark fail in a task, or on no rows not at all."""
+    try:
+        spark._jvm.java.util.regex.Pattern.compile(regex)
+    except IllegalArgumentException as error:
+        reason = str(error).splitlines()[0]
+        raise RegexError(f"invalid search expression {regex!r}: {reason}") from None
+
+
 def search_text_columns(rows: DataFrame, regex: str, match_case: bool = False) -> DataFrame:
     """Keep the rows in which any text column contains the regular expression."""
+    check_regex(rows.sparkSession, regex)
     text_columns = [name for name, kind in rows.dtypes if kind == "string"]
     return rows.where(any_matches(text_columns, regex, match_case))
 

@@ -51,9 +51,10 @@ class AccessDiff:
         """Compare the target with the weekly file of the same extracts."""
         return cls(people.bridge, people.users, people.extracts, people.config)
 
-    def materialized(self) -> AccessDiff:
+    def materialized(self, reuse_additions: bool = False) -> AccessDiff:
         """The same comparison over stored assignments, for taking several results from it."""
-        return replace(self, stored=materialize(self.assignments, "assignments"))
+        stored = materialize(self.assignments, "assignments")
+        return replace(self, stored=stored, reuse_additions=reuse_additions)
 
     @cached_property
     def assignments(self) -> DataFrame:
@@ -95,7 +96,7 @@ class AccessDiff:
     @cached_property
     def accounts_to_create(self) -> DataFrame:
         """The required accounts that the target lacks."""
-        return anti_join(self.required_accounts, self.extracts["target_accounts"], ["username"])
+        return self._not_in_target(self.required_accounts)
 
     @cached_property
     def to_add(self) -> DataFrame:
@@ -107,8 +108,7 @@ class AccessDiff:
     @cached_property
     def missing_upload_accounts(self) -> DataFrame:
         """The accounts that have to be created before ``to_add`` can be uploaded."""
-        needed = self._accounts_of(self.to_add)
-        return anti_join(needed, self.extracts["target_accounts"], ["username"])
+        return self._not_in_target(self._accounts_of(self.to_add))
 
     @cached_property
     def account_upload(self) -> DataFrame:
@@ -143,3 +143,8 @@ class AccessDiff:
     def _accounts_of(self, holders: DataFrame) -> DataFrame:
         accounts = holders.select("email", "role").distinct()
         return accounts.withColumn("username", role_username(self.config))
+
+    def _not_in_target(self, accounts: DataFrame) -> DataFrame:
+        """Both sides are unique, so the join needs no slicing and no shuffle of its own."""
+        existing = self.extracts["target_accounts"].select("username").distinct()
+        return accounts.join(existing, "username", "left_anti")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.config import SyncConfig
-from rolemirror.functions.people import is_open
+from rolemirror.config import Role, SyncConfig
+from rolemirror.functions.people import has_managed_role, is_open
 from rolemirror.operators.constraints import key_violations, orphan_rows
-from rolemirror.operators.joins import semi_join
+from rolemirror.operators.joins import anti_join, semi_join
 from rolemirror.operators.rows import keep_first, union_labelled
 from rolemirror.plans import roster
 
@@ -96,3 +98,42 @@ def closed_user_assignments(
     states = accounts.groupBy("username").agg(F.bool_or(is_open(config)).alias("is_open"))
     held = semi_join(granted, states.where("NOT is_open"), ["username"])
     return held.select("line_no", "cost_centre_code", "cost_centre", "username", "role")
+
+
+def role_account_violations(
+    accounts: DataFrame, profiles: DataFrame, config: SyncConfig
+) -> DataFrame:
+    """The open rows that break a convention for role accounts, once for each ``rule_name``.
+
+    - ``wrong_username``: the username is not the email and the role's suffix;
+    - ``wrong_role``: the username has a role's suffix, but the account not that role;
+    - ``no_main_account``: the owner has no open main account;
+    - ``wrong_display_name``: the profile's display name doesn't say the role.
+    """
+    username, email, label = F.col("username"), F.col("email"), F.col("role")
+
+    def for_some_role(breaks: Callable[[Role], Column]) -> Column:
+        return reduce(or_, map(breaks, config.roles))
+
+    def is_misnamed(role: Role) -> Column:
+        is_right = username == F.concat(email, F.lit(role.username_suffix))
+        return (label == role.target_label) & ~is_right.eqNullSafe(True)
+
+    def has_other_role(role: Role) -> Column:
+        return username.endswith(role.username_suffix) & ~label.eqNullSafe(role.target_label)
+
+    def is_unlabelled(role: Role) -> Column:
+        is_right = F.col("display_name").contains(role.display_suffix.strip())
+        return (label == role.target_label) & ~is_right.eqNullSafe(True)
+
+    accounts, profiles = accounts.where(is_open(config)), profiles.where(is_open(config))
+    main = F.concat(email, F.lit(config.main_suffix))
+    role_accounts = accounts.where(has_managed_role(config)).withColumn("main", main)
+    usernames = accounts.select(username.alias("main"))
+    rules = {
+        "wrong_username": accounts.where(for_some_role(is_misnamed)),
+        "wrong_role": accounts.where(for_some_role(has_other_role)),
+        "no_main_account": anti_join(role_accounts, usernames, ["main"]),
+        "wrong_display_name": profiles.where(for_some_role(is_unlabelled)),
+    }
+    return union_labelled(rules, "rule_name").select("rule_name", "line_no", username, email, label)

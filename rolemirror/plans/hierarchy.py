@@ -11,7 +11,7 @@ from rolemirror.operators.graphs import follow_chains
 from rolemirror.operators.joins import anti_join, flag_present
 from rolemirror.operators.rows import keep_first
 from rolemirror.plans.directory import staff_rows
-from rolemirror.sources.dataset import SUPERVISOR_COLUMNS
+from rolemirror.sources.layouts import SUPERVISOR_COLUMNS
 
 
 def missing_supervisors(directory: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolemirror.config import SyncConfig
@@ -95,12 +95,24 @@ class NameSearch:
 
     def summary(self) -> DataFrame:
         """One row: the people searched for, their candidates, and how many have one or none."""
-        per_pattern = self._hits.groupBy("needle").agg(F.count("*").alias("accounts"))
-        return left_lookup(self._people, per_pattern, ["needle"]).agg(
+        return self._totals(self._hits)
+
+    def checked_summary(self) -> DataFrame:
+        """The ``summary``, and the number of ``unexpected_usernames``."""
+        hits = self._with_accounts(self._hits)
+        return self._totals(hits, unexpected_usernames=~has_main_suffix(self._config))
+
+    def _totals(self, hits: DataFrame, **kinds: Column) -> DataFrame:
+        """Count pairs, of all kinds and of the given ones, by adding up each person's accounts."""
+        kinds = {"candidate_pairs": F.lit(True), **kinds}
+        counts = (F.count_if(is_of_kind).alias(name) for name, is_of_kind in kinds.items())
+        pairs, *others = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in kinds)
+        return left_lookup(self._people, hits.groupBy("needle").agg(*counts), ["needle"]).agg(
             F.count("*").alias("unmatched"),
-            F.coalesce(F.sum("accounts"), F.lit(0)).alias("candidate_pairs"),
-            F.count("accounts").alias("matched_people"),
-            F.count_if(F.isnull("accounts")).alias("remaining"),
+            pairs,
+            F.count("candidate_pairs").alias("matched_people"),
+            F.count_if(F.isnull("candidate_pairs")).alias("remaining"),
+            *others,
         )
 
     def _with_accounts(self, hits: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def account_upload(clones: DataFrame, config: SyncConfig) -> DataFrame:
 
 def missing_delegates(accounts: DataFrame, config: SyncConfig) -> DataFrame:
     """The account rows of a managed role that name no delegate."""
-    return accounts.where(has_managed_role(config) & F.isnull("delegate_username"))
+    found = accounts.where(has_managed_role(config) & F.isnull("delegate_username"))
+    return found.select("line_no", "username", "email", "role", "user_status")
 
 
 def delegations_to_add(accounts: DataFrame, config: SyncConfig) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rolemirror.functions.people import has_managed_role, is_open, target_label
 from rolemirror.functions.text import loosened, pad_code
-from rolemirror.operators.joins import anti_join, flag_present, inner_join, left_lookup, semi_join
+from rolemirror.operators.joins import anti_join, flag_present, left_lookup, semi_join
+from rolemirror.operators.pair_join import pair_join
 from rolemirror.operators.rows import keep_first, keep_last, row_counts
 from rolemirror.plans import roster
 from rolemirror.plans.access import GRANT_KEY, AccessDiff
@@ -107,7 +108,7 @@ def near_miss_assignments(diff: AccessDiff) -> DataFrame:
 
     deleted = spelled(diff.to_delete.select("line_no", *GRANT_KEY), "target")
     added = spelled(diff.to_add.select(*GRANT_KEY).distinct(), "wanted")
-    return inner_join(deleted, added, ["code", "account"]).drop("code", "account")
+    return pair_join(deleted, added, "code", "account").drop("code", "account")
 
 
 def dual_role_holders(diff: AccessDiff) -> DataFrame:
@@ -164,9 +165,8 @@ def entity_sync_coverage(diff: AccessDiff, source: DataFrame) -> DataFrame:
     )
 
 
-def stage_row_counts(people: Resolution) -> DataFrame:
+def stage_row_counts(people: Resolution, diff: AccessDiff) -> DataFrame:
     """The number of rows at each stage of a run, which shows where records are lost."""
-    diff = AccessDiff.from_resolution(people).materialized()
     directory = people.extracts["staff_directory"]
     staff = staff_rows(directory)
     stages = {

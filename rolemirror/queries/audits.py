@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rolemirror.plans import directory, extract_audits, provisioning, roster, sync_audits
+from rolemirror.plans.access import AccessDiff
 from rolemirror.plans.identity import Resolution
 from rolemirror.queries.common import access_diff, report_folder, resolution
 from rolemirror.runtime.workspace import materialize
@@ -43,8 +44,14 @@ def centre_master_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_delegates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The controller and CFO account rows that name no delegate."""
     data = Dataset(spark, data_dir)
-    found = provisioning.missing_delegates(data["target_accounts"], data.config)
-    return found.select("line_no", "username", "email", "role", "user_status")
+    return provisioning.missing_delegates(data["target_accounts"], data.config)
+
+
+def role_account_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open role accounts with a wrong username, role or display name, or no main account."""
+    data = Dataset(spark, data_dir)
+    accounts, profiles = data["target_accounts"], data["target_profiles"]
+    return extract_audits.role_account_violations(accounts, profiles, data.config)
 
 
 def closed_user_assignments(
@@ -94,7 +101,8 @@ def upload_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_miss_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deletions and additions that are one assignment, with other padding, case or spaces."""
-    return sync_audits.near_miss_assignments(access_diff(spark, data_dir).materialized())
+    diff = access_diff(spark, data_dir).materialized(reuse_additions=True)
+    return sync_audits.near_miss_assignments(diff)
 
 
 def dual_role_holders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,4 +125,5 @@ def entity_sync_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows at each stage of the weekly run."""
     data = Dataset(spark, data_dir)
-    return sync_audits.stage_row_counts(Resolution(data, data.config, reuse_search=True))
+    people = Resolution(data, data.config, reuse_search=True)
+    return sync_audits.stage_row_counts(people, AccessDiff.from_resolution(people).materialized())

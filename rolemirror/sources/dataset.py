@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rolemirror.config import DEFAULTS, SyncConfig
 from rolemirror.runtime import filesystem
-from rolemirror.sources.layouts import DIRECTORY, EXTRACTS, SOURCE
+from rolemirror.sources.layouts import FULL_EXTRACTS, SOURCE
 
 CONFIG_FILE = "sync_config.json"
 
@@ -25,11 +25,8 @@ def _extract_schema(columns: Iterable[str]) -> str:
     return f"line_no bigint, {text_schema(columns)}"
 
 
-SUPERVISOR_COLUMNS = ("n1_hr_id", "n2_hr_id", "n3_hr_id")
-
 SCHEMAS = {
-    **{name: _extract_schema(layout.columns) for name, layout in EXTRACTS.items()},
-    "staff_directory": _extract_schema([*DIRECTORY.columns, *SUPERVISOR_COLUMNS]),
+    **{name: _extract_schema(layout.columns) for name, layout in FULL_EXTRACTS.items()},
     "source_archive": (
         f"{_extract_schema(SOURCE.columns)}, week_date date, received_at timestamp_ntz"
     ),

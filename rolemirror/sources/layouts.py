@@ -59,6 +59,7 @@ SOURCE = Layout(
     }
 )
 DIRECTORY = Layout({"hr_id": 0, "lastname": 3, "firstname": 4, "user_id": 11, "email": 12})
+SUPERVISOR_COLUMNS = {"n1_hr_id": 8, "n2_hr_id": 9, "n3_hr_id": 10}
 ACCOUNTS = Layout(
     {
         "username": "Username",
@@ -120,4 +121,6 @@ EXTRACTS = {
     "target_assignments": ASSIGNMENTS,
     "target_profiles": PROFILES,
 }
+# The sync has no use for the directory's reporting lines, but audits and queries do.
+FULL_EXTRACTS = EXTRACTS | {"staff_directory": Layout({**DIRECTORY.columns, **SUPERVISOR_COLUMNS})}
 INBOX_KINDS = {"source": SOURCE, "directory": DIRECTORY, "accounts": ACCOUNTS, "centres": CENTRES}

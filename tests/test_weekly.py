@@ -11,9 +11,11 @@ import pytest
 from rolemirror import cli
 from rolemirror.config import CFO, CONTROLLER, DEFAULTS
 from rolemirror.jobs import reports
+from rolemirror.jobs.audit import AUDITS
 from rolemirror.jobs.tables import TABLE_SCHEMAS, import_tables, open_tables
 from rolemirror.jobs.weekly import STEPS, output_row_counts, run_weekly_sync
 from rolemirror.sources.dataset import Dataset
+from rolemirror.sources.extracts import Extract
 from rolemirror.sources.layouts import EXTRACTS
 from rolemirror.sources.tables import TableStore
 from tests.support import bag, read_parts
@@ -206,6 +208,30 @@ def test_a_stopped_run_starts_over_if_one_of_its_reports_is_not_whole(week):
     week.assert_as_expected()
 
 
+def test_a_resumed_run_parses_only_what_is_still_needed(week, monkeypatch):
+    week.run(stop_after="apply_matches")
+    read, parsed = Extract.read, []
+
+    def noting_read(extract, *options):
+        parsed.append(extract.files[0].name)
+        return read(extract, *options)
+
+    monkeypatch.setattr(Extract, "read", noting_read)
+    week.run()
+    week.assert_as_expected()
+    assert sorted(parsed) == [f"target_{n}.csv" for n in ("accounts", "assignments", "profiles")]
+
+
+def test_a_short_record_stops_a_run_unless_it_may_be_padded(week, capsys):
+    with (week.folder / "target_centres.csv").open("a") as file:
+        file.write("Sales|AB12\n")
+    assert cli.main(["sync", *week.arguments]) == 1
+    assert "target_centres.csv, record 2: 2 fields" in capsys.readouterr().err
+    assert not week.output.exists()
+    week.run(replace(DEFAULTS, pad_short_records=True), stop_after="load_source")
+    assert week.commits() == 1
+
+
 def test_a_run_finishes_without_any_name_match(week):
     week.deliver("target_accounts", "")
     assert week.run()["remaining"] == 3
@@ -246,3 +272,52 @@ def test_the_command_line_runs_a_query(spark, awkward_dir, tmp_path):
     assert cli.main(["query", "unmatched_people", str(awkward_dir), *options]) == 0
     _, records = read_parts(tmp_path / "reports" / "unmatched_people")
     assert bag(records) == bag(spark.read.parquet(str(tmp_path / "result")).fillna(""))
+
+
+def test_the_command_line_runs_queries_with_parameters_on_extracts(spark, week, capsys):
+    def query(name, *options):
+        extracts = [str(week.folder), "--directory-file", week.arguments[1]]
+        result = str(week.output / name)
+        assert cli.main(["query", name, *extracts, "--save", result, *options]) == 0
+        return spark.read.parquet(result)
+
+    found = query("search_text_columns", "--set", "regex=^FOX")
+    assert bag(found, "line_no", "last_name") == bag([(6, "Fox"), (7, "Foxley")])
+    assert bag(query("upload_preflight")) == bag(
+        [
+            ("AB12", "ada@x.example_CONT", True, False),
+            ("123456789012", "cleo@x.example_CFO", True, False),
+            ("123456789012", "eli.foxley@x.example_CONT", True, True),
+        ]
+    )
+    assert cli.main(["query", "first_rows", str(week.folder), "--set", "count=few"]) == 1
+    assert "count" in capsys.readouterr().err
+
+
+def test_the_audit_reports_on_extracts_and_leaves_the_sync_alone(week, capsys):
+    def audit(expression, *options):
+        return cli.main(["audit", *week.arguments[:2], expression, str(week.output), *options])
+
+    def report(name):
+        return sorted(",".join(record) for record in read_parts(week.output / "audit" / name)[1])
+
+    assert audit("(unclosed") == 1
+    assert "invalid search expression" in capsys.readouterr().err
+    assert not week.output.exists()
+
+    assert audit("van d", "--report", "search_text_columns") == 0
+    assert [path.name for path in (week.output / "audit").iterdir()] == ["search_text_columns"]
+    assert [record[:6] for record in report("search_text_columns")] == ["3,ben."]
+
+    assert audit("nobody") == 0
+    assert [path.name for path in week.output.iterdir()] == ["audit"]
+    assert {name for name in AUDITS if not report(name)} == {
+        *("missing_supervisors", "closed_user_assignments", "shared_emails"),
+        *("near_miss_assignments", "search_text_columns"),
+    }
+    assert report("key_violations") == ["directory_hr_id,H1,,,2", "source_code,0000000123,,,2"]
+    assert report("missing_delegates") == ["4,cleo@x.example_CFO,cleo@x.example,CFO,Open"]
+    assert report("still_unmatched") == ["id4,Dev Rao,,,"]
+    assert report("uncovered_centres") == ["AB12,cfo,1,1"]
+    assert "AB12,ada@x.example_CONT,true,false" in report("upload_preflight")
+    assert {"mentions,9", "name_match_candidates,3"} <= set(report("stage_row_counts"))
