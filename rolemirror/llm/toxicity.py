@@ -1,14 +1,14 @@
 """Toxicity: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
 The model is that of Wang and Manning, "Baselines and Bigrams" (ACL 2012). An n-gram's feature is
-its log-count ratio if the text has it, else 0. Under an L2 penalty that makes weight cheap for the
+its damped frequency times its log-count ratio. Under an L2 penalty that makes weight cheap for the
 n-grams that naive Bayes already trusts. Counting, fitting and scoring all run on the executors.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +24,10 @@ from rolemirror.llm.phases import settle
 
 _HASH_BITS = 22
 _STEP = np.uint32(0x9E3779B1)
-_NGRAM_LENGTHS = range(3, 7)
-_CHUNK_CHARACTERS = 1 << 20
+_LONGEST_NGRAM = 6
+_PASSAGE_CHARACTERS = 4096
+_OVERLAP_CHARACTERS = 32
+_GAPS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -64,9 +66,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    The two classes weigh the same, however rare the toxic one is. Other labels and null ids are
-    ignored, and an id with both labels is toxic. If one class has no example, or no n-gram has
-    enough evidence, every text gets the smoothed share of toxic examples.
+    The two classes weigh the same, however rare the toxic one is. Copies of a text count once, or
+    all its words would look telling. Other labels and null ids are ignored, and an id or a text
+    with both labels is toxic. If one class has no example, or no n-gram has enough evidence, every
+    text gets the smoothed share of toxic examples.
     """
     chosen = (
         labels.selectExpr("cast(doc_id AS long)", "cast(toxic AS double) AS label")
@@ -76,7 +79,8 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(training.max_examples)
     )
-    examples = settle(id_and_text(docs).join(F.broadcast(chosen), "doc_id"), "examples")
+    labelled = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    examples = settle(labelled.groupBy("text").agg(F.max("label").alias("label")), "examples")
     n_toxic, n_clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     ratios = _log_count_ratios(examples, n_toxic, n_clean, training) if n_toxic and n_clean else {}
     if not ratios:
@@ -97,47 +101,55 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id`` and a ``score`` from 0 to 1 for its whole text; over 0.5 is toxic.
 
-    Only the text counts. A null or empty one gets the score of the bias alone. Repeated rows and
-    null ids are scored like any other.
+    A long text scores as its worst passage, since over all of it faint cues would add up by chance.
+    A null or empty text gets the score of the bias alone. Repeated rows and null ids are scored
+    like any other.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights = _Vocabulary(model.ngrams), np.array(model.weights)
+
+        def weigh(passage: np.ndarray) -> float:
+            found, frequencies = vocabulary.frequencies([passage])
+            return weights[found] @ frequencies
+
         for batch in slices(batches):
-            sums = [weights[vocabulary.found_in(text)].sum() for text in batch["text"].to_pylist()]
+            sums = [max(map(weigh, _passages(text))) for text in batch["text"].to_pylist()]
             scores = np.exp(-np.logaddexp(0, -(np.array(sums) + model.bias)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
     return id_and_text(docs).mapInArrow(score, "doc_id long, score double")
 
 
-def _hashed_ngrams(text: str) -> Iterator[np.ndarray]:
-    """The n-grams of the lower-cased text, with repeats, in arrays of bounded length."""
-    padded = f" {text.lower()} "
-    for start in range(0, len(padded), _CHUNK_CHARACTERS):
-        chunk = padded[start : start + _CHUNK_CHARACTERS + _NGRAM_LENGTHS[-1]]
-        characters = np.frombuffer(chunk.encode("utf-32-le"), np.uint32)
-        hashes = characters * _STEP
-        for length in range(2, _NGRAM_LENGTHS.stop):
+def _passages(text: str) -> Iterator[np.ndarray]:
+    """Per passage, the hashed n-grams of each lower-cased word and the gaps around it."""
+    padded = f" {text.lower()} ".encode().translate(_GAPS).decode()
+    for start in range(0, len(padded), _PASSAGE_CHARACTERS):
+        passage = padded[start : start + _PASSAGE_CHARACTERS + _OVERLAP_CHARACTERS]
+        characters = np.frombuffer(passage.encode("utf-32-le"), np.uint32)
+        hashes = (characters[:-1] * _STEP + characters[1:]) * _STEP
+        is_letter, within_word = characters != ord(" "), np.ones(len(hashes), bool)
+        ngrams = []
+        for length in range(3, _LONGEST_NGRAM + 1):
             hashes = (hashes[:-1] + characters[length - 1 :]) * _STEP
-            if length in _NGRAM_LENGTHS:
-                yield hashes >> (32 - _HASH_BITS)
+            within_word = within_word[:-1] & is_letter[length - 2 : -1]
+            ngrams.append(hashes[within_word])
+        yield np.concatenate(ngrams) >> (32 - _HASH_BITS)
 
 
 class _Vocabulary:
-    """Finds the model's n-grams in a text."""
+    """Finds the model's n-grams among those of a text."""
 
     def __init__(self, ngrams: tuple[int, ...]) -> None:
         self.size = len(ngrams)
         self.numbers = np.full(1 << _HASH_BITS, self.size, np.min_scalar_type(self.size))
         self.numbers[list(ngrams)] = np.arange(self.size)
 
-    def found_in(self, text: str) -> np.ndarray:
-        """The numbers of those that occur, in order."""
-        is_present = np.zeros(self.size + 1, bool)
-        for hashes in _hashed_ngrams(text):
-            is_present[self.numbers.take(hashes)] = True
-        return np.flatnonzero(is_present[:-1])
+    def frequencies(self, passages: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of those that occur, in order, and 1 plus the log of each one's count."""
+        counts = sum(np.bincount(self.numbers.take(p), minlength=self.size + 1) for p in passages)
+        found = np.flatnonzero(counts[:-1] > 0)
+        return found, 1 + np.log(counts[found])
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +158,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in slices(batches):
         for label, text in records_of(batch, "label", "text"):
             # An index that is repeated is raised only once.
-            counts[int(label)][np.concatenate([*_hashed_ngrams(text)])] += 1
+            counts[int(label)][np.concatenate([*_passages(text)])] += 1
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"ngram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
@@ -185,14 +197,15 @@ def _scaled_features(examples: DataFrame, ngrams: tuple[int, ...], scales: np.nd
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _Vocabulary(ngrams)
         for batch in slices(batches):
-            found = [vocabulary.found_in(text) for text in batch["text"].to_pylist()]
-            yield pa.record_batch({"label": batch["label"], "found": found})
+            texts = map(_passages, batch["text"].to_pylist())
+            found, frequencies = zip(*map(vocabulary.frequencies, texts))
+            yield pa.record_batch(dict(label=batch["label"], found=found, frequencies=frequencies))
 
     @F.udf(returnType=VectorUDT(), useArrow=False)
-    def vector(found: list[int]) -> SparseVector:
-        return SparseVector(len(scales), found, scales[found])
+    def vector(found: list[int], frequencies: list[float]) -> SparseVector:
+        return SparseVector(len(scales), found, scales[found] * frequencies)
 
-    rows = examples.mapInArrow(find, "label double, found array<long>")
+    rows = examples.mapInArrow(find, "label double, found array<long>, frequencies array<double>")
     # The optimiser passes over the vectors many times, and they are far smaller than their texts.
-    vectors = rows.hint("rebalance").select("label", vector("found").alias("features"))
-    return settle(vectors, "features")
+    features = vector("found", "frequencies").alias("features")
+    return settle(rows.hint("rebalance").select("label", features), "features")
