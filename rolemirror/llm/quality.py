@@ -6,13 +6,13 @@ and no user function, so the rules cost one pass over the texts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.llm.columns import WORD, let, text_or_empty, words
+from rolemirror.llm.columns import WORD, let, text_or_empty
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = tuple(
@@ -27,6 +27,8 @@ STOP_WORDS = tuple(
 SYMBOL = r"[#*$%&|<>]"
 _BULLET_START = r"\A\s*[-*•‣◦▪]"
 _ELLIPSIS_END = r"(?:\.\.\.|…)\s*+\z"
+_PUNCTUATION = r"""[.,;:!?"'()]"""
+_WORD_WITHOUT_LETTER = r" [^ \p{L}]++(?![^ ])"
 
 
 @dataclass(frozen=True)
@@ -100,18 +102,15 @@ def text_counts(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """A struct of everything that a rule can name. Only lines that hold a word count as lines."""
 
     def count(parts: Column) -> Column:
-        whole, tokens, lines = parts["text"], parts["words"], parts["lines"]
-
-        def is_stop_word(word: Column) -> Column:
-            return F.lower(F.btrim(word, F.lit(".,;:!?\"'()"))).isin(*stop_words)
-
+        spaced, tokens, lines = parts["spaced"], parts["words"], parts["lines"]
+        bare_words = F.split(F.regexp_replace(F.lower(spaced), _PUNCTUATION, ""), " ")
         counts = {
             "n_words": F.size(tokens),
-            "word_chars": F.length(F.array_join(tokens, "")),
-            "n_symbols": F.regexp_count(whole, F.lit(SYMBOL)),
-            "n_capitals": F.regexp_count(whole, F.lit(r"\p{Lu}")),
-            "n_letter_words": F.regexp_count(whole, F.lit(r"\p{L}\S*")),
-            "n_stop_words": F.size(F.filter(tokens, is_stop_word)),
+            "word_chars": F.length(F.replace(spaced, F.lit(" "))),
+            "n_symbols": F.regexp_count(spaced, F.lit(SYMBOL)),
+            "n_capitals": F.regexp_count(spaced, F.lit(r"\p{Lu}")),
+            "n_letter_words": F.size(tokens) - F.regexp_count(spaced, F.lit(_WORD_WITHOUT_LETTER)),
+            "n_stop_words": F.size(F.filter(bare_words, lambda word: word.isin(*stop_words))),
             "n_repeat_words": _words_in_repeated_windows(tokens),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -120,28 +119,46 @@ def text_counts(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    parts = F.struct(text.alias("text"), words(text).alias("words"), lines.alias("lines"))
-    return let(parts, count)
+    def split(spaced: Column) -> Column:
+        tokens = F.array_remove(F.split(spaced, " "), "")
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        return F.struct(spaced.alias("spaced"), tokens.alias("words"), lines.alias("lines"))
+
+    # With a plain space ahead of every word, splitting needs no regular expression.
+    return let(let(F.concat(F.lit(" "), F.regexp_replace(text, r"[\t-\r]", " ")), split), count)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements whose ``key`` another one has too. Sorting must put equal keys side by side."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, rank - 1)), key(F.get(ordered, rank + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), among)
 
 
 def _words_in_repeated_windows(tokens: Column, width: int = 3) -> Column:
-    """How many words lie in a window that occurs twice or more, found by sorting windows."""
+    """How many words lie in a window that occurs twice or more.
+
+    Windows are first sorted as numbers that hold a hash above their place. Only those whose hash
+    recurs are then sorted by their words.
+    """
 
-    def window_at(word: Column, place: Column) -> Column:
-        following = (tokens[place + step] for step in range(1, width))
-        return F.struct(F.concat_ws(" ", word, *following).alias("words"), place.alias("place"))
+    def window(place: Column) -> list[Column]:
+        return [tokens[place + step] for step in range(width)]
 
-    def covered_words(ordered: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
-            return (window["words"] == before["words"]) | (window["words"] == after["words"])
+    def as_number(_word: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(place)), 32).bitwiseOR(place)
 
-        places = F.transform(
-            F.filter(ordered, has_twin),
-            lambda window: F.sequence(window["place"], window["place"] + (width - 1)),
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+    def as_words(number: Column) -> Column:
+        place = number.bitwiseAND((1 << 32) - 1)
+        places = F.sequence(place, place + (width - 1))
+        return F.struct(F.concat_ws(" ", *window(place)).alias("words"), places.alias("places"))
 
     first_words = F.slice(tokens, 1, F.greatest(F.size(tokens) - (width - 1), F.lit(0)))
-    return let(F.sort_array(F.transform(first_words, window_at)), covered_words)
+    suspects = _with_twins(F.transform(first_words, as_number), lambda n: F.shiftright(n, 32))
+    repeated = _with_twins(F.transform(suspects, as_words), lambda each: each["words"])
+    return F.size(F.array_distinct(F.flatten(repeated["places"])))
