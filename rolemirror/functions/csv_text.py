@@ -53,11 +53,11 @@ def field_value(field: Column) -> Column:
 def csv_record(columns: Sequence[str], separator: str = ",") -> Column:
     """The columns as one record without line end, with quotes only where a value needs them."""
 
-    def as_field(column: str) -> Column:
+    def as_field(column: str) -> str:
         text = f"nvl(string(`{column}`), '')"
         is_special = " OR ".join(f"contains({text}, char({ord(c)}))" for c in f'"{CRLF}{separator}')
-        return F.expr(f"""if({is_special}, '"' || replace({text}, '"', '""') || '"', {text})""")
+        return f"""if({is_special}, '"' || replace({text}, '"', '""') || '"', {text})"""
 
-    record = F.concat_ws(separator, *map(as_field, columns))
+    record = F.expr(f"concat_ws(char({ord(separator)}), {', '.join(map(as_field, columns))})")
     # A record of one empty field needs quotes, or it would be taken for an empty line.
     return record if len(columns) > 1 else F.when(record == "", '""').otherwise(record)

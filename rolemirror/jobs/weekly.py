@@ -27,7 +27,7 @@ from rolemirror.plans.directory import directory_entries
 from rolemirror.plans.identity import search_unmatched
 from rolemirror.plans.name_search import NameSearch
 from rolemirror.plans.provisioning import missing_delegates
-from rolemirror.runtime.session import run_together
+from rolemirror.runtime.session import run_all, run_together
 from rolemirror.runtime.workspace import temporary_workspace
 from rolemirror.sources.layouts import EXTRACTS
 from rolemirror.sources.tables import Tables
@@ -166,12 +166,18 @@ class _WeeklyRun:
         return {"users": update_columns(self._store.read("users"), entries, ["user_id"])}
 
     def _search_names(self) -> Tables:
-        found = reports.search_reports(self._store.read("users"), self._search)
-        reports.write_reports(self._reports, found)
-        undelegated = missing_delegates(self._extracts["target_accounts"], self._config)
-        delegates = row_counts({"missing_delegates": undelegated}, "check")
-        matches = self._search.checked_summary().unpivot([], None, "check", "row_count")
-        self._checks = dict(matches.unionByName(delegates).collect())
+        users, search = self._store.read("users"), self._search
+
+        def report() -> None:
+            reports.write_reports(self._reports, reports.search_reports(users, search))
+
+        def check() -> None:
+            undelegated = missing_delegates(self._extracts["target_accounts"], self._config)
+            delegates = row_counts({"missing_delegates": undelegated}, "check")
+            matches = search.checked_summary().unpivot([], None, "check", "row_count")
+            self._checks = dict(matches.unionByName(delegates).collect())
+
+        run_all(self._spark, report, check)
         logger.info("checks: %s", self._checks)
         return {}
 
@@ -183,6 +189,10 @@ class _WeeklyRun:
         links, users = self._store.read("cc_users"), self._store.read("users")
         diff = AccessDiff(links, users, self._extracts, self._config).materialized()
         wanted = {"resolved_assignments": diff.resolved, "unresolved_assignments": diff.unresolved}
-        reports.write_reports(self._reports, wanted | reports.change_reports(diff))
+        run_all(
+            self._spark,
+            lambda: reports.write_reports(self._reports, wanted),
+            lambda: reports.write_reports(self._reports, reports.change_reports(diff)),
+        )
         reports.write_upload_order(self._reports)
         return {}

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,13 +55,18 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def run_all(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Take independent actions at once, so that one job's tail doesn't idle the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [future.result() for future in running]
+
+
 def run_together(
-    spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]
+    spark: SparkSession, action: Callable[[str], Result], names: Collection[str]
 ) -> dict[str, Result]:
-    """Call ``action`` for all names at once, so that one job's tail doesn't idle the cluster."""
-    with ThreadPoolExecutor() as pool:
-        running = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), name)
-            for name in names
-        }
-    return {name: future.result() for name, future in running.items()}
+    """Call ``action`` for all names at once."""
+    return dict(zip(names, run_all(spark, *(partial(action, name) for name in names))))

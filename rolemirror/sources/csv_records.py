@@ -9,7 +9,6 @@ lines into records.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemirror.functions.csv_text import ends_in_quotes
-from rolemirror.runtime.filesystem import Entry
+from rolemirror.runtime.filesystem import Entry, literal
 
 # Tasks carry this module's code with them, so it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -83,19 +82,19 @@ class RecordScan:
         records of all files. A record that crosses splits comes as rows numbered by ``piece``,
         which are to be joined by line feeds; for all others that is null.
         """
-        starts = self._lines.sparkSession.sparkContext.broadcast(self._starts)
+        context = self._lines.sparkSession.sparkContext
+        starts = context.broadcast({split: tuple(start) for split, start in self._starts.items()})
 
         def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for split, lines in _by_split(batches):
-                yield from _joined(lines, starts.value[split])
+                yield from _joined(lines, _Start(*starts.value[split]))
 
         return self._lines.drop("file_name", "offset").mapInArrow(join_lines, _RECORDS)
 
 
 def _lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
     """Each ``line``, with its ``file_name`` and the ``offset`` of its split."""
-    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in files]
-    scan = spark.read.text(literal_paths, lineSep="\n").selectExpr(
+    scan = spark.read.text([literal(file.path) for file in files], lineSep="\n").selectExpr(
         "_metadata.file_name", "_metadata.file_block_start AS offset", "value AS line"
     )
     # Each query would cut the files anew, by the cores there are by then. An RDD keeps its splits.

@@ -51,44 +51,43 @@ class Extract:
             whole = crossing.agg(F.array_join(in_order, "\n").alias("record"))
             whole = whole.withColumn("piece", F.lit(None).cast("long"))
             rows = rows.unionByName(self._parsed(whole, pad_short_records))
-        columns = [f"`{name}`" for name in self.layout.columns] + ["was_short"] * pad_short_records
-        return rows.where("piece IS NULL AND record_no > 0").select("line_no", *columns)
+        positions = self.layout.positions(self.header)
+        columns = [f"field_{position} AS `{name}`" for name, position in positions.items()]
+        flags = ["was_short"] if pad_short_records else []
+        return rows.where("piece IS NULL AND record_no > 0").selectExpr("line_no", *columns, *flags)
 
     def _parsed(self, records: DataFrame, pad_short_records: bool) -> DataFrame:
         """Store the fields of whole records, and the text of those that are only a piece."""
         record = F.expr(r"if(endswith(record, '\r'), left(record, length(record) - 1), record)")
-        fields = split_fields(F.col("bare"), self.layout.separator)
+        fields = F.transform(split_fields(F.col("bare"), self.layout.separator), field_value)
         split = records.withColumn("bare", record).withColumn("fields", fields)
 
-        fault, first_fault = self._fault(pad_short_records), Observation()
-        located = F.when(F.isnull("piece") & F.isnotnull(fault), F.struct(*_PLACE, fault))
-        values = [
-            field_value(F.get("fields", position)).alias(name)
-            for name, position in self.layout.positions(self.header).items()
-        ]
-        rows = split.observe(first_fault, F.to_json(F.min(located)).alias("fault")).select(
+        faults = Observation()
+        first_fault = F.to_json(F.min(self._fault(pad_short_records))).alias("first")
+        positions = sorted(set(self.layout.positions(self.header).values()))
+        rows = split.observe(faults, first_fault).selectExpr(
             *_PLACE,
             "piece",
-            F.when(F.isnotnull("piece"), F.col("record")).alias("record"),
-            (F.size("fields") < len(self.header)).alias("was_short"),
-            *values,
+            "if(piece IS NULL, NULL, record) AS record",
+            f"size(fields) < {len(self.header)} AS was_short",
+            *(f"get(fields, {position}) AS field_{position}" for position in positions),
         )
         stored = materialize(rows, "extract")
-        if found := first_fault.get["fault"]:
-            part, record_no, _, reason = json.loads(found).values()
-            raise ExtractError(f"{self.files[part].path}, record {record_no}: {reason}")
+        if found := faults.get["first"]:
+            part, record_no, size = json.loads(found).values()
+            misfit = f"record {record_no}: {size} fields where the header has {len(self.header)}"
+            fault = misfit if record_no else "first record: another header than the first part's"
+            raise ExtractError(f"{self.files[part].path}, {fault}")
         return stored
 
     def _fault(self, pad_short_records: bool) -> Column:
-        """What is wrong with a record's ``fields``, or null."""
-        size, width = F.size("fields"), len(self.header)
+        """The place and size of a whole record that doesn't go with the header; else null."""
         names = json.dumps([name or None for name in self.header])
-        header = F.from_json(F.lit(names), "array<string>")
-        is_other_header = ~F.transform("fields", field_value).eqNullSafe(header)
-        misfits = size > width if pad_short_records else size != width
-        return F.when(F.col("record_no") == 0, F.when(is_other_header, "another header")).when(
-            misfits, F.format_string(f"%d fields where the header has {width}", size)
-        )
+        is_other_header = ~F.col("fields").eqNullSafe(F.from_json(F.lit(names), "array<string>"))
+        misfits = F.expr(f"size(fields) {'>' if pad_short_records else '<>'} {len(self.header)}")
+        is_faulty = F.when(F.expr("record_no = 0"), is_other_header).otherwise(misfits)
+        place = F.expr("if(piece IS NULL, struct(part, record_no, size(fields)), NULL)")
+        return F.when(is_faulty, place)
 
 
 def open_extract(spark: SparkSession, path: str, layout: Layout) -> Extract:

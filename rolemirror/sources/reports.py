@@ -9,18 +9,26 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rolemirror.functions.csv_text import CRLF, csv_record
 from rolemirror.operators.partitions import place_in_partition
 from rolemirror.runtime import filesystem
-from rolemirror.sources.extracts import open_extract
-from rolemirror.sources.layouts import Layout
 
 FINISHED_MARKER = "_SUCCESS"
 SINGLE_PART = "part-00000.csv"
 
 _FIRST_PART = "part-00000-*"
 _OWN_ENTRIES = f"{{part-[0-9]*.txt,part-[0-9]*.csv,{FINISHED_MARKER},_temporary}}"
+_DIALECT = {
+    "header": True,
+    "enforceSchema": False,
+    "multiLine": True,
+    "lineSep": CRLF,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "mode": "FAILFAST",
+}
 
 
 def write_csv(
@@ -101,7 +109,12 @@ class ReportFolder:
         return filesystem.exists(self.spark, posixpath.join(self.path(name), FINISHED_MARKER))
 
     def read(self, name: str, headers: Mapping[str, str]) -> DataFrame:
-        """Read a finished report back, given the header of each column to return."""
+        """Read a finished report back, given all its columns and their headers.
+
+        Each part was written by one task and in one known dialect, so Spark's own reader will do.
+        """
         if not self.is_finished(name):
             raise FileNotFoundError(f"{self.path(name)} is not a finished report")
-        return open_extract(self.spark, self.path(name), Layout(headers)).read().drop("line_no")
+        schema = StructType([StructField(header, StringType()) for header in headers.values()])
+        reader = self.spark.read.options(**_DIALECT).schema(schema)
+        return reader.csv(filesystem.literal(self.path(name))).toDF(*headers)
