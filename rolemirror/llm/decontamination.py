@@ -25,9 +25,12 @@ from rolemirror.llm.batches import map_texts, ranges
 from rolemirror.llm.columns import id_and_text, text_or_empty
 from rolemirror.llm.phases import settle
 from rolemirror.llm.shingles import Runs, hashed_shingles, hashed_words, sorted_set
+from rolemirror.operators.pair_join import pair_join
 from rolemirror.operators.rows import union_all
 
-_LEAKS = "doc_id long, item_id long, containment double"
+_LEAKS = "doc_id long, digest string, containment double"
+# About what an item adds to the MinHash tables, however short it is.
+_ITEM_BYTES = 512
 
 
 @dataclass(frozen=True)
@@ -38,14 +41,14 @@ class ContainmentSearch:
         width: The words in a shingle. Case and punctuation are ignored.
         threshold: The least share of an item's different shingles that a document must hold.
         miss_rate: The greatest chance of missing a passage that just reaches the threshold.
-        block_bytes: The item text that is indexed and sent to the tasks at once. A larger benchmark
-            is searched block by block.
+        block_bytes: The size of the items that are indexed and sent to the tasks at once. A larger
+            benchmark is searched block by block.
     """
 
     width: int = 5
     threshold: float = 0.75
     miss_rate: float = 1e-6
-    block_bytes: int = 16 << 20
+    block_bytes: int = 32 << 20
 
     def __post_init__(self) -> None:
         if not (self.width > 0 and 0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
@@ -63,10 +66,12 @@ def find_leaks(
     """
     texts = id_and_text(docs)
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))
-    return union_all(
-        settle(_search_block(texts, _ItemIndex(block, search)), "leaks")
-        for block in _blocks(items, search.block_bytes)
+    items = items.withColumn("digest", F.sha2("text", 256))
+    leaks = union_all(
+        settle(map_texts(texts, _ItemIndex(block, search).leaks_in, _LEAKS), "leaks")
+        for block in _blocks(items.drop("item_id").distinct(), search.block_bytes)
     )
+    return pair_join(leaks, items.drop("text"), "digest").select("doc_id", "item_id", "containment")
 
 
 def drop_contaminated(
@@ -78,24 +83,17 @@ def drop_contaminated(
 
 
 def _blocks(items: DataFrame, block_bytes: int, seed: int = 0) -> Iterator[pa.Table]:
-    """The items in blocks that are measured before they are fetched. Equal texts travel once."""
-    size, n_texts = items.select("text").distinct().selectExpr(
-        "coalesce(sum(octet_length(text)), 0)", "count(*)"
-    ).first()
-    if size <= block_bytes or n_texts == 1:
-        ids = F.collect_list(F.struct("item_id"))["item_id"].alias("item_ids")
-        yield items.groupBy("text").agg(ids).toArrow()
+    """Different items in blocks, each of which is measured before it is fetched."""
+    size, count = items.selectExpr(f"sum(octet_length(text) + {_ITEM_BYTES})", "count(*)").first()
+    if count <= 1 or size <= block_bytes:
+        yield items.toArrow()
         return
     parts = size // block_bytes + 1
     for part in range(parts):
-        is_in_part = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(parts)) == part
+        is_in_part = F.pmod(F.xxhash64("digest", F.lit(seed)), F.lit(parts)) == part
         yield from filter(len, _blocks(items.where(is_in_part), block_bytes, seed + 1))
 
 
-def _search_block(texts: DataFrame, index: _ItemIndex) -> DataFrame:
-    return map_texts(texts, index.leaks_in, _LEAKS)
-
-
 def _bare(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN]+", "")
 
@@ -154,7 +152,7 @@ class _ItemIndex:
     def __init__(self, block: pa.Table, search: ContainmentSearch) -> None:
         words = hashed_words(block["text"].combine_chunks(), _bare)
         self.search = search
-        self.item_ids = block["item_ids"].to_pylist()
+        self.digests = block["digest"].to_pylist()
         self.sets = [sorted_set(run) for run in hashed_shingles(words, search.width).split()]
         by_size: dict[int, dict[int, np.ndarray]] = {}
         for item in np.flatnonzero(words.lengths >= search.width).tolist():
@@ -176,5 +174,4 @@ class _ItemIndex:
                 sought = self.sets[item].tolist()
                 containment = len(present.intersection(sought)) / len(sought)
                 if containment >= self.search.threshold:
-                    for item_id in self.item_ids[item]:
-                        yield doc_ids[text], item_id, containment
+                    yield doc_ids[text], self.digests[item], containment

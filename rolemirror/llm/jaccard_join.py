@@ -37,7 +37,8 @@ class JaccardJoin:
         # Shingles that no other set has come first in the order, and shorten the prefix.
         least_overlap = F.expr(f"(size * {percent} + 99) DIV 100")
         prefix = F.slice("shared", 1, (F.size("shared") - least_overlap + 1).cast("int"))
-        distinct = keep_first(self._documents.where("shared IS NOT NULL"), ["digest"], "doc_id")
+        linkable = self._documents.where("shared IS NOT NULL")
+        distinct = keep_first(linkable, ["digest"], F.isnull("doc_id"), "doc_id")
         self._sets = settle(
             distinct.withColumn("prefix", prefix).select(
                 F.monotonically_increasing_id().alias("set"),

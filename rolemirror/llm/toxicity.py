@@ -71,15 +71,7 @@ def fit_toxicity(
     with both labels is toxic. If one class has no example, or no n-gram has enough evidence, every
     text gets the smoothed share of toxic examples.
     """
-    chosen = (
-        labels.selectExpr("cast(doc_id AS long)", "cast(toxic AS double) AS label")
-        .where("doc_id IS NOT NULL AND label IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(training.max_examples)
-    )
-    labelled = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    labelled = id_and_text(docs).join(F.broadcast(_sample(labels, training.max_examples)), "doc_id")
     examples = settle(labelled.groupBy("text").agg(F.max("label").alias("label")), "examples")
     n_toxic, n_clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     ratios = _log_count_ratios(examples, n_toxic, n_clean, training) if n_toxic and n_clean else {}
@@ -121,6 +113,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return id_and_text(docs).mapInArrow(score, "doc_id long, score double")
 
 
+def _sample(labels: DataFrame, size: int) -> DataFrame:
+    """The ``label`` of the ``size`` ids with the least hash."""
+    usable = (
+        labels.selectExpr("cast(doc_id AS long)", "cast(toxic AS double) AS label")
+        .where("doc_id IS NOT NULL AND label IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.max("label").alias("label"))
+    )
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # A generous first cut, or every partition would send its own best to the one that sorts.
+    shortlist = usable.where(draw * usable.count() <= 2 * size + 100)
+    return shortlist.orderBy(draw, "doc_id").limit(size)
+
+
 def _passages(text: str) -> Iterator[np.ndarray]:
     """Per passage, the hashed n-grams of each lower-cased word and the gaps around it."""
     padded = f" {text.lower()} ".encode().translate(_GAPS).decode()
