@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rolemirror.operators.partitions import shuffle_partitions
+
 SLICE_BYTES = 2 << 20
 
+_RESULT_ROWS = 1 << 16
+
 
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema in Spark's notation."""
@@ -53,11 +57,27 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield to_batch(transform(batch), result)
+            records = iter(transform(batch))
+            while some := list(islice(records, _RESULT_ROWS)):
+                yield to_batch(some, result)
 
     return rows.mapInArrow(run, schema)
 
 
+def group_count(rows: DataFrame, size: int, per_group: int) -> int:
+    """How many groups hold ``size``, at ``per_group`` or less each and equally many per task."""
+    partitions = shuffle_partitions(rows)
+    return partitions * (size // (per_group * partitions) + 1)
+
+
+def dealt_groups(rows: DataFrame, number: str) -> GroupedData:
+    """Group by an ``int`` column that numbers groups of equal size, and deal them out in turn.
+
+    Hashing so few numbers would give some tasks several groups more than others.
+    """
+    return rows.repartitionById(shuffle_partitions(rows), number).groupBy(number)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of several ranges, one range after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

@@ -18,18 +18,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.llm.batches import arrow_schema, slices, to_table
+from rolemirror.llm.batches import arrow_schema, dealt_groups, group_count, slices, to_table
 from rolemirror.llm.columns import id_and_text
 from rolemirror.llm.phases import settle
 from rolemirror.llm.shingles import Runs, hashed_shingles, hashed_words, sorted_set
-from rolemirror.operators.partitions import shuffle_partitions
 
 # The text behind one group, which bounds what a task holds in memory.
 _BLOCK_BYTES = 6 << 20
 _BUCKET_BYTES = 16 << 20
 
-_COUNTS = "bucket long, block long, keys binary, counts binary"
-_TOTALS = "block long, bucket long, magnitudes binary"
+_COUNTS = "bucket int, block int, keys binary, counts binary"
+_TOTALS = "block int, bucket int, magnitudes binary"
 _SETS = "doc_id long, size long, digest binary, shared array<long>"
 
 
@@ -42,8 +41,8 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     texts = id_and_text(docs)
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    n_blocks = max(total_bytes // _BLOCK_BYTES, shuffle_partitions(docs))
-    n_buckets = max(total_bytes // _BUCKET_BYTES, shuffle_partitions(docs))
+    n_blocks = group_count(docs, total_bytes, _BLOCK_BYTES)
+    n_buckets = group_count(docs, total_bytes, _BUCKET_BYTES)
     counts_schema, totals_schema, sets_schema = map(arrow_schema, (_COUNTS, _TOTALS, _SETS))
 
     def count(block: pa.Table) -> pa.Table:
@@ -55,10 +54,11 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def order(block: pa.Table, totals: pa.Table) -> pa.Table:
         return to_table(_ordered_sets(block, totals, width, percent), sets_schema)
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
-    counts = blocks.groupBy("block").applyInArrow(count, _COUNTS)
-    totals = counts.groupBy("bucket").applyInArrow(add_up, _TOTALS)
-    ordered = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(order, _SETS)
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+    blocks = dealt_groups(texts.withColumn("block", block), "block")
+    counts = blocks.applyInArrow(count, _COUNTS)
+    totals = dealt_groups(counts, "bucket").applyInArrow(add_up, _TOTALS)
+    ordered = blocks.cogroup(dealt_groups(totals, "block")).applyInArrow(order, _SETS)
     return settle(ordered, "shingle-sets")
 
 
