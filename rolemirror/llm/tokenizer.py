@@ -13,8 +13,9 @@ import numpy as np
 import tiktoken
 
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
-# How the vocabularies of the GPT-2 family split a text before merging its bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the vocabularies of the GPT-2 family split a text before merging its bytes. The group lets the
+# alternatives that need no lookahead run as one automaton.
+SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 
 # An endless word or blank overflows the tokenizer's stack, so texts are encoded in stretches. These
 # end with a word wherever there is one, where a cut changes no token.
