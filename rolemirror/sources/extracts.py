@@ -11,7 +11,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemirror.functions.csv_text import field_value, split_fields
@@ -53,7 +53,7 @@ class Extract:
             rows = rows.unionByName(self._parsed(whole, pad_short_records))
         positions = self.layout.positions(self.header)
         columns = [f"field_{position} AS `{name}`" for name, position in positions.items()]
-        flags = ["was_short"] if pad_short_records else []
+        flags = [f"size < {len(self.header)} AS was_short"] if pad_short_records else []
         return rows.where("piece IS NULL AND record_no > 0").selectExpr("line_no", *columns, *flags)
 
     def _parsed(self, records: DataFrame, pad_short_records: bool) -> DataFrame:
@@ -61,33 +61,26 @@ class Extract:
         record = F.expr(r"if(endswith(record, '\r'), left(record, length(record) - 1), record)")
         fields = F.transform(split_fields(F.col("bare"), self.layout.separator), field_value)
         split = records.withColumn("bare", record).withColumn("fields", fields)
-
-        faults = Observation()
-        first_fault = F.to_json(F.min(self._fault(pad_short_records))).alias("first")
         positions = sorted(set(self.layout.positions(self.header).values()))
-        rows = split.observe(faults, first_fault).selectExpr(
-            *_PLACE,
-            "piece",
+        rows = split.withColumn("is_faulty", self._is_faulty(pad_short_records)).selectExpr(
+            *(*_PLACE, "piece", "is_faulty", "size(fields) AS size"),
             "if(piece IS NULL, NULL, record) AS record",
-            f"size(fields) < {len(self.header)} AS was_short",
             *(f"get(fields, {position}) AS field_{position}" for position in positions),
         )
         stored = materialize(rows, "extract")
-        if found := faults.get["first"]:
-            part, record_no, size = json.loads(found).values()
+        faults = stored.where("is_faulty AND piece IS NULL").select("part", "record_no", "size")
+        for part, record_no, size in faults.orderBy("part", "record_no").take(1):
             misfit = f"record {record_no}: {size} fields where the header has {len(self.header)}"
             fault = misfit if record_no else "first record: another header than the first part's"
             raise ExtractError(f"{self.files[part].path}, {fault}")
         return stored
 
-    def _fault(self, pad_short_records: bool) -> Column:
-        """The place and size of a whole record that doesn't go with the header; else null."""
+    def _is_faulty(self, pad_short_records: bool) -> Column:
+        """Whether a record's ``fields`` don't go with the header."""
         names = json.dumps([name or None for name in self.header])
         is_other_header = ~F.col("fields").eqNullSafe(F.from_json(F.lit(names), "array<string>"))
         misfits = F.expr(f"size(fields) {'>' if pad_short_records else '<>'} {len(self.header)}")
-        is_faulty = F.when(F.expr("record_no = 0"), is_other_header).otherwise(misfits)
-        place = F.expr("if(piece IS NULL, struct(part, record_no, size(fields)), NULL)")
-        return F.when(is_faulty, place)
+        return F.when(F.expr("record_no = 0"), is_other_header).otherwise(misfits)
 
 
 def open_extract(spark: SparkSession, path: str, layout: Layout) -> Extract:
