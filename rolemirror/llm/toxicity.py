@@ -39,6 +39,8 @@ class Training:
             hash of their id. This bound lets the labels be broadcast, so no text is shuffled.
         max_features: The most n-grams in the model; those that tell the classes apart best.
         min_evidence: The least G statistic of such an n-gram; by default, significant at 1 %.
+        min_ratio: The least size of its log-count ratio. With many examples even the commonest
+            n-grams turn significant; they would fill the vectors, and get almost no weight.
         smoothing: What is added to each count in the log-count ratios.
         penalty: The L2 penalty, against the loss summed over all examples.
         max_iterations: The most passes of the optimiser.
@@ -47,6 +49,7 @@ class Training:
     max_examples: int = 200_000
     max_features: int = 4096
     min_evidence: float = 6.63
+    min_ratio: float = 1.0
     smoothing: float = 1.0
     penalty: float = 30.0
     max_iterations: int = 40
@@ -71,7 +74,8 @@ def fit_toxicity(
     with both labels is toxic. If one class has no example, or no n-gram has enough evidence, every
     text gets the smoothed share of toxic examples.
     """
-    labelled = id_and_text(docs).join(F.broadcast(_sample(labels, training.max_examples)), "doc_id")
+    chosen = _sample(labels, training.max_examples)
+    labelled = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
     examples = settle(labelled.groupBy("text").agg(F.max("label").alias("label")), "examples")
     n_toxic, n_clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     ratios = _log_count_ratios(examples, n_toxic, n_clean, training) if n_toxic and n_clean else {}
@@ -188,13 +192,15 @@ def _log_count_ratios(
 
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
     evidence = 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean))
+    ratio = log_rate(toxic, n_toxic) - log_rate(clean, n_clean)
     best = (
-        counts.withColumn("evidence", evidence)
+        counts.withColumns({"evidence": evidence, "ratio": ratio})
         .where(F.col("evidence") >= training.min_evidence)
+        .where(F.abs("ratio") >= training.min_ratio)
         .orderBy(F.desc("evidence"), "ngram")
         .limit(training.max_features)
     )
-    return dict(best.select("ngram", log_rate(toxic, n_toxic) - log_rate(clean, n_clean)).collect())
+    return dict(best.select("ngram", "ratio").collect())
 
 
 def _scaled_features(examples: DataFrame, ngrams: tuple[int, ...], scales: np.ndarray) -> DataFrame:
