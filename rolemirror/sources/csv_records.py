@@ -70,7 +70,7 @@ class RecordScan:
                 "is_blank": line.isin("", "\r"),
             }
         )
-        # One row per split, of which the driver has a list in any case.
+        # One row per split, which is no more than Spark itself holds to plan the scan.
         summaries = self._lines.drop("line").mapInArrow(_summarize, _SUMMARIES).collect()
         self._starts = _chained(summaries, files)
         self.has_pieces = any(start.is_inside for start in self._starts.values())

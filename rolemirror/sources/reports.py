@@ -56,7 +56,7 @@ def write_csv(
     header = io.StringIO()
     csv.writer(header, delimiter=separator, lineterminator=CRLF).writerow(headers or rows.columns)
     rows = rows.repartition(1) if single_part else rows
-    # Spark would number the rows of an in-memory table on the driver, before it deals them out.
+    # Spark would number the rows of an in-memory table while planning, before it deals them out.
     # It never does so with generated rows, so each task sees which row is its own first.
     records = rows.select(F.explode(F.array(csv_record(rows.columns, separator))).alias("record"))
     opening = F.when(place_in_partition() == 0, header.getvalue()).otherwise("")

@@ -122,7 +122,7 @@ def reviewed_dir(tmp_path):
             review | {"review_id": 2, "user_id": "u2", "email": "bo@new"},
         ],
         "stored_centres": [("Z", "Closed down")],
-        "stored_users": [("u1", "Ada S", "S", "Ada", "ada@old"), ("u9", "Old", "O", "O", "old@old")],
+        "stored_users": [("u1", "Ada S", "S", "Ada", "ada@old"), ("u9", "Old", "", "", "old@old")],
         "stored_assignments": [("Z", "u9", "cfo")],
     }
     return str(write_dataset(tmp_path, tables))
