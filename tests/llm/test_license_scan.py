@@ -49,8 +49,8 @@ def test_every_match_is_found(spark, rng):
 
 
 def test_a_missing_rare_word_costs_more_than_a_common_one(spark):
-    texts = ["common rare key phrase", "x rare key phrase", "common x key phrase", "common rare key"]
-    docs = documents(spark, enumerate(texts + ["common"] * 20))
+    texts = [f"{opening} key phrase" for opening in ("common rare", "x rare", "common x")]
+    docs = documents(spark, enumerate([*texts, "common rare key", *["common"] * 20]))
     rows = scan_licenses(docs, [Template("own", "common rare [key phrase]")]).orderBy("doc_id")
     whole, without_common, without_rare, without_key = (row.matches for row in rows.take(4))
     assert 1 == whole[0].score > without_common[0].score > without_rare[0].score

@@ -82,7 +82,7 @@ def test_topics_go_by_distinct_keywords(spark):
 
 
 def test_odd_rows_and_an_empty_table(spark, rng):
-    rows = [(i, prose(rng, 50), rng.choice(["en", None]), rng.choice(["a", None])) for i in range(40)]
+    rows = [(i, prose(rng, 50), *rng.choices(["a", "b", None], k=2)) for i in range(40)]
     rows += [rows[0], (None, "no id", "en", "a"), (50, None, "xx", "b")]
     rows += [(51, prose(rng, 100_000), "en", "a")]
     docs = documents(spark, rows, ", lang, source")

@@ -59,6 +59,12 @@ def test_long_texts_are_cut_where_no_token_changes(tokenizer, rng):
     assert tokenizer.document_encoder()(text).tolist() == expected
 
 
+def test_endless_words_and_blanks_come_back(tokenizer):
+    text = "ab" * 300_000 + " " * 1_200_000 + "end"
+    tokens = tokenizer.document_encoder()(text)
+    assert tokenizer.encoding().decode(tokens[:-1].tolist()) == text
+
+
 def test_every_document_comes_back_from_the_shards(spark, tmp_path, tokenizer, rows):
     index = write_token_shards(documents(spark, rows), str(tmp_path), tokenizer, LAYOUT)
     index, manifest = index.orderBy("slot").collect(), read_manifest(str(tmp_path))
