@@ -16,22 +16,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.llm.batches import arrow_schema, map_texts, records_of, to_table
+from rolemirror.llm.batches import (
+    arrow_schema,
+    dealt_groups,
+    group_count,
+    map_texts,
+    records_of,
+    to_table,
+)
 from rolemirror.llm.interval_tree import BucketScan, merged_spans
 from rolemirror.llm.phases import settle
 from rolemirror.llm.segments import MAX_LENGTH, TEXT_START, Cutter, Segment
 from rolemirror.operators.joins import anti_join, inner_join
-from rolemirror.operators.partitions import shuffle_partitions
 
 _SEGMENTS_PER_GROUP = 2048
-_DOC = "doc struct<doc_id: long, text_hash: int>"
+# Each further cut divides the part of a window that lies outside its anchor by this.
+_NARROWING = 20
 _SPANS = "spans array<struct<start: int, end: int>>"
-_PLACED = f"{_DOC}, start int, left int, n_suffixes int, anchor long, digest binary"
-_FINER = (
-    "parent binary, copies long, start int, anchor long, digest binary, "
-    "left int, n_suffixes int, text binary"
-)
-_MARKS = f"digest binary, {_SPANS}, opens array<int>, ends array<int>"
+_MARKS = f"key binary, {_SPANS}, opens array<int>, ends array<int>"
 
 
 class CorpusRepeats:
@@ -43,21 +45,19 @@ class CorpusRepeats:
     result. Creating the object scans the corpus; its methods share that work.
     """
 
-    def __init__(self, docs: DataFrame, min_length: int = 400, bucket_limit: int = 8192) -> None:
+    def __init__(self, docs: DataFrame, min_length: int = 400, bucket_limit: int = 512) -> None:
         if not 0 < min_length <= MAX_LENGTH:
             raise ValueError(f"min_length must be from 1 to {MAX_LENGTH}")
         self._length, self._bucket_limit = min_length, bucket_limit
         text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-        doc = F.struct(F.expr("bigint(doc_id) AS doc_id"), F.hash(text).alias("text_hash"))
-        self._texts = docs.select(doc.alias("doc"), text.alias("text"))
-
-        width = max(min_length // 4, 1)
-        placed = settle(_placed_segments(self._texts, min_length, width), "segments")
-        shared_anchors = placed.groupBy("anchor").count().where("count > 1").select("anchor")
-        suspects = settle(inner_join(placed, shared_anchors, ["anchor"]), "suspects")
-        marks = self._marks(self._different_segments(suspects), width)
-        occurrences = inner_join(suspects.select("doc", "start", "digest"), marks, ["digest"])
-        self._marked = settle(occurrences.select("doc", *_shifted_marks()), "repeats")
+        key = F.struct(F.expr("bigint(doc_id) AS doc_id"), F.hash(text).alias("text_hash"))
+        self._texts = docs.select(key.alias("key"), text.alias("text"))
+        whole = {
+            "copies": F.lit(1),
+            "left": F.lit(TEXT_START),
+            "n_suffixes": F.length("text") - min_length + 1,
+        }
+        self._marks = self._marked(self._texts.withColumns(whole), max(min_length // 4, 1))
 
     def removed(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_bytes``, the ``spans`` of repeats, and what is ``kept``.
@@ -72,9 +72,8 @@ class CorpusRepeats:
                 kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
                 yield doc_id, len(text), spans, kept
 
-        spans = self._marked.groupBy("doc").agg(F.flatten(F.collect_set("spans")).alias("spans"))
-        texts = self._texts.join(spans, "doc", "left")
-        texts = texts.select("doc.doc_id", "text", "spans.start", "spans.end")
+        texts = self._texts.join(self._marks, "key", "left")
+        texts = texts.select("key.doc_id", "text", "spans.start", "spans.end")
         return map_texts(texts, cut, f"doc_id long, n_bytes long, {_SPANS}, kept binary")
 
     def groups(self) -> DataFrame:
@@ -85,12 +84,9 @@ class CorpusRepeats:
         are put together. Nested repeats are each listed, so a crowd of near copies or a periodic
         text has far more rows than bytes. ``removed`` does not need this.
         """
-        names, min_length = ("spans", "opens", "ends"), self._length
-        marks = self._marked.groupBy("doc").agg(
-            *(F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in names)
-        )
-        texts = self._texts.join(marks, "doc")
-        texts = texts.select("doc.doc_id", "text", "spans.start", "spans.end", "opens", "ends")
+        min_length = self._length
+        texts = self._texts.join(self._marks, "key")
+        texts = texts.select("key.doc_id", "text", "spans.start", "spans.end", "opens", "ends")
         schema = "doc_id long, start int, length int, sha256 string, before int, after int"
         strings = map_texts(texts, lambda batch: _marked_strings(batch, min_length), schema)
         strings = settle(strings, "strings")
@@ -106,49 +102,39 @@ class CorpusRepeats:
         found = inner_join(strings, repeats, ["sha256"])
         return found.select("sha256", "length", "n_occurrences", "doc_id", "start")
 
-    def _different_segments(self, suspects: DataFrame) -> DataFrame:
-        """Each segment once, with its number of ``copies`` and the ``text`` of one of them."""
-        place = F.struct("doc", "start", "left", "n_suffixes")
-        chosen = suspects.groupBy("anchor", "digest").agg(
-            F.count("*").alias("copies"), F.min(place).alias("place")
-        )
-        text = F.substring("text", F.col("start") + 1, F.col("n_suffixes") + self._length)
-        fetched = self._texts.join(chosen.select("*", "place.*"), "doc")
-        columns = ("anchor", "digest", "copies", "left", "n_suffixes", text.alias("text"))
-        return settle(fetched.select(*columns), "segment-texts")
-
-    def _marks(self, segments: DataFrame, width: int) -> DataFrame:
-        """Per segment with a repeat: the ``spans`` covered, and where repeats open and end.
+    def _marked(self, texts: DataFrame, width: int) -> DataFrame:
+        """A row per ``key`` with repeats: the ``spans`` they cover, and where they open and end.
 
-        Crowded buckets are cut by ever wider anchors. Once the anchor is the whole window, the
-        segments of a bucket differ only in the two bytes around it, so there cannot be many.
+        ``texts`` are whole documents, or the segments of crowded buckets, which are cut by a wider
+        anchor. Once that is the whole window, the segments of a bucket differ only in the two
+        bytes around it, so there cannot be many.
         """
+        placed = settle(_placed_segments(texts, self._length, width), "segments")
+        shared = placed.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1")
+        suspects = settle(inner_join(placed, shared.select("anchor"), ["anchor"]), "suspects")
+        segments = settle(_different_segments(texts, suspects, self._length), "segment-texts")
+
         sizes = segments.groupBy("anchor").count()
-        crowded = sizes.where(F.col("count") > self._bucket_limit).select("anchor")
-        crowded = settle(crowded, "crowded")
-        n_groups = max(segments.count() // _SEGMENTS_PER_GROUP, shuffle_partitions(segments))
+        crowded = settle(sizes.where(F.col("count") > self._bucket_limit).drop("count"), "crowded")
+        n_groups = group_count(segments, segments.count(), _SEGMENTS_PER_GROUP)
         if width == self._length or crowded.isEmpty():
-            return _scanned(segments, self._length, n_groups)
-
-        wider = self._length - (self._length - width) // 8
-        finer = _finer_segments(inner_join(segments, crowded, ["anchor"]), self._length, wider)
-        finer = settle(finer, "finer-segments")
-        merged = finer.groupBy("anchor", "digest", "left", "n_suffixes", "text")
-        merged = settle(merged.agg(F.sum("copies").alias("copies")), "segment-texts")
-        parts = finer.select("parent", "start", "digest")
-        parts = inner_join(parts, self._marks(merged, wider), ["digest"])
-        own = _scanned(anti_join(segments, crowded, ["anchor"]), self._length, n_groups)
-        return own.unionByName(parts.select(F.col("parent").alias("digest"), *_shifted_marks()))
-
-
-def _shifted_marks() -> list[Column]:
-    """A segment's marks, counted from the beginning of the text in which it lies at ``start``."""
-    shifts = {
-        "spans": "span -> struct(span.start + start AS start, span.end + start AS end)",
-        "opens": "place -> place + start",
-        "ends": "place -> place + start",
-    }
-    return [F.expr(f"transform({name}, {shift})").alias(name) for name, shift in shifts.items()]
+            marks = _scanned(segments, self._length, n_groups)
+        else:
+            wider = self._length - (self._length - width) // _NARROWING
+            marks = _scanned(anti_join(segments, crowded, ["anchor"]), self._length, n_groups)
+            marks = marks.union(self._marked(inner_join(segments, crowded, ["anchor"]), wider))
+
+        places = suspects.select("key", "start", "digest")
+        shifted_span = "struct(span.start + start AS start, span.end + start AS end)"
+        found = inner_join(places, marks.withColumnRenamed("key", "digest"), ["digest"]).selectExpr(
+            "key",
+            f"transform(spans, span -> {shifted_span}) AS spans",
+            "transform(opens, place -> place + start) AS opens",
+            "transform(ends, place -> place + start) AS ends",
+        )
+        # A text has no more different marks than bytes.
+        gathered = (F.flatten(F.collect_set(name)).alias(name) for name in found.columns[1:])
+        return settle(found.groupBy("key").agg(*gathered), "marks")
 
 
 def _placed_segments(texts: DataFrame, length: int, width: int) -> DataFrame:
@@ -156,42 +142,46 @@ def _placed_segments(texts: DataFrame, length: int, width: int) -> DataFrame:
 
     def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
         cutter = Cutter(length, width)
-        for doc, text in records_of(batch, "doc", "text"):
-            whole = Segment(TEXT_START, len(text) - length + 1, text)
-            for anchor, start, part in cutter.cut(whole):
-                yield doc, start, part.left, part.n_suffixes, anchor, part.digest()
-
-    return map_texts(texts, cut, _PLACED)
+        for key, copies, *whole in records_of(batch, "key", "copies", *Segment._fields):
+            for anchor, start, part in cutter.cut(Segment(*whole)):
+                yield key, copies, start, part.left, part.n_suffixes, anchor, part.digest()
 
+    place = f"key {dict(texts.dtypes)['key']}, copies long, start int"
+    schema = f"{place}, left int, n_suffixes int, anchor long, digest binary"
+    return map_texts(texts.select("key", "copies", *Segment._fields), cut, schema)
 
-def _finer_segments(segments: DataFrame, length: int, width: int) -> DataFrame:
-    def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
-        cutter = Cutter(length, width)
-        for parent, copies, *whole in records_of(batch, "digest", "copies", *Segment._fields):
-            for anchor, start, part in cutter.cut(Segment(*whole)):
-                yield parent, copies, start, anchor, part.digest(), *part
 
-    return map_texts(segments, cut, _FINER)
+def _different_segments(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
+    """Each segment once, under its digest as ``key``, with the ``text`` of one of its copies."""
+    place = F.struct("key", "start", "left", "n_suffixes")
+    chosen = suspects.groupBy("anchor", "digest").agg(
+        F.sum("copies").alias("copies"), F.min(place).alias("place")
+    )
+    text = F.substring("text", F.col("start") + 1, F.col("n_suffixes") + length).alias("text")
+    fetched = texts.select("key", "text").join(chosen.select("*", "place.*"), "key")
+    key = F.col("digest").alias("key")
+    return fetched.select("anchor", key, text, "copies", "left", "n_suffixes")
 
 
 def _scanned(segments: DataFrame, length: int, n_groups: int) -> DataFrame:
-    """Scan the buckets, many small ones at a time."""
+    """The marks within each segment. Buckets are scanned many small ones at a time."""
     schema = arrow_schema(_MARKS)
 
     def scan(group: pa.Table) -> pa.Table:
         parts = [Segment(*fields) for fields in records_of(group, *Segment._fields)]
         marks = BucketScan(parts, group["copies"].to_numpy(), length).marks()
-        digests = group["digest"].to_pylist()
-        return to_table(((digests[number], *found) for number, *found in marks), schema)
+        keys = group["key"].to_pylist()
+        return to_table(((keys[number], *found) for number, *found in marks), schema)
 
-    grouped = segments.withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(n_groups)))
-    return grouped.drop("anchor").groupBy("group").applyInArrow(scan, _MARKS)
+    group = F.pmod(F.xxhash64("anchor"), F.lit(n_groups)).cast("int")
+    numbered = segments.withColumn("group", group).drop("anchor")
+    return dealt_groups(numbered, "group").applyInArrow(scan, _MARKS)
 
 
 def _marked_strings(batch: pa.RecordBatch, min_length: int) -> Iterator[tuple]:
     """Every string from an opening to an end within one covered run, with the bytes around it."""
     for doc_id, text, *pieces, opens, ends in records_of(batch, *batch.column_names):
-        opens, ends = sorted(opens), sorted(ends)
+        opens, ends = sorted(set(opens)), sorted(set(ends))
         for first, last in merged_spans(zip(*pieces)):
             for start in opens[bisect_left(opens, first) : bisect_left(opens, last)]:
                 before, digest, hashed = text[start - 1] if start else TEXT_START, sha256(), start
