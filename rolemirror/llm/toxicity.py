@@ -36,7 +36,7 @@ class Training:
 
     Attributes:
         max_examples: The most labelled documents to learn from. Beyond that they are sampled by a
-            hash of their id. This bound lets the labels be broadcast, so no text is shuffled.
+            hash of their id. This bound lets the labels be broadcast, so only their texts move.
         max_features: The most n-grams in the model; those that tell the classes apart best.
         min_evidence: The least G statistic of such an n-gram; by default, significant at 1 %.
         min_ratio: The least size of its log-count ratio. With many examples even the commonest
@@ -57,7 +57,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed ``ngrams`` that count, and what each adds to the log-odds ``bias``."""
+    """The hashed ``ngrams`` that count, and what one occurrence adds to the log-odds ``bias``."""
 
     ngrams: tuple[int, ...]
     weights: tuple[float, ...]
