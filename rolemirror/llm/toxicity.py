@@ -3,6 +3,9 @@
 The model is that of Wang and Manning, "Baselines and Bigrams" (ACL 2012). An n-gram's feature is
 its damped frequency times its log-count ratio. Under an L2 penalty that makes weight cheap for the
 n-grams that naive Bayes already trusts. Counting, fitting and scoring all run on the executors.
+
+Within a passage, an n-gram counts once for each different word that has it. So a stem that turns up
+in many forms is learnt from few examples, while a word that one text repeats proves nothing.
 """
 
 from __future__ import annotations
@@ -78,7 +81,7 @@ def fit_toxicity(
     labelled = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
     examples = settle(labelled.groupBy("text").agg(F.max("label").alias("label")), "examples")
     n_toxic, n_clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    ratios = _log_count_ratios(examples, n_toxic, n_clean, training) if n_toxic and n_clean else {}
+    ratios = _log_count_ratios(examples, training) if n_toxic and n_clean else {}
     if not ratios:
         return ToxicityModel((), (), math.log((n_toxic + 1) / (n_clean + 1)))
 
@@ -132,11 +135,11 @@ def _sample(labels: DataFrame, size: int) -> DataFrame:
 
 
 def _passages(text: str) -> Iterator[np.ndarray]:
-    """Per passage, the hashed n-grams of each lower-cased word and the gaps around it."""
-    padded = f" {text.lower()} ".encode().translate(_GAPS).decode()
-    for start in range(0, len(padded), _PASSAGE_CHARACTERS):
-        passage = padded[start : start + _PASSAGE_CHARACTERS + _OVERLAP_CHARACTERS]
-        characters = np.frombuffer(passage.encode("utf-32-le"), np.uint32)
+    """Per passage, the hashed n-grams of each different lower-cased word and the gaps around it."""
+    bare = text.lower().encode().translate(_GAPS).decode()
+    for start in range(0, max(len(bare), 1), _PASSAGE_CHARACTERS):
+        words = set(bare[start : start + _PASSAGE_CHARACTERS + _OVERLAP_CHARACTERS].split())
+        characters = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32)
         hashes = (characters[:-1] * _STEP + characters[1:]) * _STEP
         is_letter, within_word = characters != ord(" "), np.ones(len(hashes), bool)
         ngrams = []
@@ -163,25 +166,22 @@ class _Vocabulary:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's clean and toxic examples each n-gram occurs."""
+    """How often each n-gram occurs in a task's clean and toxic examples."""
     counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
     for batch in slices(batches):
         for label, text in records_of(batch, "label", "text"):
-            # An index that is repeated is raised only once.
-            counts[int(label)][np.concatenate([*_passages(text)])] += 1
+            for passage in _passages(text):
+                np.add.at(counts[int(label)], passage, np.int32(1))
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"ngram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _log_count_ratios(
-    examples: DataFrame, n_toxic: int, n_clean: int, training: Training
-) -> dict[int, float]:
+def _log_count_ratios(examples: DataFrame, training: Training) -> dict[int, float]:
     """For the most telling n-grams, the log of how much likelier each is in a toxic text."""
-    counts = (
-        examples.mapInArrow(_count_ngrams, "ngram long, clean int, toxic int")
-        .groupBy("ngram")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    )
+    sums = F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
+    per_task = examples.mapInArrow(_count_ngrams, "ngram long, clean int, toxic int")
+    counts = settle(per_task.groupBy("ngram").agg(*sums), "ngram-counts")
+    n_clean, n_toxic = counts.agg(*sums).fillna(0).first()
     toxic, clean, smoothing = F.col("toxic"), F.col("clean"), training.smoothing
 
     def log_likelihood(hits: Column, total: int) -> Column:
