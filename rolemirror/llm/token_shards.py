@@ -34,7 +34,7 @@ from rolemirror.llm.shard_files import (
     shard_name,
     shard_writer,
 )
-from rolemirror.llm.tokenizer import Tokenizer
+from rolemirror.llm.tokenizer import Tokenizer, batch_encoder
 from rolemirror.operators.partitions import shuffle_partitions
 from rolemirror.operators.rows import union_all
 from rolemirror.runtime import filesystem
@@ -114,11 +114,10 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer, key: str) -> tuple[Data
     schema = arrow_schema(_TOKENIZED)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, start = tokenizer.document_encoder(), 0
+        encoder, start = batch_encoder(tokenizer), 0
         for batch in slices(batches):
             records = []
-            for doc_id, text in records_of(batch, "doc_id", "text"):
-                tokens = encode(text)
+            for doc_id, tokens in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 records.append((doc_id, start, len(tokens), tokens.tobytes()))
                 start += len(tokens)
             yield to_batch(records, schema)

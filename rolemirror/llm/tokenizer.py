@@ -5,13 +5,18 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
+from rolemirror.llm.batches import ranges
+
 DEFAULT_FILE = "byte_bpe_multi_50k.tiktoken"
 # How the vocabularies of the GPT-2 family split a text before merging its bytes. The group lets the
 # alternatives that need no lookahead run as one automaton.
@@ -26,7 +31,8 @@ _STRETCH = re.compile(r".{1,20000}(?:\Z|(?<=\S)(?=[ \n]))|.{20000}", re.DOTALL)
 class Tokenizer:
     """The contents of a rank file, with a base64 token and its id per line, and its split pattern.
 
-    The id after the last one marks the end of a document.
+    The id after the last one marks the end of a document. The pattern must never join a visible
+    character to the space after it, which holds for the whole GPT family.
     """
 
     rank_file: bytes
@@ -49,21 +55,75 @@ class Tokenizer:
         """The narrowest little-endian integer that holds every id."""
         return "<u2" if self.end_of_text < 1 << 16 else "<u4"
 
+    def ranks(self) -> dict[bytes, int]:
+        """Each token's id."""
+        fields = self.rank_file.split()
+        return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
+
     def encoding(self) -> tiktoken.Encoding:
         """The tokenizer itself. It has no special tokens, so no text can forge a document's end."""
-        fields = self.rank_file.split()
-        ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
         return tiktoken.Encoding(
-            "corpus", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={}
+            "corpus", pat_str=self.pattern, mergeable_ranks=self.ranks(), special_tokens={}
         )
 
-    def document_encoder(self) -> Callable[[str], np.ndarray]:
-        """A function from a whole text to its ids and the end mark. Make it once per task."""
-        encode, dtype = self.encoding().encode_to_numpy, self.dtype
-        end = np.array([self.end_of_text], np.uint32)
-
-        def encode_document(text: str) -> np.ndarray:
-            parts = [encode(stretch, disallowed_special=()) for stretch in _STRETCH.findall(text)]
-            return np.concatenate([*parts, end]).astype(dtype)
 
-        return encode_document
+class BatchEncoder:
+    """Tokenizes many texts at once, and each different word of them only once."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        ranks = tokenizer.ranks()
+        self._encoding, self._dtype = tokenizer.encoding(), tokenizer.dtype
+        self._end_of_text = tokenizer.end_of_text
+        self._token_sizes = np.zeros(self._end_of_text, np.int64)
+        self._token_sizes[[*ranks.values()]] = [*map(len, ranks)]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each non-null text, followed by the end mark."""
+        content, text_bounds = _end_to_end(texts)
+        is_bound = _between_words(content)
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        words = words.dictionary_encode()
+
+        ids, id_bounds = self._encode_each(words.dictionary)
+        codes = words.indices.to_numpy()
+        counts = np.diff(id_bounds)[codes]
+        stream = ids[ranges(id_bounds[codes], counts)]
+        ends = np.append(0, np.cumsum(counts))[np.searchsorted(bounds, text_bounds)]
+        mark = np.array([self._end_of_text], self._dtype)
+        return [np.concatenate([stream[start:end], mark]) for start, end in pairwise(ends)]
+
+    def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and the bounds of each word's among them.
+
+        Neighbours go to the tokenizer in one call wherever it would part them itself.
+        """
+        content, bounds = _end_to_end(words)
+        parts = [
+            self._encoding.encode_to_numpy(stretch, disallowed_special=())
+            for start, end in pairwise(bounds[~_between_words(content)[bounds]])
+            for stretch in _STRETCH.findall(content[start:end].decode())
+        ]
+        ids = np.concatenate(parts or [[]]).astype(self._dtype)
+        return ids, np.searchsorted(np.cumsum(self._token_sizes[ids]), bounds, side="right")
+
+
+@lru_cache(maxsize=1)
+def batch_encoder(tokenizer: Tokenizer) -> BatchEncoder:
+    """The encoder of a vocabulary, which the tasks of one worker share."""
+    return BatchEncoder(tokenizer)
+
+
+def _end_to_end(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of all texts in a row, and the bounds of each text's among them."""
+    content = b"".join(texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+    return content, np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+
+
+def _between_words(content: bytes) -> np.ndarray:
+    """For each offset up to the end, whether it parts a visible ASCII character from a space."""
+    values = np.frombuffer(b"\0" + content + b"\0", np.uint8)
+    before, after = values[:-1], values[1:]
+    return (ord("!") <= before) & (before <= ord("~")) & (after == ord(" "))

@@ -6,6 +6,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from rolemirror.llm import queries
 from rolemirror.llm.feistel import FeistelPermutation
 from rolemirror.llm.shard_files import read_manifest, read_sequences
 from rolemirror.llm.token_shards import Layout, write_token_shards
-from rolemirror.llm.tokenizer import Tokenizer
+from rolemirror.llm.tokenizer import Tokenizer, batch_encoder
 from rolemirror.runtime.session import session_settings
 from tests.llm.corpora import documents, prose, sample_rows
 
@@ -56,12 +57,27 @@ def test_the_permutation_shuffles_by_its_key_also_when_huge():
 def test_long_texts_are_cut_where_no_token_changes(tokenizer, rng):
     text = prose(rng, 20_000).replace(" the ", " \n\n  the's ")
     expected = [*tokenizer.encoding().encode_ordinary(text), tokenizer.end_of_text]
-    assert tokenizer.document_encoder()(text).tolist() == expected
+    (tokens,) = batch_encoder(tokenizer).encode(pa.array([text]))
+    assert tokens.tolist() == expected
+
+
+def test_a_batch_has_the_tokens_of_its_texts_taken_one_by_one(tokenizer):
+    encoder, plain = batch_encoder(tokenizer), tokenizer.encoding().encode_ordinary
+    end = tokenizer.end_of_text
+    pieces = st.sampled_from([*"   \n\t\0\x1c\x85\xa0\u2003.'7sé😀", "'ll", "the", " the", "in"])
+
+    @settings(deadline=None, max_examples=500)
+    @given(st.lists(st.lists(pieces, max_size=30).map("".join), max_size=8))
+    def check(texts):
+        batch = pa.array(["outside the slice", *texts])[1:]
+        assert [ids.tolist() for ids in encoder.encode(batch)] == [[*plain(t), end] for t in texts]
+
+    check()
 
 
 def test_endless_words_and_blanks_come_back(tokenizer):
     text = "ab" * 300_000 + " " * 1_200_000 + "end"
-    tokens = tokenizer.document_encoder()(text)
+    (tokens,) = batch_encoder(tokenizer).encode(pa.array([text]))
     assert tokenizer.encoding().decode(tokens[:-1].tolist()) == text
 
 
