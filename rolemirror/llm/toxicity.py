@@ -4,8 +4,8 @@ The model is that of Wang and Manning, "Baselines and Bigrams" (ACL 2012). An n-
 its damped frequency times its log-count ratio. Under an L2 penalty that makes weight cheap for the
 n-grams that naive Bayes already trusts. Counting, fitting and scoring all run on the executors.
 
-Within a passage, an n-gram counts once for each different word that has it. So a stem that turns up
-in many forms is learnt from few examples, while a word that one text repeats proves nothing.
+N-grams are counted over the different words of each passage. So a stem that turns up in many forms
+is learnt from few examples, while repeating a word within a passage adds nothing.
 """
 
 from __future__ import annotations

@@ -34,6 +34,26 @@ def test_one_word_decides_wherever_it_stands(spark, rng):
     assert verdicts == bag((i, i in (4, 5, 6), True) for i in [*range(7), 4, None])
 
 
+def test_a_stem_is_learnt_from_its_forms_and_repeating_a_word_adds_nothing(spark, rng):
+    forms = " ".join(f"zwyx{ending}" for ending in "abcdefgh")
+    toxic, clean = f"{forms} {prose(rng, 50)}", [prose(rng, 60) for _ in range(7)]
+    labels = frame(spark, LABELS, [(doc_id, int(doc_id == 0)) for doc_id in range(8)])
+    once, often = (
+        fit_toxicity(documents(spark, enumerate([toxic + " vjqvjq" * times, *clean])), labels)
+        for times in (1, 50)
+    )
+    assert often.ngrams == once.ngrams and often.weights == pytest.approx(once.weights)
+    scored = score_toxicity(documents(spark, enumerate(["", "zwyxum"])), often)
+    empty, new_form = (row.score for row in sorted(scored.collect()))
+    assert empty < new_form
+
+
+def test_examples_without_words_teach_nothing(spark, rng):
+    labels = frame(spark, LABELS, [(0, 1), (1, 0)])
+    for clean in ("?!", prose(rng, 60)):
+        assert fit_toxicity(documents(spark, [(0, None), (1, clean)]), labels).ngrams == ()
+
+
 def test_without_both_classes_the_score_is_the_smoothed_share(spark, rng):
     docs, _ = labelled(spark, rng, 10)
     for labels, share in (([], 1 / 2), ([(1, 0), (2, 0)], 1 / 4)):
