@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemirror.llm.columns import WORD, text_or_empty
-from rolemirror.llm.mixing import fit_mixture, flattened_targets, is_drawn, token_totals
+from rolemirror.llm.mixing import (
+    fit_probabilities,
+    flattened_shares,
+    is_drawn,
+    token_totals,
+    with_probability,
+)
 from rolemirror.llm.topics import keyword_topic
 from rolemirror.operators.partitions import spread_if_few_files
 
@@ -35,8 +41,8 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """Even out sources, languages and topics, counting words as tokens.
 
     Each row comes back as a struct ``document``, with its ``topic``, ``n_tokens``, calibrated
-    ``probability``, and whether it is ``sampled``. A null source or language is pooled with the
-    rare ones, and a null text is empty. Rows that share an id are drawn together.
+    ``probability``, and whether it is ``sampled``. Every value has its own target, however rare,
+    and so has null. A null text is empty. Rows that share an id are drawn together.
     """
     text = text_or_empty()
     traits: dict[str, Column] = {
@@ -49,7 +55,7 @@ def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
         F.struct("*").alias("document"), *(value.alias(name) for name, value in traits.items())
     )
     totals = token_totals(described, MIXED_BY, F.col("n_tokens"))
-    mixture = fit_mixture(totals, flattened_targets(totals))
-    weighted = described.withColumn("probability", mixture.probability()).drop("source", "lang")
+    probabilities = fit_probabilities(totals, flattened_shares(totals))
+    weighted = with_probability(described, probabilities).drop("source", "lang")
     sampled = is_drawn(F.col("document.doc_id"), F.col("probability"), seed)
     return weighted.withColumn("sampled", sampled)

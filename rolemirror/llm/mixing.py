@@ -4,8 +4,8 @@ Targets are given per dimension, such as source, language and topic, and not for
 Raking (Deming and Stephan, 1940) finds one factor per value of each dimension, such that sampling
 each document with the product of its factors meets all the targets at once.
 
-Only token totals per combination of the named values leave the executors, so their number depends
-on the targets and not on the corpus. Sampling is a projection, without a join or shuffle.
+``fit_mixture`` takes targets that name their values, and samples by a projection. For targets on
+every value of the corpus, however many, ``flattened_shares`` and ``fit_probabilities`` give tables.
 """
 
 from __future__ import annotations
@@ -15,11 +15,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolemirror.llm.columns import string_array
 from rolemirror.llm.phases import settle
+from rolemirror.operators.joins import left_lookup
 
 # Per column, the weight of each value. ``REST`` stands for null and every value that is not named.
 Targets = Mapping[str, Mapping[str | None, float]]
@@ -54,7 +57,7 @@ class Mixture:
             F.lit([*self.log_factors[column]])[_value_number(column, values)]
             for column, values in self.values.items()
         )
-        return F.exp(F.least(sum(terms), F.lit(0.0)))
+        return _probability(sum(terms))
 
 
 def is_drawn(doc_id: Column, probability: Column, seed: int = 0) -> Column:
@@ -73,36 +76,134 @@ def token_totals(docs: DataFrame, columns: Sequence[str], tokens: Column) -> Dat
     return settle(docs.groupBy(*values).agg(total), "token-totals")
 
 
-def flattened_targets(
-    totals: DataFrame, exponent: float = 0.5, max_boost: float = 1.25, min_share: float = 0.005
-) -> Targets:
+def flattened_shares(
+    totals: DataFrame, exponent: float = 0.5, max_boost: float = 1.25
+) -> DataFrame:
     """Targets that even out the ``token_totals``: each share is raised to ``exponent``.
 
-    No share grows by more than ``max_boost``, since a rare value has few tokens to give. Values
-    below ``min_share`` are pooled as ``REST``, so a column names ``1 / min_share`` at most.
+    Every ``value`` of every ``dimension``, null too, gets a row with its ``n_tokens`` and target
+    ``share``. No share grows by more than ``max_boost``, since a rare value has few tokens to give;
+    what exceeds that limit goes to the others.
     """
-    (total,) = totals.agg(F.sum("n_tokens")).first()
-    targets = {}
-    for column in totals.drop("n_tokens").columns:
-        sums = totals.dropna(subset=column).groupBy(column).agg(F.sum("n_tokens").alias("n_tokens"))
-        tokens = dict(sorted(sums.where(F.col("n_tokens") > min_share * (total or 0)).collect()))
-        tokens[REST] = (total or 1) - sum(tokens.values())
-        shares = np.array([*tokens.values()]) / (total or 1)
-        weights = _fill_up(shares**exponent, max_boost * shares)
-        targets[column] = dict(zip(tokens, weights.tolist()))
+    columns = totals.drop("n_tokens").columns
+    pairs = (F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in columns)
+    values = totals.select(F.inline(F.array(*pairs)), "n_tokens").groupBy("dimension", "value")
+    values = settle(values.agg(F.sum("n_tokens").alias("n_tokens")), "value-totals")
+    total = totals.agg(F.sum("n_tokens")).first()[0] or 1
+    tokens = F.col("n_tokens")
+    weight = F.when(tokens > 0, F.pow(tokens / total, exponent)).otherwise(0.0)
+    limit = tokens / total * max_boost
+
+    # The scale of a dimension's weights rises until no further value reaches its limit.
+    scales = dict.fromkeys(columns, 0.0)
+    while True:
+        scale = F.map_from_arrays(F.lit(columns), F.lit([*scales.values()]))[F.col("dimension")]
+        is_full = weight * scale > limit
+        sums = values.groupBy("dimension").agg(
+            F.sum(F.when(is_full, tokens).otherwise(0)), _steady_sum(F.when(~is_full, weight))
+        )
+        raised = scales | {
+            column: max(scales[column], (1 - max_boost * full_tokens / total) / other_weights)
+            for column, full_tokens, other_weights in sums.collect()
+            if other_weights
+        }
+        if raised == scales:
+            return values.withColumn("share", F.least(weight * scale, limit))
+        scales = raised
+
+
+def flattened_targets(totals: DataFrame, exponent: float = 0.5, max_boost: float = 1.25) -> Targets:
+    """All ``flattened_shares`` fetched as targets for ``fit_mixture``; ``REST`` is null alone."""
+    targets = {column: {} for column in totals.drop("n_tokens").columns}
+    for row in flattened_shares(totals, exponent, max_boost).orderBy("value").collect():
+        targets[row.dimension][row.value] = row.share
     return targets
 
 
-def _fill_up(weights: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """Shares in proportion to ``weights``, where what exceeds a limit goes to the others."""
-    is_full = weights == 0
-    while not is_full.all():
-        scale = (1 - limits[is_full].sum()) / weights[~is_full].sum()
-        shares = np.where(is_full, limits, weights * scale)
-        if (shares <= limits).all():
-            return shares
-        is_full |= shares > limits
-    return limits
+def fit_probabilities(
+    totals: DataFrame, shares: DataFrame, fraction: float = 0.7, local_cells: int = 200_000
+) -> DataFrame:
+    """Rake the ``token_totals`` to their ``flattened_shares``: a ``probability`` per combination.
+
+    The sample is sized as by ``fit_mixture``. Up to ``local_cells`` combinations are raked in
+    memory, which saves several Spark jobs a sweep. More are raked by the same steps as tables.
+    """
+    if not 0 < fraction <= 1:
+        raise ValueError(f"cannot sample {fraction} of the tokens")
+    columns = totals.drop("n_tokens").columns
+    rake = _rake_in_memory if totals.count() <= local_cells else _rake_as_tables
+    cells = rake(totals, shares, columns, fraction)
+    probability = _probability(F.col("log_factor")).alias("probability")
+    return settle(cells.select(*columns, probability), "probabilities")
+
+
+def with_probability(docs: DataFrame, probabilities: DataFrame) -> DataFrame:
+    """Give each row the ``probability`` that ``fit_probabilities`` found for its values."""
+    return _look_up(docs, probabilities, probabilities.drop("probability").columns)
+
+
+def _look_up(rows: DataFrame, table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Attach the table's one row with the same values. Within an array, null equals null."""
+    key = F.array(*(F.col(column).cast("string") for column in columns))
+    keyed = table.withColumn("_values", key).drop(*columns)
+    return left_lookup(rows.withColumn("_values", key), keyed, ["_values"]).drop("_values")
+
+
+def _steady_sum(numbers: Column) -> Column:
+    """A sum whose last digits don't depend on the order of the rows."""
+    return F.sum(numbers.cast("decimal(38, 20)")).cast("double")
+
+
+def _probability(log_factor: Column) -> Column:
+    return F.exp(F.least(log_factor, F.lit(0.0)))
+
+
+def _rake_in_memory(
+    totals: DataFrame, shares: DataFrame, columns: Sequence[str], fraction: float
+) -> DataFrame:
+    """The totals, each with the ``log_factor`` of all its values together."""
+    cells = totals.toArrow().sort_by([(column, "ascending") for column in columns])
+    values = shares.toArrow().sort_by("value")
+    axes, weights = [], []
+    for column in columns:
+        own = values.filter(pc.equal(values["dimension"], column))
+        axes.append(pc.index_in(cells[column], own["value"].combine_chunks()).to_numpy())
+        weights.append(own["share"].to_numpy())
+    log_factors, _, _ = _rake(cells["n_tokens"].to_numpy().astype(float), axes, weights, fraction)
+    together = pa.array(sum(factors[axis] for axis, factors in zip(axes, log_factors)))
+    return totals.sparkSession.createDataFrame(cells.append_column("log_factor", together))
+
+
+def _rake_as_tables(
+    totals: DataFrame, shares: DataFrame, columns: Sequence[str], fraction: float
+) -> DataFrame:
+    """Like ``_rake_in_memory``, with each dimension's steps as a table joined to the totals."""
+    tokens, share, reached = F.col("n_tokens"), F.col("share"), F.col("reached")
+    now, before = F.col("log_factor"), F.col("log_factor_before")
+    (total,) = totals.agg(F.sum(tokens)).first()
+    (reach,) = shares.agg(F.min(F.try_divide(tokens, share))).first()
+    budget = min(fraction * (total or 0), reach or 0.0)
+    step = F.when(share == 0, -math.inf).when(reached > 0, F.log(budget * share / reached))
+    # Contradictory targets never stop taking steps, but the probabilities do come to rest.
+    is_moving = (F.abs(_probability(now) - _probability(before)) > _TOLERANCE) | (
+        (now > 0) & (before - now > _TOLERANCE)
+    )
+
+    cells = totals.withColumn("log_factor", F.lit(0.0))
+    for _ in range(_MAX_SWEEPS):
+        cells = cells.withColumn("log_factor_before", now)
+        for column in columns:
+            own = shares.where(F.col("dimension") == column)
+            sums = cells.groupBy(F.col(column).alias("value"))
+            sums = sums.agg(_steady_sum(tokens * _probability(now)).alias("reached"))
+            steps = _look_up(sums, own, ["value"])
+            steps = steps.select(F.col("value").alias(column), step.otherwise(0.0).alias("_step"))
+            cells = _look_up(cells, settle(steps, "raking-steps"), [column])
+            cells = cells.withColumn("log_factor", now + F.col("_step")).drop("_step")
+        cells = settle(cells, "raking")
+        if cells.where(is_moving).isEmpty():
+            break
+    return cells
 
 
 def fit_mixture(totals: DataFrame, targets: Targets, fraction: float = 0.7) -> Mixture:

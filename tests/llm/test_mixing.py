@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from rolemirror.llm import queries
 from rolemirror.llm.corpus import MIXED_BY, mix_documents
-from rolemirror.llm.mixing import REST, fit_mixture, flattened_targets, is_drawn, token_totals
+from rolemirror.llm.mixing import (
+    REST,
+    fit_mixture,
+    fit_probabilities,
+    flattened_shares,
+    flattened_targets,
+    is_drawn,
+    token_totals,
+)
 from rolemirror.llm.topics import keyword_topic
 from tests.llm.corpora import documents, prose
 from tests.support import bag, frame
@@ -62,15 +70,45 @@ def test_contradictory_targets_show_as_a_gap(spark):
     assert all(0 <= p <= 1 for (p,) in docs.select(mixture.probability()).collect())
 
 
-def test_flattened_targets_pool_rare_values_and_limit_the_boost(spark):
+def test_flattened_targets_name_rare_values_and_limit_the_boost(spark):
     sizes = {"hot": 8000, "mid": 1600, "low": 300, **{f"tiny{i}": 1 for i in range(100)}}
     docs = frame(spark, "source, n_tokens bigint", sizes.items())
     targets = flattened_targets(totals_of(docs, ["source"]), max_boost=2)
     scale = (1 - 0.06 - 0.02) / (0.8**0.5 + 0.16**0.5)
-    expected = {"hot": 0.8**0.5 * scale, "mid": 0.4 * scale, "low": 0.06, REST: 0.02}
+    expected = {"hot": 0.8**0.5 * scale, "mid": 0.4 * scale, "low": 0.06}
+    expected |= {f"tiny{i}": 0.02 / 100 for i in range(100)}
     assert targets == {"source": pytest.approx(expected)}
 
 
+def test_a_hot_source_is_thinned_beside_hundreds_of_small_ones(spark):
+    small = [None, *(f"small{i}" for i in range(399))]
+    rows = [(i, "word " * 10, "en", source) for i, source in enumerate(["hot"] * 200 + small)]
+    mixed = mix_documents(documents(spark, rows, ", lang, source"))
+    reached = shares(mixed, "document.source", F.col("probability"))
+    assert reached["hot"] == pytest.approx(1 / 6)
+    found = dict(mixed.select("document.source", "probability").collect())
+    assert found == pytest.approx({"hot": 0.35, **dict.fromkeys(small, 0.875)})
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [("x", "en", 900), ("x", None, 300), (None, "en", 310), (None, None, 100), ("y", "en", 0)],
+        [("hot", "en", 200), *((f"small{i}", "de", 1) for i in range(400))],
+        [("x", "en", 0)],
+    ],
+    ids=["nulls", "contradictory", "no tokens"],
+)
+def test_raking_as_tables_gives_the_same_probabilities(spark, rows):
+    totals = totals_of(frame(spark, "source, lang, n_tokens bigint", rows), ["source", "lang"])
+    mixture = fit_mixture(totals, flattened_targets(totals), fraction=0.5)
+    expected = {row[:2]: row[-1] for row in totals.select("*", mixture.probability()).collect()}
+    wanted = flattened_shares(totals)
+    for local_cells in (0, len(rows)):
+        found = fit_probabilities(totals, wanted, fraction=0.5, local_cells=local_cells)
+        assert {row[:2]: row.probability for row in found.collect()} == pytest.approx(expected)
+
+
 def test_topics_go_by_distinct_keywords(spark):
     expected = {
         "": "general",
