@@ -6,6 +6,8 @@ that. Items are partitioned by their number of shingles, and for each partition
 cut into overlapping windows twice that long. Containment then implies a Jaccard similarity with
 some window that does not depend on the document's length, and that bound gives the number of
 hash functions that the partition needs. The corpus is only scanned, never shuffled.
+
+An item with fewer words than a shingle is sought whole, among all runs of that many words.
 """
 
 from __future__ import annotations
@@ -31,6 +33,12 @@ from rolemirror.operators.rows import union_all
 _LEAKS = "doc_id long, digest string, containment double"
 # About what an item adds to the MinHash tables, however short it is.
 _ITEM_BYTES = 512
+# A character of a script that puts no spaces between its words.
+_UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+    r"\p{Tibetan}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}"
+    r"\p{Buginese}\p{Batak}]"
+)
 
 
 @dataclass(frozen=True)
@@ -38,7 +46,8 @@ class ContainmentSearch:
     """What counts as a leak, and how the search may use memory.
 
     Attributes:
-        width: The words in a shingle. Case and punctuation are ignored.
+        width: The words in a shingle. Case and punctuation are ignored. In a script without
+            spaces, such as Chinese or Thai, each character is a word.
         threshold: The least share of an item's different shingles that a document must hold.
         miss_rate: The greatest chance of missing a passage that just reaches the threshold.
         block_bytes: The size of the items that are indexed and sent to the tasks at once. A larger
@@ -61,8 +70,9 @@ def find_leaks(
     """List every ``doc_id`` and ``item_id`` whose exact ``containment`` reaches the threshold.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. An item with fewer words than a shingle
-    is too unspecific to be sought. Null and empty texts match nothing. Null ids are reported as
-    null, and a pair is listed once for each pair of rows, so repeated rows repeat it.
+    must be there whole, with its words in a row; one without letters or digits is sought by its
+    signs. Null and blank texts match nothing. Null ids are reported as null, and a pair is listed
+    once for each pair of rows, so repeated rows repeat it.
     """
     texts = id_and_text(docs)
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))
@@ -98,6 +108,26 @@ def _bare(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN]+", "")
 
 
+def _words(texts: pa.Array) -> Runs:
+    return hashed_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "), _bare)
+
+
+def _signs(texts: pa.Array) -> Runs:
+    """What stands between blanks, as it is written."""
+    return hashed_words(texts, lambda pieces: pieces)
+
+
+def _equal_pairs(
+    hashes: np.ndarray, text_of: np.ndarray, sought: np.ndarray, items: np.ndarray
+) -> Iterator[tuple[int, int]]:
+    """The text and the item wherever one of ``hashes`` equals one of the sorted ``sought``."""
+    first = np.searchsorted(sought, hashes)
+    hits = np.flatnonzero(sought.take(first, mode="clip") == hashes)
+    counts = np.searchsorted(sought, hashes[hits], side="right") - first[hits]
+    found = items[ranges(first[hits], counts)]
+    return zip(np.repeat(text_of[hits], counts).tolist(), found.tolist())
+
+
 def _high_bits(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(32)).astype(np.uint32)
 
@@ -138,19 +168,39 @@ class _SizePartition:
         for number, (minima, items) in enumerate(self.tables):
             strides = np.minimum.reduceat(_permuted(hashes, number), starts)
             windows = np.minimum(strides, strides[neighbour])
-            first = np.searchsorted(minima, windows)
-            hits = np.flatnonzero(minima.take(first, mode="clip") == windows)
-            counts = np.searchsorted(minima, windows[hits], side="right") - first[hits]
-            found = items[ranges(first[hits], counts)]
-            pairs.update(zip(np.repeat(text_of[hits], counts).tolist(), found.tolist()))
+            pairs.update(_equal_pairs(windows, text_of, minima, items))
+        return pairs
+
+
+class _WholeItems:
+    """The items that ``is_sought`` marks, each as one hash of all its words, by their number."""
+
+    def __init__(self, words: Runs, is_sought: np.ndarray) -> None:
+        self.tables = {}
+        for width in np.unique(words.lengths[is_sought & (words.lengths > 0)]).tolist():
+            items = np.flatnonzero(is_sought & (words.lengths == width))
+            lengths = words.lengths[items]
+            runs = Runs(words.values[ranges(words.starts[items], lengths)], lengths)
+            hashes = hashed_shingles(runs, width).values
+            order = np.argsort(hashes)
+            self.tables[width] = hashes[order], items[order]
+
+    def matches(self, words: Runs) -> set[tuple[int, int]]:
+        """The pairs of text and item where the text has all the item's words in a row."""
+        pairs = set()
+        for width, (hashes, items) in self.tables.items():
+            runs = hashed_shingles(words, width)
+            text_of = np.repeat(np.arange(len(runs.lengths)), runs.lengths)
+            pairs.update(_equal_pairs(runs.values, text_of, hashes, items))
         return pairs
 
 
 class _ItemIndex:
-    """One block of items: their shingle sets, and their MinHash tables by size."""
+    """One block of items: their shingle sets, their MinHash tables by size, and short ones."""
 
     def __init__(self, block: pa.Table, search: ContainmentSearch) -> None:
-        words = hashed_words(block["text"].combine_chunks(), _bare)
+        texts = block["text"].combine_chunks()
+        words = _words(texts)
         self.search = search
         self.digests = block["digest"].to_pylist()
         self.sets = [sorted_set(run) for run in hashed_shingles(words, search.width).split()]
@@ -159,10 +209,13 @@ class _ItemIndex:
             limit = 1 << (len(self.sets[item]) - 1).bit_length()
             by_size.setdefault(limit, {})[item] = self.sets[item]
         self.partitions = [_SizePartition(limit, sets, search) for limit, sets in by_size.items()]
+        self.short = _WholeItems(words, words.lengths < search.width)
+        self.wordless = _WholeItems(_signs(texts), words.lengths == 0)
 
     def leaks_in(self, batch: pa.RecordBatch) -> Iterator[tuple]:
-        """Verify each candidate against all shingles of its document."""
-        shingles = hashed_shingles(hashed_words(batch["text"], _bare), self.search.width)
+        """Verify each candidate against all shingles of its document, and seek the short items."""
+        words = _words(batch["text"])
+        shingles = hashed_shingles(words, self.search.width)
         suspects: dict[int, list[int]] = {}
         for partition in self.partitions:
             for text, item in partition.candidates(shingles):
@@ -175,3 +228,8 @@ class _ItemIndex:
                 containment = len(present.intersection(sought)) / len(sought)
                 if containment >= self.search.threshold:
                     yield doc_ids[text], self.digests[item], containment
+        whole = self.short.matches(words)
+        if self.wordless.tables:
+            whole |= self.wordless.matches(_signs(batch["text"]))
+        for text, item in whole:
+            yield doc_ids[text], self.digests[item], 1.0

@@ -13,15 +13,19 @@ BENCHMARK = "item_id bigint, text"
 
 
 def leaks(docs: list[tuple], items: list[tuple]) -> list[tuple]:
-    def shingles(text: str | None) -> set[tuple]:
+    def bare_words(text: str | None) -> list[str]:
         bare = ("".join(filter(str.isalnum, word.lower())) for word in words_of(text))
-        words = [word for word in bare if word]
-        return set(zip(*(words[i:] for i in range(5))))
+        return [word for word in bare if word]
 
-    sought = [(item_id, shingles(text)) for item_id, text in items]
+    def shingles(words: list[str], *widths: int) -> set[tuple]:
+        return {run for width in widths for run in zip(*(words[i:] for i in range(width)))}
+
+    split = [(item_id, bare_words(text)) for item_id, text in items]
+    widths = {min(len(words), 5) for _, words in split}
+    sought = [(item_id, shingles(words, min(len(words), 5))) for item_id, words in split]
     return [
         (doc_id, item_id, len(item & held) / len(item))
-        for doc_id, held in ((doc_id, shingles(text)) for doc_id, text in docs)
+        for doc_id, held in ((doc_id, shingles(bare_words(text), *widths)) for doc_id, text in docs)
         for item_id, item in sought
         if item and len(item & held) >= 0.75 * len(item)
     ]
@@ -46,6 +50,37 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, rng, bloc
     assert bag(found) == bag(expected)
 
 
+def test_short_items_are_sought_whole(spark):
+    # The questions and documents are made up for the test.
+    items = ["Who built Ormel Bridge?", "who built ormel bridge", "Ormel", "∅ ⊆ ∅", " ", None]
+    bodies = [
+        "Who built Ormel Bridge?",
+        "Asked twice: WHO built\nOrmel bridge, who built Ormel Bridge",
+        "Who built the Ormel Bridge?",
+        "Ormels is not it, nor is ∅ ⊇ ∅. Who built",
+        "Ormel Bridge",
+        "show that ∅ ⊆ ∅ holds",
+        " ",
+        None,
+    ]
+    docs = documents(spark, enumerate(bodies))
+    benchmark = frame(spark, BENCHMARK, enumerate(items))
+    pairs = [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (1, 2), (2, 2), (4, 2), (5, 3)]
+    assert bag(find_leaks(docs, benchmark)) == bag((*pair, 1.0) for pair in pairs)
+    assert bag(drop_contaminated(docs, benchmark), "doc_id") == bag(zip([3, 6, 7]))
+
+
+def test_items_are_found_within_text_without_spaces(spark):
+    # The texts are made up for the test; the long item is 54 arbitrary characters.
+    item = "".join(chr(0x4E00 + 7 * i) for i in range(54))
+    items = [item, "桥有多长？", "ใครสร้างสะพานนี้"]
+    bodies = [f"前文{item}后文", f"{item[:20]}错{item[21:]}", item[:27], "请问这座桥有多长呢"]
+    bodies += ["ถามว่าใครสร้างสะพานนี้ครับ", "桥有多高"]
+    benchmark = frame(spark, BENCHMARK, enumerate(items))
+    found = find_leaks(documents(spark, enumerate(bodies)), benchmark)
+    assert bag(found) == bag([(0, 0, 1.0), (1, 0, 0.9), (3, 1, 1.0), (4, 2, 1.0)])
+
+
 def test_only_contaminated_documents_are_dropped(spark, rng):
     item = prose(rng, 40)
     half = " ".join(item.split()[:20])
