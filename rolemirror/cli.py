@@ -1,4 +1,4 @@
-"""The command line: run the weekly sync, the weekly audit or any query."""
+"""The command line: verify a week's extracts, run the sync, the audit or any query."""
 
 from __future__ import annotations
 
@@ -8,12 +8,14 @@ import json
 import logging
 import sys
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 from rolemirror.config import DEFAULTS, SyncConfig
 from rolemirror.jobs.audit import AUDITS, open_audit, run_weekly_audit
 from rolemirror.jobs.inputs import extract_paths, import_week
+from rolemirror.jobs.verification import verify_extracts
 from rolemirror.jobs.weekly import STEPS, run_weekly_sync
 from rolemirror.operators.rows import RegexError
 from rolemirror.queries.catalog import QUERIES
@@ -38,6 +40,19 @@ def _file_name(argument: str) -> tuple[str, str]:
     return extract, file_name
 
 
+def _encoding(argument: str) -> tuple[str, str]:
+    extract, _, encoding = argument.partition("=")
+    if extract not in EXTRACTS or not encoding:
+        raise argparse.ArgumentTypeError(f"expected EXTRACT=NAME with one of {', '.join(EXTRACTS)}")
+    return extract, encoding
+
+
+def _settings(arguments: argparse.Namespace) -> SyncConfig:
+    """The settings of ``--config``, with the encodings of the command line over its own."""
+    encodings = {**arguments.config.encodings, **dict(arguments.encoding)}
+    return replace(arguments.config, encodings=encodings)
+
+
 def _parser() -> argparse.ArgumentParser:
     week = argparse.ArgumentParser(add_help=False)
     week.add_argument("week_dir", help="the folder with the week's CSV extracts")
@@ -52,10 +67,22 @@ def _parser() -> argparse.ArgumentParser:
         metavar="EXTRACT=PATH",
         help="where an extract lies within the week's folder",
     )
+    reading.add_argument(
+        "--encoding",
+        type=_encoding,
+        action="append",
+        default=[],
+        metavar="EXTRACT=NAME",
+        help="the encoding of an extract that is not UTF-8, such as ISO-8859-1",
+    )
 
     parser = argparse.ArgumentParser(prog="rolemirror", description=__doc__)
     add_command = parser.add_subparsers(required=True).add_parser
 
+    verify = add_command("verify", parents=[week, reading], help="list all unreadable records")
+    verify.add_argument("output_dir", help="the folder for the list")
+    verify.set_defaults(command=_verify)
+
     sync = add_command("sync", parents=[week, reading], help="run or finish the weekly sync")
     sync.add_argument("output_dir", help="the folder for tables and reports")
     sync.add_argument("--stop-after", choices=STEPS, default=STEPS[-1], help="the last step")
@@ -89,13 +116,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _verify(arguments: argparse.Namespace) -> None:
+    counts = verify_extracts(
+        build_session(),
+        arguments.week_dir,
+        arguments.directory_file,
+        arguments.output_dir,
+        _settings(arguments),
+        file_names=dict(arguments.file),
+    )
+    print(json.dumps(counts, indent=2))
+
+
 def _sync(arguments: argparse.Namespace) -> None:
     checks = run_weekly_sync(
         build_session(),
         arguments.week_dir,
         arguments.directory_file,
         arguments.output_dir,
-        arguments.config,
+        _settings(arguments),
         file_names=dict(arguments.file),
         stop_after=arguments.stop_after,
         single_part=arguments.single_part,
@@ -111,7 +150,7 @@ def _audit(arguments: argparse.Namespace) -> None:
         arguments.directory_file,
         arguments.expression,
         arguments.output_dir,
-        arguments.config,
+        _settings(arguments),
         reports=arguments.report or AUDITS,
         file_names=dict(arguments.file),
     )
@@ -142,14 +181,15 @@ def _query(arguments: argparse.Namespace) -> None:
     options = dict(_option(argument, defaults) for argument in arguments.set)
     if "output_dir" in defaults:
         options.setdefault("output_dir", arguments.output_dir)
-    if not arguments.directory_file and (arguments.file or arguments.config is not DEFAULTS):
-        raise argparse.ArgumentTypeError("--config and --file go with --directory-file")
+    is_about_extracts = arguments.file or arguments.encoding or arguments.config is not DEFAULTS
+    if is_about_extracts and not arguments.directory_file:
+        raise argparse.ArgumentTypeError("--config, --file and --encoding go with --directory-file")
 
     spark, data_dir = build_session(), arguments.data_dir
     if arguments.directory_file:
         paths = extract_paths(data_dir, arguments.directory_file, dict(arguments.file))
         data_dir = new_folder(spark, "week")
-        import_week(spark, paths, data_dir, arguments.config)
+        import_week(spark, paths, data_dir, _settings(arguments))
     result = QUERIES[arguments.name](spark, data_dir, **options)
     if arguments.save:
         result.write.parquet(arguments.save)

@@ -54,6 +54,7 @@ class SyncConfig:
         managed_roles_only: Never delete a target assignment of a role that is not managed.
         hold_unresolved: Never delete the holder of a post whose wanted holder has no email.
         pad_short_records: Take the fields that a CSV record lacks for null, instead of stopping.
+        encodings: The encoding of each extract that is not UTF-8, by the extract's name.
     """
 
     roles: tuple[Role, ...] = (CONTROLLER, CFO)
@@ -68,6 +69,7 @@ class SyncConfig:
     managed_roles_only: bool = False
     hold_unresolved: bool = False
     pad_short_records: bool = False
+    encodings: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> SyncConfig:

@@ -36,6 +36,11 @@ def ends_in_quotes(line: Column, separator: str) -> Column:
     return ~line.rlike(rf"\A{field}(?:{re.escape(separator)}{field})*+\z")
 
 
+def closes_within_field(line: Column, separator: str) -> Column:
+    """Whether a line that starts inside a quoted value has text after the quote that closes it."""
+    return line.rlike(rf'\A(?:[^"]++|"")*+"(?!{re.escape(separator)}|\r?\z)')
+
+
 def split_fields(record: Column, separator: str) -> Column:
     """The fields of a record, still in their quotes."""
     closed_field = f"({_field(separator)}){re.escape(separator)}"

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rolemirror.config import DEFAULTS, SyncConfig
-from rolemirror.jobs.inputs import extract_paths, open_extracts, parse_extracts
+from rolemirror.jobs.inputs import extract_paths, open_extracts, read_extracts
 from rolemirror.operators.rows import check_regex, search_text_columns
 from rolemirror.plans import directory, extract_audits, hierarchy, identity, roster, sync_audits
 from rolemirror.plans.access import AccessDiff
@@ -94,9 +94,10 @@ def run_weekly_audit(
     if unknown := set(reports) - set(AUDITS):
         raise ValueError(f"there is no report {', '.join(sorted(unknown))}")
     check_regex(spark, expression)
-    files = open_extracts(spark, extract_paths(week_dir, directory_file, file_names), FULL_EXTRACTS)
+    paths = extract_paths(week_dir, directory_file, file_names)
+    files = open_extracts(spark, paths, config, FULL_EXTRACTS)
     with temporary_workspace(spark):
-        week = _Week(parse_extracts(spark, files, config), config, expression)
+        week = _Week(read_extracts(spark, files, config), config, expression)
         findings = {name: AUDITS[name](week) for name in reports}
         folder = open_audit(spark, output_dir)
         run_together(spark, lambda name: folder.write(name, findings[name]), findings)

@@ -11,7 +11,13 @@ from rolemirror.config import SyncConfig
 from rolemirror.runtime import filesystem
 from rolemirror.runtime.session import run_together
 from rolemirror.sources.dataset import CONFIG_FILE
-from rolemirror.sources.extracts import Extract, open_extract
+from rolemirror.sources.extracts import (
+    Extract,
+    ExtractError,
+    ParsedExtract,
+    open_extract,
+    require_readable,
+)
 from rolemirror.sources.layouts import EXTRACTS, FULL_EXTRACTS, Layout
 
 
@@ -25,28 +31,47 @@ def extract_paths(
 
 
 def open_extracts(
-    spark: SparkSession, paths: Mapping[str, str], layouts: Mapping[str, Layout] = EXTRACTS
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    config: SyncConfig,
+    layouts: Mapping[str, Layout] = EXTRACTS,
 ) -> dict[str, Extract]:
-    """Check that every extract is there and has its columns."""
-    return {name: open_extract(spark, paths[name], layout) for name, layout in layouts.items()}
+    """Check that every extract is there and, in its declared encoding, has its columns."""
+    if unknown := set(config.encodings) - set(layouts):
+        raise ExtractError(f"an encoding is declared for {', '.join(sorted(unknown))}: no extract")
+
+    def open_one(name: str) -> Extract:
+        return open_extract(spark, paths[name], layouts[name], config.encodings.get(name, "UTF-8"))
+
+    return run_together(spark, open_one, layouts)
 
 
 def parse_extracts(
     spark: SparkSession, extracts: Mapping[str, Extract], config: SyncConfig
-) -> dict[str, DataFrame]:
-    """Read the extracts side by side, each into a stored table."""
+) -> dict[str, ParsedExtract]:
+    """Parse the extracts side by side, each into a stored table, whatever their faults."""
+    pad = config.pad_short_records
+    return run_together(spark, lambda name: extracts[name].parse(pad), extracts)
 
-    def parse(name: str) -> DataFrame:
-        return extracts[name].read(config.pad_short_records).drop("was_short")
 
-    return run_together(spark, parse, extracts)
+def read_extracts(
+    spark: SparkSession, extracts: Mapping[str, Extract], config: SyncConfig
+) -> dict[str, DataFrame]:
+    """The rows of each extract.
+
+    Raises:
+        ExtractError: Unless every record of every extract is readable.
+    """
+    parsed = parse_extracts(spark, extracts, config)
+    require_readable(parsed.values())
+    return {name: extract.rows().drop("was_short") for name, extract in parsed.items()}
 
 
 def import_week(
     spark: SparkSession, paths: Mapping[str, str], folder: str, config: SyncConfig
 ) -> None:
     """Make a new dataset of a week's extracts and settings, for the queries to run on."""
-    tables = parse_extracts(spark, open_extracts(spark, paths, FULL_EXTRACTS), config)
+    tables = read_extracts(spark, open_extracts(spark, paths, config, FULL_EXTRACTS), config)
     for name, rows in tables.items():
         rows.write.parquet(posixpath.join(folder, f"{name}.parquet"))
     filesystem.write_text(spark, posixpath.join(folder, CONFIG_FILE), config.to_json())

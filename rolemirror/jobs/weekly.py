@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rolemirror.config import DEFAULTS, SyncConfig
 from rolemirror.jobs import reports
-from rolemirror.jobs.inputs import extract_paths, open_extracts, parse_extracts
+from rolemirror.jobs.inputs import extract_paths, open_extracts, read_extracts
 from rolemirror.jobs.tables import TABLE_SCHEMAS, check_tables, open_tables, source_tables
 from rolemirror.operators.keyed import update_columns
 from rolemirror.operators.rows import row_counts
@@ -65,7 +65,7 @@ def run_weekly_sync(
         week_dir: The folder with the week's five extracts, each a file or a folder of parts.
         directory_file: The staff directory.
         output_dir: Receives ``tables`` and ``reports``.
-        config: The settings of the sync.
+        config: The settings of the sync, among them each extract's encoding.
         file_names: The paths within ``week_dir`` of any extracts not called ``<extract>.csv``.
         stop_after: The last of ``STEPS`` to take. Stopping after ``search_names`` leaves time to
             look through the candidates before they are applied.
@@ -104,7 +104,7 @@ class _WeeklyRun:
     ) -> None:
         self._spark = spark
         self._config = config
-        self._files = open_extracts(spark, paths)
+        self._files = open_extracts(spark, paths, config)
         self._store = open_tables(spark, output_dir)
         self._reports = reports.open_reports(spark, output_dir, single_part)
         self._extracts: Tables = {}
@@ -123,7 +123,7 @@ class _WeeklyRun:
         steps = STEPS[self._resume() : STEPS.index(stop_after) + 1]
         if steps:
             needed = {name: self._files[name] for step in steps for name in _STEP_INPUTS[step]}
-            self._extracts = parse_extracts(self._spark, needed, self._config)
+            self._extracts = read_extracts(self._spark, needed, self._config)
             self._write_status(finished=False)
         for step in steps:
             self._store.commit(

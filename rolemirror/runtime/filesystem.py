@@ -90,20 +90,20 @@ class _Reader(io.RawIOBase):
 
 
 @contextmanager
-def open_text(spark: SparkSession, path: str) -> Iterator[io.TextIOWrapper]:
-    """A UTF-8 file, fetched only as far as it is read, with its line ends as they are."""
+def open_bytes(spark: SparkSession, path: str) -> Iterator[io.BufferedReader]:
+    """A file, fetched only as far as it is read."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        yield io.TextIOWrapper(io.BufferedReader(_Reader(stream)), "utf-8-sig", "replace", "")
+        yield io.BufferedReader(_Reader(stream))
     finally:
         stream.close()
 
 
 def read_text(spark: SparkSession, file: Entry) -> str:
     """The whole of a small UTF-8 file."""
-    with open_text(spark, file.path) as text:
-        return text.read()
+    with open_bytes(spark, file.path) as stream:
+        return stream.read().decode("utf-8-sig")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

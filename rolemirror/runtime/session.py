@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from functools import partial
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +32,11 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+_split_lock = Lock()
+_split_holders: Counter[SparkSession] = Counter()
+_split_settings: defaultdict[SparkSession, ExitStack] = defaultdict(ExitStack)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -55,6 +62,28 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Have all scans of a file in a block cut it alike. Blocks may overlap, in any threads.
+
+    Unless the session says otherwise, Spark sizes splits by the cores that it has at the moment.
+    """
+    with _split_lock:
+        if not _split_holders[spark]:
+            cores = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+            wanted = spark.conf.get(_MIN_SPLITS, None) or cores
+            held = {_MIN_SPLITS: wanted or str(spark.sparkContext.defaultParallelism)}
+            _split_settings[spark].enter_context(session_settings(spark, held))
+        _split_holders[spark] += 1
+    try:
+        yield
+    finally:
+        with _split_lock:
+            _split_holders[spark] -= 1
+            if not _split_holders[spark]:
+                _split_settings.pop(spark).close()
+
+
 def run_all(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Take independent actions at once, so that one job's tail doesn't idle the cluster."""
     with ThreadPoolExecutor() as pool:

@@ -1,16 +1,16 @@
-"""Cutting CSV files of any size into numbered records, in many tasks and without a shuffle.
+"""Finding the record that each line of a CSV file belongs to, in many tasks and without a shuffle.
 
 Spark gives a file whose values may hold line breaks to a single task, because a task that starts in
 the middle can't tell whether it is inside quotes. So the files are scanned twice, as plain lines.
 The first scan works out what each split would do in either case. Chaining those summaries tells
-every split how it starts and how many records precede it, and with that the second scan joins the
-lines into records.
+every split how it starts and how many records precede it, and with that the second scan numbers its
+lines. The text stays in the JVM; Python follows the quotes by three flags a line.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -18,91 +18,116 @@ from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rolemirror.functions.csv_text import ends_in_quotes
+from rolemirror.functions.csv_text import closes_within_field, ends_in_quotes
 from rolemirror.runtime.filesystem import Entry, literal
+from rolemirror.sources.encodings import Encoding
 
 # Tasks carry this module's code with them, so it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SUMMARIES = (
-    "split long, file_name string, offset long, ends_inside array<boolean>, records array<long>"
-)
-_RECORDS = "part long, record_no long, line_no long, piece long, record string"
-
+OPEN_QUOTE = "a quote is not closed"
+STRAY_QUOTE = "text follows the closing quote of a value that spans lines"
 
-class ExtractError(ValueError):
-    """An extract is absent or empty, lacks a column, or has a record that can't be read."""
+_FLAGS = ("split", "opens", "stays_open", "is_blank")
+_SUMMARY = (
+    "split long, file_name string, offset long, n_lines long, "
+    "ends_inside array<boolean>, n_records array<long>"
+)
+_PLACE = (
+    "part long, record_no long, line_no long, file_line long, "
+    "starts_inside boolean, ends_inside boolean, is_unclosed boolean"
+)
 
 
 class _Start(NamedTuple):
-    """How a split starts. The numbers are those of the last record that began before it."""
+    """How a split starts. The numbers are those of the last record and line that began before it.
+
+    ``unclosed_record`` is the first number that no finished record of the file has.
+    """
 
     part: int
-    offset: int
     is_inside: bool
     record_no: int
     line_no: int
+    file_line: int
+    unclosed_record: int
 
 
 class RecordScan:
-    """The records of some files, of which each starts with a header. Empty lines are no records.
+    """The lines of some files, of which each starts with a header.
 
-    Attributes:
-        has_pieces: Whether any record runs from one split into the next.
+    Both scans must cut the files alike, so use the object within ``session.steady_splits``.
 
-    Raises:
-        ExtractError: If a file has a quote that is never closed.
+    Attributes:
+        has_long_records: Whether any record may span lines.
     """
 
-    def __init__(self, spark: SparkSession, files: Sequence[Entry], separator: str) -> None:
-        line = F.col("line")
-        self._lines = _lines(spark, files).withColumns(
+    def __init__(
+        self, spark: SparkSession, files: Sequence[Entry], separator: str, encoding: Encoding
+    ) -> None:
+        self._separator, self._encoding = separator, encoding
+        raw, line = F.col("value"), F.col("line")
+        scan = spark.read.text([literal(file.path) for file in files], lineSep="\n").select(
+            "_metadata.file_name",
+            F.col("_metadata.file_block_start").alias("offset"),
+            F.col("_metadata.file_block_length").alias("length"),
+            encoding.is_valid(raw).alias("is_valid"),
+            encoding.decoded(raw).alias("line"),
+        )
+        self._lines = scan.withColumns(
             {
-                "split": F.xxhash64("file_name", "offset"),
+                "split": F.xxhash64("file_name", "offset", "length"),
                 "opens": line.contains('"') & ends_in_quotes(line, separator),
                 "stays_open": ~line.contains('"')
                 | ends_in_quotes(F.concat(F.lit('"'), line), separator),
                 "is_blank": line.isin("", "\r"),
             }
         )
+        flags = self._lines.select("file_name", "offset", *_FLAGS)
         # One row per split, which is no more than Spark itself holds to plan the scan.
-        summaries = self._lines.drop("line").mapInArrow(_summarize, _SUMMARIES).collect()
+        summaries = flags.mapInArrow(_summarize, _SUMMARY).collect()
         self._starts = _chained(summaries, files)
-        self.has_pieces = any(start.is_inside for start in self._starts.values())
+        self.has_long_records = any(
+            split.ends_inside[False] or split.n_records[False] < split.n_lines
+            for split in summaries
+        )
 
-    def records(self) -> DataFrame:
-        """Each ``record`` as written, with the place of its file among the files (``part``).
+    def lines(self) -> DataFrame:
+        """Each decoded ``line`` that is part of a record, and whether it ``is_whole`` by itself.
 
+        ``part`` is the file's place among the files, and ``file_line`` the line's number in it.
         ``record_no`` counts within a file, where the header is 0, and ``line_no`` counts the data
-        records of all files. A record that crosses splits comes as rows numbered by ``piece``,
-        which are to be joined by line feeds; for all others that is null.
+        records of all files. ``fault`` is null unless the line makes its record unreadable.
         """
         context = self._lines.sparkSession.sparkContext
         starts = context.broadcast({split: tuple(start) for split, start in self._starts.items()})
 
-        def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for split, lines in _by_split(batches):
-                yield from _joined(lines, _Start(*starts.value[split]))
-
-        return self._lines.drop("file_name", "offset").mapInArrow(join_lines, _RECORDS)
-
-
-def _lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
-    """Each ``line``, with its ``file_name`` and the ``offset`` of its split."""
-    scan = spark.read.text([literal(file.path) for file in files], lineSep="\n").selectExpr(
-        "_metadata.file_name", "_metadata.file_block_start AS offset", "value AS line"
-    )
-    # Each query would cut the files anew, by the cores there are by then. An RDD keeps its splits.
-    pinned = spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
-    return DataFrame(pinned, spark)
+        def number(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            for split, lines in _by_split(pa.record_batch([*flags], _FLAGS) for flags in batches):
+                yield from _places(lines, _Start(*starts.value[split]))
+
+        # As it depends on the lines before, no filter may be moved ahead of this function.
+        place = F.arrow_udf(number, _PLACE, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+        is_stray = F.col("starts_inside") & closes_within_field(F.col("line"), self._separator)
+        fault = (
+            F.when(F.col("is_unclosed"), OPEN_QUOTE)
+            .when(is_stray, STRAY_QUOTE)
+            .when(~F.col("is_valid"), f"bytes that are not valid {self._encoding.name}")
+        )
+        return (
+            self._lines.select(place(*_FLAGS).alias("place"), "line", "is_valid", "is_blank")
+            .selectExpr("place.*", "*")
+            .where("starts_inside OR NOT is_blank")
+            .withColumns({"is_whole": F.expr("NOT (starts_inside OR ends_inside)"), "fault": fault})
+            .select("part", "record_no", "line_no", "file_line", "is_whole", "fault", "line")
+        )
 
 
-def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
     """A task reads its splits one after the other, and a batch may run across them."""
 
     def cut() -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -135,58 +160,52 @@ def _walk(lines: pa.RecordBatch, is_inside: bool) -> tuple[np.ndarray, np.ndarra
 def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How each split ends and how many records begin in it, if it starts outside and inside."""
     for split, parts in _by_split(batches):
-        ends_inside, records = [False, True], [0, 0]
+        n_lines, ends_inside, n_records = 0, [False, True], [0, 0]
         for lines in parts:
+            n_lines += len(lines)
             for case in (False, True):
                 inside, begins = _walk(lines, ends_inside[case])
                 ends_inside[case] = bool(inside[-1])
-                records[case] += int(begins.sum())
+                n_records[case] += int(begins.sum())
         place = {name: lines[name][0].as_py() for name in ("file_name", "offset")}
-        summary = {"split": split, **place, "ends_inside": ends_inside, "records": records}
-        yield pa.RecordBatch.from_pylist([summary])
+        counts = {"n_lines": n_lines, "ends_inside": ends_inside, "n_records": n_records}
+        yield pa.RecordBatch.from_pylist([{"split": split, **place, **counts}])
 
 
-def _chained(summaries: Sequence[tuple], files: Sequence[Entry]) -> dict[int, _Start]:
-    # Spark reports file names percent-encoded.
+def _chained(summaries: Sequence[Row], files: Sequence[Entry]) -> dict[int, _Start]:
     parts = {file.name: part for part, file in enumerate(files)}
-    in_order = sorted((parts[unquote(name)], *rest, split) for split, name, *rest in summaries)
+
+    def part_of(summary: Row) -> int:
+        # Spark reports file names percent-encoded.
+        return parts[unquote(summary.file_name)]
+
     starts, earlier = {}, 0
-    for part, splits in groupby(in_order, itemgetter(0)):
-        is_inside, record_no = False, -1
-        for _, offset, ends_inside, records, split in splits:
-            starts[split] = _Start(part, offset, is_inside, record_no, earlier + record_no)
-            is_inside, record_no = ends_inside[is_inside], record_no + records[is_inside]
-        if is_inside:
-            raise ExtractError(f"{files[part].path}, record {record_no}: a quote is not closed")
+    for part, splits in groupby(sorted(summaries, key=lambda s: (part_of(s), s.offset)), part_of):
+        own, is_inside, record_no, file_line = {}, False, -1, 0
+        for summary in splits:
+            own[summary.split] = part, is_inside, record_no, earlier + record_no, file_line
+            record_no += summary.n_records[is_inside]
+            is_inside, file_line = summary.ends_inside[is_inside], file_line + summary.n_lines
+        unclosed_record = record_no if is_inside else record_no + 1
+        starts |= {split: _Start(*start, unclosed_record) for split, start in own.items()}
         earlier += max(record_no, 0)
     return starts
 
 
-def _joined(parts: Iterator[pa.RecordBatch], start: _Start) -> Iterator[pa.RecordBatch]:
-    """The records of one split. Lines wait in ``unfinished`` until their record ends."""
-
-    def rows(
-        lines: pa.Array, ends: np.ndarray, begun: np.ndarray, is_piece: np.ndarray
-    ) -> pa.RecordBatch:
-        grouped = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), lines)
-        return pa.record_batch(
-            {
-                "part": np.full(len(ends), start.part),
-                "record_no": begun + start.record_no,
-                "line_no": begun + start.line_no,
-                "piece": pa.array(np.full(len(ends), start.offset), mask=~is_piece),
-                "record": pc.binary_join(grouped, "\n"),
-            }
-        )
-
-    unfinished, is_inside, n_begun = pa.array([], pa.string()), start.is_inside, 0
-    for batch in parts:
-        inside, begins = _walk(batch, is_inside)
-        last_lines, begun = np.flatnonzero(~inside), n_begun + np.cumsum(begins)
-        lines = pa.concat_arrays([unfinished, batch["line"]])
-        ends = len(unfinished) + last_lines + 1
-        records = rows(lines, ends, begun[last_lines], begun[last_lines] == 0)
-        yield records.filter(pc.invert(batch["is_blank"].take(last_lines)))
-        unfinished, is_inside, n_begun = lines[ends.max(initial=0) :], inside[-1], begun[-1]
-    if is_inside:
-        yield rows(unfinished, np.array([len(unfinished)]), np.array([n_begun]), np.array([True]))
+def _places(parts: Iterator[pa.RecordBatch], start: _Start) -> Iterator[pa.StructArray]:
+    """Where each line of one split stands."""
+    is_inside, n_begun, n_lines = start.is_inside, 0, 0
+    for lines in parts:
+        inside, begins = _walk(lines, is_inside)
+        begun = n_begun + np.cumsum(begins)
+        place = {
+            "part": np.full(len(lines), start.part),
+            "record_no": begun + start.record_no,
+            "line_no": begun + start.line_no,
+            "file_line": np.arange(len(lines)) + (start.file_line + n_lines + 1),
+            "starts_inside": np.append(is_inside, inside[:-1]),
+            "ends_inside": inside,
+            "is_unclosed": begun + start.record_no == start.unclosed_record,
+        }
+        yield pa.record_batch(place).to_struct_array()
+        is_inside, n_begun, n_lines = inside[-1], begun[-1], n_lines + len(lines)

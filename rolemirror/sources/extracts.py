@@ -2,25 +2,86 @@
 
 LF or CRLF ends a record, in any mix. A quote opens a quoted value only at the start of a field, and
 is an ordinary character anywhere else. Empty lines and a byte-order mark are skipped.
+
+Nothing is guessed, since one damaged email or one lost record would revoke someone's access. A
+record is *unreadable* if
+
+- it has bytes that are not valid in the extract's encoding,
+- it has a quote that is never closed,
+- text follows the closing quote of a value that spans lines, which is how two stray quotes look
+  that have swallowed the records between them,
+- or it has another number of fields than the header.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemirror.functions.csv_text import field_value, split_fields
+from rolemirror.operators.joins import anti_join
+from rolemirror.operators.rows import keep_first, union_all
 from rolemirror.runtime import filesystem
+from rolemirror.runtime.session import steady_splits
 from rolemirror.runtime.workspace import materialize
-from rolemirror.sources.csv_records import ExtractError, RecordScan
+from rolemirror.sources.csv_records import RecordScan
+from rolemirror.sources.encodings import Encoding
 from rolemirror.sources.layouts import Layout
 
-_PLACE = ("part", "record_no", "line_no")
+_RECORD = ("part", "record_no", "line_no")
+_FAULTS_NAMED = 5
+
+
+class ExtractError(ValueError):
+    """An extract is absent or empty, lacks a column, or has a record that can't be read."""
+
+
+@dataclass(frozen=True)
+class ParsedExtract:
+    """Every record of an extract, readable or not, in a stored table."""
+
+    files: Sequence[filesystem.Entry]
+    stored: DataFrame
+    columns: Sequence[str]
+
+    def records(self) -> DataFrame:
+        """Each data record's ``line_no``, values and ``fault``. With a fault, values are null."""
+        return self.stored.where("record_no > 0").selectExpr("line_no", *self.columns, "fault")
+
+    def rows(self) -> DataFrame:
+        """The ``line_no`` and the values of each readable data record."""
+        readable = self.stored.where("record_no > 0 AND fault IS NULL")
+        return readable.selectExpr("line_no", *self.columns)
+
+    def faults(self) -> DataFrame:
+        """Each unreadable record's ``file``, ``record_no`` there, ``line`` and ``fault``.
+
+        Data records count from 1, and a header is record 0. ``line`` is where an editor shows the
+        record's first fault.
+        """
+        paths = F.from_json(F.lit(json.dumps([file.path for file in self.files])), "array<string>")
+        file, line = F.get(paths, F.expr("int(part)")), F.col("file_line")
+        faulty = self.stored.where("fault IS NOT NULL")
+        return faulty.select(file.alias("file"), "record_no", line.alias("line"), "fault")
+
+
+def require_readable(extracts: Iterable[ParsedExtract]) -> None:
+    """Raise ``ExtractError`` if any record is unreadable; it names the first and counts all."""
+    faults = union_all(extract.faults() for extract in extracts)
+    if first := faults.orderBy("file", "record_no").take(_FAULTS_NAMED):
+        named = [
+            f"{file}, {f'record {record_no}' if record_no else 'header'}: {fault} (line {line})"
+            for file, record_no, line, fault in first
+        ]
+        if others := faults.count() - len(first):
+            named.append(f"and {others} more unreadable records")
+        raise ExtractError("\n".join(named))
 
 
 @dataclass(frozen=True)
@@ -31,6 +92,7 @@ class Extract:
     layout: Layout
     files: Sequence[filesystem.Entry]
     header: Sequence[str]
+    encoding: Encoding
 
     def read(self, pad_short_records: bool = False) -> DataFrame:
         """Parse the extract into a stored table of ``line_no`` and the layout's columns.
@@ -40,63 +102,91 @@ class Extract:
         a further column ``was_short`` says where that happened.
 
         Raises:
-            ExtractError: For a quote that is never closed, a part with another header, or a record
-                with the wrong number of fields, since a guess could revoke access.
+            ExtractError: For an unreadable record, or a part with another header.
         """
-        scan = RecordScan(self.spark, self.files, self.layout.separator)
-        rows = self._parsed(scan.records(), pad_short_records)
-        if scan.has_pieces:
-            in_order = F.sort_array(F.collect_list(F.struct("piece", "record")))["record"]
-            crossing = rows.where("piece IS NOT NULL").groupBy(*_PLACE)
-            whole = crossing.agg(F.array_join(in_order, "\n").alias("record"))
-            whole = whole.withColumn("piece", F.lit(None).cast("long"))
-            rows = rows.unionByName(self._parsed(whole, pad_short_records))
+        parsed = self.parse(pad_short_records)
+        require_readable([parsed])
+        return parsed.rows()
+
+    def parse(self, pad_short_records: bool = False) -> ParsedExtract:
+        """Like ``read``, but mark the unreadable records instead of stopping at them."""
+        with steady_splits(self.spark):
+            scan = RecordScan(self.spark, self.files, self.layout.separator, self.encoding)
+            lines = self._parsed(scan.lines(), pad_short_records)
+        records = lines.where("is_whole")
+        if scan.has_long_records:
+            joined = _joined(lines.where("NOT is_whole"))
+            records = records.union(self._parsed(joined, pad_short_records))
         positions = self.layout.positions(self.header)
         columns = [f"field_{position} AS `{name}`" for name, position in positions.items()]
         flags = [f"size < {len(self.header)} AS was_short"] if pad_short_records else []
-        return rows.where("piece IS NULL AND record_no > 0").selectExpr("line_no", *columns, *flags)
+        return ParsedExtract(self.files, records, [*columns, *flags])
 
-    def _parsed(self, records: DataFrame, pad_short_records: bool) -> DataFrame:
-        """Store the fields of whole records, and the text of those that are only a piece."""
-        record = F.expr(r"if(endswith(record, '\r'), left(record, length(record) - 1), record)")
+    def _parsed(self, lines: DataFrame, pad_short_records: bool) -> DataFrame:
+        """Store the fields of the lines that are a whole record, and the text of the others."""
+        bare = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
         fields = F.transform(split_fields(F.col("bare"), self.layout.separator), field_value)
-        split = records.withColumn("bare", record).withColumn("fields", fields)
+        judged = (
+            lines.withColumn("bare", bare)
+            .withColumn("fields", fields)
+            .withColumn("fault", F.coalesce("fault", self._misfit(pad_short_records)))
+        )
         positions = sorted(set(self.layout.positions(self.header).values()))
-        rows = split.withColumn("is_faulty", self._is_faulty(pad_short_records)).selectExpr(
-            *(*_PLACE, "piece", "is_faulty", "size(fields) AS size"),
-            "if(piece IS NULL, NULL, record) AS record",
-            *(f"get(fields, {position}) AS field_{position}" for position in positions),
+        rows = judged.selectExpr(
+            *(*_RECORD, "file_line", "is_whole", "fault", "size(fields) AS size"),
+            "if(is_whole, NULL, line) AS line",
+            *(f"if(fault IS NULL, get(fields, {n}), NULL) AS field_{n}" for n in positions),
         )
-        stored = materialize(rows, "extract")
-        faults = stored.where("is_faulty AND piece IS NULL").select("part", "record_no", "size")
-        for part, record_no, size in faults.orderBy("part", "record_no").take(1):
-            misfit = f"record {record_no}: {size} fields where the header has {len(self.header)}"
-            fault = misfit if record_no else "first record: another header than the first part's"
-            raise ExtractError(f"{self.files[part].path}, {fault}")
-        return stored
-
-    def _is_faulty(self, pad_short_records: bool) -> Column:
-        """Whether a record's ``fields`` don't go with the header."""
+        return materialize(rows, "extract")
+
+    def _misfit(self, pad_short_records: bool) -> Column:
+        """How a whole record's ``fields`` fail to go with the header, or null."""
         names = json.dumps([name or None for name in self.header])
         is_other_header = ~F.col("fields").eqNullSafe(F.from_json(F.lit(names), "array<string>"))
-        misfits = F.expr(f"size(fields) {'>' if pad_short_records else '<>'} {len(self.header)}")
-        return F.when(F.expr("record_no = 0"), is_other_header).otherwise(misfits)
+        is_misfit = f"size(fields) {'>' if pad_short_records else '<>'} {len(self.header)}"
+        counts = f"size(fields) || ' fields where the header has {len(self.header)}'"
+        return F.when(
+            F.expr("is_whole AND record_no = 0"),
+            F.when(is_other_header, "another header than the first part's"),
+        ).when(F.expr(f"is_whole AND {is_misfit}"), F.expr(counts))
 
 
-def open_extract(spark: SparkSession, path: str, layout: Layout) -> Extract:
+def _joined(lines: DataFrame) -> DataFrame:
+    """One row for each record that spans lines. Only these lines are ever shuffled.
+
+    Those of an unreadable record are not gathered, as a stray quote can swallow most of a file.
+    """
+    faults = lines.where("fault IS NOT NULL").select(*_RECORD, "file_line", "fault")
+    in_order = F.sort_array(F.collect_list(F.struct("file_line", "line")))["line"]
+    sound = (
+        anti_join(lines, faults, _RECORD)
+        .groupBy(*_RECORD)
+        .agg(F.min("file_line").alias("file_line"), F.array_join(in_order, "\n").alias("line"))
+    )
+    records = union_all([sound, keep_first(faults, _RECORD, "file_line")])
+    return records.withColumn("is_whole", F.lit(True))
+
+
+def open_extract(
+    spark: SparkSession, path: str, layout: Layout, encoding: str = "UTF-8"
+) -> Extract:
     """Find an extract and check its header, without reading its records.
 
+    ``encoding`` is UTF-8, or any with one byte per character that extends ASCII, such as ISO-8859-1
+    or windows-1252.
+
     Raises:
-        ExtractError: If there is no file, no header, or no place for one of the layout's columns.
+        ExtractError: If there is no such encoding, no file, no readable header, or no place for one
+            of the layout's columns.
     """
+    try:
+        declared = Encoding(encoding)
+    except LookupError as error:
+        raise ExtractError(f"{path}: {error}") from error
     files = [file for file in filesystem.list_entries(spark, path) if file.is_data and file.size]
     if not files:
         raise ExtractError(f"{path} is missing or empty")
-    try:
-        with filesystem.open_text(spark, files[0].path) as lines:
-            header = next(filter(None, csv.reader(lines, delimiter=layout.separator)), [])
-    except csv.Error as error:
-        raise ExtractError(f"{files[0].path} has no readable header: {error}") from error
+    header = _header(spark, files[0].path, layout.separator, declared)
     missing = [
         f"{name} ({layout.columns[name]!r})"
         for name, position in layout.positions(header).items()
@@ -104,4 +194,21 @@ def open_extract(spark: SparkSession, path: str, layout: Layout) -> Extract:
     ]
     if missing:
         raise ExtractError(f"{path} lacks the columns {', '.join(missing)}")
-    return Extract(spark, layout, files, header)
+    return Extract(spark, layout, files, header, declared)
+
+
+def _header(spark: SparkSession, path: str, separator: str, encoding: Encoding) -> list[str]:
+    """The fields of a file's first record. Nothing after it is decoded."""
+    with filesystem.open_bytes(spark, path) as file:
+        if file.peek().startswith(codecs.BOM_UTF8):
+            if not encoding.is_utf8:
+                raise ExtractError(f"{path} is marked as UTF-8, but declared as {encoding.name}")
+            file.read(len(codecs.BOM_UTF8))
+        lines = (line.decode(encoding.name) for line in file)
+        try:
+            return next(filter(None, csv.reader(lines, delimiter=separator)), [])
+        except UnicodeDecodeError as error:
+            fault = f"bytes that are not valid {encoding.name}"
+            raise ExtractError(f"{path}, header: {fault}") from error
+        except csv.Error as error:
+            raise ExtractError(f"{path} has no readable header: {error}") from error
