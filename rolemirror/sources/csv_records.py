@@ -1,211 +1,198 @@
-"""Finding the record that each line of a CSV file belongs to, in many tasks and without a shuffle.
+"""Cutting CSV files of any size into numbered records, in many tasks and within the JVM.
 
 Spark gives a file whose values may hold line breaks to a single task, because a task that starts in
 the middle can't tell whether it is inside quotes. So the files are scanned twice, as plain lines.
-The first scan works out what each split would do in either case. Chaining those summaries tells
-every split how it starts and how many records precede it, and with that the second scan numbers its
-lines. The text stays in the JVM; Python follows the quotes by three flags a line.
+The first scan follows the quotes of each split for either case. Chaining those summaries tells
+every split how it starts and how many records precede it.
+
+The second scan numbers the records. A *plain* split, in which every line is a record, needs only
+arithmetic. Any other passes through a window of its own, so no group is ever larger than a split.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
-from operator import itemgetter
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rolemirror.functions.csv_text import closes_within_field, ends_in_quotes
+from rolemirror.operators.joins import flag_present
+from rolemirror.operators.partitions import place_in_partition
+from rolemirror.operators.rows import union_all
 from rolemirror.runtime.filesystem import Entry, literal
 from rolemirror.sources.encodings import Encoding
 
-# Tasks carry this module's code with them, so it need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+RECORD_KEY = ("part", "record_no", "line_no")
 OPEN_QUOTE = "a quote is not closed"
 STRAY_QUOTE = "text follows the closing quote of a value that spans lines"
 
-_FLAGS = ("split", "opens", "stays_open", "is_blank")
-_SUMMARY = (
-    "split long, file_name string, offset long, n_lines long, "
-    "ends_inside array<boolean>, n_records array<long>"
-)
-_PLACE = (
-    "part long, record_no long, line_no long, file_line long, "
-    "starts_inside boolean, ends_inside boolean, is_unclosed boolean"
-)
-
-
-class _Start(NamedTuple):
-    """How a split starts. The numbers are those of the last record and line that began before it.
-
-    ``unclosed_record`` is the first number that no finished record of the file has.
-    """
-
-    part: int
-    is_inside: bool
-    record_no: int
-    line_no: int
-    file_line: int
-    unclosed_record: int
+_SPLIT = ("file_name", "offset")
 
 
 class RecordScan:
-    """The lines of some files, of which each starts with a header.
+    """The records of some files, of which each starts with a header. Empty lines are no records.
 
     Both scans must cut the files alike, so use the object within ``session.steady_splits``.
 
     Attributes:
-        has_long_records: Whether any record may span lines.
+        has_pieces: Whether any record runs on beyond the end of a split.
     """
 
     def __init__(
         self, spark: SparkSession, files: Sequence[Entry], separator: str, encoding: Encoding
     ) -> None:
         self._separator, self._encoding = separator, encoding
-        raw, line = F.col("value"), F.col("line")
-        scan = spark.read.text([literal(file.path) for file in files], lineSep="\n").select(
+        self._raw = spark.read.text([literal(file.path) for file in files], lineSep="\n").select(
             "_metadata.file_name",
             F.col("_metadata.file_block_start").alias("offset"),
-            F.col("_metadata.file_block_length").alias("length"),
-            encoding.is_valid(raw).alias("is_valid"),
-            encoding.decoded(raw).alias("line"),
+            place_in_partition().alias("place"),
+            "value",
         )
-        self._lines = scan.withColumns(
-            {
-                "split": F.xxhash64("file_name", "offset", "length"),
-                "opens": line.contains('"') & ends_in_quotes(line, separator),
-                "stays_open": ~line.contains('"')
-                | ends_in_quotes(F.concat(F.lit('"'), line), separator),
-                "is_blank": line.isin("", "\r"),
-            }
-        )
-        flags = self._lines.select("file_name", "offset", *_FLAGS)
         # One row per split, which is no more than Spark itself holds to plan the scan.
-        summaries = flags.mapInArrow(_summarize, _SUMMARY).collect()
-        self._starts = _chained(summaries, files)
-        self.has_long_records = any(
-            split.ends_inside[False] or split.n_records[False] < split.n_lines
-            for split in summaries
-        )
+        self._splits = [*_chained(_summaries(self._lines(self._raw)).collect(), files)]
+        self.has_pieces = any(split["runs_on"] for split in self._splits)
 
-    def lines(self) -> DataFrame:
-        """Each decoded ``line`` that is part of a record, and whether it ``is_whole`` by itself.
+    def records(self) -> DataFrame:
+        """The decoded ``text`` of each record, and the first ``fault`` that its lines show, if any.
 
-        ``part`` is the file's place among the files, and ``file_line`` the line's number in it.
-        ``record_no`` counts within a file, where the header is 0, and ``line_no`` counts the data
-        records of all files. ``fault`` is null unless the line makes its record unreadable.
+        ``part`` is the file's place among the files. ``record_no`` counts within a file, where the
+        header is 0, and ``line_no`` counts the data records of all files. ``file_line`` is the line
+        of the fault, or else the record's first. Unless a row ``is_whole``, it is only one split's
+        piece of a record; see ``joined_pieces``.
         """
-        context = self._lines.sparkSession.sparkContext
-        starts = context.broadcast({split: tuple(start) for split, start in self._starts.items()})
-
-        def number(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            for split, lines in _by_split(pa.record_batch([*flags], _FLAGS) for flags in batches):
-                yield from _places(lines, _Start(*starts.value[split]))
-
-        # As it depends on the lines before, no filter may be moved ahead of this function.
-        place = F.arrow_udf(number, _PLACE, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
-        is_stray = F.col("starts_inside") & closes_within_field(F.col("line"), self._separator)
-        fault = (
-            F.when(F.col("is_unclosed"), OPEN_QUOTE)
-            .when(is_stray, STRAY_QUOTE)
-            .when(~F.col("is_valid"), f"bytes that are not valid {self._encoding.name}")
+        ways = {True: self._plain_records, False: self._gathered_records}
+        return union_all(
+            records(self._lines_of(splits))
+            for is_plain, records in ways.items()
+            if (splits := [split for split in self._splits if split["is_plain"] == is_plain])
+        )
+
+    def _lines(self, raw: DataFrame) -> DataFrame:
+        """Add the decoded ``text``, and whether it ends in quotes from outside and from inside."""
+        text = F.col("text")
+        from_inside = F.concat(F.lit('"'), text)
+        return raw.withColumn("text", self._encoding.decoded(F.col("value"))).withColumns(
+            {
+                "opens": text.contains('"') & ends_in_quotes(text, self._separator),
+                "stays_open": ~text.contains('"') | ends_in_quotes(from_inside, self._separator),
+                "is_blank": text.isin("", "\r"),
+            }
         )
-        return (
-            self._lines.select(place(*_FLAGS).alias("place"), "line", "is_valid", "is_blank")
-            .selectExpr("place.*", "*")
-            .where("starts_inside OR NOT is_blank")
-            .withColumns({"is_whole": F.expr("NOT (starts_inside OR ends_inside)"), "fault": fault})
-            .select("part", "record_no", "line_no", "file_line", "is_whole", "fault", "line")
+
+    def _lines_of(self, splits: Sequence[dict]) -> DataFrame:
+        """The lines of some splits, each with what precedes its split."""
+        starts = self._raw.sparkSession.createDataFrame(pa.Table.from_pylist(splits))
+        is_valid = self._encoding.is_valid(F.col("value"))
+        return self._lines(self._raw.join(F.broadcast(starts), [*_SPLIT])).withColumns(
+            {
+                "file_line": F.expr("lines_before + place - first_place + 1"),
+                "fault": F.when(~is_valid, f"bytes that are not valid {self._encoding.name}"),
+            }
         )
 
+    def _plain_records(self, lines: DataFrame) -> DataFrame:
+        numbered = _numbered(lines, F.expr("place - first_place + 1"))
+        return numbered.selectExpr(*RECORD_KEY, "file_line", "fault", "text", "true AS is_whole")
+
+    def _gathered_records(self, lines: DataFrame) -> DataFrame:
+        lines = _with_quote_state(lines, F.col("is_inside"))
+        so_far = Window.partitionBy(*_SPLIT).orderBy("place")
+        n_begun = F.expr("count_if(NOT starts_inside AND NOT is_blank)").over(so_far)
+        is_stray = F.col("starts_inside") & closes_within_field(F.col("text"), self._separator)
+        fault = F.when(F.expr("record_no = unclosed"), OPEN_QUOTE).when(is_stray, STRAY_QUOTE)
+        lines = _numbered(lines, n_begun).where("starts_inside OR NOT is_blank")
+        is_whole = F.expr("NOT (bool_and(starts_inside) OR bool_and(ends_inside))")
+        return _joined(lines.withColumn("fault", F.coalesce(fault, "fault")), _SPLIT, is_whole)
 
-def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """A task reads its splits one after the other, and a batch may run across them."""
 
-    def cut() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            splits = batch["split"].to_numpy()
-            bounds = [0, *(np.flatnonzero(splits[1:] != splits[:-1]) + 1), len(batch)]
-            for start, end in pairwise(bounds):
-                yield int(splits[start]), batch.slice(start, end - start)
+def joined_pieces(pieces: DataFrame) -> DataFrame:
+    """Put together the records that cross splits.
 
-    for split, parts in groupby(cut(), itemgetter(0)):
-        yield split, map(itemgetter(1), parts)
+    The text of a faulty one is not gathered, since a stray quote can swallow most of a file.
+    """
+    marked = flag_present(pieces, pieces.where("fault IS NOT NULL"), RECORD_KEY, "is_faulty")
+    return _joined(marked.withColumn("text", F.expr("if(is_faulty, NULL, text)")), (), F.lit(True))
 
 
-def _walk(lines: pa.RecordBatch, is_inside: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Which lines end inside quotes and which begin a record, given how the first one starts.
+def _joined(lines: DataFrame, within: Sequence[str], is_whole: Column) -> DataFrame:
+    first_fault = "min(if(fault IS NULL, NULL, struct(file_line, fault)))"
+    records = lines.groupBy(*within, *RECORD_KEY).agg(
+        F.expr(f"nvl({first_fault}.file_line, min(file_line)) AS file_line"),
+        F.expr(f"{first_fault}.fault AS fault"),
+        F.expr(r"array_join(sort_array(collect_list(struct(file_line, text))).text, '\n') AS text"),
+        is_whole.alias("is_whole"),
+    )
+    return records.drop(*within)
+
 
-    A line keeps the state, flips it, or sets it whatever it was. So the state after a line is that
-    of the last line which set it, flipped as often as has happened since.
+def _numbered(lines: DataFrame, n_begun: Column) -> DataFrame:
+    """Number each line's record, given how many have begun in its split up to there."""
+    numbered = lines.withColumn("record_no", F.col("records_before") + n_begun - 1)
+    return numbered.withColumn("line_no", F.expr("rows_of_earlier_parts + record_no"))
+
+
+def _with_quote_state(lines: DataFrame, at_start: Column, *cases: str) -> DataFrame:
+    """Add whether each line ``starts_inside`` and ``ends_inside`` quotes.
+
+    A line keeps the state, flips it, or sets it whatever it was. So the state is that of the last
+    line which set it, or else that ``at_start`` of the split, flipped as often as happened since.
     """
-    opens, stays_open, is_blank = (
-        lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays_open", "is_blank")
+    in_order = Window.partitionBy(*_SPLIT, *cases).orderBy("place")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    is_flipped = F.expr("count_if(opens AND NOT stays_open)").over(before) % 2 == 1
+    last_set = F.expr("last(if(opens = stays_open, opens <> is_flipped, NULL), true)").over(before)
+    return (
+        lines.withColumn("is_flipped", is_flipped)
+        .withColumn("starts_inside", F.coalesce(last_set, at_start) != F.col("is_flipped"))
+        .withColumn("ends_inside", F.expr("if(starts_inside, stays_open, opens)"))
     )
-    opens, stays_open = np.append(is_inside, opens), np.append(is_inside, stays_open)
-    last_set = np.maximum.accumulate(np.arange(len(opens)) * (opens == stays_open))
-    flips = np.logical_xor.accumulate(opens & ~stays_open)
-    inside = opens[last_set] ^ flips ^ flips[last_set]
-    return inside[1:], ~inside[:-1] & ~is_blank
-
-
-def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How each split ends and how many records begin in it, if it starts outside and inside."""
-    for split, parts in _by_split(batches):
-        n_lines, ends_inside, n_records = 0, [False, True], [0, 0]
-        for lines in parts:
-            n_lines += len(lines)
-            for case in (False, True):
-                inside, begins = _walk(lines, ends_inside[case])
-                ends_inside[case] = bool(inside[-1])
-                n_records[case] += int(begins.sum())
-        place = {name: lines[name][0].as_py() for name in ("file_name", "offset")}
-        counts = {"n_lines": n_lines, "ends_inside": ends_inside, "n_records": n_records}
-        yield pa.RecordBatch.from_pylist([{"split": split, **place, **counts}])
-
-
-def _chained(summaries: Sequence[Row], files: Sequence[Entry]) -> dict[int, _Start]:
-    parts = {file.name: part for part, file in enumerate(files)}
 
-    def part_of(summary: Row) -> int:
-        # Spark reports file names percent-encoded.
-        return parts[unquote(summary.file_name)]
-
-    starts, earlier = {}, 0
-    for part, splits in groupby(sorted(summaries, key=lambda s: (part_of(s), s.offset)), part_of):
-        own, is_inside, record_no, file_line = {}, False, -1, 0
-        for summary in splits:
-            own[summary.split] = part, is_inside, record_no, earlier + record_no, file_line
-            record_no += summary.n_records[is_inside]
-            is_inside, file_line = summary.ends_inside[is_inside], file_line + summary.n_lines
-        unclosed_record = record_no if is_inside else record_no + 1
-        starts |= {split: _Start(*start, unclosed_record) for split, start in own.items()}
-        earlier += max(record_no, 0)
-    return starts
-
-
-def _places(parts: Iterator[pa.RecordBatch], start: _Start) -> Iterator[pa.StructArray]:
-    """Where each line of one split stands."""
-    is_inside, n_begun, n_lines = start.is_inside, 0, 0
-    for lines in parts:
-        inside, begins = _walk(lines, is_inside)
-        begun = n_begun + np.cumsum(begins)
-        place = {
-            "part": np.full(len(lines), start.part),
-            "record_no": begun + start.record_no,
-            "line_no": begun + start.line_no,
-            "file_line": np.arange(len(lines)) + (start.file_line + n_lines + 1),
-            "starts_inside": np.append(is_inside, inside[:-1]),
-            "ends_inside": inside,
-            "is_unclosed": begun + start.record_no == start.unclosed_record,
-        }
-        yield pa.record_batch(place).to_struct_array()
-        is_inside, n_begun, n_lines = inside[-1], begun[-1], n_lines + len(lines)
+
+def _summaries(lines: DataFrame) -> DataFrame:
+    """Per split, for a start outside and inside quotes: if it ``runs_on``, and its ``n_records``.
+
+    Only the flags of blank lines and of lines with quotes are shuffled. All others change nothing,
+    and collapse into one row.
+    """
+    mark = F.expr("if(opens OR NOT stays_open OR is_blank, place, -1)").alias("place")
+    marks = lines.groupBy(*_SPLIT, mark, "opens", "stays_open", "is_blank").agg(
+        F.expr("min(place) AS low"), F.expr("max(place) AS high")
+    )
+    cases = marks.selectExpr("*", "explode(array(false, true)) AS is_inside")
+    states = _with_quote_state(cases, F.col("is_inside"), "is_inside")
+    # A value's further lines are the place where it closes, less the place where it opens.
+    closings = "(int(starts_inside) - int(ends_inside))"
+    sums = states.groupBy(*_SPLIT, "is_inside").agg(
+        F.expr("min(low) AS first_place"),
+        F.expr("max(high) AS last_place"),
+        F.expr(f"int(is_inside) > sum({closings}) AS runs_on"),
+        F.expr(f"sum({closings} * place) + count_if(is_blank AND NOT starts_inside) AS skipped"),
+    )
+    n_records = "if(runs_on, 0, last_place) - if(is_inside, 0, first_place - 1) - skipped"
+    return sums.selectExpr("*", "last_place - first_place + 1 AS n_lines", f"{n_records} n_records")
+
+
+def _chained(summaries: Sequence[Row], files: Sequence[Entry]) -> Iterator[dict]:
+    """Each split's true summary, with what precedes it and its file's ``unclosed`` record or -1."""
+    parts = {file.name: part for part, file in enumerate(files)}
+    # Spark reports file names percent-encoded.
+    cases = {(parts[unquote(row.file_name)], row.offset, row.is_inside): row for row in summaries}
+    earlier = 0
+    for part, places in groupby(sorted({case[:2] for case in cases}), lambda place: place[0]):
+        splits, is_inside, n_records, n_lines = [], False, 0, 0
+        for _, offset in places:
+            row = cases[part, offset, is_inside]
+            is_plain = row.n_records == row.n_lines and not row.runs_on
+            before = {"records_before": n_records, "lines_before": n_lines}
+            splits.append({**row.asDict(), **before, "part": part, "is_plain": is_plain})
+            is_inside = row.runs_on
+            n_records += row.n_records
+            n_lines += row.n_lines
+        unclosed = n_records - 1 if is_inside else -1
+        for split in splits:
+            yield {**split, "rows_of_earlier_parts": earlier, "unclosed": unclosed}
+        earlier += max(n_records - 1, 0)

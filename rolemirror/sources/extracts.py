@@ -25,16 +25,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemirror.functions.csv_text import field_value, split_fields
-from rolemirror.operators.joins import anti_join
-from rolemirror.operators.rows import keep_first, union_all
+from rolemirror.operators.rows import union_all
 from rolemirror.runtime import filesystem
 from rolemirror.runtime.session import steady_splits
 from rolemirror.runtime.workspace import materialize
-from rolemirror.sources.csv_records import RecordScan
+from rolemirror.sources.csv_records import RECORD_KEY, RecordScan, joined_pieces
 from rolemirror.sources.encodings import Encoding
 from rolemirror.sources.layouts import Layout
 
-_RECORD = ("part", "record_no", "line_no")
 _FAULTS_NAMED = 5
 
 
@@ -112,29 +110,29 @@ class Extract:
         """Like ``read``, but mark the unreadable records instead of stopping at them."""
         with steady_splits(self.spark):
             scan = RecordScan(self.spark, self.files, self.layout.separator, self.encoding)
-            lines = self._parsed(scan.lines(), pad_short_records)
-        records = lines.where("is_whole")
-        if scan.has_long_records:
-            joined = _joined(lines.where("NOT is_whole"))
-            records = records.union(self._parsed(joined, pad_short_records))
+            first = self._parsed(scan.records(), pad_short_records)
+        records = first.where("is_whole")
+        if scan.has_pieces:
+            crossing = joined_pieces(first.where("NOT is_whole"))
+            records = records.union(self._parsed(crossing, pad_short_records))
         positions = self.layout.positions(self.header)
         columns = [f"field_{position} AS `{name}`" for name, position in positions.items()]
         flags = [f"size < {len(self.header)} AS was_short"] if pad_short_records else []
         return ParsedExtract(self.files, records, [*columns, *flags])
 
-    def _parsed(self, lines: DataFrame, pad_short_records: bool) -> DataFrame:
-        """Store the fields of the lines that are a whole record, and the text of the others."""
-        bare = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    def _parsed(self, records: DataFrame, pad_short_records: bool) -> DataFrame:
+        """Store the fields of whole records, and the text of those that are only a piece."""
+        bare = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
         fields = F.transform(split_fields(F.col("bare"), self.layout.separator), field_value)
         judged = (
-            lines.withColumn("bare", bare)
+            records.withColumn("bare", bare)
             .withColumn("fields", fields)
             .withColumn("fault", F.coalesce("fault", self._misfit(pad_short_records)))
         )
         positions = sorted(set(self.layout.positions(self.header).values()))
         rows = judged.selectExpr(
-            *(*_RECORD, "file_line", "is_whole", "fault", "size(fields) AS size"),
-            "if(is_whole, NULL, line) AS line",
+            *(*RECORD_KEY, "file_line", "is_whole", "fault", "size(fields) AS size"),
+            "if(is_whole, NULL, text) AS text",
             *(f"if(fault IS NULL, get(fields, {n}), NULL) AS field_{n}" for n in positions),
         )
         return materialize(rows, "extract")
@@ -151,22 +149,6 @@ class Extract:
         ).when(F.expr(f"is_whole AND {is_misfit}"), F.expr(counts))
 
 
-def _joined(lines: DataFrame) -> DataFrame:
-    """One row for each record that spans lines. Only these lines are ever shuffled.
-
-    Those of an unreadable record are not gathered, as a stray quote can swallow most of a file.
-    """
-    faults = lines.where("fault IS NOT NULL").select(*_RECORD, "file_line", "fault")
-    in_order = F.sort_array(F.collect_list(F.struct("file_line", "line")))["line"]
-    sound = (
-        anti_join(lines, faults, _RECORD)
-        .groupBy(*_RECORD)
-        .agg(F.min("file_line").alias("file_line"), F.array_join(in_order, "\n").alias("line"))
-    )
-    records = union_all([sound, keep_first(faults, _RECORD, "file_line")])
-    return records.withColumn("is_whole", F.lit(True))
-
-
 def open_extract(
     spark: SparkSession, path: str, layout: Layout, encoding: str = "UTF-8"
 ) -> Extract:

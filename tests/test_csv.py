@@ -26,13 +26,12 @@ HEADER = "First,[Se.cond] é"
 
 @pytest.fixture(params=[1, 3, 24], ids="splits={}".format)
 def read(request, spark):
-    """Read an extract in file order, cut into about so many splits, in batches of a few lines."""
+    """Read an extract in file order, cut into about so many splits."""
 
     def records(path, layout=PAIRS, **options):
         settings = {
             "spark.sql.files.minPartitionNum": str(request.param),
             "spark.sql.files.openCostInBytes": "1",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
         }
         with session_settings(spark, settings):
             rows = open_extract(spark, str(path), layout).read(**options)
