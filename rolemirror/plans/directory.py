@@ -26,6 +26,11 @@ def directory_entries(directory: DataFrame) -> DataFrame:
     return _entry_rows(staff_rows(directory)).select("user_id", *DETAILS)
 
 
+def entry_lines(directory: DataFrame) -> DataFrame:
+    """The ``line_no`` of the row that is each user id's entry."""
+    return _entry_rows(staff_rows(directory)).select("user_id", "line_no")
+
+
 def enrich_from_directory(people: DataFrame, directory: DataFrame) -> DataFrame:
     """Add the directory's details to people, null for those it lacks. It adds nobody."""
     return people.join(directory_entries(directory), "user_id", "left")

@@ -72,6 +72,10 @@ class NameSearch:
         Those without a candidate stay as they are. With ``unique_matches_only``, so do those whose
         candidates have several emails.
         """
+        return self.applied_matches().drop("line_no")
+
+    def applied_matches(self) -> DataFrame:
+        """The ``resolved_people``, with the ``line_no`` of the account row that each one took."""
         hits = self._hits
         if self._config.unique_matches_only:
             unambiguous = self._emails().where("candidate_emails = 1").select("needle", "email")
@@ -80,7 +84,7 @@ class NameSearch:
         renamed = {column: f"new_{detail}" for detail, column in _DETAIL_SOURCES.items()}
         details = [f"if(line_no IS NULL, {name}, new_{name}) AS {name}" for name in _DETAIL_SOURCES]
         found = left_lookup(self._people, last.withColumnsRenamed(renamed), ["needle"])
-        return found.selectExpr("user_id", "fullname", *details)
+        return found.selectExpr("user_id", "fullname", *details, "line_no")
 
     def ambiguity(self) -> DataFrame:
         """For each person, how many emails their candidates have, and the email if just one."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rolemirror.plans import directory, extract_audits, provisioning, roster, sync_audits
 from rolemirror.plans.access import AccessDiff
 from rolemirror.plans.identity import Resolution
+from rolemirror.plans.trail import audit_trail
 from rolemirror.queries.common import access_diff, report_folder, resolution
 from rolemirror.runtime.workspace import materialize
 from rolemirror.sources.dataset import Dataset
@@ -127,3 +128,8 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     people = Resolution(data, data.config, reuse_search=True)
     return sync_audits.stage_row_counts(people, AccessDiff.from_resolution(people).materialized())
+
+
+def sync_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every assignment that is kept, added or deleted, with the input records that decide so."""
+    return audit_trail(resolution(spark, data_dir))

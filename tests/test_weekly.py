@@ -15,7 +15,7 @@ from rolemirror.jobs.audit import AUDITS
 from rolemirror.jobs.tables import TABLE_SCHEMAS, import_tables, open_tables
 from rolemirror.jobs.weekly import STEPS, output_row_counts, run_weekly_sync
 from rolemirror.sources.dataset import Dataset
-from rolemirror.sources.extracts import Extract
+from rolemirror.sources.extracts import Extract, ExtractError
 from rolemirror.sources.layouts import EXTRACTS
 from rolemirror.sources.tables import TableStore
 from tests.support import bag, read_parts
@@ -129,6 +129,13 @@ class Week:
             writer.writerow(headers)
             writer.writerows([row.get(columns.get(header)) for header in headers] for row in rows)
 
+    def damage(self, name, sound, damaged):
+        path = self.folder / f"{name}.csv"
+        path.write_bytes(path.read_bytes().replace(sound, damaged))
+
+    def files(self):
+        return {path: path.read_bytes() for path in self.output.rglob("*") if path.is_file()}
+
     def run(self, config=DEFAULTS, **options):
         return run_weekly_sync(self.spark, *self.arguments, config, **options)
 
@@ -210,13 +217,13 @@ def test_a_stopped_run_starts_over_if_one_of_its_reports_is_not_whole(week):
 
 def test_a_resumed_run_parses_only_what_is_still_needed(week, monkeypatch):
     week.run(stop_after="apply_matches")
-    read, parsed = Extract.read, []
+    parse, parsed = Extract.parse, []
 
-    def noting_read(extract, *options):
+    def noting_parse(extract, *options):
         parsed.append(extract.files[0].name)
-        return read(extract, *options)
+        return parse(extract, *options)
 
-    monkeypatch.setattr(Extract, "read", noting_read)
+    monkeypatch.setattr(Extract, "parse", noting_parse)
     week.run()
     week.assert_as_expected()
     assert sorted(parsed) == [f"target_{n}.csv" for n in ("accounts", "assignments", "profiles")]
@@ -232,6 +239,73 @@ def test_a_short_record_stops_a_run_unless_it_may_be_padded(week, capsys):
     assert week.commits() == 1
 
 
+def test_unreadable_records_stop_a_run_before_any_change_until_they_are_mended(week):
+    week.run()
+    before = week.files()
+    week.damage("staff_directory", b"Marsh", "Märsh".encode("latin-1"))
+    week.damage("target_profiles", b"\nada@x.example_SP", b'\n"ada@x.example_SP')
+    week.damage("target_profiles", b"\nben", b'\n"ben')
+    named = r"(?s)directory.csv, record 3: bytes that.*profiles.csv, record 1: text follows"
+    with pytest.raises(ExtractError, match=named):
+        week.run()
+    assert week.files() == before
+
+    week.deliver("target_profiles", INPUTS["target_profiles"])
+    declared = replace(DEFAULTS, encodings={"staff_directory": "ISO-8859-1"})
+    week.run(declared, stop_after="match_directory")
+    assert ("id3", "Märsh") in week.stored("users", "user_id", "lastname")
+
+
+def test_the_command_line_lists_every_unreadable_record(week, capsys):
+    week.damage("target_accounts", b"Open", b"Op\xe9n")
+    for command in (["sync", *week.arguments], ["audit", *week.arguments[:2], "x", week.output]):
+        assert cli.main([*map(str, command)]) == 1
+        assert "target_accounts.csv, record 1: bytes that" in capsys.readouterr().err
+        assert not week.output.exists()
+
+    week.damage("target_assignments", b"Sales,", b"")
+    assert cli.main(["verify", *week.arguments]) == 1
+    assert "and 2 more unreadable records" in capsys.readouterr().err
+    assert [path.name for path in week.output.iterdir()] == ["verification"]
+    report = week.output / "verification" / "unreadable_records"
+    header, records = read_parts(report)
+    assert header == ["extract_name", "file", "record_no", "line", "fault"]
+    assert all(file.endswith(f"/{name}.csv") for name, file, *_ in records)
+    assert sorted((name, int(number)) for name, _, number, *_ in records) == [
+        *(("target_accounts", number) for number in (1, 2, 4, 6, 7)),
+        *(("target_assignments", number) for number in (3, 4)),
+    ]
+
+    week.deliver("target_assignments", INPUTS["target_assignments"])
+    assert cli.main(["verify", *week.arguments, "--encoding", "target_accounts=cp1252"]) == 0
+    assert json.loads(capsys.readouterr().out) == {n: text.count("\n") for n, text in INPUTS.items()}
+    assert read_parts(report) == (header, [])
+
+
+def test_an_encoding_for_an_unknown_extract_is_refused(week):
+    with pytest.raises(ExtractError, match="declared for staff"):
+        week.run(replace(DEFAULTS, encodings={"staff": "ISO-8859-1"}))
+
+
+def test_the_trail_names_the_records_behind_each_decision(spark, week):
+    result = str(week.output)
+    extracts = [str(week.folder), "--directory-file", week.arguments[1]]
+    assert cli.main(["query", "sync_audit_trail", *extracts, "--save", result]) == 0
+    assert bag(spark.read.parquet(result)) == bag(
+        [
+            ("0000000123", "ada@x.example_CONT", "keep", 1, 1, "id1", "directory", 1),
+            ("0000000123", "cleo@x.example_CFO", "keep", 2, 1, "id3", "directory", 3),
+            ("0000000123", "ada@x.example_CFO", "add", None, 3, "id1", "directory", 1),
+            ("0000000123", "ben.vandyke@x.example_CONT", "add", None, 1, "id2", "name", 3),
+            ("AB12", "ada@x.example_CONT", "add", None, 2, "id1", "directory", 1),
+            ("AB12", "dev.rao@x.example_CFO", "delete", 3, 2, None, None, None),
+            ("AB12", "ada@x.example_SP", "delete", 4, 2, None, None, None),
+            ("123456789012", "eli.foxley@x.example_CONT", "add", None, 4, "id5", "name", 7),
+            ("123456789012", "cleo@x.example_CFO", "add", None, 4, "id3", "directory", 3),
+        ]
+    )
+
+
 def test_a_run_finishes_without_any_name_match(week):
     week.deliver("target_accounts", "")
     assert week.run()["remaining"] == 3
