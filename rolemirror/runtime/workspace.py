@@ -8,7 +8,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
@@ -61,12 +61,16 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
             _temporary_folder.reset(outer)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, until: ExitStack | None = None) -> DataFrame:
     """Compute rows once, into a Parquet table in the shared folder, and continue from that.
 
     Besides cutting the lineage, this gives later steps column pruning and a true size to plan by.
+    With ``until``, the table is removed when that stack is closed.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
+    if until is not None:
+        parent = until.enter_context(filesystem.temporary_folder(spark, posixpath.dirname(folder)))
+        folder = posixpath.join(parent, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
