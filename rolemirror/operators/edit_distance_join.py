@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemirror.operators.pair_join import pair_join
-from rolemirror.operators.partitions import shuffle_partitions
+from rolemirror.operators.partitions import spread
+from rolemirror.runtime.workspace import materialize
 
 _SEGMENTS = 8
 
@@ -34,13 +35,13 @@ def edit_distance_join(
         raise ValueError(f"max_distance must be from 0 to {_SEGMENTS // 2}")
     each_growth = product(range(-max_distance, max_distance + 1), repeat=max_distance)
     growths = [growth for growth in each_growth if sum(map(abs, growth)) <= max_distance]
-    probes = _signatures(left, left_key, growths)
-    index = _signatures(right, right_key, [(0,) * max_distance])
+    index = materialize(_signatures(right, right_key, [(0,) * max_distance]), "signatures")
+    # Nearly all probes meet nothing. They go first, so that only the rest are merged and counted.
+    probes = _signatures(left, left_key, growths).join(index, "signature", "left_semi")
+    probes = materialize(probes.distinct(), "probes")
 
     distance = F.levenshtein(left_key, right_key, max_distance).alias("distance")
-    # The hint keeps Spark from broadcasting a side whose size it estimates before the explosion.
-    met = pair_join(probes, index.hint("merge"), "signature")
-    candidates = met.select(left_key, right_key).distinct()
+    candidates = pair_join(index, probes, "signature").select(left_key, right_key).distinct()
     return candidates.select(left_key, right_key, distance).where("distance >= 0")
 
 
@@ -63,13 +64,9 @@ def _signatures(rows: DataFrame, key: str, growths: Sequence[Sequence[int]]) ->
     signature = F.expr(f"xxhash64(size, edited, {', '.join(stretches)})").alias("signature")
     keys = rows.select(key).where(F.col(key) != "").distinct()
     return (
-        keys.withColumn("_key_hash", F.xxhash64(key))
-        .repartition(shuffle_partitions(rows), "_key_hash")
+        spread(keys, key)
         .select("*", F.inline(F.from_json(F.lit(json.dumps(variants)), schema)))
         .withColumn("size", F.length(key) - F.get("shifts", edits))
         .where("size > 0")
-        # Short keys repeat their signatures. With the hash kept, merging them takes no shuffle.
-        .select("_key_hash", key, signature)
-        .distinct()
-        .drop("_key_hash")
+        .select(key, signature)
     )

@@ -41,7 +41,7 @@ def audit_trail(people: Resolution) -> DataFrame:
         "cost_centre_code", role_username(config).alias("username"), reason.alias("reason")
     )
     held = extracts["target_assignments"].selectExpr(*GRANT_KEY, "line_no AS target_line_no")
-    # One aggregate stands for a full join: it equates nulls, and shrinks repeats ahead of a shuffle.
+    # One aggregate stands for a full join: it equates nulls, and merges repeats before a shuffle.
     pairs = union_all([wanted, held]).groupBy(*GRANT_KEY)
     pairs = pairs.agg(*(F.min(name).alias(name) for name in ("reason", "target_line_no")))
 

@@ -278,7 +278,8 @@ def test_the_command_line_lists_every_unreadable_record(week, capsys):
 
     week.deliver("target_assignments", INPUTS["target_assignments"])
     assert cli.main(["verify", *week.arguments, "--encoding", "target_accounts=cp1252"]) == 0
-    assert json.loads(capsys.readouterr().out) == {n: text.count("\n") for n, text in INPUTS.items()}
+    counts = {name: text.count("\n") for name, text in INPUTS.items()}
+    assert json.loads(capsys.readouterr().out) == counts
     assert read_parts(report) == (header, [])
 
 
