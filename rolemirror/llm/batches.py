@@ -8,7 +8,8 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,11 +40,11 @@ def records_of(batch: pa.RecordBatch | pa.Table, *columns: str) -> Iterator[tupl
     return zip(*(batch[column].to_pylist() for column in columns))
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches, which Spark sizes mainly by rows, to about ``SLICE_BYTES`` of ``text``."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches, which Spark sizes mainly by rows, to about ``size`` bytes of ``text``."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
-        slice_of_row = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+        slice_of_row = (np.cumsum(sizes) - sizes) // size
         starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
@@ -78,6 +79,35 @@ def dealt_groups(rows: DataFrame, number: str) -> GroupedData:
     return rows.repartitionById(shuffle_partitions(rows), number).groupBy(number)
 
 
+def paired_groups(left: DataFrame, right: DataFrame, key: str) -> PandasCogroupedOps:
+    """Bring together the rows of each key, in all shuffle partitions however few bytes they are."""
+    first, second = (
+        side.repartition(shuffle_partitions(side), key).groupBy(key) for side in (left, right)
+    )
+    return first.cogroup(second)
+
+
+def fetched_blocks(
+    rows: DataFrame, key: str, size: str, block_bytes: int, seed: int = 0
+) -> Iterator[pa.Table]:
+    """Fetch rows with a unique ``key`` in blocks, each first measured by the SQL in ``size``."""
+    total, count = rows.selectExpr(f"sum({size})", "count(*)").first()
+    if count <= 1 or total <= block_bytes:
+        yield rows.toArrow()
+        return
+    parts = total // block_bytes + 1
+    for part in range(parts):
+        some = rows.where(F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(parts)) == part)
+        yield from filter(len, fetched_blocks(some, key, size, block_bytes, seed + 1))
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    is_new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_new[1:])
+    return np.flatnonzero(is_new)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of several ranges, one range after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

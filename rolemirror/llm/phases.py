@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager, ExitStack
+
+from pyspark.sql import DataFrame, SparkSession
 
 from rolemirror.runtime.session import session_settings
 from rolemirror.runtime.workspace import materialize
@@ -12,13 +14,23 @@ _SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_LARGE_ROWS = {
+    "spark.sql.parquet.enableNestedColumnVectorizedReader": "false",
+    "parquet.page.size.row.check.min": "1",
+}
 
 
-def settle(rows: DataFrame, label: str) -> DataFrame:
+def settle(rows: DataFrame, label: str, until: ExitStack | None = None) -> DataFrame:
     """Write rows to the shared folder, free the shuffle files behind them, and go on from there.
 
     A shuffle of texts is as large as the corpus, and would otherwise stay on the executors' disks
     until the next garbage collection. Once the table is written, a lost executor costs nothing.
+    With ``until``, the table itself is removed when that stack is closed.
     """
     with session_settings(rows.sparkSession, _SETTINGS):
-        return materialize(rows, label)
+        return materialize(rows, label, until)
+
+
+def large_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, read and write rows with arrays one by one, as each holds megabytes."""
+    return session_settings(spark, _SETTINGS | _LARGE_ROWS)
