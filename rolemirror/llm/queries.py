@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rolemirror.llm.collocations import best_collocations, score_collocations
 from rolemirror.llm.corpus import mix_documents, read_documents, read_table
 from rolemirror.llm.decontamination import find_leaks
 from rolemirror.llm.jaccard_join import JaccardJoin
+from rolemirror.llm.language_model import fit_language_model, score_documents
+from rolemirror.llm.lexical_search import build_index, search
 from rolemirror.llm.license_scan import scan_licenses
 from rolemirror.llm.license_templates import FAMILY_TEMPLATES
+from rolemirror.llm.phrase_counting import count_phrases
 from rolemirror.llm.quality import assess_quality
 from rolemirror.llm.repeats import CorpusRepeats
 from rolemirror.llm.secret_scan import EXAMPLE, GENERIC_DETECTORS, LIVE, SHARED, WEAK, scan_secrets
@@ -143,3 +147,37 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
         labels(matches).alias("labels"),
         F.coalesce(F.array_max(matches["score"]), F.lit(0.0)).alias("score"),
     )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its log-probability. A seventh is ``held_out`` of training, to measure by.
+
+    ``base_score`` is what the counts of single tokens give, and ``score`` what the model gives.
+    """
+    docs = read_documents(spark, sf_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its terms best."""
+    index = build_index(read_documents(spark, sf_dir))
+    return search(index, read_table(spark, sf_dir, "benchmark"))
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur 100 times or more.
+
+    ``a`` counts the phrase, ``l`` and ``r`` its two parts, and ``n`` all words of the language.
+    """
+    scored = score_collocations(count_phrases(read_documents(spark, sf_dir)))
+    return best_collocations(scored, 2000).selectExpr(
+        *("lang", "bigint(rank) AS rank", "phrase"),
+        *("count AS a", "left_count AS l", "right_count AS r", "n_words AS n", "score"),
+    )

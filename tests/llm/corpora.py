@@ -17,6 +17,7 @@ from tests.support import frame
 CLASHING = """
     row id doc block bucket set group label size digest anchor start spans words word template
     score kept tokens n_tokens part topic probability sampled document owner counts text_hash
+    count phrase shard term rank draw key copies gap
 """.split()
 
 
