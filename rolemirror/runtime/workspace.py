@@ -68,9 +68,10 @@ def materialize(rows: DataFrame, label: str, until: ExitStack | None = None) ->
     With ``until``, the table is removed when that stack is closed.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    if until is not None:
-        parent = until.enter_context(filesystem.temporary_folder(spark, posixpath.dirname(folder)))
+    if until is None:
+        folder = new_folder(spark, label)
+    else:
+        parent = until.enter_context(filesystem.temporary_folder(spark, _application_folder(spark)))
         folder = posixpath.join(parent, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
