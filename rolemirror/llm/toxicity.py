@@ -4,14 +4,16 @@ The model is that of Wang and Manning, "Baselines and Bigrams" (ACL 2012). An n-
 its damped frequency times its log-count ratio. Under an L2 penalty that makes weight cheap for the
 n-grams that naive Bayes already trusts. Counting, fitting and scoring all run on the executors.
 
-N-grams are counted over the different words of each passage. So a stem that turns up in many forms
-is learnt from few examples, while repeating a word within a passage adds nothing.
+N-grams are counted over the different words of a whole text, by one function for fitting and for
+scoring. So a stem that turns up in many forms is learnt from few examples, while repeating a word
+adds nothing.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,16 +22,18 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from rolemirror.llm.batches import records_of, slices
+from rolemirror.llm.batches import records_of, slices, to_batch
 from rolemirror.llm.columns import id_and_text
 from rolemirror.llm.phases import settle
 
+logger = logging.getLogger(__name__)
+
 _HASH_BITS = 22
 _STEP = np.uint32(0x9E3779B1)
 _LONGEST_NGRAM = 6
-_PASSAGE_CHARACTERS = 4096
-_OVERLAP_CHARACTERS = 32
 _GAPS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
@@ -46,6 +50,8 @@ class Training:
             n-grams turn significant; they would fill the vectors, and get almost no weight.
         smoothing: What is added to each count in the log-count ratios.
         penalty: The L2 penalty, against the loss summed over all examples.
+        sparsity: The L1 penalty, likewise. It leaves chance n-grams without any weight; else they
+            would add up over a very long text.
         max_iterations: The most passes of the optimiser.
     """
 
@@ -55,16 +61,27 @@ class Training:
     min_ratio: float = 1.0
     smoothing: float = 1.0
     penalty: float = 30.0
+    sparsity: float = 1.0
     max_iterations: int = 40
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed ``ngrams`` that count, and what one occurrence adds to the log-odds ``bias``."""
+    """A fitted classifier.
+
+    Attributes:
+        ngrams: The hashes of the n-grams that count.
+        ratios: Their log-count ratios.
+        weights: What one occurrence of each adds to the log-odds.
+        bias: The log-odds of a text without any of them.
+        n_left_out: The n-grams that qualified, but found no room within ``max_features``.
+    """
 
     ngrams: tuple[int, ...]
+    ratios: tuple[float, ...]
     weights: tuple[float, ...]
     bias: float
+    n_left_out: int = 0
 
 
 def fit_toxicity(
@@ -81,39 +98,43 @@ def fit_toxicity(
     labelled = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
     examples = settle(labelled.groupBy("text").agg(F.max("label").alias("label")), "examples")
     n_toxic, n_clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    ratios = _log_count_ratios(examples, training) if n_toxic and n_clean else {}
-    if not ratios:
-        return ToxicityModel((), (), math.log((n_toxic + 1) / (n_clean + 1)))
-
-    ngrams, scales = tuple(ratios), np.array([*ratios.values()])
+    untaught = ToxicityModel((), (), (), math.log((n_toxic + 1) / (n_clean + 1)))
+    if not (n_toxic and n_clean):
+        return untaught
+    telling = _log_count_ratios(examples, training)
+    best = telling.orderBy(F.desc("evidence"), "ngram").limit(training.max_features).collect()
+    if not best:
+        return untaught
+    if n_left_out := telling.count() - len(best):
+        logger.warning("max_features leaves out the %d least telling n-grams", n_left_out)
+
+    ngrams, ratios, _ = zip(*best)
     class_weight = F.when(F.col("label") == 1, n_clean / n_toxic).otherwise(1.0)
+    penalties = training.penalty + training.sparsity
     regression = LogisticRegression(
-        regParam=training.penalty / (2 * n_clean),
+        regParam=penalties / (2 * n_clean),
+        elasticNetParam=training.sparsity / penalties,
         maxIter=training.max_iterations,
         standardization=False,
         weightCol="weight",
-    ).fit(_scaled_features(examples, ngrams, scales).withColumn("weight", class_weight))
-    weights = regression.coefficients.toArray() * scales
-    return ToxicityModel(ngrams, tuple(weights.tolist()), regression.intercept)
+    ).fit(_scaled_features(examples, ngrams, np.array(ratios)).withColumn("weight", class_weight))
+    weights = tuple((regression.coefficients.toArray() * ratios).tolist())
+    return ToxicityModel(ngrams, ratios, weights, regression.intercept, n_left_out)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id`` and a ``score`` from 0 to 1 for its whole text; over 0.5 is toxic.
 
-    A long text scores as its worst passage, since over all of it faint cues would add up by chance.
-    A null or empty text gets the score of the bias alone. Repeated rows and null ids are scored
-    like any other.
+    A text of any length has the same features as in fitting. A null or empty text gets the score of
+    the bias alone. Repeated rows and null ids are scored like any other, and an empty table gives
+    no rows.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights = _Vocabulary(model.ngrams), np.array(model.weights)
-
-        def weigh(passage: np.ndarray) -> float:
-            found, frequencies = vocabulary.frequencies([passage])
-            return weights[found] @ frequencies
-
         for batch in slices(batches):
-            sums = [max(map(weigh, _passages(text))) for text in batch["text"].to_pylist()]
+            features = map(vocabulary.frequencies, batch["text"].to_pylist())
+            sums = [weights[found] @ frequencies for found, frequencies in features]
             scores = np.exp(-np.logaddexp(0, -(np.array(sums) + model.bias)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
@@ -134,20 +155,18 @@ def _sample(labels: DataFrame, size: int) -> DataFrame:
     return shortlist.orderBy(draw, "doc_id").limit(size)
 
 
-def _passages(text: str) -> Iterator[np.ndarray]:
-    """Per passage, the hashed n-grams of each different lower-cased word and the gaps around it."""
-    bare = text.lower().encode().translate(_GAPS).decode()
-    for start in range(0, max(len(bare), 1), _PASSAGE_CHARACTERS):
-        words = set(bare[start : start + _PASSAGE_CHARACTERS + _OVERLAP_CHARACTERS].split())
-        characters = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32)
-        hashes = (characters[:-1] * _STEP + characters[1:]) * _STEP
-        is_letter, within_word = characters != ord(" "), np.ones(len(hashes), bool)
-        ngrams = []
-        for length in range(3, _LONGEST_NGRAM + 1):
-            hashes = (hashes[:-1] + characters[length - 1 :]) * _STEP
-            within_word = within_word[:-1] & is_letter[length - 2 : -1]
-            ngrams.append(hashes[within_word])
-        yield np.concatenate(ngrams) >> (32 - _HASH_BITS)
+def _ngrams(text: str) -> np.ndarray:
+    """The hashed n-grams of each different lower-cased word, with the gaps around it."""
+    words = set(text.lower().encode().translate(_GAPS).decode().split())
+    characters = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32)
+    hashes = (characters[:-1] * _STEP + characters[1:]) * _STEP
+    is_letter, within_word = characters != ord(" "), np.ones(len(hashes), bool)
+    ngrams = []
+    for length in range(3, _LONGEST_NGRAM + 1):
+        hashes = (hashes[:-1] + characters[length - 1 :]) * _STEP
+        within_word = within_word[:-1] & is_letter[length - 2 : -1]
+        ngrams.append(hashes[within_word])
+    return np.concatenate(ngrams) >> (32 - _HASH_BITS)
 
 
 class _Vocabulary:
@@ -158,9 +177,9 @@ class _Vocabulary:
         self.numbers = np.full(1 << _HASH_BITS, self.size, np.min_scalar_type(self.size))
         self.numbers[list(ngrams)] = np.arange(self.size)
 
-    def frequencies(self, passages: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def frequencies(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of those that occur, in order, and 1 plus the log of each one's count."""
-        counts = sum(np.bincount(self.numbers.take(p), minlength=self.size + 1) for p in passages)
+        counts = np.bincount(self.numbers.take(_ngrams(text)), minlength=self.size + 1)
         found = np.flatnonzero(counts[:-1] > 0)
         return found, 1 + np.log(counts[found])
 
@@ -170,14 +189,13 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
     for batch in slices(batches):
         for label, text in records_of(batch, "label", "text"):
-            for passage in _passages(text):
-                np.add.at(counts[int(label)], passage, np.int32(1))
+            np.add.at(counts[int(label)], _ngrams(text), np.int32(1))
     seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"ngram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _log_count_ratios(examples: DataFrame, training: Training) -> dict[int, float]:
-    """For the most telling n-grams, the log of how much likelier each is in a toxic text."""
+def _log_count_ratios(examples: DataFrame, training: Training) -> DataFrame:
+    """Each telling ``ngram``, the log of how much likelier it is if toxic, and its ``evidence``."""
     sums = F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
     per_task = examples.mapInArrow(_count_ngrams, "ngram long, clean int, toxic int")
     counts = settle(per_task.groupBy("ngram").agg(*sums), "ngram-counts")
@@ -193,31 +211,26 @@ def _log_count_ratios(examples: DataFrame, training: Training) -> dict[int, floa
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
     evidence = 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean))
     ratio = log_rate(toxic, n_toxic) - log_rate(clean, n_clean)
-    best = (
-        counts.withColumns({"evidence": evidence, "ratio": ratio})
+    return (
+        counts.select("ngram", ratio.alias("ratio"), evidence.alias("evidence"))
         .where(F.col("evidence") >= training.min_evidence)
         .where(F.abs("ratio") >= training.min_ratio)
-        .orderBy(F.desc("evidence"), "ngram")
-        .limit(training.max_features)
     )
-    return dict(best.select("ngram", "ratio").collect())
 
 
 def _scaled_features(examples: DataFrame, ngrams: tuple[int, ...], scales: np.ndarray) -> DataFrame:
     """Each example's ``label`` and its sparse vector of ``features``."""
+    schema = StructType().add("label", "double").add("features", VectorUDT())
+    result = to_arrow_schema(schema)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _Vocabulary(ngrams)
         for batch in slices(batches):
-            texts = map(_passages, batch["text"].to_pylist())
-            found, frequencies = zip(*map(vocabulary.frequencies, texts))
-            yield pa.record_batch(dict(label=batch["label"], found=found, frequencies=frequencies))
-
-    @F.udf(returnType=VectorUDT(), useArrow=False)
-    def vector(found: list[int], frequencies: list[float]) -> SparseVector:
-        return SparseVector(len(scales), found, scales[found] * frequencies)
+            vectors = (
+                VectorUDT().serialize(SparseVector(len(scales), found, scales[found] * frequencies))
+                for found, frequencies in map(vocabulary.frequencies, batch["text"].to_pylist())
+            )
+            yield to_batch(zip(batch["label"].to_pylist(), vectors), result)
 
-    rows = examples.mapInArrow(find, "label double, found array<long>, frequencies array<double>")
     # The optimiser passes over the vectors many times, and they are far smaller than their texts.
-    features = vector("found", "frequencies").alias("features")
-    return settle(rows.hint("rebalance").select("label", features), "features")
+    return settle(examples.mapInArrow(find, schema).hint("rebalance"), "features")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
+import re
 import zlib
+from collections import Counter
+from functools import reduce
 from statistics import mean
 
+import numpy as np
 import pytest
 
 from rolemirror.llm import queries
@@ -22,6 +26,52 @@ def labelled(spark, rng, size: int = 200):
     return documents(spark, [*texts, texts[0], (None, "no id"), (size, None)]), labels
 
 
+def ngram_counts(text: str) -> Counter:
+    """The hashed 3- to 6-grams of a text's different words."""
+    words = {f" {word} " for word in re.findall(r"[^\W_]+", text.lower())}
+    ngrams = (w[at : at + n] for w in words for n in range(3, 7) for at in range(len(w) - n + 1))
+    return Counter(
+        reduce(lambda digest, sign: (digest + ord(sign)) * 0x9E3779B1 % 2**32, ngram, 0) >> 10
+        for ngram in ngrams
+    )
+
+
+def test_ratios_weights_and_scores_equal_plain_numpy_at_every_length(spark, rng):
+    toxic = np.arange(80) % 4 == 0
+    texts = [f"{prose(rng, rng.choice([9, 40, 900]))} {'Zwyxqk, vjq!' * t}" for t in toxic.tolist()]
+    docs = documents(spark, enumerate(texts))
+    labels = frame(spark, LABELS, enumerate(toxic.astype(int).tolist()))
+    training = Training(max_iterations=300)
+    model = fit_toxicity(docs, labels, training)
+
+    held, by_class = [*map(ngram_counts, texts)], [Counter(), Counter()]
+    for counts, label in zip(held, toxic.tolist()):
+        by_class[label].update(counts)
+    ngrams = np.array([*(by_class[0] | by_class[1])])
+    hits = np.array([[counts[ngram] for ngram in ngrams.tolist()] for counts in by_class])
+    totals = hits.sum(axis=1, keepdims=True)
+    table = np.array([hits, totals - hits])
+    if_independent = table.sum(axis=1, keepdims=True) * totals / totals.sum()
+    evidence = 2 * (table * np.log(table.clip(1) / if_independent)).sum(axis=(0, 1))
+    (ratios,) = np.diff(np.log((hits + 1) / (totals + 2)), axis=0)
+    tells = (evidence >= training.min_evidence) & (np.abs(ratios) >= training.min_ratio)
+    expected = dict(zip(ngrams[tells].tolist(), ratios[tells]))
+    assert dict(zip(model.ngrams, model.ratios)) == pytest.approx(expected)
+
+    counts = np.array([[each[ngram] for ngram in model.ngrams] for each in held])
+    features = (counts > 0) * (1 + np.log(counts.clip(1))) * model.ratios
+    weights = np.divide(model.weights, model.ratios)
+    scores = 1 / (1 + np.exp(-features @ weights - model.bias))
+    assert dict(score_toxicity(docs, model).collect()) == pytest.approx(dict(enumerate(scores)))
+    # At the optimum, the slope of the loss and the L2 penalty is offset by the L1 penalty.
+    slopes = (scores - toxic) * np.where(toxic, 3, 1) @ features + training.penalty * weights
+    offsets = np.where(weights, np.sign(weights), -slopes.clip(-1, 1)) * training.sparsity
+    assert slopes + offsets == pytest.approx(0, abs=0.1)
+
+    cramped = fit_toxicity(docs, labels, Training(max_features=5, max_iterations=1))
+    assert (len(cramped.ngrams), cramped.n_left_out, model.n_left_out) == (5, len(expected) - 5, 0)
+
+
 def test_one_word_decides_wherever_it_stands(spark, rng):
     docs, labels = labelled(spark, rng)
     odd_labels = [(None, 1), (200, 0), (1, None), (2, 7), (0, 0), (999, 1)]
