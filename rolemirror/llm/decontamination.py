@@ -7,7 +7,9 @@ cut into overlapping windows twice that long. Containment then implies a Jaccard
 some window that does not depend on the document's length, and that bound gives the number of
 hash functions that the partition needs. The corpus is only scanned, never shuffled.
 
-An item with fewer words than a shingle is sought whole, among all runs of that many words.
+An item with fewer words than a shingle is its own one shingle, sought among all runs of that many
+words. Every find is reported, but only a *telling* item marks a document as contaminated: an answer
+such as "The" or "none of the above" occurs everywhere by chance.
 """
 
 from __future__ import annotations
@@ -23,14 +25,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.llm.batches import map_texts, ranges
+from rolemirror.llm.batches import fetched_blocks, map_texts, ranges
 from rolemirror.llm.columns import id_and_text, text_or_empty
 from rolemirror.llm.phases import settle
 from rolemirror.llm.shingles import Runs, hashed_shingles, hashed_words, sorted_set
 from rolemirror.operators.pair_join import pair_join
 from rolemirror.operators.rows import union_all
 
-_LEAKS = "doc_id long, digest string, containment double"
+_LEAKS = "doc_id long, digest string, containment double, n_words long"
 # About what an item adds to the MinHash tables, however short it is.
 _ITEM_BYTES = 512
 # A character of a script that puts no spaces between its words.
@@ -39,6 +41,7 @@ _UNSPACED = (
     r"\p{Tibetan}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}"
     r"\p{Buginese}\p{Batak}]"
 )
+_WORD_BORDER = rf"[^\pL\pM\pN]+|({_UNSPACED})"
 
 
 @dataclass(frozen=True)
@@ -46,18 +49,26 @@ class ContainmentSearch:
     """What counts as a leak, and how the search may use memory.
 
     Attributes:
-        width: The words in a shingle. Case and punctuation are ignored. In a script without
-            spaces, such as Chinese or Thai, each character is a word.
+        width: The words in a shingle. A word is a run of letters, marks and digits, in any case. In
+            a script without spaces, such as Chinese or Thai, each character is a word.
         threshold: The least share of an item's different shingles that a document must hold.
         miss_rate: The greatest chance of missing a passage that just reaches the threshold.
         block_bytes: The size of the items that are indexed and sent to the tasks at once. A larger
             benchmark is searched block by block.
+        sure_words: An item of this many words is always telling.
+        least_words: One with fewer words never is. Those in between are telling if they are rare.
+        rare_count: An item is rare if at most this many documents hold it,
+        rare_share: or at most this share of all documents.
     """
 
     width: int = 5
     threshold: float = 0.75
     miss_rate: float = 1e-6
     block_bytes: int = 32 << 20
+    sure_words: int = 8
+    least_words: int = 3
+    rare_count: int = 10
+    rare_share: float = 1e-6
 
     def __post_init__(self) -> None:
         if not (self.width > 0 and 0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
@@ -69,47 +80,49 @@ def find_leaks(
 ) -> DataFrame:
     """List every ``doc_id`` and ``item_id`` whose exact ``containment`` reaches the threshold.
 
-    ``benchmark`` has an integer ``item_id`` and a ``text``. An item with fewer words than a shingle
-    must be there whole, with its words in a row; one without letters or digits is sought by its
-    signs. Null and blank texts match nothing. Null ids are reported as null, and a pair is listed
-    once for each pair of rows, so repeated rows repeat it.
+    A row also has the item's ``n_words``, the ``n_documents`` that hold it, and whether it
+    ``is_telling``. ``benchmark`` has an integer ``item_id`` and a ``text``. An item with fewer
+    words than a shingle must be there whole, with its words in a row; one without any is sought by
+    its signs. Texts of any length are searched whole. Null and blank texts, and empty tables, match
+    nothing. Null ids are reported as null, and a pair is listed once for each pair of rows, so
+    repeated rows repeat it.
     """
     texts = id_and_text(docs)
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().alias("text"))
     items = items.withColumn("digest", F.sha2("text", 256))
-    leaks = union_all(
-        settle(map_texts(texts, _ItemIndex(block, search).leaks_in, _LEAKS), "leaks")
-        for block in _blocks(items.drop("item_id").distinct(), search.block_bytes)
+    size = f"octet_length(text) + {_ITEM_BYTES}"
+    blocks = fetched_blocks(items.drop("item_id").distinct(), "digest", size, search.block_bytes)
+    indexes = (_ItemIndex(block, search) for block in blocks)
+    leaks = union_all(settle(map_texts(texts, each.leaks_in, _LEAKS), "leaks") for each in indexes)
+    frequencies = leaks.groupBy("digest").agg(F.count("*").alias("n_documents"))
+    found = settle(items.drop("text").join(frequencies, "digest"), "found-items")
+    n_words = F.col("n_words")
+    is_rare = F.col("n_documents") <= max(search.rare_count, search.rare_share * docs.count())
+    is_telling = (n_words >= search.sure_words) | ((n_words >= search.least_words) & is_rare)
+    return pair_join(leaks, found, "digest").select(
+        "doc_id", "item_id", "containment", "n_words", "n_documents", is_telling.alias("is_telling")
     )
-    return pair_join(leaks, items.drop("text"), "digest").select("doc_id", "item_id", "containment")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
-    """The rows, with all their columns, whose id has no leak. Null counts as one id."""
-    leaked = find_leaks(docs, benchmark, search).select("doc_id")
+    """The rows, with all their columns, whose id holds no telling item. Null counts as one id."""
+    leaked = find_leaks(docs, benchmark, search).where("is_telling").select("doc_id")
+    # Stored, the ids have a true size, and Spark moves no text as long as they are few.
+    leaked = settle(leaked.distinct(), "contaminated")
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
 
 
-def _blocks(items: DataFrame, block_bytes: int, seed: int = 0) -> Iterator[pa.Table]:
-    """Different items in blocks, each of which is measured before it is fetched."""
-    size, count = items.selectExpr(f"sum(octet_length(text) + {_ITEM_BYTES})", "count(*)").first()
-    if count <= 1 or size <= block_bytes:
-        yield items.toArrow()
-        return
-    parts = size // block_bytes + 1
-    for part in range(parts):
-        is_in_part = F.pmod(F.xxhash64("digest", F.lit(seed)), F.lit(parts)) == part
-        yield from filter(len, _blocks(items.where(is_in_part), block_bytes, seed + 1))
-
-
-def _bare(words: pa.Array) -> pa.Array:
-    return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN]+", "")
-
-
 def _words(texts: pa.Array) -> Runs:
-    return hashed_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "), _bare)
+    """Each text's words. Each different piece between blanks is cut up only once."""
+    pieces = pc.ascii_split_whitespace(texts)
+    encoded = pieces.flatten().dictionary_encode()
+    spaced = pc.replace_substring_regex(pc.utf8_lower(encoded.dictionary), _WORD_BORDER, r" \1 ")
+    parts, codes = _signs(spaced), encoded.indices.to_numpy()
+    counts = parts.lengths[codes]
+    bounds = np.append(0, np.cumsum(counts))[pieces.offsets.to_numpy()]
+    return Runs(parts.values[ranges(parts.starts[codes], counts)], np.diff(bounds))
 
 
 def _signs(texts: pa.Array) -> Runs:
@@ -202,7 +215,7 @@ class _ItemIndex:
         texts = block["text"].combine_chunks()
         words = _words(texts)
         self.search = search
-        self.digests = block["digest"].to_pylist()
+        self.digests, self.n_words = block["digest"].to_pylist(), words.lengths.tolist()
         self.sets = [sorted_set(run) for run in hashed_shingles(words, search.width).split()]
         by_size: dict[int, dict[int, np.ndarray]] = {}
         for item in np.flatnonzero(words.lengths >= search.width).tolist():
@@ -227,9 +240,9 @@ class _ItemIndex:
                 sought = self.sets[item].tolist()
                 containment = len(present.intersection(sought)) / len(sought)
                 if containment >= self.search.threshold:
-                    yield doc_ids[text], self.digests[item], containment
+                    yield doc_ids[text], self.digests[item], containment, self.n_words[item]
         whole = self.short.matches(words)
         if self.wordless.tables:
             whole |= self.wordless.matches(_signs(batch["text"]))
         for text, item in whole:
-            yield doc_ids[text], self.digests[item], 1.0
+            yield doc_ids[text], self.digests[item], 1.0, self.n_words[item]

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import json
+from itertools import groupby
+from unicodedata import category
+
 import pytest
 
 from rolemirror.llm import queries
 from rolemirror.llm.decontamination import ContainmentSearch, drop_contaminated, find_leaks
-from tests.llm.corpora import documents, edited, prose, sample_rows, words_of
-from tests.support import bag, frame
+from tests.llm.corpora import documents, edited, prose, sample_rows
+from tests.support import bag, final_plan, frame
 
 BENCHMARK = "item_id bigint, text"
+LEAK = ("doc_id", "item_id", "containment")
 
 
 def leaks(docs: list[tuple], items: list[tuple]) -> list[tuple]:
     def bare_words(text: str | None) -> list[str]:
-        bare = ("".join(filter(str.isalnum, word.lower())) for word in words_of(text))
-        return [word for word in bare if word]
+        runs = groupby((text or "").lower(), lambda sign: category(sign)[0] in "LMN")
+        return ["".join(signs) for is_word, signs in runs if is_word]
 
     def shingles(words: list[str], *widths: int) -> set[tuple]:
         return {run for width in widths for run in zip(*(words[i:] for i in range(width)))}
@@ -47,7 +52,7 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, rng, bloc
     found = find_leaks(documents(spark, docs), frame(spark, BENCHMARK, items), search)
     expected = leaks(docs, items)
     assert any(containment < 1 for *_, containment in expected)
-    assert bag(found) == bag(expected)
+    assert bag(found, *LEAK) == bag(expected)
 
 
 def test_short_items_are_sought_whole(spark):
@@ -66,8 +71,40 @@ def test_short_items_are_sought_whole(spark):
     docs = documents(spark, enumerate(bodies))
     benchmark = frame(spark, BENCHMARK, enumerate(items))
     pairs = [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (1, 2), (2, 2), (4, 2), (5, 3)]
-    assert bag(find_leaks(docs, benchmark)) == bag((*pair, 1.0) for pair in pairs)
-    assert bag(drop_contaminated(docs, benchmark), "doc_id") == bag(zip([3, 6, 7]))
+    assert bag(find_leaks(docs, benchmark), *LEAK) == bag((*pair, 1.0) for pair in pairs)
+    assert bag(drop_contaminated(docs, benchmark), "doc_id") == bag(zip(range(2, 8)))
+    strictest = ContainmentSearch(sure_words=0)
+    assert bag(drop_contaminated(docs, benchmark, strictest), "doc_id") == bag(zip([3, 6, 7]))
+
+
+def test_items_are_found_whatever_stands_between_and_around_their_words(spark, rng):
+    short, long = prose(rng, 8), prose(rng, 36)
+    as_json = json.dumps({"question": short, "answer": "x"}, separators=",:", ensure_ascii=False)
+    with_short = [as_json, f"<td>{short}</td>", f"so…{short}—yes", f"x/{short.replace(' ', '_')}/y"]
+    with_long = [long.replace(" ", gap) for gap in ("\xa0", "\u3000", "\u200b", ",")]
+    docs = [*enumerate([*with_short, *with_long, short.replace(" ", "\u0301"), f"x{short}x"])]
+    items = [(0, short), (1, long)]
+    found = find_leaks(documents(spark, docs), frame(spark, BENCHMARK, items))
+    assert bag(found, *LEAK) == bag(leaks(docs, items)) == bag((i, i // 4, 1.0) for i in range(8))
+
+
+def test_common_short_items_are_reported_but_drop_nothing(spark, rng):
+    question = prose(rng, 12)
+    items = ["The", "none of the above", "this is not the case", "Ormel built it", question]
+    bodies = [f"None of the above; this is not the case. {prose(rng, 20)}" for _ in range(30)]
+    bodies += [f"{prose(rng, 20)} The {question}" for _ in range(30)] + ["The Ormel built it."]
+    docs, benchmark = documents(spark, enumerate(bodies)), frame(spark, BENCHMARK, enumerate(items))
+    found = bag(find_leaks(docs, benchmark), "item_id", "n_words", "n_documents", "is_telling")
+    assert found == {
+        (0, 1, 61, False): 61,
+        (1, 4, 30, False): 30,
+        (2, 5, 30, False): 30,
+        (3, 3, 1, True): 1,
+        (4, 12, 30, True): 30,
+    }
+    kept = drop_contaminated(docs, benchmark)
+    assert bag(kept, "doc_id") == bag(zip(range(30)))
+    assert "Exchange hashpartitioning" not in final_plan(kept)
 
 
 def test_items_are_found_within_text_without_spaces(spark):
@@ -78,7 +115,7 @@ def test_items_are_found_within_text_without_spaces(spark):
     bodies += ["ถามว่าใครสร้างสะพานนี้ครับ", "桥有多高"]
     benchmark = frame(spark, BENCHMARK, enumerate(items))
     found = find_leaks(documents(spark, enumerate(bodies)), benchmark)
-    assert bag(found) == bag([(0, 0, 1.0), (1, 0, 0.9), (3, 1, 1.0), (4, 2, 1.0)])
+    assert bag(found, *LEAK) == bag([(0, 0, 1.0), (1, 0, 0.9), (3, 1, 1.0), (4, 2, 1.0)])
 
 
 def test_only_contaminated_documents_are_dropped(spark, rng):
@@ -98,4 +135,4 @@ def test_empty_tables(spark, rng):
 def test_the_sample_corpus(spark, sample):
     docs = sample_rows(sample, "documents", "doc_id", "text")
     expected = leaks(docs, sample_rows(sample, "benchmark", "item_id", "text"))
-    assert expected and bag(queries.benchmark_leaks(spark, str(sample))) == bag(expected)
+    assert expected and bag(queries.benchmark_leaks(spark, str(sample)), *LEAK) == bag(expected)
