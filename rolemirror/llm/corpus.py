@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
+from collections.abc import Iterator
+from contextlib import ExitStack
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolemirror.llm.columns import WORD, text_or_empty
+from rolemirror.llm.batches import slices
+from rolemirror.llm.columns import text_or_empty
 from rolemirror.llm.mixing import (
     fit_probabilities,
     flattened_shares,
     is_drawn,
+    nested_shares,
+    reached_shares,
     token_totals,
     with_probability,
 )
-from rolemirror.llm.topics import keyword_topic
+from rolemirror.llm.phases import settle
+from rolemirror.llm.tokenizer import Tokenizer, batch_encoder
+from rolemirror.llm.topics import PROFILE, Clustering, learn_topics, profiles
 from rolemirror.operators.partitions import spread_if_few_files
 
+logger = logging.getLogger(__name__)
+
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
@@ -26,6 +37,9 @@ SCHEMAS = {
 }
 MIXED_BY = ("source", "lang", "topic")
 
+_TRAITS = "doc_id long, source string, lang string, text_hash int, n_tokens long"
+_NOTABLE_GAP = 1e-3
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus's tables, which is a Parquet file or a folder of them."""
@@ -37,25 +51,71 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread_if_few_files(read_table(spark, folder, "documents"), "doc_id")
 
 
-def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Even out sources, languages and topics, counting words as tokens.
+def describe_documents(
+    docs: DataFrame, tokenizer: Tokenizer, clustering: Clustering = Clustering()
+) -> DataFrame:
+    """A narrow stored table with each row's ``n_tokens``, without end mark, and learned ``topic``.
 
-    Each row comes back as a struct ``document``, with its ``topic``, ``n_tokens``, calibrated
-    ``probability``, and whether it is ``sampled``. Every value has its own target, however rare,
-    and so has null. A null text is empty. Rows that share an id are drawn together.
+    Each text is read and tokenized once, whole. A null text is empty.
     """
-    text = text_or_empty()
-    traits: dict[str, Column] = {
-        "source": F.col("source"),
-        "lang": F.col("lang"),
-        "topic": keyword_topic(text),
-        "n_tokens": F.regexp_count(text, F.lit(WORD)).cast("long"),
-    }
-    described = docs.select(
-        F.struct("*").alias("document"), *(value.alias(name) for name, value in traits.items())
-    )
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            tokens = batch_encoder(tokenizer).encode(batch["text"])
+            given = {name: batch[name] for name in batch.column_names if name != "text"}
+            n_tokens = [len(each) - 1 for each in tokens]
+            yield pa.record_batch({**given, "n_tokens": n_tokens, **profiles(tokens)})
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = pa.array(topics.of(batch))
+            yield batch.drop_columns(["features", "counts"]).append_column("topic", numbers)
+
+    texts = docs.select(_row_key().alias("key"), text_or_empty().alias("text"))
+    tokenized = texts.select("key.*", "text").mapInArrow(tokenize, f"{_TRAITS}, {PROFILE}")
+    with ExitStack() as scratch:
+        described = settle(tokenized, "profiles", scratch)
+        topics = learn_topics(described, clustering)
+        return settle(described.mapInArrow(label, f"{_TRAITS}, topic long"), "traits")
+
+
+def target_shares(totals: DataFrame) -> DataFrame:
+    """Targets that even out the sources, the languages, and the topics within each language."""
+    return nested_shares(totals, flattened_shares(totals.drop("topic")), "topic", within="lang")
+
+
+def weigh_documents(
+    docs: DataFrame, seed: int = 0, tokenizer: Tokenizer | None = None
+) -> DataFrame:
+    """Rake the corpus to its ``target_shares``, counting the tokens that training will see.
+
+    Each row of ``describe_documents`` gets its calibrated ``probability``, whether it is
+    ``sampled``, and the corpus's ``gap``: the most that any share misses its target by. Every value
+    has its own target, however rare, and so has null. Rows that share an id share their random
+    number, and an empty table gives no rows.
+    """
+    described = describe_documents(docs, tokenizer or Tokenizer.load())
     totals = token_totals(described, MIXED_BY, F.col("n_tokens"))
-    probabilities = fit_probabilities(totals, flattened_shares(totals))
-    weighted = with_probability(described, probabilities).drop("source", "lang")
-    sampled = is_drawn(F.col("document.doc_id"), F.col("probability"), seed)
-    return weighted.withColumn("sampled", sampled)
+    shares = target_shares(totals)
+    probabilities = fit_probabilities(totals, shares)
+    gap = reached_shares(probabilities, shares).agg(F.max("gap")).first()[0] or 0.0
+    if gap > _NOTABLE_GAP:
+        logger.warning("the targets contradict each other; one share is missed by %.3f", gap)
+    sampled = is_drawn(F.col("doc_id"), F.col("probability"), seed)
+    weighted = with_probability(described, probabilities)
+    return weighted.withColumns({"sampled": sampled, "gap": F.lit(gap)})
+
+
+def mix_documents(docs: DataFrame, seed: int = 0, tokenizer: Tokenizer | None = None) -> DataFrame:
+    """The rows, with all their columns, that ``weigh_documents`` samples."""
+    weighted = weigh_documents(docs, seed, tokenizer).where("NOT sampled")
+    passed_over = weighted.select(F.struct("doc_id", "source", "lang", "text_hash").alias("key"))
+    passed_over = settle(passed_over, "passed-over")
+    keyed = docs.select(_row_key().alias("key"), F.struct("*").alias("row"))
+    return keyed.join(passed_over, "key", "left_anti").select("row.*")
+
+
+def _row_key() -> Column:
+    """All that a row's fate depends on."""
+    given = ("bigint(doc_id) AS doc_id", "string(source) AS source", "string(lang) AS lang")
+    return F.struct(*map(F.expr, given), F.hash("text").alias("text_hash"))

@@ -10,27 +10,30 @@ every value of the corpus, however many, ``flattened_shares`` and ``fit_probabil
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rolemirror.llm.columns import string_array
+from rolemirror.llm.packing import each_row, summed
 from rolemirror.llm.phases import settle
+from rolemirror.llm.raking import MAX_SWEEPS, Cells, rake
 from rolemirror.operators.joins import left_lookup
 
+logger = logging.getLogger(__name__)
+
 # Per column, the weight of each value. ``REST`` stands for null and every value that is not named.
 Targets = Mapping[str, Mapping[str | None, float]]
 REST = None
 MAX_CELLS = 2_000_000
 
-_MAX_SWEEPS = 2000
-_TOLERANCE = 1e-9
 _RANDOM_BITS = 53
 
 
@@ -57,7 +60,7 @@ class Mixture:
             F.lit([*self.log_factors[column]])[_value_number(column, values)]
             for column, values in self.values.items()
         )
-        return _probability(sum(terms))
+        return F.exp(F.least(sum(terms), F.lit(0.0)))
 
 
 def is_drawn(doc_id: Column, probability: Column, seed: int = 0) -> Column:
@@ -86,9 +89,7 @@ def flattened_shares(
     what exceeds that limit goes to the others.
     """
     columns = totals.drop("n_tokens").columns
-    pairs = (F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in columns)
-    values = totals.select(F.inline(F.array(*pairs)), "n_tokens").groupBy("dimension", "value")
-    values = settle(values.agg(F.sum("n_tokens").alias("n_tokens")), "value-totals")
+    values = settle(_by_value(totals, columns).agg(F.sum("n_tokens").alias("n_tokens")), "values")
     total = totals.agg(F.sum("n_tokens")).first()[0] or 1
     tokens = F.col("n_tokens")
     weight = F.when(tokens > 0, F.pow(tokens / total, exponent)).otherwise(0.0)
@@ -112,41 +113,137 @@ def flattened_shares(
         scales = raised
 
 
+def nested_shares(
+    totals: DataFrame,
+    shares: DataFrame,
+    column: str,
+    within: str,
+    exponent: float = 0.5,
+    max_boost: float = 1.1,
+) -> DataFrame:
+    """Add targets for a ``column`` of few values, evened out ``within`` each value of another.
+
+    Topics, for one, mostly keep to a language. Evened out across the corpus, their targets would
+    contradict those that ``shares`` has for the languages; like this they never do.
+    """
+    whole = Window.partitionBy("value")
+    rising = whole.orderBy("n_tokens", column)
+    pairs = totals.groupBy(F.col(within).alias("value"), column)
+    pairs = pairs.agg(F.sum("n_tokens").alias("n_tokens"))
+    pairs = pairs.withColumn("part", F.try_divide("n_tokens", F.sum("n_tokens").over(whole)))
+    weight, limit = F.pow("part", exponent), F.col("part") * max_boost
+    # The scale that would be right if just the rarer values were at their limit; the greatest is.
+    limited = F.sum(limit).over(rising) - limit
+    others = F.sum(weight).over(rising.rowsBetween(0, Window.unboundedFollowing))
+    pairs = pairs.withColumn("scale", F.try_divide(1 - limited, others))
+    pairs = pairs.withColumn("part", F.least(weight * F.max("scale").over(whole), limit))
+
+    outer = shares.where(F.col("dimension") == within).select("value", "share")
+    share = F.coalesce(_steady_sum(F.col("share") * F.col("part")), F.lit(0.0))
+    own = _look_up(pairs, outer, ["value"]).groupBy(F.lit(column), column)
+    return settle(shares.union(own.agg(F.sum("n_tokens"), share)), "shares")
+
+
 def flattened_targets(totals: DataFrame, exponent: float = 0.5, max_boost: float = 1.25) -> Targets:
     """All ``flattened_shares`` fetched as targets for ``fit_mixture``; ``REST`` is null alone."""
     targets = {column: {} for column in totals.drop("n_tokens").columns}
-    for row in flattened_shares(totals, exponent, max_boost).orderBy("value").collect():
-        targets[row.dimension][row.value] = row.share
+    for row in _fetched(flattened_shares(totals, exponent, max_boost)).to_pylist():
+        targets[row["dimension"]][row["value"]] = row["share"]
     return targets
 
 
 def fit_probabilities(
     totals: DataFrame, shares: DataFrame, fraction: float = 0.7, local_cells: int = 200_000
 ) -> DataFrame:
-    """Rake the ``token_totals`` to their ``flattened_shares``: a ``probability`` per combination.
+    """Rake the ``token_totals`` to target ``shares``, and add a ``probability`` per combination.
 
-    The sample is sized as by ``fit_mixture``. Up to ``local_cells`` combinations are raked in
-    memory, which saves several Spark jobs a sweep. More are raked by the same steps as tables.
+    The sample is sized as by ``fit_mixture``, and ``reached_shares`` says how near it comes. One
+    dimension may have any number of values, and the others ``MAX_CELLS``. The combinations are
+    stored once, in groups of about ``local_cells``, which each sweep only reads; a single group is
+    fetched for that. The numbers are the same either way.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"cannot sample {fraction} of the tokens")
     columns = totals.drop("n_tokens").columns
-    rake = _rake_in_memory if totals.count() <= local_cells else _rake_as_tables
-    cells = rake(totals, shares, columns, fraction)
-    probability = _probability(F.col("log_factor")).alias("probability")
-    return settle(cells.select(*columns, probability), "probabilities")
+    n_cells, total = totals.selectExpr("count(*)", "greatest(sum(n_tokens), 1)").first()
+    sizes = shares.groupBy("dimension").agg(F.count("*"), F.min(F.try_divide("n_tokens", "share")))
+    sizes = {column: (n_values, reach or 0.0) for column, n_values, reach in sizes.collect()}
+    budget = min([fraction, *(reach / total for _, reach in sizes.values())])
+    lead, *others = sorted(columns, key=lambda column: -sizes.get(column, [0])[0])
+
+    named = _fetched(shares.where(F.col("dimension") != lead))
+    values = [named.filter(pc.equal(named["dimension"], column)) for column in others]
+    lead_shares = shares.where(F.col("dimension") == lead).select("value", "share")
+    cells = _look_up(totals, lead_shares.toDF(lead, "_share"), [lead])
+    n_groups = n_cells // (local_cells + 1) + 1
+    group = F.pmod(F.xxhash64(lead), F.lit(n_groups))
+    listed = F.sort_array(F.collect_list(F.struct(*totals.columns, "_share"))).alias("cells")
+    groups = settle(cells.groupBy(group).agg(listed).select("cells"), "raking-cells")
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Cells]]:
+        for row in each_row(batches):
+            rows = pa.RecordBatch.from_struct_array(row["cells"].values)
+            leads = rows[lead].dictionary_encode("encode").indices.to_numpy()
+            wanted = rows["_share"].to_numpy()[np.unique(leads, return_index=True)[1]] * budget
+            axes = [pc.index_in(rows[c], own["value"]).to_numpy() for c, own in zip(others, values)]
+            yield rows, Cells(rows["n_tokens"].to_numpy() / total, leads, wanted, axes)
+
+    def in_tasks(log_factors: Sequence[np.ndarray], dimension: int) -> np.ndarray:
+        def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            return (some.margins(log_factors, dimension) for _, some in read(batches))
+
+        return summed(groups, margins, 2 * len(values[dimension]), len(groups.inputFiles()))
+
+    fetched = next(read(groups.toArrow().to_batches()), None) if n_groups == 1 else None
+    targets = [own["share"].to_numpy() * budget for own in values]
+    fitted = _raked(fetched[1].margins if fetched else in_tasks, targets)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, some in read(batches):
+            probabilities = pa.array(np.exp(some.solved(fitted)[1].clip(max=0)))
+            yield rows.drop_columns("_share").append_column("probability", probabilities)
+
+    schema = totals.withColumn("probability", F.lit(0.0)).schema
+    return settle(groups.mapInArrow(finish, schema), "probabilities")
+
+
+def reached_shares(probabilities: DataFrame, shares: DataFrame) -> DataFrame:
+    """Each target ``share``, the share that a sample has ``reached`` on average, and the ``gap``.
+
+    Gaps are nearly 0 unless the targets contradict each other on this corpus.
+    """
+    columns = probabilities.drop("n_tokens", "probability").columns
+    sampled = probabilities.withColumn("n_tokens", F.col("n_tokens") * F.col("probability"))
+    total = sampled.agg(_steady_sum(F.col("n_tokens"))).first()[0] or 1
+    reached = (_steady_sum(F.col("n_tokens")) / total).alias("reached")
+    compared = _look_up(shares, _by_value(sampled, columns).agg(reached), ["dimension", "value"])
+    return compared.withColumn("gap", F.abs(F.col("reached") - F.col("share")))
 
 
 def with_probability(docs: DataFrame, probabilities: DataFrame) -> DataFrame:
-    """Give each row the ``probability`` that ``fit_probabilities`` found for its values."""
-    return _look_up(docs, probabilities, probabilities.drop("probability").columns)
+    """Give each row the ``probability`` found for its values, in place of any that it has."""
+    columns = probabilities.drop("n_tokens", "probability").columns
+    return _look_up(docs.drop("probability"), probabilities.drop("n_tokens"), columns)
+
+
+def _by_value(totals: DataFrame, columns: Sequence[str]) -> GroupedData:
+    """The combinations' ``n_tokens``, grouped by each of their ``dimension`` and ``value``."""
+    pairs = (F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in columns)
+    return totals.select(F.inline(F.array(*pairs)), "n_tokens").groupBy("dimension", "value")
+
+
+def _fetched(shares: DataFrame) -> pa.Table:
+    if shares.count() > MAX_CELLS:
+        raise ValueError(f"cannot fetch the targets of over {MAX_CELLS} values")
+    return shares.toArrow().sort_by("value").combine_chunks()
 
 
 def _look_up(rows: DataFrame, table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Attach the table's one row with the same values. Within an array, null equals null."""
-    key = F.array(*(F.col(column).cast("string") for column in columns))
-    keyed = table.withColumn("_values", key).drop(*columns)
-    return left_lookup(rows.withColumn("_values", key), keyed, ["_values"]).drop("_values")
+    key = F.array(*(F.col(column).cast("string") for column in columns)).alias("key")
+    found = table.select(key, F.struct(*table.drop(*columns).columns).alias("found"))
+    joined = left_lookup(rows.select(key, F.struct("*").alias("row")), found, ["key"])
+    return joined.select("row.*", "found.*")
 
 
 def _steady_sum(numbers: Column) -> Column:
@@ -154,56 +251,11 @@ def _steady_sum(numbers: Column) -> Column:
     return F.sum(numbers.cast("decimal(38, 20)")).cast("double")
 
 
-def _probability(log_factor: Column) -> Column:
-    return F.exp(F.least(log_factor, F.lit(0.0)))
-
-
-def _rake_in_memory(
-    totals: DataFrame, shares: DataFrame, columns: Sequence[str], fraction: float
-) -> DataFrame:
-    """The totals, each with the ``log_factor`` of all its values together."""
-    cells = totals.toArrow().sort_by([(column, "ascending") for column in columns])
-    values = shares.toArrow().sort_by("value")
-    axes, weights = [], []
-    for column in columns:
-        own = values.filter(pc.equal(values["dimension"], column))
-        axes.append(pc.index_in(cells[column], own["value"].combine_chunks()).to_numpy())
-        weights.append(own["share"].to_numpy())
-    log_factors, _, _ = _rake(cells["n_tokens"].to_numpy().astype(float), axes, weights, fraction)
-    together = pa.array(sum(factors[axis] for axis, factors in zip(axes, log_factors)))
-    return totals.sparkSession.createDataFrame(cells.append_column("log_factor", together))
-
-
-def _rake_as_tables(
-    totals: DataFrame, shares: DataFrame, columns: Sequence[str], fraction: float
-) -> DataFrame:
-    """Like ``_rake_in_memory``, with each dimension's steps as a table joined to the totals."""
-    tokens, share, reached = F.col("n_tokens"), F.col("share"), F.col("reached")
-    now, before = F.col("log_factor"), F.col("log_factor_before")
-    (total,) = totals.agg(F.sum(tokens)).first()
-    (reach,) = shares.agg(F.min(F.try_divide(tokens, share))).first()
-    budget = min(fraction * (total or 0), reach or 0.0)
-    step = F.when(share == 0, -math.inf).when(reached > 0, F.log(budget * share / reached))
-    # Contradictory targets never stop taking steps, but the probabilities do come to rest.
-    is_moving = (F.abs(_probability(now) - _probability(before)) > _TOLERANCE) | (
-        (now > 0) & (before - now > _TOLERANCE)
-    )
-
-    cells = totals.withColumn("log_factor", F.lit(0.0))
-    for _ in range(_MAX_SWEEPS):
-        cells = cells.withColumn("log_factor_before", now)
-        for column in columns:
-            own = shares.where(F.col("dimension") == column)
-            sums = cells.groupBy(F.col(column).alias("value"))
-            sums = sums.agg(_steady_sum(tokens * _probability(now)).alias("reached"))
-            steps = _look_up(sums, own, ["value"])
-            steps = steps.select(F.col("value").alias(column), step.otherwise(0.0).alias("_step"))
-            cells = _look_up(cells, settle(steps, "raking-steps"), [column])
-            cells = cells.withColumn("log_factor", now + F.col("_step")).drop("_step")
-        cells = settle(cells, "raking")
-        if cells.where(is_moving).isEmpty():
-            break
-    return cells
+def _raked(margins: Callable, targets: Sequence[np.ndarray]) -> list[np.ndarray]:
+    log_factors, is_at_rest = rake(margins, targets)
+    if not is_at_rest:
+        logger.warning("raking was still moving after %d sweeps; see its gap", MAX_SWEEPS)
+    return log_factors
 
 
 def fit_mixture(totals: DataFrame, targets: Targets, fraction: float = 0.7) -> Mixture:
@@ -228,7 +280,7 @@ def fit_mixture(totals: DataFrame, targets: Targets, fraction: float = 0.7) -> M
         np.array([targets[column].get(value, 0) for value in (REST, *named)], float)
         for column, named in values.items()
     ]
-    log_factors, expected, gap = _rake(
+    log_factors, expected, gap = _fit_cells(
         cells["n_tokens"].to_numpy().astype(float),
         [cells[column].to_numpy() for column in values],
         weights,
@@ -243,7 +295,7 @@ def _value_number(column: str, values: Sequence[str]) -> Column:
     return F.coalesce(place, F.lit(0))
 
 
-def _rake(
+def _fit_cells(
     tokens: np.ndarray, axes: list[np.ndarray], weights: list[np.ndarray], fraction: float
 ) -> tuple[list[np.ndarray], float, float]:
     """Scale one dimension after the other to its targets, with no cell's probability above 1.
@@ -254,29 +306,20 @@ def _rake(
     def margins(cell_tokens: np.ndarray) -> list[np.ndarray]:
         return [np.bincount(axis, cell_tokens, len(each)) for axis, each in zip(axes, weights)]
 
-    def sampled() -> np.ndarray:
-        exponents = sum(factors[axis] for axis, factors in zip(axes, log_factors))
-        return usable * np.exp(np.minimum(exponents, 0))
-
     usable = tokens * np.all([each[axis] > 0 for axis, each in zip(axes, weights)], axis=0)
     supplies = margins(usable)
-    log_factors = [np.where(supply > 0, 0.0, -np.inf) for supply in supplies]
     if not usable.any():
-        return log_factors, 0.0, 0.0
+        return [np.full(len(each), -np.inf) for each in weights], 0.0, 0.0
     present = [each * (supply > 0) for each, supply in zip(weights, supplies)]
     shares = [each / each.sum() for each in present]
     reach = min((supply[s > 0] / s[s > 0]).min() for s, supply in zip(shares, supplies))
-    budget = min(fraction * tokens.sum(), reach)
-
-    for _ in range(_MAX_SWEEPS):
-        largest_step = 0.0
-        for axis, share, factors in zip(axes, shares, log_factors):
-            reached = np.bincount(axis, sampled(), len(share))
-            steps = np.log(budget * share[reached > 0] / reached[reached > 0])
-            factors[reached > 0] += steps
-            largest_step = max(largest_step, np.abs(steps).max())
-        if largest_step < _TOLERANCE:
-            break
-    expected = sampled().sum()
-    gap = max(np.abs(margin / expected - s).max() for margin, s in zip(margins(sampled()), shares))
+    lead_targets, *targets = (min(fraction, reach / tokens.sum()) * each for each in shares)
+
+    cells = Cells(usable / tokens.sum(), axes[0], lead_targets, axes[1:])
+    others = _raked(cells.margins, targets)
+    lead, products = cells.solved(others)
+    sampled = usable * np.exp(products.clip(max=0))
+    expected = sampled.sum()
+    gap = max(np.abs(margin / expected - s).max() for margin, s in zip(margins(sampled), shares))
+    log_factors = [np.where(s > 0, each, -np.inf) for s, each in zip(shares, [lead, *others])]
     return log_factors, float(expected), float(gap)

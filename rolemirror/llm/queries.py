@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemirror.llm.collocations import best_collocations, score_collocations
-from rolemirror.llm.corpus import mix_documents, read_documents, read_table
+from rolemirror.llm.corpus import read_documents, read_table, weigh_documents
 from rolemirror.llm.decontamination import find_leaks
 from rolemirror.llm.jaccard_join import JaccardJoin
 from rolemirror.llm.language_model import fit_language_model, score_documents
@@ -107,10 +107,9 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, its calibrated probability and whether the mixture takes it."""
-    return mix_documents(read_documents(spark, sf_dir)).select(
-        *("document.doc_id", "document.source", "document.lang"),
-        *("topic", "n_tokens", "probability", "sampled"),
+    """Per document, its learned topic, its calibrated probability and whether it is sampled."""
+    return weigh_documents(read_documents(spark, sf_dir)).select(
+        "doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled", "gap"
     )
 
 

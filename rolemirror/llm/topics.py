@@ -1,44 +1,143 @@
-"""A coarse topic for documents that come without one, by the keywords they use."""
+"""Topics learned from the corpus itself, by spherical k-means (Dhillon and Modha, 2001).
+
+A document is the TF-IDF vector of its token ids, hashed into a fixed number of features. So topics
+need no word list, and work in any script that the tokenizer knows. Unlike Spark ML's k-means, the
+result depends only on the documents and not on their partitioning, as a repeatable sample must.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.llm.columns import let, string_array, words
+from rolemirror.llm.packing import packed_runs, summed, unpacked_runs
 
-GENERAL = "general"
+PROFILE = "features binary, counts binary"
 
-# Words that point to a topic, in lower case.
-KEYWORDS = {
-    "business": "market price bank invoice customer company payment profit",
-    "health": "patient disease doctor treatment hospital symptoms medicine",
-    "law": "license licensed copyright rights court contract liability",
-    "science": "theorem experiment hypothesis physics molecule equation species",
-    "sport": "football league tournament championship coach goalkeeper",
-    "technology": "software server database token password api compiler algorithm",
-}
+_FEATURE_BITS = 14
+_N_FEATURES = 1 << _FEATURE_BITS
+_FIXED_POINT = 1 << 20
+_DAMPED = np.log(np.arange(256, dtype=np.float32).clip(1)) + 1
 
 
-def keyword_topic(text: Column, keywords: Mapping[str, str] = KEYWORDS) -> Column:
-    """The topic with the most different keywords in a non-null text, or ``GENERAL`` if it has none.
+@dataclass(frozen=True)
+class Clustering:
+    """How topics are found.
 
-    Of topics that tie, the one listed first wins.
+    Attributes:
+        n_topics: The most topics; there are fewer if the documents don't differ enough.
+        n_starters: The documents, drawn by a hash, among which the first centres are found.
+        n_rounds: The passes over all documents that then move the centres.
     """
-    lists = {GENERAL: [], **{topic: listed.split() for topic, listed in keywords.items()}}
-
-    def best_topic(found: Column) -> Column:
-        standings = (
-            F.struct(
-                F.size(F.array_intersect(found, string_array(listed))).alias("hits"),
-                F.lit(-place).alias("precedence"),
-                F.lit(topic).alias("topic"),
-            )
-            for place, (topic, listed) in enumerate(lists.items())
-        )
-        return F.array_max(F.array(*standings))["topic"]
-
-    every_keyword = string_array(word for listed in lists.values() for word in listed)
-    return let(F.array_intersect(words(F.lower(text), r"\p{L}+"), every_keyword), best_topic)
+
+    n_topics: int = 8
+    n_starters: int = 1024
+    n_rounds: int = 3
+
+
+def profiles(texts: Sequence[np.ndarray]) -> dict[str, pa.Array]:
+    """The ``PROFILE`` of some texts, given the one or more token ids of each."""
+    numbers = np.repeat(np.arange(len(texts)), [*map(len, texts)])
+    pairs, counts = np.unique_counts(numbers << _FEATURE_BITS | np.concatenate(texts) % _N_FEATURES)
+    bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) << _FEATURE_BITS)
+    return {
+        "features": packed_runs((pairs & _N_FEATURES - 1).astype(np.uint16), bounds),
+        "counts": packed_runs(counts.clip(max=len(_DAMPED) - 1).astype(np.uint8), bounds),
+    }
+
+
+class _Vectors:
+    """The TF-IDF vectors of some profiles, each of length 1."""
+
+    def __init__(self, rows: pa.RecordBatch | pa.Table, rarities: np.ndarray) -> None:
+        features, self._bounds = unpacked_runs(rows["features"], np.uint16)
+        self._features, self._sizes = features.astype(np.intp), np.diff(self._bounds)
+        values = _DAMPED.take(unpacked_runs(rows["counts"], np.uint8)[0])
+        values *= rarities.take(self._features)
+        lengths = np.sqrt(np.add.reduceat(values * values, self._bounds[:-1]))
+        self._values = values / lengths.clip(1e-9).repeat(self._sizes)
+
+    def dense(self, number: int) -> np.ndarray:
+        own = slice(*self._bounds[number : number + 2])
+        return np.bincount(self._features[own], self._values[own], _N_FEATURES).astype(np.float32)
+
+    def cosines(self, centre: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(centre.take(self._features) * self._values, self._bounds[:-1])
+
+    def nearest(self, centres: np.ndarray) -> np.ndarray:
+        return np.argmax([*map(self.cosines, centres)], axis=0)
+
+    def sums(self, centres: np.ndarray) -> np.ndarray:
+        """For each centre in turn, the sum of the vectors nearest to it, in whole numbers."""
+        cells = (self.nearest(centres) << _FEATURE_BITS).repeat(self._sizes) | self._features
+        amounts = np.rint(self._values * _FIXED_POINT)
+        return np.bincount(cells, amounts, centres.size).astype(np.int64)
+
+
+class Topics(NamedTuple):
+    """Each feature's inverse document frequency, and each topic's centre."""
+
+    rarities: np.ndarray
+    centres: np.ndarray
+
+    def of(self, rows: pa.RecordBatch) -> np.ndarray:
+        """The number of each profile's topic; of equally near ones, the first."""
+        return _Vectors(rows, self.rarities).nearest(self.centres)
+
+
+def learn_topics(described: DataFrame, clustering: Clustering = Clustering()) -> Topics:
+    """Cluster a stored table with a ``PROFILE`` per document. An empty one gives a single topic."""
+    rows, n_rows = described.select("features", "counts"), described.count()
+    if not n_rows:
+        return Topics(np.zeros(_N_FEATURES, np.float32), np.zeros((1, _N_FEATURES), np.float32))
+    n_tasks = len(described.inputFiles())
+
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield np.bincount(unpacked_runs(batch["features"], np.uint16)[0], None, _N_FEATURES)
+
+    frequencies = summed(rows.drop("counts"), uses, _N_FEATURES, n_tasks)
+    rarities = np.log((n_rows + 1) / (frequencies + 1)).astype(np.float32)
+
+    def moved(centres: np.ndarray) -> np.ndarray:
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            return (_Vectors(batch, rarities).sums(centres) for batch in batches)
+
+        return _directions(summed(rows, sums, centres.size, n_tasks))
+
+    draw = F.xxhash64("doc_id", "features") / 2.0**64 + 0.5
+    least = described.agg(F.min(draw)).first()[0]
+    # A generous first cut, or every partition would send its own first to the one that sorts.
+    shortlist = described.where(draw <= least + 2 * clustering.n_starters / n_rows)
+    starters = shortlist.orderBy(draw, "counts").limit(clustering.n_starters).select(rows.columns)
+    centres = _first_centres(_Vectors(starters.toArrow(), rarities), clustering.n_topics)
+    for _ in range(clustering.n_rounds):
+        centres = moved(centres)
+    return Topics(rarities, centres)
+
+
+def _first_centres(vectors: _Vectors, n_topics: int, n_trials: int = 8) -> np.ndarray:
+    """Greedy k-means++: of a few vectors far from all centres, add the one that helps most."""
+    random, centres = np.random.default_rng(0), [vectors.dense(0)]
+    distances = 1 - vectors.cosines(centres[0]).astype(float)
+    while len(centres) < n_topics and distances.max() > 1e-3:
+        chances = distances.clip(0) / distances.clip(0).sum()
+        trials = [*map(vectors.dense, random.choice(len(chances), n_trials, p=chances))]
+        outcomes = [np.minimum(distances, 1 - vectors.cosines(trial)) for trial in trials]
+        best = np.argmin(np.sum(outcomes, axis=1))
+        centres, distances = [*centres, trials[best]], outcomes[best]
+    centres = np.array(centres)
+    for _ in range(n_trials):
+        centres = _directions(vectors.sums(centres))
+    return centres
+
+
+def _directions(sums: np.ndarray) -> np.ndarray:
+    rows = sums.reshape(-1, _N_FEATURES)
+    return (rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(1)).astype(np.float32)

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from rolemirror.llm import queries
-from rolemirror.llm.corpus import MIXED_BY, mix_documents
+from rolemirror.llm.corpus import (
+    MIXED_BY,
+    describe_documents,
+    mix_documents,
+    target_shares,
+    weigh_documents,
+)
 from rolemirror.llm.mixing import (
     REST,
     fit_mixture,
@@ -14,10 +22,14 @@ from rolemirror.llm.mixing import (
     flattened_shares,
     flattened_targets,
     is_drawn,
+    nested_shares,
+    reached_shares,
     token_totals,
+    with_probability,
 )
-from rolemirror.llm.topics import keyword_topic
-from tests.llm.corpora import documents, prose
+from rolemirror.llm.tokenizer import Tokenizer
+from rolemirror.llm.topics import Clustering
+from tests.llm.corpora import documents, prose, sample_rows
 from tests.support import bag, frame
 
 SCHEMA = "doc_id bigint, source, lang, topic, n_tokens bigint"
@@ -83,10 +95,10 @@ def test_flattened_targets_name_rare_values_and_limit_the_boost(spark):
 def test_a_hot_source_is_thinned_beside_hundreds_of_small_ones(spark):
     small = [None, *(f"small{i}" for i in range(399))]
     rows = [(i, "word " * 10, "en", source) for i, source in enumerate(["hot"] * 200 + small)]
-    mixed = mix_documents(documents(spark, rows, ", lang, source"))
-    reached = shares(mixed, "document.source", F.col("probability"))
+    mixed = weigh_documents(documents(spark, rows, ", lang, source"))
+    reached = shares(mixed, "source", F.col("probability"))
     assert reached["hot"] == pytest.approx(1 / 6)
-    found = dict(mixed.select("document.source", "probability").collect())
+    found = dict(mixed.select("source", "probability").collect())
     assert found == pytest.approx({"hot": 0.35, **dict.fromkeys(small, 0.875)})
 
 
@@ -109,14 +121,76 @@ def test_raking_as_tables_gives_the_same_probabilities(spark, rows):
         assert {row[:2]: row.probability for row in found.collect()} == pytest.approx(expected)
 
 
-def test_topics_go_by_distinct_keywords(spark):
-    expected = {
-        "": "general",
-        "Court, court, court: the SERVER's database": "technology",
-        "a patient in court": "health",
+def raked(cells: dict[tuple, int], targets: dict[tuple, float], budget: float) -> dict:
+    """Textbook proportional fitting, with a factor for every dimension and value."""
+    factors = dict.fromkeys(targets, 1.0)
+
+    def probability(cell: tuple) -> float:
+        source, lang, topic = (factors[value] for value in zip(MIXED_BY, cell))
+        return min(1.0, source * lang * topic)
+
+    for place, column in [*enumerate(MIXED_BY)] * 600:
+        reached = Counter()
+        for cell, n_tokens in cells.items():
+            reached[column, cell[place]] += n_tokens * probability(cell)
+        for value, n_tokens in reached.items():
+            factors[value] *= budget * targets[value] / n_tokens
+    return {cell: probability(cell) for cell in cells}
+
+
+def test_raking_in_tasks_and_in_memory_both_equal_the_textbook(spark, rng):
+    sources = [None, *(f"source{i}" for i in range(30))]
+    cells = {
+        (source, lang, topic): rng.randint(10, 100) * (1 if source else 20) * (1 if lang else 3)
+        for source in sources
+        for lang in (None, "en", "de")
+        for topic in rng.sample("abcd", 3)
     }
-    texts = frame(spark, "text", zip(expected))
-    assert dict(texts.select("text", keyword_topic(F.col("text"))).collect()) == expected
+    totals = totals_of(frame(spark, SCHEMA, [(0, *cell, n) for cell, n in cells.items()]))
+    wanted = flattened_shares(totals)
+    in_tasks, in_memory = (fit_probabilities(totals, wanted, local_cells=n) for n in (100, 1000))
+    assert bag(in_tasks) == bag(in_memory)
+    targets = {(row.dimension, row.value): row.share for row in wanted.collect()}
+    expected = raked(cells, targets, 0.7 * sum(cells.values()))
+    assert 1.0 in expected.values()
+    assert {row[:3]: row.probability for row in in_tasks.collect()} == pytest.approx(expected)
+    assert reached_shares(in_tasks, wanted).where("gap > 1e-8").isEmpty()
+
+
+def test_topics_are_evened_out_within_their_language(spark):
+    sizes = [("en", "a", 640), ("en", "b", 160), ("en", "c", 0), (None, "c", 100), (None, "d", 100)]
+    totals = totals_of(frame(spark, "lang, topic, n_tokens bigint", sizes), ["lang", "topic"])
+    languages = flattened_shares(totals.drop("topic"), max_boost=9)
+    for max_boost, rarer in ((9, 1 / 3), (1.5, 0.3)):
+        found = nested_shares(totals, languages, "topic", "lang", max_boost=max_boost)
+        expected = {"a": 2 / 3 * (1 - rarer), "b": 2 / 3 * rarer, "c": 1 / 6, "d": 1 / 6}
+        expected |= {"en": 2 / 3, None: 1 / 3}
+        assert dict(found.select("value", "share").collect()) == pytest.approx(expected)
+
+
+def test_topics_are_learnt_in_any_script_and_tokens_are_the_tokenizers(spark, rng):
+    subjects = ["goal coach team match", "bank price loan market", "桥 河 水 路", "кот пёс лес дом"]
+    pools = [subject.split() + "the of and to".split() for subject in subjects]
+    rows = [(i, " ".join(rng.choices(pools[i % 4], k=40)), "xx", "s") for i in range(200)]
+    docs, tokenizer = documents(spark, rows, ", lang, source"), Tokenizer.load()
+    described, again = (
+        describe_documents(each, tokenizer, Clustering(n_topics=4, n_starters=40, n_rounds=1))
+        for each in (docs, docs.repartition(3))
+    )
+    assert bag(described) == bag(again)
+    pairs = bag(described.selectExpr("topic", "doc_id % 4"))
+    assert len(pairs) == len(dict(pairs.keys())) == 4
+    encode = tokenizer.encoding().encode_ordinary
+    assert bag(described, "doc_id", "n_tokens") == bag((r[0], len(encode(r[1]))) for r in rows)
+
+
+def test_the_gap_is_reported_where_each_source_has_one_language(spark, caplog):
+    places = [("en", "big")] * 4 + [("de", source) for source in "abcd"]
+    rows = [(doc_id, "word word", *place) for doc_id, place in enumerate(places)]
+    mixed = weigh_documents(documents(spark, rows, ", lang, source"))
+    assert shares(mixed, "lang", F.col("probability")) == pytest.approx({"en": 0.375, "de": 0.625})
+    assert mixed.first().gap == pytest.approx(0.125)
+    assert "missed by 0.125" in caplog.text
 
 
 def test_odd_rows_and_an_empty_table(spark, rng):
@@ -124,16 +198,28 @@ def test_odd_rows_and_an_empty_table(spark, rng):
     rows += [rows[0], (None, "no id", "en", "a"), (50, None, "xx", "b")]
     rows += [(51, prose(rng, 100_000), "en", "a")]
     docs = documents(spark, rows, ", lang, source")
-    mixed = mix_documents(docs)
-    assert bag(mixed.select("document.*")) == bag(docs)
+    mixed = weigh_documents(docs)
+    assert bag(mixed, "doc_id", "source", "lang") == bag(docs, "doc_id", "source", "lang")
     assert mixed.where("probability BETWEEN 0 AND 1 AND sampled IS NOT NULL").count() == len(rows)
+    sampled = {row.doc_id for row in mixed.collect() if row.sampled}
+    assert bag(mix_documents(docs)) == bag(row for row in docs.collect() if row.doc_id in sampled)
     assert mix_documents(docs.limit(0)).count() == 0
-    assert bag(mix_documents(docs.where("text IS NULL")), "probability") == {(0,): 1}
+    assert bag(weigh_documents(docs.where("text IS NULL")), "probability") == {(0,): 1}
+
+
+def test_probabilities_are_attached_whatever_the_other_columns_are_called(spark):
+    docs = frame(spark, "lang, probability, key, row, found, _values", [(None, *"abcde")])
+    known = frame(spark, "lang, n_tokens bigint, probability double", [(None, 9, 0.5), ("", 9, 1)])
+    assert bag(with_probability(docs, known)) == bag([(None, *"bcde", 0.5)])
 
 
-def test_the_sample_corpus_gets_its_targets(spark, sample):
+def test_the_sample_corpus_gets_its_targets_in_real_tokens(spark, sample):
     mixed = queries.source_mixture(spark, str(sample))
-    for column, wanted in flattened_targets(totals_of(mixed)).items():
-        reached = shares(mixed, column, F.col("probability"))
-        named = {value: share for value, share in wanted.items() if value is not REST}
-        assert {value: reached[value] for value in named} == pytest.approx(named, abs=1e-4)
+    encode = Tokenizer.load().encoding().encode_ordinary
+    texts = sample_rows(sample, "documents", "doc_id", "text")
+    assert bag(mixed, "doc_id", "n_tokens") == bag((i, len(encode(text))) for i, text in texts)
+    assert max(bag(mixed, "topic").values()) < 0.6 * len(texts)
+    weight, targets = F.col("probability"), target_shares(totals_of(mixed)).collect()
+    reached = {(c, str(v)): s for c in MIXED_BY for v, s in shares(mixed, c, weight).items()}
+    assert reached == pytest.approx({(t.dimension, t.value): t.share for t in targets}, abs=1e-4)
+    assert mixed.first().gap < 1e-4
