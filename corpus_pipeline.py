@@ -41,7 +41,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics have their target shares."""
-    return mix_documents(docs).where("sampled").select("document.*")
+    return mix_documents(docs)
 
 
 def token_output(
