@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.llm.batches import map_texts, records_of
+from rolemirror.llm.batches import arrow_schema, map_texts, records_of, to_table
 from rolemirror.llm.columns import ascii_lower, text_or_empty
+from rolemirror.llm.phases import settle
+from rolemirror.operators.joins import inner_join, left_lookup
 
 ALLOW, BLOCK = "allow", "block"
 MAX_TERMS = 1_000_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_RULE = "verdict string, host string, path string"
 _HITS = (
-    "page_id long, url string, n_strict long, n_soft long, soft_weight double, terms array<string>"
+    "page_id long, text string, n_strict long, n_soft long, soft_weight double, terms array<string>"
 )
 
 
@@ -68,7 +71,7 @@ TERMS = (
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[SiteRule] = (),
+    rules: Sequence[SiteRule] | DataFrame = (),
     terms: Sequence[Term] = TERMS,
     min_soft_terms: int = 2,
     min_soft_weight: float = 1.0,
@@ -81,7 +84,8 @@ def judge_urls(
     percent-decoded and in any case, and ``n_strict`` and ``n_soft`` count each once.
 
     ``host`` follows the first ``://``; it and ``path`` are empty if there is none or the URL is
-    null. Rows are judged one by one and without a shuffle, so repeats and null ids stay.
+    null. A URL of any length is read whole, repeated rows and null ids stay, and an empty table
+    gives no rows. ``rules`` may be a table of any size with the columns of ``SiteRule``.
     """
     automaton = _automaton(terms)
 
@@ -94,30 +98,43 @@ def judge_urls(
 
     urls = pages.select(F.col("page_id").cast("long"), text_or_empty("url").alias("text"))
     too_soft = (F.col("n_soft") >= min_soft_terms) & (F.col("soft_weight") >= min_soft_weight)
-    parsed = map_texts(urls, count_terms, _HITS).withColumns(
-        {
-            "host": ascii_lower(F.regexp_extract("url", _HOST_AND_PATH, 1)),
-            "path": F.regexp_extract("url", _HOST_AND_PATH, 2),
-            "term_verdict": F.when((F.col("n_strict") > 0) | too_soft, BLOCK).otherwise(ALLOW),
-        }
-    )
-    return parsed.withColumn("best", _best_rule(rules, F.col("host"), F.col("path"))).select(
-        *("page_id", "host", "path", "best.rule"),
-        F.coalesce("best.verdict", "term_verdict").alias("verdict"),
+    address = {
+        "host": ascii_lower(F.regexp_extract("text", _HOST_AND_PATH, 1)),
+        "path": F.regexp_extract("text", _HOST_AND_PATH, 2),
+    }
+    term_verdict = F.when((F.col("n_strict") > 0) | too_soft, BLOCK).otherwise(ALLOW)
+    parsed = map_texts(urls, count_terms, _HITS)
+    parsed = parsed.withColumns({**address, "term_verdict": term_verdict})
+    if not isinstance(rules, DataFrame):
+        listed = to_table(map(astuple, rules), arrow_schema(_RULE))
+        rules = pages.sparkSession.createDataFrame(listed)
+    ruled = settle(_best_rules(urls.withColumns(address), rules), "ruled-addresses")
+    return left_lookup(parsed, ruled, ["host", "path"]).select(
+        *("page_id", "host", "path", "rule"),
+        F.coalesce("verdict", "term_verdict").alias("verdict"),
         *("term_verdict", "n_strict", "n_soft", "soft_weight", "terms"),
     )
 
 
-def _best_rule(rules: Sequence[SiteRule], host: Column, path: Column) -> Column:
-    def if_it_fits(rule: SiteRule) -> Column:
-        site = rule.host.lower()
-        fits = ((host == site) | host.endswith(f".{site}")) & path.startswith(rule.path)
-        outcome = F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict"))
-        return F.when(fits, outcome)
+def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``rule`` and ``verdict`` of each ``host`` and ``path`` that any rule fits.
 
-    ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    no_rule = F.lit(None).cast("struct<rule: string, verdict: string>")
-    return F.coalesce(*map(if_it_fits, ranked), no_rule)
+    An address looks up its host's endings, and then its path at each length that their rules have.
+    So it never meets the rules one by one, not even on a site that has millions.
+    """
+    name = F.concat("host", "path")
+    order = -F.length(name), F.col("verdict") != BLOCK, name.alias("rule"), "verdict"
+    rules = rules.select(ascii_lower(F.col("host")), "path", F.struct(*order))
+    rules = rules.toDF("site", "prefix", "choice")
+    depths = rules.selectExpr("collect_set(size(split(site, '[.]')))").first()[0]
+    lengths = rules.selectExpr("site", "length(prefix) AS length").distinct()
+
+    sites = addresses.withColumn("depth", F.explode(F.lit(depths).cast("array<int>")))
+    sites = sites.selectExpr("host", "path", "substring_index(host, '.', -depth) AS site")
+    starts = inner_join(sites, lengths, ["site"]).withColumn("prefix", F.left("path", "length"))
+    fitting = inner_join(starts, rules, ["site", "prefix"]).groupBy("host", "path")
+    best = fitting.agg(F.min("choice").alias("choice"))
+    return best.select("host", "path", "choice.rule", "choice.verdict")
 
 
 def _automaton(terms: Sequence[Term]) -> ahocorasick.Automaton:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 import pytest
 from pyspark.sql import functions as F
 
 from rolemirror.llm import queries
-from rolemirror.llm.url_filter import SiteRule, Term, judge_urls
+from rolemirror.llm.url_filter import TERMS, SiteRule, Term, judge_urls
 from tests.llm.corpora import sample_rows
 from tests.support import bag, frame
 
@@ -70,7 +73,42 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def verdict_row(page_id: int, url: str, rules: list[SiteRule]) -> tuple:
+    """Try every rule and every term on one URL."""
+    host, path = re.match("([^/?#]*)([^?#]*)", url.partition("://")[2]).groups()
+    host, text = host.encode().lower().decode(), unquote(url).lower()
+    fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    rule = min(fitting, key=lambda r: (-len(r.name), r.verdict == "allow", r.name), default=None)
+
+    def occurs(term: Term) -> bool:
+        places = (at for at in range(len(text)) if text.startswith(term.text, at))
+        around = (text[at - 1 : at] + text[at + len(term.text) :][:1] for at in places)
+        return any(not term.needs_boundaries or not any(map(str.isalpha, s)) for s in around)
+
+    found = [*filter(occurs, TERMS)]
+    soft = [term.weight for term in found if not term.is_strict]
+    by_terms = "block" if len(found) > len(soft) or len(soft) > 1 and sum(soft) >= 1 else "allow"
+    by_rule = (rule.name, rule.verdict) if rule else (None, by_terms)
+    return page_id, host, path, *by_rule, by_terms, len(found) - len(soft), len(soft), sum(soft)
+
+
+def test_a_table_of_thousands_of_rules_equals_trying_each(spark, rng):
+    words = ["a", "org", "é", "1", "bet", "bets", "casino", "free", "xxx", "porn", "%73ex"]
+
+    def joined(signs: str, most: int) -> str:
+        return "".join(rng.choice(signs) + rng.choice(words) for _ in range(rng.randint(1, most)))
+
+    verdicts = rng.choices(["allow", "block"], k=3000)
+    listed = [(verdict, joined(".", 3)[1:], joined("/", 3)) for verdict in verdicts]
+    urls = [(number, f"http://{joined('..-', 4)[1:]}{joined('///?x', 5)}") for number in range(500)]
+    pages = frame(spark, "page_id bigint, url", urls)
+    found = judge_urls(pages, frame(spark, "verdict, host, path", listed))
+    rules = [SiteRule(*rule) for rule in listed]
+    assert bag(found.drop("terms")) == bag(verdict_row(*page, rules) for page in urls)
+
+
 def test_every_sample_page_is_judged(spark, sample):
     found = queries.url_verdicts(spark, str(sample))
-    assert bag(found, "page_id") == bag(sample_rows(sample, "pages", "page_id"))
+    pages = sample_rows(sample, "pages", "page_id", "url")
+    assert bag(found.drop("terms")) == bag(verdict_row(*page, queries.SITE_RULES) for page in pages)
     assert set(bag(found, "verdict")) == {("allow",), ("block",)}
