@@ -24,7 +24,8 @@ SPLIT_PATTERN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 
 # An endless word or blank overflows the tokenizer's stack, so texts are encoded in stretches. These
 # end with a word wherever there is one, where a cut changes no token.
-_STRETCH = re.compile(r".{1,20000}(?:\Z|(?<=\S)(?=[ \n]))|.{20000}", re.DOTALL)
+_WORD_END = r"(?<=\S)(?=[ \n])|(?<=[^\W_])(?=[\t\r!-&(-/:-@\[-`{-~、。，！？])"
+_STRETCH = re.compile(rf".{{1,20000}}(?:\Z|{_WORD_END})|.{{20000}}", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,8 @@ class Tokenizer:
     """The contents of a rank file, with a base64 token and its id per line, and its split pattern.
 
     The id after the last one marks the end of a document. The pattern must never join a visible
-    character to the space after it, which holds for the whole GPT family.
+    character to the space after it, nor a letter or digit to a following sign other than an
+    apostrophe. That holds for the whole GPT family.
     """
 
     rank_file: bytes
@@ -68,7 +70,12 @@ class Tokenizer:
 
 
 class BatchEncoder:
-    """Tokenizes many texts at once, and each different word of them only once."""
+    """Tokenizes many texts at once, and each different word of them only once.
+
+    The ids are the tokenizer's own, with one exception: a run of over 20,000 characters in which no
+    word ends, such as a genome, is cut every 20,000. Up to about three tokens at each such cut may
+    then be merged otherwise; they still decode to the same text.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         ranks = tokenizer.ranks()

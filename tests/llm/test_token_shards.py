@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
-from hashlib import sha256
+from hashlib import sha256, shake_128
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from xxhash import xxh64_intdigest
 
 from rolemirror.llm import queries
 from rolemirror.llm.feistel import FeistelPermutation
@@ -38,6 +39,46 @@ def shard_bytes(folder) -> list[bytes]:
     return [path.read_bytes() for path in sorted(folder.glob("shard-*.bin"))]
 
 
+def slot_of(number: int, size: int, key: str) -> int:
+    """A Feistel network with cycle-walking, for one number and in Python's own integers."""
+    half, keys = max(1, ((size - 1).bit_length() + 1) // 2), shake_128(key.encode()).digest(64)
+    while True:
+        left, right = divmod(number, 1 << half)
+        for start in range(0, len(keys), 8):
+            mixed = (right + int.from_bytes(keys[start : start + 8], "little")) % 2**64
+            for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+                mixed = (mixed ^ mixed >> 30) * multiplier % 2**64
+            left, right = right, left ^ mixed >> 64 - half
+        if (number := left << half | right) < size:
+            return number
+
+
+def expected_bytes(rows: list[tuple], tokenizer: Tokenizer, layout: Layout) -> bytes:
+    """All shards end to end, made document by document and sequence by sequence."""
+
+    def rank(row: tuple) -> int:
+        digest = xxh64_intdigest(layout.key.encode(), 42)
+        if row[0] is not None:
+            digest = xxh64_intdigest(row[0].to_bytes(8, "little"), digest)
+        return xxh64_intdigest((row[1] or "").encode(), digest)
+
+    encode, end = tokenizer.encoding().encode_ordinary, tokenizer.end_of_text
+    stream = [token for _, text in sorted(rows, key=rank) for token in (*encode(text or ""), end)]
+    stream += [end] * (-len(stream) % layout.sequence_length)
+    sequences = np.array(stream, tokenizer.dtype).reshape(-1, layout.sequence_length)
+    in_slots = sorted(range(len(sequences)), key=lambda n: slot_of(n, len(sequences), layout.key))
+    return sequences[in_slots].tobytes()
+
+
+@pytest.mark.parametrize("is_sample", [False, True])
+def test_shards_equal_those_of_plain_python(spark, tmp_path, tokenizer, rows, sample, is_sample):
+    rows = sample_rows(sample, "documents", "doc_id", "text") if is_sample else rows
+    layout = Layout() if is_sample else LAYOUT
+    write_token_shards(documents(spark, rows), str(tmp_path), tokenizer, layout)
+    written, expected = b"".join(shard_bytes(tmp_path)), expected_bytes(rows, tokenizer, layout)
+    assert sha256(written).digest() == sha256(expected).digest()
+
+
 @settings(deadline=None)
 @given(st.integers(0, 3000), st.text(max_size=5))
 def test_the_permutation_is_one_to_one_at_any_size(size, key):
@@ -75,6 +116,23 @@ def test_a_batch_has_the_tokens_of_its_texts_taken_one_by_one(tokenizer):
     check()
 
 
+@pytest.mark.parametrize("signs", ['abc{}":,01_', "的一是不了，。", "ABCabc012+/", "it's\t"])
+def test_long_texts_without_blanks_are_cut_where_no_token_changes(tokenizer, rng, signs):
+    text = "".join(rng.choices(signs, k=200_000))
+    (tokens,) = batch_encoder(tokenizer).encode(pa.array([text]))
+    assert tokens[:-1].tolist() == tokenizer.encoding().encode_ordinary(text)
+
+
+def test_a_cut_within_an_endless_word_changes_only_the_tokens_beside_it(tokenizer, rng):
+    text, encoding = "".join(rng.choices("acgt", k=200_001)), tokenizer.encoding()
+    (tokens,) = batch_encoder(tokenizer).encode(pa.array([text]))
+    own, plain = (
+        set(zip(ids, encoding.decode_with_offsets(ids)[1]))
+        for ids in (tokens[:-1].tolist(), encoding.encode_ordinary(text))
+    )
+    assert len(plain - own) <= 3 * 10
+
+
 def test_endless_words_and_blanks_come_back(tokenizer):
     text = "ab" * 300_000 + " " * 1_200_000 + "end"
     (tokens,) = batch_encoder(tokenizer).encode(pa.array([text]))
