@@ -25,7 +25,8 @@ class JaccardJoin:
     Words lie between ASCII white space, with A to Z in lower case. A text with fewer than ``width``
     words is one shingle. A null text, or one without words, has the empty set and links to nothing.
     Every row is a document, so a repeated row links to its twin. A null id never names a component
-    that has another. Creating the object reads the corpus; its methods share that work.
+    that has another. Texts of any length are compared whole, and an empty table gives no rows.
+    Creating the object reads the corpus; its methods share that work.
     """
 
     def __init__(self, docs: DataFrame, width: int = 5, percent: int = 75) -> None:

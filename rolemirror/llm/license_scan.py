@@ -38,7 +38,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     ``template``, that template's ``label``, and a ``score`` above 0 and up to 1: the share of the
     template's IDF whose words stand in their places. Case and ASCII punctuation do not count.
 
-    A null text is empty. Rows that are equal in id and text are one document; a null id is an id.
+    A text of any length is read whole, and a null one is empty. Rows that are equal in id and text
+    are one document; a null id is an id. An empty table gives no rows.
     """
     files = id_and_text(docs).select(
         "doc_id",

@@ -74,7 +74,7 @@ def assess_quality(
     """Each row's ``doc_id``, its ``text_counts``, its ``broken_rules`` and whether it is ``kept``.
 
     Rows are judged one by one, so repeated rows and null ids come back as they are. A null text
-    counts as empty, and a text of any length is read whole.
+    counts as empty, a text of any length is read whole, and an empty table gives no rows.
     """
     verdict = _assessment(text_or_empty(), rules, stop_words)
     return docs.select("doc_id", F.inline_outer(F.array(verdict))).select(

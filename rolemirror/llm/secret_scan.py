@@ -84,8 +84,8 @@ def scan_secrets(
     - ``live``: it looks real, and only one owner has it.
 
     ``owner`` and ``repository`` name columns; null counts as one unknown owner or repository. A
-    null text has no findings. Repeated rows and null ids each get their result, and repeats raise
-    no count.
+    text of any length is read whole, and a null one has no findings. Repeated rows and null ids
+    each get their result, repeats raise no count, and an empty table gives no rows.
     """
 
     def scan(batch: pa.RecordBatch) -> Iterator[tuple]:

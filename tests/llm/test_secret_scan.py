@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
+
+import pytest
 
 from rolemirror.llm import queries
 from rolemirror.llm.secret_scan import scan_secrets
 from tests.llm.corpora import documents, prose, sample_rows
+from tests.support import bag
 
 ASSIGNMENT = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 GENERIC = {
@@ -89,3 +93,25 @@ def test_the_sample_corpus(spark, sample):
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in GENERIC] == [listed.count(kind) for kind in GENERIC]
         assert set(listed.split(",")) - {""} <= set(row.spans.split(","))
+
+
+@pytest.mark.parametrize("is_generated", [False, True])
+def test_ownership_counts_equal_plain_sets(spark, sample, rng, is_generated):
+    given = sample_rows(sample, "documents", "doc_id", "text", "source")
+    rows = [(*row, str(row[0])) for row in given]
+    if is_generated:
+        keys, names = [made_up_hex(str(n)) for n in range(40)], [None, *"abcdef"]
+        texts = (" token=".join(rng.choices(keys, range(40), k=3)) for _ in range(150))
+        rows = [(doc_id, text, *rng.choices(names, k=2)) for doc_id, text in enumerate(texts)]
+    found, holders = [], defaultdict(set)
+    for doc_id, text, *holder in rows:
+        for kind, (pattern, least) in GENERIC.items():
+            for match in filter(lambda m: len(m[1]) >= least, pattern.finditer(text)):
+                holders[match[1]].add(tuple(holder))
+                found.append((doc_id, kind, match.start(1), holders[match[1]]))
+    assert bag(
+        (row.doc_id, f.kind, f.start, f.n_owners, f.n_repositories)
+        for row in scanned(spark, rows)
+        for f in row.findings
+        if f.kind in GENERIC
+    ) == bag((*place, len(dict(held)), len(held)) for *place, held in found)
