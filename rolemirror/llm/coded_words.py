@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from rolemirror.llm.packing import unpacked_runs
 
@@ -54,6 +55,12 @@ def count_words(texts: pa.Array, separators: bytes = b"") -> np.ndarray:
     return np.diff(np.searchsorted(starts, text_bounds))
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, which is the same in every vocabulary."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def _end_to_end(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The texts' bytes, each followed by a space so that no word runs on, and their bounds."""
     content, bounds = unpacked_runs(pc.binary_join_element_wise(texts, "", " "), np.uint8)

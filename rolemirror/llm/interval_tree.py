@@ -2,26 +2,23 @@
 
 The method is that of Abouelhoda, Kurtz and Ohlebusch, "Replacing suffix trees with enhanced suffix
 arrays" (2004). An interval of the suffix array holds *all* occurrences of a string that cannot be
-extended to the right. It is a maximal repeat if the bytes before those occurrences differ.
+extended to the right. It is a maximal repeat if the symbols before those occurrences differ.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from rolemirror.llm.batches import ranges
-from rolemirror.llm.segments import TEXT_START, RollingHash, Segment
-
-# The left context of an interval that has several. A text's start differs even from another start.
-DIVERSE = TEXT_START
+from rolemirror.llm.batches import ranges, run_starts
+from rolemirror.llm.segments import DIVERSE, Segments, anchor_hashes
 
 
 class Interval(NamedTuple):
-    """The suffixes ranked ``first`` to ``last`` share exactly ``length`` bytes."""
+    """The suffixes ranked ``first`` to ``last`` share exactly ``length`` symbols."""
 
     length: int
     first: int
@@ -40,7 +37,7 @@ def intervals(common: Sequence[int], lefts: Sequence[int], min_length: int) -> I
     """The tree's intervals of ``min_length`` or more, children before parents.
 
     ``common[i]`` is the prefix that the suffixes ranked ``i`` and ``i + 1`` share, and ``lefts[i]``
-    the byte before the suffix ranked ``i``.
+    the symbol before the suffix ranked ``i``.
     """
     stack = [[0, 0, DIVERSE]]
     for rank, (depth, left) in enumerate(zip([*common, 0], lefts)):
@@ -56,78 +53,122 @@ def intervals(common: Sequence[int], lefts: Sequence[int], min_length: int) -> I
             stack[-1][2] = DIVERSE
 
 
+class Marks(NamedTuple):
+    """What the scan found in one segment, with places counted from the segment's start.
+
+    Attributes:
+        spans: The runs that repeats cover.
+        shared: Those that the repeats with more than one owner cover.
+        opens: Where a maximal repeat opens.
+        ends: Where one ends.
+        n_groups: The places where one with more than one owner opens.
+        largest_group: The occurrences of the most frequent of those.
+    """
+
+    spans: list[tuple[int, int]]
+    shared: list[tuple[int, int]]
+    opens: list[int]
+    ends: list[int]
+    n_groups: int
+    largest_group: int
+
+
 class BucketScan:
-    """Where the maximal repeats lie in some different segments, given the ``copies`` of each.
+    """Where the maximal repeats lie in some different segments, which lie end to end.
 
-    A repeat that is longer than a segment is seen in pieces: it opens in a left-diverse interval,
-    goes on at the first suffix of each further segment, and closes where its occurrences part.
+    Each segment has a number of ``copies``, and one of ``owners``: the document that all its copies
+    are in, or else ``DIVERSE``. A repeat that is longer than a segment is seen in pieces: it opens
+    in a left-diverse interval, goes on at the first suffix of each further segment, and closes
+    where its occurrences part.
     """
 
-    def __init__(self, segments: Sequence[Segment], copies: np.ndarray, min_length: int) -> None:
-        self._segments, self._copies, self._min_length = segments, copies, min_length
-        self._text = b"".join(segment.text for segment in segments)
-        self._ends = np.cumsum([len(segment.text) for segment in segments])
-        self._starts = np.append(0, self._ends[:-1])
-        self._lefts = np.roll(np.frombuffer(self._text, np.uint8), 1).astype(np.int16)
-        self._lefts[self._starts] = [segment.left for segment in segments]
-        # Per byte: the longest piece that starts here, and whether a repeat opens or closes here.
-        self._reach = np.zeros(len(self._text), np.int32)
-        self._opens = np.zeros(len(self._text), bool)
-        self._closes = np.zeros(len(self._text), bool)
+    def __init__(
+        self, segments: Segments, copies: np.ndarray, owners: np.ndarray, min_length: int
+    ) -> None:
+        self._segments, self._min_length = segments, min_length
+        self._copies, self._owners = copies.tolist(), owners.tolist()
+        self._text, self._ends = segments.symbols.tobytes(), segments.ends(min_length)
+        self._bounds = [0, *self._ends.tolist()]
+        self._lefts = np.roll(segments.symbols, 1).astype(np.int64)
+        self._lefts[segments.starts] = segments.lefts
+        # Per symbol: the longest piece that starts here, the longest of those with several owners,
+        # the occurrences of such a repeat that opens here, and whether any repeat opens or closes.
+        self._reach, self._shared, self._group_sizes = np.zeros((3, len(self._lefts)), np.int64)
+        self._opens, self._closes = np.zeros((2, len(self._lefts)), bool)
         for places in self._subtrees():
             self._scan(places)
 
-    def marks(self) -> Iterator[tuple[int, list[tuple[int, int]], list[int], list[int]]]:
-        """Per segment with a repeat: its number, covered spans, and where repeats open and end."""
-        for number in np.flatnonzero(np.maximum.reduceat(self._reach, self._starts)).tolist():
-            start, segment = self._starts[number], self._segments[number]
-            # The byte after the last window belongs to the next segment, which also judges it.
-            own = slice(start, start + segment.n_suffixes + self._min_length - 1)
-            offsets = self._reach[own].nonzero()[0]
-            reached = offsets + self._reach[own][offsets]
-            spans = merged_spans(zip(offsets.tolist(), reached.tolist()))
+    def marks(self) -> Iterator[tuple[int, Marks]]:
+        """The number and the marks of each segment with a repeat."""
+        starts, n_suffixes = self._segments.starts, self._segments.n_suffixes.tolist()
+        for number in np.flatnonzero(np.maximum.reduceat(self._reach, starts)).tolist():
+            # The symbol after the last window belongs to the next segment, which also judges it.
+            start = self._bounds[number]
+            own = slice(start, start + n_suffixes[number] + self._min_length - 1)
             opens, closes = self._opens[own].nonzero()[0], self._closes[own].nonzero()[0]
-            yield number, spans, opens.tolist(), (closes + 1).tolist()
+            sizes = [size for size in self._group_sizes[own][opens].tolist() if size]
+            spans, shared = _covered(self._reach[own]), _covered(self._shared[own])
+            places = opens.tolist(), (closes + 1).tolist()
+            yield number, Marks(spans, shared, *places, len(sizes), max(sizes, default=0))
 
     def _subtrees(self) -> list[np.ndarray]:
         """The suffix array's first sorting pass: the places of the suffixes, grouped by window.
 
         A group is left out if no interval in it can count, because its window occurs only once,
-        or because all its suffixes follow the same byte within their segments.
+        or because all its suffixes follow the same symbol within their segments.
         """
-        hashes_of = RollingHash(self._min_length, self._min_length + 1)
-        hashes = np.concatenate([hashes_of(s.text)[: s.n_suffixes] for s in self._segments])
-        sizes = np.array([segment.n_suffixes for segment in self._segments])
-        order = np.argsort(hashes)
-        hashes, places = hashes[order], ranges(self._starts, sizes)[order]
-        firsts = np.append(0, np.flatnonzero(hashes[1:] != hashes[:-1]) + 1)
+        symbols, starts, sizes, _, _ = self._segments
+        places = ranges(starts, sizes)
+        hashes = np.concatenate([*anchor_hashes(symbols, self._min_length, self._min_length)])
+        order = np.argsort(hashes[places])
+        places = places[order]
+        firsts = run_starts(hashes[places])
 
         contexts = self._lefts.copy()
-        contexts[self._starts] = DIVERSE
-        least = np.minimum.reduceat(contexts[places], firsts)
-        may_open = (least == DIVERSE) | (least != np.maximum.reduceat(contexts[places], firsts))
+        contexts[starts] = DIVERSE
+        contexts = contexts[places]
+        least = np.minimum.reduceat(contexts, firsts)
+        may_open = (least == DIVERSE) | (least != np.maximum.reduceat(contexts, firsts))
         is_repeated = np.add.reduceat(np.repeat(self._copies, sizes)[order], firsts) > 1
         bounds = np.column_stack([firsts, np.append(firsts[1:], len(places))])
         return [places[first:end] for first, end in bounds[may_open & is_repeated].tolist()]
 
     def _scan(self, places: np.ndarray) -> None:
         """Finish sorting one group, and mark all occurrences of each interval that counts."""
+        unit, entries = self._segments.symbols.itemsize, []
         numbers = self._ends.searchsorted(places, side="right")
-        entries = []
         for place, number in zip(places.tolist(), numbers.tolist()):
-            entry = self._text[place : self._ends[number]], place, place == self._starts[number]
-            # Two copies of a segment shape the tree as any greater number would.
-            entries += [entry] * min(self._copies[number], 2)
-        suffixes, ranked, is_first = zip(*sorted(entries))
-        common = [common_prefix_length(a, b) for a, b in pairwise(suffixes)]
+            suffix = self._text[unit * place : unit * self._bounds[number + 1]]
+            entry = suffix, place, place == self._bounds[number], self._owners[number]
+            entries.append((*entry, 1))
+            # A second entry for all further copies shapes the tree as one for each would.
+            if self._copies[number] > 1:
+                entries.append((*entry, self._copies[number] - 1))
+        suffixes, ranked, is_first, owners, copies = zip(*sorted(entries))
+        common = [common_prefix_length(a, b) // unit for a, b in pairwise(suffixes)]
+        # Running totals answer for any interval at once.
+        n_firsts, n_copies = ([0, *accumulate(each)] for each in (is_first, copies))
+        n_owners = [0, *accumulate(a != b or a == DIVERSE for a, b in pairwise(owners))]
         suffix_array = np.array(ranked)
-        lefts = self._lefts[suffix_array].tolist()
-        for length, first, last, is_left_diverse in intervals(common, lefts, self._min_length):
-            if is_left_diverse or any(is_first[first : last + 1]):
+        found = list(intervals(common, self._lefts[suffix_array].tolist(), self._min_length))
+        # Parents go first, so that a suffix is left with its longest piece.
+        for length, first, last, is_left_diverse in reversed(found):
+            if is_left_diverse or n_firsts[last + 1] > n_firsts[first]:
                 occurrences = suffix_array[first : last + 1]
-                self._reach[occurrences] = np.maximum(self._reach[occurrences], length)
+                is_shared = n_owners[last] > n_owners[first]
+                self._reach[occurrences] = length
                 self._closes[occurrences + (length - 1)] = True
-                self._opens[occurrences] |= is_left_diverse
+                if is_shared:
+                    self._shared[occurrences] = length
+                if is_left_diverse and not self._opens[ranked[first]]:
+                    size = n_copies[last + 1] - n_copies[first]
+                    self._opens[occurrences] = True
+                    self._group_sizes[occurrences] = size * is_shared
+
+
+def _covered(reach: np.ndarray) -> list[tuple[int, int]]:
+    starts = reach.nonzero()[0]
+    return merged_spans(zip(starts.tolist(), (starts + reach[starts]).tolist()))
 
 
 def merged_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:

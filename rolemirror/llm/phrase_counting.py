@@ -24,7 +24,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +36,7 @@ from rolemirror.llm.batches import (
     run_starts,
     slices,
 )
-from rolemirror.llm.coded_words import split_words
+from rolemirror.llm.coded_words import split_words, word_hashes
 from rolemirror.llm.columns import text_or_empty
 from rolemirror.llm.packing import each_row, one_row, packed_runs, unpacked, unpacked_runs
 from rolemirror.llm.phases import large_rows, settle
@@ -122,18 +121,13 @@ def count_phrases(docs: DataFrame, counting: Counting = Counting()) -> PhraseCou
     return PhraseCounts(phrases, languages, n_scans)
 
 
-def _hashes(words: pa.Array) -> np.ndarray:
-    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-
-
 def _coded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Split the texts once for all scans."""
     for batch in slices(batches, _BLOCK_BYTES):
         words = split_words(batch["text"], breaks=BREAKS)
         yield one_row(
             words=words.vocabulary,
-            hashes=_hashes(words.vocabulary),
+            hashes=word_hashes(words.vocabulary),
             codes=words.codes,
             follows_break=np.packbits(words.follows_break),
             langs=batch["lang"],
@@ -178,7 +172,7 @@ class _Block:
         self._max_words = max_words
         self.codes = unpacked(row["codes"], np.int32)
         self.lengths = row["lengths"].values.to_numpy()
-        salts = np.repeat(_hashes(row["langs"].values) * _STEP, self.lengths)
+        salts = np.repeat(word_hashes(row["langs"].values) * _STEP, self.lengths)
         self.words = (unpacked(row["hashes"], np.uint64)[self.codes] ^ salts) << 1
         follows_break = np.unpackbits(unpacked(row["follows_break"], np.uint8), count=len(salts))
         self._goes_on = np.append(follows_break == 0, False)

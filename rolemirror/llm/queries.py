@@ -15,7 +15,7 @@ from rolemirror.llm.license_scan import scan_licenses
 from rolemirror.llm.license_templates import FAMILY_TEMPLATES
 from rolemirror.llm.phrase_counting import count_phrases
 from rolemirror.llm.quality import assess_quality
-from rolemirror.llm.repeats import CorpusRepeats
+from rolemirror.llm.repeats import RepeatedBytes, RepeatedWords
 from rolemirror.llm.secret_scan import EXAMPLE, GENERIC_DETECTORS, LIVE, SHARED, WEAK, scan_secrets
 from rolemirror.llm.token_shards import write_token_shards
 from rolemirror.llm.tokenizer import Tokenizer
@@ -81,17 +81,27 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, how much goes with all repeats of 400 bytes, and a digest of what is left."""
-    return (
-        CorpusRepeats(read_documents(spark, sf_dir))
-        .removed()
-        .select(
-            "doc_id",
-            "n_bytes",
-            (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-            F.size("spans").cast("long").alias("n_spans"),
-            F.sha2("kept", 256).alias("kept_sha256"),
-        )
+    """Per document, how much goes with all repeats of 400 bytes, and a digest of what is left.
+
+    ``shares_passage`` says whether over 50 words in a row are in another document too, however few
+    bytes they are. The columns after it describe those repeat groups; see ``Repeats.shared``.
+    """
+    docs = read_documents(spark, sf_dir)
+    removed = RepeatedBytes(docs).removed()
+    digests = removed.select(
+        *("key", "doc_id", "n_bytes"),
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+    runs = "transform(spans, span -> bigint(span.end - span.start))"
+    return digests.join(RepeatedWords(docs).shared().drop("doc_id"), "key", "left").selectExpr(
+        *digests.columns[1:],
+        "spans IS NOT NULL AS shares_passage",
+        "coalesce(n_groups, 0) AS n_shared_groups",
+        "coalesce(largest_group, 0) AS largest_group",
+        f"coalesce(aggregate({runs}, 0L, (sum, run) -> sum + run), 0) AS n_shared_words",
+        f"coalesce(array_max({runs}), 0) AS longest_shared_run",
     )
 
 

@@ -1,191 +1,177 @@
-"""Suffix-array dedup: find the long repeats of a corpus, exactly, and cut them out.
+"""Suffix-array dedup: find the long repeats of a corpus, exactly, and list them or cut them out.
 
-The suffix array is never in one place. Suffixes are dealt to buckets by content (``segments``), and
-each bucket builds and scans its own part of the interval tree (``interval_tree``). Text is moved
-only for buckets with more than one segment, and only once for all copies of a segment. A bucket
-that is still crowded, as around a passage that countless documents quote, is cut again.
+A repeat never crosses from one text into the next. A null text is empty, and an empty table gives
+no rows. Every row counts, also one without an id, so a repeated row repeats its text; but rows with
+the same ``key``, which is the id and a hash of the text, are not *different* documents. A very long
+text is cut by one task and scanned by many, in time and memory linear in its length even if it is
+periodic.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator
+from contextlib import ExitStack
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.llm.batches import (
-    arrow_schema,
-    dealt_groups,
-    group_count,
-    map_texts,
-    records_of,
-    to_table,
-)
-from rolemirror.llm.interval_tree import BucketScan, merged_spans
+from rolemirror.llm.batches import map_texts, records_of, slices
+from rolemirror.llm.coded_words import split_words, word_hashes
+from rolemirror.llm.columns import text_or_empty
+from rolemirror.llm.interval_tree import merged_spans
+from rolemirror.llm.packing import packed_runs
 from rolemirror.llm.phases import settle
-from rolemirror.llm.segments import MAX_LENGTH, TEXT_START, Cutter, Segment
-from rolemirror.operators.joins import anti_join, inner_join
+from rolemirror.llm.segments import DIVERSE
+from rolemirror.llm.suffix_buckets import SPANS, SuffixBuckets, agreed
+from rolemirror.operators.joins import inner_join
+from rolemirror.operators.rows import union_all
 
-_SEGMENTS_PER_GROUP = 2048
-# Each further cut divides the part of a window that lies outside its anchor by this.
-_NARROWING = 20
-_SPANS = "spans array<struct<start: int, end: int>>"
-_MARKS = f"key binary, {_SPANS}, opens array<int>, ends array<int>"
+_KEY = "key struct<doc_id: long, text_hash: int>"
+_KEY_OF_ROW = "struct(bigint(doc_id) AS doc_id, hash(text) AS text_hash) AS key"
+_STRINGS = f"{_KEY}, start int, length int, sha256 string, before long, after long"
+# Each step of ``groups`` follows the repeats that go on this many times as far as the last.
+_GROWTH = 4
 
 
-class CorpusRepeats:
-    """The strings of ``min_length`` bytes or more that occur twice, in one text or in several.
+class Repeats:
+    """The repeats in binary texts. Creating the object scans them; its methods share that work."""
 
-    Texts are compared as UTF-8 bytes, and a repeat never crosses from one into the next. A null
-    text is empty. Every row is a document, also one without an id, so a repeated row repeats its
-    text. ``bucket_limit`` is the most different segments that a bucket may have; it changes no
-    result. Creating the object scans the corpus; its methods share that work.
-    """
+    def __init__(self, texts: DataFrame, buckets: SuffixBuckets) -> None:
+        self._texts, self._buckets = texts, buckets
+        self._marks = buckets.marks(texts)
+
+    def shared(self) -> DataFrame:
+        """A row for each ``key`` and ``doc_id`` that has a repeat in common with another document.
+
+        Such repeats cover its ``spans``. Where one opens, it forms a group with all its other
+        occurrences: ``n_groups`` counts those places, and ``largest_group`` is the size of the
+        largest. The scan has these figures without listing the groups, so crowds cost no more.
+        """
+        marks = self._marks.selectExpr("key", "shared AS spans", "n_groups", "largest_group")
+        return _with_merged_spans(marks.where("size(spans) > 0")).select("*", "key.doc_id")
+
+    def groups(self) -> DataFrame:
+        """All occurrences of all maximal repeats, which no symbol extends on either side.
+
+        A row has the repeat's ``sha256``, ``length``, ``n_occurrences`` and ``n_documents``, and an
+        occurrence's ``doc_id`` and ``start``. The scan has marked where repeats open and end. Here
+        each opening is followed in growing steps, and dropped as soon as what it starts is unique
+        or no longer left-diverse. Nested repeats are each listed, so a crowd of near copies or a
+        periodic text has far more rows than symbols.
+        """
+        marks = _with_merged_spans(self._marks.select("key", "spans", "opens", "ends"))
+        texts, shortest, found = self._texts.join(marks, "key"), self._buckets.min_length, []
+        with ExitStack() as scratch:
+            while not found or not texts.isEmpty():
+                lengths = range(shortest, shortest := _GROWTH * shortest)
+                found.append(self._left_diverse(texts, lengths))
+                going_on = found[-1].where("goes_on").groupBy("key")
+                opens = going_on.agg(F.collect_set("start").alias("opens"))
+                texts = settle(texts.drop("opens").join(opens, "key"), "open-texts", scratch)
+        maximal = union_all(found).where(f"NOT goes_on AND after = {DIVERSE}")
+        counts = "n_occurrences", "n_documents"
+        return maximal.select("sha256", "length", *counts, "key.doc_id", "start")
+
+    def _left_diverse(self, texts: DataFrame, lengths: range) -> DataFrame:
+        """The occurrences of those ``_marked_strings`` that repeat after different symbols."""
+        symbol = self._buckets.symbol
+        texts = texts.select("key", "text", "spans.start", "spans.end", "opens", "ends")
+        strings = map_texts(texts, lambda batch: _marked_strings(batch, symbol, lengths), _STRINGS)
+        with ExitStack() as scratch:
+            strings = settle(strings, "strings", scratch)
+            repeats = strings.groupBy("sha256").agg(
+                F.count("*").alias("n_occurrences"),
+                F.count_distinct("key").alias("n_documents"),
+                *(agreed(side).alias(side) for side in ("before", "after")),
+            )
+            repeats = repeats.where(f"n_occurrences > 1 AND before = {DIVERSE}")
+            found = inner_join(strings.drop("before", "after"), repeats, ["sha256"])
+            return settle(found.withColumn("goes_on", F.col("length") == lengths.stop), "repeats")
+
+
+class RepeatedBytes(Repeats):
+    """The strings of ``min_length`` bytes of UTF-8 or more that occur twice, in any texts."""
 
     def __init__(self, docs: DataFrame, min_length: int = 400, bucket_limit: int = 512) -> None:
-        if not 0 < min_length <= MAX_LENGTH:
-            raise ValueError(f"min_length must be from 1 to {MAX_LENGTH}")
-        self._length, self._bucket_limit = min_length, bucket_limit
-        text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-        key = F.struct(F.expr("bigint(doc_id) AS doc_id"), F.hash(text).alias("text_hash"))
-        self._texts = docs.select(key.alias("key"), text.alias("text"))
-        whole = {
-            "copies": F.lit(1),
-            "left": F.lit(TEXT_START),
-            "n_suffixes": F.length("text") - min_length + 1,
-        }
-        self._marks = self._marked(self._texts.withColumns(whole), max(min_length // 4, 1))
+        texts = docs.selectExpr(_KEY_OF_ROW, "coalesce(binary(text), X'') AS text")
+        super().__init__(texts, SuffixBuckets(np.dtype(np.uint8), min_length, bucket_limit))
 
     def removed(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_bytes``, the ``spans`` of repeats, and what is ``kept``.
+        """Per row: ``key``, ``doc_id``, ``n_bytes``, the repeats' ``spans``, and what is ``kept``.
 
         Every occurrence is cut, the first too. ``kept`` is binary, as a cut can split a character.
         """
 
         def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
-            for doc_id, text, starts, ends in records_of(batch, "doc_id", "text", "start", "end"):
-                spans = merged_spans(zip(starts or (), ends or ()))
+            for key, text, starts, ends in records_of(batch, "key", "text", "start", "end"):
+                spans = list(zip(starts or (), ends or ()))
                 edges = [0, *(edge for span in spans for edge in span), len(text)]
                 kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-                yield doc_id, len(text), spans, kept
+                yield key, key["doc_id"], len(text), spans, kept
 
-        texts = self._texts.join(self._marks, "key", "left")
-        texts = texts.select("key.doc_id", "text", "spans.start", "spans.end")
-        return map_texts(texts, cut, f"doc_id long, n_bytes long, {_SPANS}, kept binary")
+        covered = _with_merged_spans(self._marks.select("key", "spans"))
+        texts = self._texts.join(covered, "key", "left")
+        texts = texts.select("key", "text", "spans.start", "spans.end")
+        schema = f"{_KEY}, doc_id long, n_bytes long, spans {SPANS}, kept binary"
+        return map_texts(texts, cut, schema)
 
-    def groups(self) -> DataFrame:
-        """All occurrences of all maximal repeats, which no byte extends on either side.
 
-        A row has the repeat's ``sha256``, ``length`` and ``n_occurrences``, and an occurrence's
-        ``doc_id`` and ``start``. The scan has marked where repeats open and end; here their pieces
-        are put together. Nested repeats are each listed, so a crowd of near copies or a periodic
-        text has far more rows than bytes. ``removed`` does not need this.
-        """
-        min_length = self._length
-        texts = self._texts.join(self._marks, "key")
-        texts = texts.select("key.doc_id", "text", "spans.start", "spans.end", "opens", "ends")
-        schema = "doc_id long, start int, length int, sha256 string, before int, after int"
-        strings = map_texts(texts, lambda batch: _marked_strings(batch, min_length), schema)
-        strings = settle(strings, "strings")
-
-        def is_diverse(side: str) -> Column:
-            return (F.min(side) == TEXT_START) | (F.min(side) != F.max(side))
-
-        repeats = strings.groupBy("sha256").agg(
-            F.count("*").alias("n_occurrences"),
-            (is_diverse("before") & is_diverse("after")).alias("is_maximal"),
-        )
-        repeats = repeats.where("n_occurrences > 1 AND is_maximal")
-        found = inner_join(strings, repeats, ["sha256"])
-        return found.select("sha256", "length", "n_occurrences", "doc_id", "start")
-
-    def _marked(self, texts: DataFrame, width: int) -> DataFrame:
-        """A row per ``key`` with repeats: the ``spans`` they cover, and where they open and end.
-
-        ``texts`` are whole documents, or the segments of crowded buckets, which are cut by a wider
-        anchor. Once that is the whole window, the segments of a bucket differ only in the two
-        bytes around it, so there cannot be many.
-        """
-        placed = settle(_placed_segments(texts, self._length, width), "segments")
-        shared = placed.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1")
-        suspects = settle(inner_join(placed, shared.select("anchor"), ["anchor"]), "suspects")
-        segments = settle(_different_segments(texts, suspects, self._length), "segment-texts")
-
-        sizes = segments.groupBy("anchor").count()
-        crowded = settle(sizes.where(F.col("count") > self._bucket_limit).drop("count"), "crowded")
-        n_groups = group_count(segments, segments.count(), _SEGMENTS_PER_GROUP)
-        if width == self._length or crowded.isEmpty():
-            marks = _scanned(segments, self._length, n_groups)
-        else:
-            wider = self._length - (self._length - width) // _NARROWING
-            marks = _scanned(anti_join(segments, crowded, ["anchor"]), self._length, n_groups)
-            marks = marks.union(self._marked(inner_join(segments, crowded, ["anchor"]), wider))
-
-        places = suspects.select("key", "start", "digest")
-        shifted_span = "struct(span.start + start AS start, span.end + start AS end)"
-        found = inner_join(places, marks.withColumnRenamed("key", "digest"), ["digest"]).selectExpr(
-            "key",
-            f"transform(spans, span -> {shifted_span}) AS spans",
-            "transform(opens, place -> place + start) AS opens",
-            "transform(ends, place -> place + start) AS ends",
-        )
-        # A text has no more different marks than bytes.
-        gathered = (F.flatten(F.collect_set(name)).alias(name) for name in found.columns[1:])
-        return settle(found.groupBy("key").agg(*gathered), "marks")
-
-
-def _placed_segments(texts: DataFrame, length: int, width: int) -> DataFrame:
-    """Where each segment of each text lies, without its bytes."""
-
-    def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
-        cutter = Cutter(length, width)
-        for key, copies, *whole in records_of(batch, "key", "copies", *Segment._fields):
-            for anchor, start, part in cutter.cut(Segment(*whole)):
-                yield key, copies, start, part.left, part.n_suffixes, anchor, part.digest()
-
-    place = f"key {dict(texts.dtypes)['key']}, copies long, start int"
-    schema = f"{place}, left int, n_suffixes int, anchor long, digest binary"
-    return map_texts(texts.select("key", "copies", *Segment._fields), cut, schema)
-
-
-def _different_segments(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
-    """Each segment once, under its digest as ``key``, with the ``text`` of one of its copies."""
-    place = F.struct("key", "start", "left", "n_suffixes")
-    chosen = suspects.groupBy("anchor", "digest").agg(
-        F.sum("copies").alias("copies"), F.min(place).alias("place")
-    )
-    text = F.substring("text", F.col("start") + 1, F.col("n_suffixes") + length).alias("text")
-    fetched = texts.select("key", "text").join(chosen.select("*", "place.*"), "key")
-    key = F.col("digest").alias("key")
-    return fetched.select("anchor", key, text, "copies", "left", "n_suffixes")
-
-
-def _scanned(segments: DataFrame, length: int, n_groups: int) -> DataFrame:
-    """The marks within each segment. Buckets are scanned many small ones at a time."""
-    schema = arrow_schema(_MARKS)
-
-    def scan(group: pa.Table) -> pa.Table:
-        parts = [Segment(*fields) for fields in records_of(group, *Segment._fields)]
-        marks = BucketScan(parts, group["copies"].to_numpy(), length).marks()
-        keys = group["key"].to_pylist()
-        return to_table(((keys[number], *found) for number, *found in marks), schema)
-
-    group = F.pmod(F.xxhash64("anchor"), F.lit(n_groups)).cast("int")
-    numbered = segments.withColumn("group", group).drop("anchor")
-    return dealt_groups(numbered, "group").applyInArrow(scan, _MARKS)
-
-
-def _marked_strings(batch: pa.RecordBatch, min_length: int) -> Iterator[tuple]:
-    """Every string from an opening to an end within one covered run, with the bytes around it."""
-    for doc_id, text, *pieces, opens, ends in records_of(batch, *batch.column_names):
+class RepeatedWords(Repeats):
+    """The passages of ``min_length`` words or more that occur twice. Places count words, from 0.
+
+    Words lie between ASCII white space, and are compared by a 32-bit hash with A to Z in lower
+    case. So a passage is also found where its lines are broken differently.
+    """
+
+    def __init__(self, docs: DataFrame, min_length: int = 51, bucket_limit: int = 512) -> None:
+        buckets = SuffixBuckets(np.dtype(np.uint32), min_length, bucket_limit)
+        texts = docs.select(F.expr(_KEY_OF_ROW), text_or_empty().alias("text"))
+        coded = texts.mapInArrow(_coded_words, f"{_KEY}, text binary")
+        with ExitStack() as scratch:
+            super().__init__(settle(coded, "coded-texts", scratch), buckets)
+        self._texts = coded
+
+
+def _coded_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        words = split_words(batch["text"])
+        symbols = word_hashes(words.vocabulary).astype(np.uint32)[words.codes]
+        bounds = np.append(0, np.cumsum(words.lengths))
+        yield pa.record_batch({"key": batch["key"], "text": packed_runs(symbols, bounds)})
+
+
+def _with_merged_spans(marks: DataFrame) -> DataFrame:
+    """The marks as a stored table in which ``spans`` are the maximal runs, in order."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = [merged_spans(zip(*edges)) for edges in records_of(batch, "start", "end")]
+            spans = pa.array(runs, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
+            yield batch.drop_columns(["start", "end"]).append_column("spans", spans)
+
+    others = marks.drop("spans").columns
+    edges = marks.select(*others, "spans.start", "spans.end")
+    return settle(edges.mapInArrow(merge, marks.select(*others, "spans").schema), "runs")
+
+
+def _marked_strings(batch: pa.RecordBatch, symbol: np.dtype, lengths: range) -> Iterator[tuple]:
+    """From each opening, the strings of these lengths that stop at an end, and the next longer one.
+
+    None leaves its covered run. Each comes with the symbols before and after it.
+    """
+    for key, text, *runs, opens, ends in records_of(batch, *batch.column_names):
+        symbols = memoryview(np.frombuffer(text, symbol))
         opens, ends = sorted(set(opens)), sorted(set(ends))
-        for first, last in merged_spans(zip(*pieces)):
+        for first, last in zip(*runs):
             for start in opens[bisect_left(opens, first) : bisect_left(opens, last)]:
-                before, digest, hashed = text[start - 1] if start else TEXT_START, sha256(), start
-                for end in ends[bisect_left(ends, start + min_length) : bisect_right(ends, last)]:
-                    digest.update(text[hashed:end])
-                    hashed, after = end, text[end] if end < len(text) else TEXT_START
-                    yield doc_id, start, end - start, digest.hexdigest(), before, after
+                limit = min(start + lengths.stop, last + 1)
+                stops = ends[bisect_left(ends, start + lengths.start) : bisect_left(ends, limit)]
+                before, digest, hashed = symbols[start - 1] if start else DIVERSE, sha256(), start
+                for end in stops + [limit] * (limit <= last):
+                    digest.update(symbols[hashed:end])
+                    hashed, after = end, symbols[end] if end < len(symbols) else DIVERSE
+                    yield key, start, end - start, digest.hexdigest(), before, after

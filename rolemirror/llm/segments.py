@@ -1,88 +1,141 @@
 """Cutting texts into segments, so that the suffix array of a corpus falls into separate buckets.
 
-The *window* of a suffix is its first ``length`` bytes. Its *anchor* is the substring of ``width``
-bytes with the least hash in that window (a minimizer: Roberts et al., Bioinformatics 2004). Equal
-windows have equal anchors, so all suffixes that can form a long repeat share a bucket. Neighbouring
-suffixes mostly share their anchor, and travel together as one segment of text.
+A text is a string of symbols, such as bytes or coded words. The *window* of a suffix is its first
+``length`` symbols. Its *anchor* is the substring of ``width`` symbols with the least hash in that
+window (a minimizer: Roberts et al., Bioinformatics 2004). Equal windows have equal anchors, so all
+suffixes that can form a long repeat share a bucket. Neighbouring suffixes mostly share their
+anchor, and travel together as one segment: their windows, and the symbol after those.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import xxhash
 
-TEXT_START = -1
+from rolemirror.llm.batches import ranges, run_starts
+
+# Stands for neighbours that are not all alike. The edge of a text differs even from another edge.
+DIVERSE = -1
 MAX_LENGTH = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
-_CHUNK = 1 << 16
-_PLACE_BITS = np.uint64(20)
+_CHUNK = 1 << 15
 
 
-class Segment(NamedTuple):
-    """Consecutive suffixes of one text.
+class Segments(NamedTuple):
+    """Stretches of consecutive suffixes, which may be whole texts.
 
     Attributes:
-        left: The byte before the first suffix, or ``TEXT_START``.
-        n_suffixes: How many suffixes start in ``text``, from its first byte on.
-        text: Their windows, and the byte after those if there is one.
+        symbols: The text that they lie in.
+        starts: Where each begins there.
+        n_suffixes: How many suffixes start in it; at least one.
+        lefts: The symbol before its first suffix, or ``DIVERSE``.
+        rights: The symbol after its last window, or ``DIVERSE``.
     """
 
-    left: int
-    n_suffixes: int
-    text: bytes
-
-    def digest(self) -> bytes:
-        """Identifies the segment by its contents."""
-        return xxhash.xxh3_128_digest(self.text, self.n_suffixes << 9 | self.left + 1)
-
-
-class RollingHash:
-    """Hashes all substrings of one width. Nothing relies on its collisions being absent."""
-
-    def __init__(self, width: int, longest_window: int) -> None:
-        size = _CHUNK + longest_window
-        self._width = width
-        self._powers = np.cumprod(np.full(size, _BASE, np.uint64)) * np.uint64(_BASE)
-        self._inverses = np.cumprod(np.full(size, pow(_BASE, -1, 1 << 64), np.uint64))
-
-    def __call__(self, text: bytes) -> np.ndarray:
-        sums = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum(np.frombuffer(text, np.uint8) * self._powers[: len(text)], out=sums[1:])
-        shifted = sums[self._width :] - sums[: -self._width]
-        return shifted * self._inverses[: len(shifted)]
-
-
-class Cutter:
-    """Cuts a whole text into segments, or a segment into finer ones by a wider anchor."""
-
-    def __init__(self, length: int, width: int) -> None:
-        self._length = length
-        self._choices = length - width + 1
-        self._hashes = RollingHash(width, length)
-
-    def cut(self, whole: Segment) -> Iterator[tuple[int, int, Segment]]:
-        """Each part's anchor, its offset, and the part. Long texts are worked through in chunks."""
-        text, length = whole.text, self._length
-        for first in range(0, whole.n_suffixes, _CHUNK):
-            last = min(first + _CHUNK, whole.n_suffixes)
-            anchors, starts = self._anchor_changes(text[first : last + length - 1])
-            bounds = [*(starts + first).tolist(), last]
-            for anchor, start, end in zip(anchors.tolist(), bounds, bounds[1:]):
-                left = text[start - 1] if start else whole.left
-                yield anchor, start, Segment(left, end - start, text[start : end + length])
-
-    def _anchor_changes(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The anchors in turn, and the first window of each. Of equal hashes the leftmost wins."""
-        hashes = self._hashes(text)
-        least = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
-        covered = 1
-        while covered < self._choices:
-            step = min(covered, self._choices - covered)
+    symbols: np.ndarray
+    starts: np.ndarray
+    n_suffixes: np.ndarray
+    lefts: np.ndarray
+    rights: np.ndarray
+
+    def ends(self, length: int) -> np.ndarray:
+        """Where each ends, if windows have this length."""
+        return self.starts + self.n_suffixes + length - 1 + (self.rights != DIVERSE)
+
+
+def anchor_widths(length: int) -> list[int]:
+    """The widths of ever finer cuts. By the last, a bucket is a single window."""
+    first = max(length // 4, 1)
+    return sorted({first, length - math.isqrt(length - first), length})
+
+
+def anchor_hashes(symbols: np.ndarray, length: int, width: int) -> Iterator[np.ndarray]:
+    """The anchor of every window, a chunk at a time. Nothing relies on collisions being absent."""
+    powers, inverses = _powers(_CHUNK + length)
+    for first in range(0, len(symbols) - length + 1, _CHUNK):
+        chunk = symbols[first : first + _CHUNK + length - 1]
+        sums = np.zeros(len(chunk) + 1, np.uint64)
+        np.cumsum(chunk * powers[: len(chunk)], out=sums[1:])
+        least = ((sums[width:] - sums[:-width]) * inverses[: len(sums) - width]).view(np.int64)
+        covered, choices = 1, length - width + 1
+        while covered < choices:
+            step = min(covered, choices - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        starts = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
-        places = least[starts] % (np.uint64(1) << _PLACE_BITS)
-        return hashes[places].view(np.int64), starts
+        yield least
+
+
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    powers = np.cumprod(np.full(size, _BASE, np.uint64)) * np.uint64(_BASE)
+    return powers, np.cumprod(np.full(size, pow(_BASE, -1, 1 << 64), np.uint64))
+
+
+class Cut:
+    """Whole texts cut into segments, or segments cut into finer ones by a wider anchor.
+
+    A part ends where the anchor's value changes. In a periodic text it never does; there a part
+    ends at the size that no other can exceed. Equal texts are cut alike, wherever they lie.
+
+    Attributes:
+        parts: The new segments.
+        parents: For each, the number of the segment that it was cut from.
+        anchors: Its anchor.
+        is_periodic: Whether it may have one window twice, and so repeat without a second part.
+    """
+
+    def __init__(self, wholes: Segments, length: int, width: int) -> None:
+        self._length, self._width = length, width
+        symbols, firsts, lasts = wholes.symbols, wholes.starts, wholes.starts + wholes.n_suffixes
+        changes, anchors = self._anchor_changes(symbols)
+        edges = np.sort(np.concatenate([changes, firsts, lasts]))
+        parents = np.searchsorted(firsts, edges[:-1], side="right") - 1
+
+        longest = length - width + 1
+        n_parts = -(-np.diff(edges) // longest) * (edges[:-1] < lasts[parents])
+        starts = edges[:-1].repeat(n_parts) + longest * ranges(np.zeros_like(n_parts), n_parts)
+        ends = np.minimum(starts + longest, edges[1:].repeat(n_parts))
+        self.parents = parents = parents.repeat(n_parts)
+        self.anchors = anchors[np.searchsorted(changes, starts, side="right") - 1]
+
+        after = symbols.take(ends + length - 1, mode="clip")
+        lefts = np.where(starts > firsts[parents], symbols[starts - 1], wholes.lefts[parents])
+        rights = np.where(ends < lasts[parents], after, wholes.rights[parents])
+        self.parts = Segments(symbols, starts, ends - starts, lefts, rights)
+        self.is_periodic = self._periodic()
+
+    def digests(self) -> np.ndarray:
+        """What tells the parts of one bucket apart.
+
+        Single windows count as equal whatever their neighbours, so they can't crowd a bucket.
+        """
+        parts, content = self.parts, memoryview(self.parts.symbols)
+        ends, seeds = parts.starts + self._length, np.zeros_like(parts.starts)
+        if self._width < self._length:
+            ends = parts.ends(self._length)
+            seeds = self._width << 34 | parts.lefts + 1 << 1 | (parts.rights == DIVERSE)
+        texts = (content[start:end] for start, end in zip(parts.starts.tolist(), ends.tolist()))
+        digests = map(xxhash.xxh3_64_intdigest, texts, seeds.tolist())
+        return np.fromiter(digests, np.uint64, len(seeds)).view(np.int64)
+
+    def _periodic(self) -> np.ndarray:
+        """All windows of a part overlap in its middle, which is there twice if two are equal."""
+        parts, text, unit = self.parts, self.parts.symbols.tobytes(), self.parts.symbols.itemsize
+        lasts, size = unit * (parts.starts + parts.n_suffixes - 1), unit * self._length
+        windows = zip((unit * parts.starts).tolist(), lasts.tolist())
+        return lasts != [text.find(text[last : first + size], first) for first, last in windows]
+
+    def _anchor_changes(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first window of each run with one anchor, and that anchor."""
+        runs = []
+        for number, hashes in enumerate(anchor_hashes(symbols, self._length, self._width)):
+            starts = run_starts(hashes)
+            runs.append((starts + number * _CHUNK, hashes[starts]))
+        places, anchors = map(np.concatenate, zip(*runs))
+        starts = run_starts(anchors)
+        return places[starts], anchors[starts]

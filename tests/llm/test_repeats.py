@@ -8,14 +8,16 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from rolemirror.llm import queries
-from rolemirror.llm.interval_tree import DIVERSE, common_prefix_length, intervals
-from rolemirror.llm.repeats import CorpusRepeats
-from tests.llm.corpora import documents, edited, prose, sample_rows
+from rolemirror.llm.interval_tree import common_prefix_length, intervals
+from rolemirror.llm.repeats import RepeatedBytes, RepeatedWords
+from rolemirror.llm.segments import DIVERSE, Cut, Segments
+from tests.llm.corpora import ascii_lower, documents, edited, prose, sample_rows, words_of
 from tests.support import bag
 
 
@@ -52,6 +54,37 @@ def maximal_repeats(texts: list[tuple[int, bytes]], length: int) -> dict[bytes,
     }
 
 
+def shared(rows: list[tuple], length: int) -> dict[tuple, tuple]:
+    """Per row that has so many words in common with another: spans, groups and the largest one."""
+    split = [(row, words_of(ascii_lower(row[1]))) for row in rows]
+    seen = defaultdict(list)
+    for row, words in split:
+        for start in range(len(words) - length + 1):
+            before = words[start - 1] if start else object()
+            seen[hash(tuple(words[start : start + length]))].append((row, start, before))
+    covered, groups = {row: bytearray(len(words)) for row, words in split}, defaultdict(dict)
+    for found in seen.values():
+        if len({row for row, _, _ in found}) > 1:
+            opens = len({before for _, _, before in found}) > 1
+            for row, start, _ in found:
+                covered[row][start : start + length] = b"\1" * length
+                if opens:
+                    groups[row][start] = len(found)
+    return {
+        row: (
+            tuple(run.span() for run in re.finditer(b"\1+", covered[row])),
+            len(sizes),
+            max(sizes.values()),
+        )
+        for row, sizes in groups.items()
+    }
+
+
+def shared_tuples(rows) -> Counter:
+    found = rows.collect()
+    return bag((r.doc_id, tuple(map(tuple, r.spans)), r.n_groups, r.largest_group) for r in found)
+
+
 def as_tuples(rows) -> Counter:
     found = rows.collect()
     return bag((r.doc_id, r.n_bytes, tuple(map(tuple, r.spans)), bytes(r.kept)) for r in found)
@@ -79,14 +112,66 @@ def test_spans_and_groups_are_exact(spark, rng, length, bucket_limit):
     texts += ["".join(rng.choices("ab", k=rng.randint(1, 90))) for _ in range(30)]
     texts += [f"{prose(rng, 2)} {edited(rng, passage, 1)} {prose(rng, 2)}" for _ in range(30)]
     rows = [*enumerate(texts), (8, texts[8]), (8, texts[9]), (None, texts[-1])]
-    repeats = CorpusRepeats(documents(spark, rows), length, bucket_limit)
+    repeats = RepeatedBytes(documents(spark, rows), length, bucket_limit)
     assert as_tuples(repeats.removed()) == bag(removed(rows, length))
 
-    groups = maximal_repeats([(i, (text or "").encode()) for i, text in rows], length)
+    groups = maximal_repeats([(row, (row[1] or "").encode()) for row in rows], length)
     assert bag(repeats.groups()) == bag(
-        (sha256(string).hexdigest(), len(string), len(places), *place)
+        (sha256(string).hexdigest(), len(string), len(places), len(dict(places)), row[0], start)
         for string, places in groups.items()
-        for place in places
+        for row, start in places
+    )
+
+
+@pytest.mark.parametrize(("length", "bucket_limit"), [(5, 8192), (8, 2)])
+def test_passages_of_words_are_exact(spark, rng, length, bucket_limit):
+    passage, own = prose(rng, 20), prose(rng, 12)
+    texts = [None, "", "a " * 40, "x y " * 20, f"{own} and {own}", passage.replace("a", "A")]
+    texts += [passage.replace(" ", "\n  ")]
+    texts += [" ".join(rng.choices("ab", k=rng.randint(1, 40))) for _ in range(20)]
+    texts += [f"{prose(rng, 2)} {edited(rng, passage, 1)} {prose(rng, 2)}" for _ in range(30)]
+    rows = [*enumerate(texts), (4, texts[4]), (8, texts[9]), (None, texts[-1])]
+    repeats = RepeatedWords(documents(spark, rows), length, bucket_limit)
+    expected = shared(rows, length)
+    assert shared_tuples(repeats.shared()) == bag((i, *found) for (i, _), found in expected.items())
+    assert {5, 6} <= {i for i, _ in expected} and not {3, 4} & {i for i, _ in expected}
+
+    groups = maximal_repeats([(row, tuple(words_of(ascii_lower(row[1])))) for row in rows], length)
+    assert bag(repeats.groups().drop("sha256")) == bag(
+        (len(words), len(places), len(dict(places)), row[0], start)
+        for words, places in groups.items()
+        for row, start in places
+    )
+
+
+def test_a_passage_of_short_words_is_shared_but_not_removed(spark, rng, tmp_path):
+    over, just = (" ".join(rng.choices("abcdefgh", k=n_words)) for n_words in (51, 50))
+    texts = [f"own{i} {passage} end{i}" for i, passage in enumerate([over] * 3 + [just] * 2)]
+    table = documents(spark, enumerate(texts)).select("doc_id", "text")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert bag(found.drop("n_bytes", "n_spans", "kept_sha256")) == bag(
+        (i, 0, True, 1, 3, 51, 51) if i < 3 else (i, 0, False, 0, 0, 0, 0) for i in range(5)
+    )
+
+
+@pytest.mark.parametrize("period", [b"-", b"0,", b"0123456"])
+def test_a_periodic_text_has_few_segments_and_fewer_different_ones(period):
+    symbols = np.frombuffer((period * 100_000)[:100_000], np.uint8)
+    whole = Segments(symbols, *np.array([[0], [len(symbols) - 399], [DIVERSE], [DIVERSE]]))
+    cut = Cut(whole, 400, 100)
+    assert len(cut.anchors) < 340 and len(set(cut.digests())) <= len(period) + 2
+    assert cut.parts.n_suffixes.sum() == len(symbols) - 399
+
+
+def test_periodic_texts_of_megabytes(spark):
+    rows = [(1, "-" * 4_000_000), (2, "0," * 2_000_000 + "end"), (3, "0 " * 500_000)]
+    docs = documents(spark, [*rows, (4, "0 " * 51)])
+    assert as_tuples(RepeatedBytes(docs).removed().where("doc_id < 4")) == bag(
+        (i, len(text), ((0, len(text.removesuffix("end"))),), b"end" * (i == 2)) for i, text in rows
+    )
+    assert shared_tuples(RepeatedWords(docs).shared()) == bag(
+        [(3, ((0, 500_000),), 499_950, 499_951), (4, ((0, 51),), 1, 499_951)]
     )
 
 
@@ -95,18 +180,22 @@ def test_a_much_quoted_passage_and_very_long_texts(spark, rng):
     texts = [f"{prose(rng, 70)} {passage} {prose(rng, 70)}" for _ in range(150)]
     texts += [long, long[1000:150_000], "x" * 399, "y" * 400, "z" * 401, "-" * 70_000]
     rows = list(enumerate(texts))
-    repeats = CorpusRepeats(documents(spark, rows), bucket_limit=10)
+    repeats = RepeatedBytes(documents(spark, rows), bucket_limit=10)
     assert as_tuples(repeats.removed()) == bag(removed(rows, 400))
 
 
 def test_an_empty_table(spark):
-    repeats = CorpusRepeats(documents(spark, []))
+    repeats = RepeatedBytes(documents(spark, []))
     assert repeats.removed().count() == repeats.groups().count() == 0
+    assert RepeatedWords(documents(spark, [])).shared().count() == 0
 
 
 def test_the_sample_corpus(spark, sample):
     rows = sample_rows(sample, "documents", "doc_id", "text")
-    assert bag(queries.repeated_passages(spark, str(sample))) == bag(
-        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in removed(rows, 400)
-    )
+    passages, expected = shared(rows, 51), []
+    for row, (doc_id, size, spans, kept) in zip(rows, removed(rows, 400)):
+        digest = doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest()
+        runs, *groups = passages.get(row, ((), 0, 0))
+        lengths = [end - start for start, end in runs]
+        expected.append((*digest, bool(runs), *groups, sum(lengths), max(lengths, default=0)))
+    assert bag(queries.repeated_passages(spark, str(sample))) == bag(expected)
