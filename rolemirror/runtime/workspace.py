@@ -61,11 +61,14 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
             _temporary_folder.reset(outer)
 
 
-def materialize(rows: DataFrame, label: str, until: ExitStack | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, until: ExitStack | None = None, apart_by: str | None = None
+) -> DataFrame:
     """Compute rows once, into a Parquet table in the shared folder, and continue from that.
 
     Besides cutting the lineage, this gives later steps column pruning and a true size to plan by.
-    With ``until``, the table is removed when that stack is closed.
+    With ``until``, the table is removed when that stack is closed. The rows of each value of the
+    column ``apart_by`` get files of their own, so that they can be read alone.
     """
     spark = rows.sparkSession
     if until is None:
@@ -73,5 +76,5 @@ def materialize(rows: DataFrame, label: str, until: ExitStack | None = None) ->
     else:
         parent = until.enter_context(filesystem.temporary_folder(spark, _application_folder(spark)))
         folder = posixpath.join(parent, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=apart_by)
     return spark.read.schema(rows.schema).parquet(folder)
