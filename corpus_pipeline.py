@@ -1,23 +1,25 @@
 """From raw documents to shuffled token shards: filter, deduplicate, decontaminate, mix, write.
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder. All
-but the last return the columns they were given. Null and empty texts fail the quality rules, rows
-that repeat an id are reduced to one, and an empty table passes through to an empty index.
+but the last return the columns they were given, whatever their names. Null and empty texts fail the
+quality rules, rows that repeat an id are reduced to one, and an empty table passes through to an
+empty index. Every stage reads a text whole, however long it is.
 
-    spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR [--keep-stages DIR]
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rolemirror.llm.corpus import mix_documents, read_documents, read_table
 from rolemirror.llm.decontamination import drop_contaminated
 from rolemirror.llm.jaccard_join import drop_near_duplicates
-from rolemirror.llm.phases import settle
 from rolemirror.llm.quality import keep_quality
+from rolemirror.llm.stages import stage_tables
 from rolemirror.llm.token_shards import write_token_shards
 from rolemirror.llm.tokenizer import Tokenizer
 from rolemirror.runtime.session import build_session
@@ -60,19 +62,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the corpus, with a Parquet table between each two; return the index."""
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, keep_stages: str | None = None
+) -> DataFrame:
+    """Apply the stages to the corpus, with a Parquet table between each two; return the index.
+
+    A run leaves only the shards, their index and the manifest. With ``keep_stages``, each stage's
+    documents stay in that folder, and a later run on the same files goes on after the last of them.
+    """
     *filters, (_, write) = STAGES
-    docs = read_documents(spark, sf_dir)
-    for name, stage in filters:
-        docs = settle(stage(spark, docs, sf_dir), name)
-    return write(spark, docs, sf_dir, output)
+    with stage_tables(spark, sf_dir, keep_stages) as tables:
+        docs = read_documents(spark, sf_dir)
+        for name, stage in filters:
+            docs = tables.after(name, partial(stage, spark, docs, sf_dir))
+        return write(spark, docs, sf_dir, output)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the shards")
+    parser.add_argument("--keep-stages", metavar="DIR", help="keep each stage's result, to resume")
     arguments = parser.parse_args()
-    index = run(build_session(), arguments.corpus, arguments.output)
+    index = run(build_session(), arguments.corpus, arguments.output, arguments.keep_stages)
     print(f"wrote {index.count()} sequences to {arguments.output}")

@@ -17,18 +17,28 @@ _SETTINGS = {
 _LARGE_ROWS = {
     "spark.sql.parquet.enableNestedColumnVectorizedReader": "false",
     "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(16 << 20),
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 
-def settle(rows: DataFrame, label: str, until: ExitStack | None = None) -> DataFrame:
+def settle(
+    rows: DataFrame, label: str, until: ExitStack | None = None, apart_by: str | None = None
+) -> DataFrame:
     """Write rows to the shared folder, free the shuffle files behind them, and go on from there.
 
     A shuffle of texts is as large as the corpus, and would otherwise stay on the executors' disks
     until the next garbage collection. Once the table is written, a lost executor costs nothing.
-    With ``until``, the table itself is removed when that stack is closed.
+    The other arguments are those of ``materialize``.
     """
-    with session_settings(rows.sparkSession, _SETTINGS):
-        return materialize(rows, label, until)
+    with corpus_settings(rows.sparkSession):
+        return materialize(rows, label, until, apart_by)
+
+
+def corpus_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, a write frees the shuffle files behind it, and compresses well."""
+    return session_settings(spark, _SETTINGS)
 
 
 def large_rows(spark: SparkSession) -> AbstractContextManager[None]:

@@ -38,6 +38,7 @@ from rolemirror.llm.tokenizer import Tokenizer, batch_encoder
 from rolemirror.operators.partitions import shuffle_partitions
 from rolemirror.operators.rows import union_all
 from rolemirror.runtime import filesystem
+from rolemirror.runtime.workspace import temporary_workspace
 
 _TOKENIZED = "doc_id long, start long, n_tokens long, tokens binary"
 _INDEX = (
@@ -79,12 +80,25 @@ def write_token_shards(
     so ``folder`` must be on a shared file system that Arrow can open.
 
     Every row is written whole, also a repeated one or one without an id. A null or empty text is
-    just an end mark. An empty table gives a manifest and no shard.
+    just an end mark. An empty table gives a manifest and no shard. No working table is left behind.
     """
     spark = docs.sparkSession
     if filesystem.list_entries(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     folder = filesystem.qualified(spark, folder)
+    index_folder = posixpath.join(folder, INDEX_FOLDER)
+    with temporary_workspace(spark):
+        manifest, index = _write_waves(docs, folder, tokenizer, layout)
+        index.write.parquet(index_folder)
+    description = json.dumps(asdict(manifest), indent=2)
+    filesystem.publish_text(spark, posixpath.join(folder, MANIFEST_FILE), description)
+    return spark.read.schema(_INDEX).parquet(index_folder)
+
+
+def _write_waves(
+    docs: DataFrame, folder: str, tokenizer: Tokenizer, layout: Layout
+) -> tuple[Manifest, DataFrame]:
+    """Write all shard files, and give their manifest and their index."""
     stream, n_tokens = _token_stream(docs, tokenizer, layout.key)
     manifest = Manifest(
         n_tokens=n_tokens,
@@ -102,11 +116,7 @@ def write_token_shards(
         settle(_write_shards(pieces, shards[first : first + per_wave], folder, manifest), "index")
         for first in shards[::per_wave]
     ]
-    index_folder = posixpath.join(folder, INDEX_FOLDER)
-    union_all(waves).write.parquet(index_folder)
-    description = json.dumps(asdict(manifest), indent=2)
-    filesystem.publish_text(spark, posixpath.join(folder, MANIFEST_FILE), description)
-    return spark.read.schema(_INDEX).parquet(index_folder)
+    return manifest, union_all(waves)
 
 
 def _token_stream(docs: DataFrame, tokenizer: Tokenizer, key: str) -> tuple[DataFrame, int]:

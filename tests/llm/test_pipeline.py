@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from rolemirror.llm.shard_files import read_sequences
-from rolemirror.runtime.workspace import materialize
+from rolemirror.runtime.workspace import materialize, shared_folder
 from tests.llm.corpora import documents, edited, prose
 from tests.support import arrow_table
 
@@ -40,10 +43,39 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path, rng):
     assert sorted(uncontaminated) == [*range(200)]
     assert set(mixed) < set(uncontaminated) and len(mixed) > 100
 
+    before = set(Path(shared_folder(spark)).rglob("*"))
     index = corpus_pipeline.run(spark, folder, str(tmp_path / "shards")).collect()
+    assert set(Path(shared_folder(spark)).rglob("*")) == before
     assert {doc_id for row in index for doc_id in row.doc_ids} == set(mixed)
     assert len(list(read_sequences(str(tmp_path / "shards")))) == len(index)
 
 
 def test_an_empty_corpus(spark, tmp_path, rng):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], prose(rng, 30))).count() == 0
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, rng, monkeypatch):
+    rows, taken, crashing = [(number, prose(rng, 9)) for number in range(12)], [], {3}
+
+    def dropping(divisor: int):
+        def stage(spark, docs, sf_dir):
+            taken.append(divisor)
+            rest = f"doc_id % {divisor}" if divisor not in crashing else "raise_error('stopped')"
+            return docs.where(f"if(doc_id = 0, 0, {rest}) > 0")
+
+        return f"multiples_of_{divisor}", stage
+
+    def run(output: str) -> set[int]:
+        taken.clear()
+        index = corpus_pipeline.run(spark, folder, str(tmp_path / output), str(tmp_path / "stages"))
+        return {doc_id for row in index.collect() for doc_id in row.doc_ids}
+
+    stages = [dropping(2), dropping(3), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    folder = write_corpus(tmp_path, rows, "item")
+    with pytest.raises(Exception, match="stopped"):
+        run("first")
+    crashing.clear()
+    assert (run("second"), taken) == ({1, 5, 7, 11}, [3])
+    write_corpus(tmp_path, rows[:8], "item")
+    assert (run("of-other-input"), taken) == ({1, 5, 7}, [2, 3])
