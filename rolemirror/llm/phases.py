@@ -18,7 +18,7 @@ _LARGE_ROWS = {
     "spark.sql.parquet.enableNestedColumnVectorizedReader": "false",
     "parquet.page.size.row.check.min": "1",
     "parquet.block.size": str(16 << 20),
-    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
