@@ -1,7 +1,8 @@
 """Verifying a week's extracts: the full list of the records that a sync would refuse.
 
 A sync that meets unreadable records stops and names the first few. This job lists them all, so that
-a delivery can be mended in one go. It writes only below ``<output>/verification``.
+a delivery can be mended in one go, and with them the values that are readable but garbled. It
+writes only below ``<output>/verification``.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rolemirror.config import DEFAULTS, SyncConfig
 from rolemirror.jobs.inputs import extract_paths, open_extracts, parse_extracts
 from rolemirror.operators.rows import row_counts, union_labelled
+from rolemirror.plans.damage import damaged_values
 from rolemirror.runtime.workspace import temporary_workspace
 from rolemirror.sources.extracts import ExtractError, ParsedExtract, require_readable
 from rolemirror.sources.reports import ReportFolder
 
 REPORT = "unreadable_records"
+DAMAGE_REPORT = "damaged_values"
 
 
 def unreadable_records(extracts: Mapping[str, ParsedExtract]) -> DataFrame:
@@ -30,7 +33,7 @@ def report_unreadable(
     spark: SparkSession, extracts: Mapping[str, ParsedExtract], output_dir: str
 ) -> str:
     """Overwrite the CSV report of all ``unreadable_records``, and return where it lies."""
-    folder = ReportFolder(spark, posixpath.join(output_dir, "verification"))
+    folder = _reports(spark, output_dir)
     folder.write(REPORT, unreadable_records(extracts))
     return folder.path(REPORT)
 
@@ -46,7 +49,8 @@ def verify_extracts(
 ) -> dict[str, int]:
     """Report every unreadable record of a week; if there is none, count each extract's records.
 
-    The extracts are found and read as by ``run_weekly_sync``.
+    The extracts are found and read as by ``run_weekly_sync``. A second report has the
+    ``damaged_values`` of the readable records, which don't stop a sync.
 
     Raises:
         ExtractError: If a file or a column is missing or, once the report is written, if it lists
@@ -56,9 +60,14 @@ def verify_extracts(
     with temporary_workspace(spark):
         parsed = parse_extracts(spark, files, config)
         report = report_unreadable(spark, parsed, output_dir)
+        rows = {name: extract.rows() for name, extract in parsed.items()}
+        _reports(spark, output_dir).write(DAMAGE_REPORT, damaged_values(rows))
         try:
             require_readable(parsed.values())
         except ExtractError as error:
             raise ExtractError(f"{error}\nAll are listed in {report}") from None
-        rows = {name: extract.rows() for name, extract in parsed.items()}
         return dict(row_counts(rows, "extract_name").collect())
+
+
+def _reports(spark: SparkSession, output_dir: str) -> ReportFolder:
+    return ReportFolder(spark, posixpath.join(output_dir, "verification"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolemirror.plans import directory, extract_audits, provisioning, roster, sync_audits
+from rolemirror.plans import damage, directory, extract_audits, provisioning, roster, sync_audits
 from rolemirror.plans.access import AccessDiff
 from rolemirror.plans.identity import Resolution
 from rolemirror.plans.trail import audit_trail
@@ -24,6 +24,11 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_audits.broken_links(Dataset(spark, data_dir))
 
 
+def damaged_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes, names and emails that are readable but garbled, and what they should be."""
+    return damage.damaged_values(Dataset(spark, data_dir))
+
+
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost centres and people that the weekly file names in several ways, and the name kept."""
     data = Dataset(spark, data_dir)

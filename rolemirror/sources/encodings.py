@@ -51,11 +51,19 @@ class Encoding:
         """A line's text. Unless the line ``is_valid``, only its ASCII characters are right."""
         if self.is_utf8:
             return F.make_valid_utf8(raw)
+        return _translated(_byte_by_byte(raw), self._moved())
+
+    def reread_as_utf8(self, text: Column) -> Column:
+        """The text whose UTF-8 reads like this in a one-byte encoding, or null if there is none."""
+        narrow = _translated(text, {own: byte for byte, own in self._moved().items()})
+        # A character without a byte becomes the one that UTF-8 never has.
+        raw = F.encode(F.regexp_replace(narrow, r"[^\x00-\xFF]", "\xff"), "ISO-8859-1")
+        return F.try_validate_utf8(raw.cast("string"))
+
+    def _moved(self) -> dict[str, str]:
+        """The characters of ISO-8859-1 whose byte stands for another here, and that other."""
         characters = enumerate(self._characters())
-        moved = {chr(byte): own for byte, own in characters if own not in (chr(byte), None)}
-        if not moved:
-            return _byte_by_byte(raw)
-        return F.translate(_byte_by_byte(raw), "".join(moved), "".join(moved.values()))
+        return {chr(byte): own for byte, own in characters if own not in (chr(byte), None)}
 
     def _characters(self) -> list[str | None]:
         """What each byte stands for alone: None if it is unused, empty if more have to follow."""
@@ -69,6 +77,10 @@ class Encoding:
         return [*map(character, range(256))]
 
 
+def _translated(text: Column, table: dict[str, str]) -> Column:
+    return F.translate(text, "".join(table), "".join(table.values())) if table else text
+
+
 def _byte_by_byte(raw: Column) -> Column:
     """Each byte as the character of the same number."""
     return F.decode(raw.cast("binary"), "ISO-8859-1")

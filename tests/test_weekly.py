@@ -283,6 +283,16 @@ def test_the_command_line_lists_every_unreadable_record(week, capsys):
     assert read_parts(report) == (header, [])
 
 
+def test_verifying_lists_garbled_values_without_refusing_them(week):
+    # A made-up name, as it looks after its file was opened in the wrong encoding and saved.
+    week.damage("staff_directory", b"cleo@", "clÃ©o@".encode())
+    assert cli.main(["verify", *week.arguments]) == 0
+    _, records = read_parts(week.output / "verification" / "damaged_values")
+    assert records == [
+        ["staff_directory", "3", "email", "clÃ©o@x.example", "double_encoded", "cléo@x.example"]
+    ]
+
+
 def test_an_encoding_for_an_unknown_extract_is_refused(week):
     with pytest.raises(ExtractError, match="declared for staff"):
         week.run(replace(DEFAULTS, encodings={"staff": "ISO-8859-1"}))
