@@ -16,7 +16,7 @@ from rolemirror.config import DEFAULTS, SyncConfig
 from rolemirror.jobs.audit import AUDITS, open_audit, run_weekly_audit
 from rolemirror.jobs.inputs import extract_paths, import_week
 from rolemirror.jobs.verification import verify_extracts
-from rolemirror.jobs.weekly import STEPS, run_weekly_sync
+from rolemirror.jobs.weekly import STEPS, RevocationError, run_weekly_sync
 from rolemirror.operators.rows import RegexError
 from rolemirror.queries.catalog import QUERIES
 from rolemirror.runtime.session import build_session
@@ -212,7 +212,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("rolemirror").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (ExtractError, RegexError, argparse.ArgumentTypeError) as error:
+    except (ExtractError, RegexError, RevocationError, argparse.ArgumentTypeError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

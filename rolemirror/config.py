@@ -53,6 +53,8 @@ class SyncConfig:
             from every profile with its email.
         managed_roles_only: Never delete a target assignment of a role that is not managed.
         hold_unresolved: Never delete the holder of a post whose wanted holder has no email.
+        max_revoked_share: Stop a weekly run before its uploads if they would delete more than this
+            share of the target's managed assignments. With 1, no run is stopped.
         pad_short_records: Take the fields that a CSV record lacks for null, instead of stopping.
         encodings: The encoding of each extract that is not UTF-8, by the extract's name.
     """
@@ -68,9 +70,14 @@ class SyncConfig:
     one_per_username: bool = False
     managed_roles_only: bool = False
     hold_unresolved: bool = False
+    max_revoked_share: float = 1.0
     pad_short_records: bool = False
     encodings: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_revoked_share <= 1:
+            raise ValueError("max_revoked_share must be from 0 to 1")
+
     @classmethod
     def from_json(cls, text: str) -> SyncConfig:
         """Read settings from a JSON object; whatever is left out keeps its default."""

@@ -12,6 +12,7 @@ import hashlib
 import json
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from rolemirror.plans.directory import directory_entries
 from rolemirror.plans.identity import search_unmatched
 from rolemirror.plans.name_search import NameSearch
 from rolemirror.plans.provisioning import missing_delegates
+from rolemirror.plans.sync_audits import revocation_totals
 from rolemirror.runtime.session import run_all, run_together
 from rolemirror.runtime.workspace import temporary_workspace
 from rolemirror.sources.layouts import EXTRACTS
@@ -47,6 +49,10 @@ STEPS = tuple(_STEP_INPUTS)
 STATUS_NOTE = "STATUS.json"
 
 
+class RevocationError(RuntimeError):
+    """A run would take away more access than ``max_revoked_share`` allows."""
+
+
 def run_weekly_sync(
     spark: SparkSession,
     week_dir: str,
@@ -76,6 +82,8 @@ def run_weekly_sync(
 
     Raises:
         ExtractError: If a file, a column or a record can't be read. Nothing has been changed then.
+        RevocationError: If too much would be deleted, as when an extract was cut short. No upload
+            has been written then, and with a higher limit the run goes on from there.
     """
     paths = extract_paths(week_dir, directory_file, file_names)
     attempt = _WeeklyRun(spark, paths, output_dir, config, single_part)
@@ -110,7 +118,8 @@ class _WeeklyRun:
         self._extracts: Tables = {}
         self._checks: dict[str, int] = {}
         inputs = [extract.files for extract in self._files.values()]
-        self._run_id = hashlib.sha256(repr((inputs, config)).encode()).hexdigest()
+        deciding = replace(config, max_revoked_share=DEFAULTS.max_revoked_share)
+        self._run_id = hashlib.sha256(repr((inputs, deciding)).encode()).hexdigest()
 
     def run(self, stop_after: str) -> dict[str, int]:
         actions = {
@@ -188,6 +197,7 @@ class _WeeklyRun:
     def _compare(self) -> Tables:
         links, users = self._store.read("cc_users"), self._store.read("users")
         diff = AccessDiff(links, users, self._extracts, self._config).materialized()
+        _require_few_revocations(diff)
         wanted = {"resolved_assignments": diff.resolved, "unresolved_assignments": diff.unresolved}
         run_all(
             self._spark,
@@ -196,3 +206,15 @@ class _WeeklyRun:
         )
         reports.write_upload_order(self._reports)
         return {}
+
+
+def _require_few_revocations(diff: AccessDiff) -> None:
+    """A file that ends early, but with a whole record, is well-formed. Only its effect shows it."""
+    limit = diff.config.max_revoked_share
+    if limit < 1:
+        held, revoked = revocation_totals(diff).first()
+        if held and revoked / held > limit:
+            raise RevocationError(
+                f"{revoked} of {held} managed assignments would be deleted, "
+                f"but max_revoked_share is {limit}; is an extract incomplete?"
+            )

@@ -9,7 +9,7 @@ from rolemirror.functions.people import has_managed_role, is_open, target_label
 from rolemirror.functions.text import loosened, pad_code
 from rolemirror.operators.joins import anti_join, flag_present, left_lookup, semi_join
 from rolemirror.operators.pair_join import pair_join
-from rolemirror.operators.rows import keep_first, keep_last, row_counts
+from rolemirror.operators.rows import keep_first, keep_last, row_counts, union_labelled
 from rolemirror.plans import roster
 from rolemirror.plans.access import GRANT_KEY, AccessDiff
 from rolemirror.plans.directory import staff_rows
@@ -81,6 +81,17 @@ def revocation_shares(diff: AccessDiff, target_centres: DataFrame) -> DataFrame:
     )
 
 
+def revocation_totals(diff: AccessDiff) -> DataFrame:
+    """One row: the managed assignments that the target has ``held``, and those to be ``revoked``.
+
+    Each pair of code and username counts once, and one that a guard holds back is not revoked.
+    """
+    sides = {"held": diff.extracts["target_assignments"], "revoked": diff.to_delete}
+    managed = union_labelled(sides, "side").where(has_managed_role(diff.config))
+    pairs = managed.select("side", *GRANT_KEY).dropna().distinct()
+    return pairs.agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+
+
 def upload_preflight(diff: AccessDiff, target_centres: DataFrame) -> DataFrame:
     """The additions that the target will refuse even after the account upload has been loaded."""
     profiles = templates(diff.extracts["target_profiles"], diff.config)

@@ -13,7 +13,7 @@ from rolemirror.config import CFO, CONTROLLER, DEFAULTS
 from rolemirror.jobs import reports
 from rolemirror.jobs.audit import AUDITS
 from rolemirror.jobs.tables import TABLE_SCHEMAS, import_tables, open_tables
-from rolemirror.jobs.weekly import STEPS, output_row_counts, run_weekly_sync
+from rolemirror.jobs.weekly import STEPS, RevocationError, output_row_counts, run_weekly_sync
 from rolemirror.sources.dataset import Dataset
 from rolemirror.sources.extracts import Extract, ExtractError
 from rolemirror.sources.layouts import EXTRACTS
@@ -317,6 +317,24 @@ def test_the_trail_names_the_records_behind_each_decision(spark, week):
     )
 
 
+def test_a_run_that_would_revoke_too_much_stops_before_its_uploads(week, capsys):
+    # One of the target's three managed assignments is unwanted, but its post is unresolved.
+    with pytest.raises(RevocationError, match="1 of 3 managed"):
+        week.run(replace(DEFAULTS, max_revoked_share=0.3))
+    assert not week.status()["finished"]
+    assert not list((week.output / "reports").glob("a*"))
+    week.run(replace(DEFAULTS, max_revoked_share=1 / 3))
+    week.assert_as_expected()
+    assert week.commits() == len(STEPS)
+
+    settings = week.folder / "settings.json"
+    settings.write_text('{"max_revoked_share": 0, "hold_unresolved": true}')
+    assert cli.main(["sync", *week.arguments, "--config", str(settings)]) == 0
+    week.deliver("source_centres", "\n".join(INPUTS["source_centres"].splitlines()[:2]))
+    assert cli.main(["sync", *week.arguments, "--config", str(settings)]) == 1
+    assert "is an extract incomplete?" in capsys.readouterr().err
+
+
 def test_a_run_finishes_without_any_name_match(week):
     week.deliver("target_accounts", "")
     assert week.run()["remaining"] == 3
