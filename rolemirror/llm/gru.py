@@ -9,7 +9,7 @@ cleared only where a document ends, while gradients stop at the window's start.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -19,6 +19,8 @@ import numpy as np
 END = 0
 
 _SCORED_AT_ONCE = 1 << 14
+# The exponential of a score up to this size, and a sum of such, fits single precision.
+_SAFE_SCORE = 60
 _MOMENTUM, _SQUARE_MOMENTUM = 0.9, 0.99
 
 
@@ -82,13 +84,14 @@ class Network:
         # A lane holds whole documents, and leaves when they are done.
         places = documents[np.diff(documents // math.isqrt(len(stream) + 1), prepend=-1) > 0]
         ends, state = np.append(places[1:], len(stream)), self._cleared(len(places))
+        layers = self._output_layers()
         while len(places):
             n_steps = min(_SCORED_AT_ONCE // len(places) + 1, (ends - places).max())
             window = places + np.arange(n_steps)[:, None]
             states, _, _ = self._forward(inputs.take(window, mode="clip"), state)
-            is_own = window < ends
-            outputs = states[1:].transpose(0, 2, 1)[is_own]
-            result[window[is_own]] = self._predict(outputs, stream[window[is_own]])
+            targets, is_own = stream.take(window, mode="clip"), window < ends
+            order, logs = self._by_class(states[1:], targets, is_own, layers, _Softmax.logs)
+            result[window.take(order)] = logs
             goes_on = places + n_steps < ends
             places, ends, state = places[goes_on] + n_steps, ends[goes_on], states[-1][:, goes_on]
         return result
@@ -113,15 +116,20 @@ class Network:
         gradient, width, own = np.zeros_like(self.parameters), self.shape.width, self._own
         slopes = self.shape.matrices(gradient)
         states, gates, recalled = self._forward(inputs, state)
-        outputs = states[1:].transpose(0, 2, 1)[is_own]
-        self._predict(outputs, targets[is_own], slopes)
-        by_state = np.zeros_like(states[1:])
-        by_state.transpose(0, 2, 1)[is_own] = outputs
-
-        by_input, carried = np.empty_like(gates), 0
+        layers = self._output_layers()
+        order, by_output = self._by_class(states[1:], targets, is_own, layers, _Softmax.backward)
+        for name, layer in layers.items():
+            slopes[f"{name}_weights"] += layer.slopes[:, :-1]
+            slopes[f"{name}_biases"] += layer.slopes[:, -1:]
+        ranks = np.zeros(targets.shape, np.intp)
+        ranks.put(order, np.arange(len(order)))
+        by_state = by_output.take(ranks, axis=0)
+        by_state[~is_own] = 0
+
+        by_input, carried = np.empty_like(gates), np.zeros_like(state)
         for step in reversed(range(len(inputs))):
             goes_on = (inputs[step] != END).astype(gradient.dtype)
-            before, slope = states[step] * goes_on, by_state[step] + carried
+            before, slope = states[step] * goes_on, by_state[step].T.copy() + carried
             reset, update, candidate = gates[step].reshape(3, width, -1)
             by_reset, by_update, by_candidate = by_input[step].reshape(3, width, -1)
             kept = slope * update
@@ -176,47 +184,66 @@ class Network:
             np.add(candidate, before, out=states[step + 1])
         return states, gates, recalled
 
-    def _predict(
-        self, states: np.ndarray, targets: np.ndarray, slopes: dict[str, np.ndarray] | None = None
-    ) -> np.ndarray:
-        """The log-probability of each target after its row of ``states``.
+    def _output_layers(self) -> dict[str, _Softmax]:
+        return {
+            name: _Softmax(self._own[f"{name}_weights"], self._own[f"{name}_biases"])
+            for name in ("class", "symbol")
+        }
 
-        With ``slopes``, also add to those, and replace each state by the loss's slope in it.
-        """
-        order = np.argsort(self._class_of[targets], kind="stable")
-        targets, ordered = targets[order], states.take(order, axis=0)
-        classes, bounds = self._class_of[targets], self.shape.class_bounds
-        logs, by_state = self._softmax("class", slice(None), ordered, classes, slopes)
+    def _by_class(
+        self,
+        states: np.ndarray,
+        targets: np.ndarray,
+        is_own: np.ndarray,
+        layers: dict[str, _Softmax],
+        method: Callable[..., np.ndarray],
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places of a window's own targets, by class, and the sum of both layers' results."""
+        bounds, width = self.shape.class_bounds, self.shape.width
+        classes = np.where(is_own, self._class_of[targets], len(bounds)).ravel()
+        order = np.argsort(classes, kind="stable")[: np.count_nonzero(is_own)]
+        rows = np.ones((*targets.shape, width + 1), states.dtype)
+        for unit in range(width):
+            rows[:, :, unit] = states[:, unit]
+        rows = rows.reshape(-1, width + 1).take(order, axis=0)
+        targets, classes = targets.take(order).astype(np.intp), classes.take(order).astype(np.intp)
+
+        result = method(layers["class"], slice(None), rows, classes)
         members = pairwise(np.searchsorted(classes, np.arange(len(bounds))).tolist())
         for (first, end), (low, high) in zip(members, pairwise(bounds)):
             if first < end and high - low > 1:
-                some = ordered[first:end], targets[first:end] - low
-                within, more = self._softmax("symbol", slice(low, high), *some, slopes)
-                logs[first:end] += within
-                if slopes:
-                    by_state[first:end] += more
-        if slopes:
-            states[order] = by_state
-        result = np.empty_like(logs)
-        result[order] = logs
-        return result
-
-    def _softmax(
-        self, layer: str, rows: slice, states: np.ndarray, chosen: np.ndarray, slopes: dict | None
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        weights, picked = self._own[f"{layer}_weights"][rows], (chosen, np.arange(len(chosen)))
-        scores = weights @ states.T
-        scores += self._own[f"{layer}_biases"][rows]
-        scores -= scores.max(axis=0)
-        logs, totals = scores[picked], np.exp(scores, out=scores).sum(axis=0)
-        logs -= np.log(totals)
-        if not slopes:
-            return logs, None
-        scores *= 1 / totals
-        scores[picked] -= 1
-        slopes[f"{layer}_weights"][rows] += scores @ states
-        slopes[f"{layer}_biases"][rows] += scores @ np.ones((len(chosen), 1), scores.dtype)
-        return logs, scores.T @ weights
+                some = rows[first:end], targets[first:end] - low
+                result[first:end] += method(layers["symbol"], slice(low, high), *some)
+        return order, result
+
+
+class _Softmax:
+    """An output layer. Its biases are a last column of weights, which meets a 1 in every state."""
+
+    def __init__(self, weights: np.ndarray, biases: np.ndarray) -> None:
+        self._weights, self._extended = weights, np.hstack([weights, biases])
+        self.slopes = np.zeros_like(self._extended)
+        # A state's numbers lie between -1 and 1, which bounds every score.
+        self._may_overflow = np.abs(self._extended).sum(axis=1).max() > _SAFE_SCORE
+
+    def logs(self, rows: slice, states: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """For each state, the log-probability of the one ``chosen`` among these rows."""
+        scores, picked = self._scores(rows, states, chosen)
+        return scores.take(picked) - np.log(np.exp(scores, out=scores).sum(axis=0))
+
+    def backward(self, rows: slice, states: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Add the slopes of the negated ``logs`` to ``slopes``, and give those in each state."""
+        scores, picked = self._scores(rows, states, chosen)
+        scores *= 1 / np.exp(scores, out=scores).sum(axis=0)
+        scores.ravel()[picked] -= 1
+        self.slopes[rows] += scores @ states
+        return scores.T @ self._weights[rows]
+
+    def _scores(self, rows: slice, states: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
+        scores = self._extended[rows] @ states.T
+        if self._may_overflow:
+            scores -= scores.max(axis=0)
+        return [scores, chosen * len(chosen) + np.arange(len(chosen))]
 
 
 def _logistic(values: np.ndarray) -> None:

@@ -29,7 +29,6 @@ from rolemirror.llm.columns import id_and_text
 from rolemirror.llm.gru import END, Network, Shape
 from rolemirror.llm.packing import each_row, one_row, summed, unpacked, unpacked_runs
 from rolemirror.llm.phases import large_rows, settle
-from rolemirror.operators.partitions import shuffle_partitions
 
 _BLOCK_BYTES = 8 << 20
 _ENDING_BYTES = 3
@@ -132,7 +131,8 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     schema = f"block long, n_tokens long, counts array<long>, {_BLOCK}"
     coded = dealt_groups(dealt, "block").applyInArrow(_training_block, schema)
     with ExitStack() as scratch, large_rows(docs.sparkSession):
-        blocks = settle(coded, "training-blocks", scratch)
+        coded = coded.withColumn("round", F.col("block") % training.n_rounds)
+        blocks = settle(coded, "training-blocks", scratch, apart_by="round")
         listed = blocks.selectExpr("inline(arrays_zip(words, counts))").toDF("word", "count")
         counts = settle(listed.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
         symbols, n_words, n_different = _symbols(counts, n_documents, training)
@@ -226,10 +226,8 @@ def _stream(word_symbols: np.ndarray, codes: np.ndarray, lengths: np.ndarray) ->
 
 def _trained(blocks: DataFrame, symbols: Symbols, shape: Shape, training: Training) -> np.ndarray:
     """The parameters after all rounds. A copy counts in the average by its share of the tokens."""
-    in_round = F.col("block") % training.n_rounds
-    turn = F.expr(f"int(block div {training.n_rounds})")
-    n_tasks = min(shuffle_partitions(blocks), blocks.count() // training.n_rounds + 1)
-    sizes = sorted(blocks.groupBy(in_round).sum("n_tokens").collect()) * training.n_epochs
+    rounds = blocks.groupBy("round").agg(F.sum("n_tokens"), F.count("*")).collect()
+    sizes, n_tasks = sorted(rounds) * training.n_epochs, max((n for *_, n in rounds), default=0)
     parameters = shape.first_parameters(symbols.counts, training.seed)
 
     def averaged(some: DataFrame, start: np.ndarray, n_tokens: int, rate: float) -> np.ndarray:
@@ -244,8 +242,8 @@ def _trained(blocks: DataFrame, symbols: Symbols, shape: Shape, training: Traini
 
         return (summed(some, copies, len(start), n_tasks) / _FIXED_POINT).astype(np.float32)
 
-    for done, (number, n_tokens) in enumerate(sizes):
-        some = blocks.where(in_round == number).repartitionById(n_tasks, turn)
+    for done, (number, n_tokens, _) in enumerate(sizes):
+        some = blocks.where(F.col("round") == number)
         parameters = averaged(some, parameters, n_tokens, training.rate * (1 - done / len(sizes)))
     return parameters
 

@@ -27,7 +27,7 @@ def step_by_step(shape: Shape, parameters: np.ndarray, stream) -> list[float]:
 
     def log_softmax(layer: str, rows: slice) -> np.ndarray:
         scores = own[f"{layer}_weights"][rows] @ state + own[f"{layer}_biases"][rows, 0]
-        return scores - np.log(np.exp(scores).sum())
+        return scores - np.logaddexp.reduce(scores)
 
     for before, symbol in zip([END, *stream], stream):
         if before == END:
@@ -67,6 +67,14 @@ def test_windows_and_lanes_change_no_probability(parameters, monkeypatch):
     assert found == pytest.approx(step_by_step(SHAPE, parameters, stream))
 
 
+def test_huge_weights_do_not_overflow(parameters):
+    huge, stream = parameters.astype(np.float32), np.array([3, 5, 1, 6, 2, END])
+    for name in ("class_weights", "symbol_weights"):
+        SHAPE.matrices(huge)[name] *= 500
+    found = Network(SHAPE, huge).log_probabilities(stream)
+    assert found == pytest.approx(step_by_step(SHAPE, huge, stream), abs=1e-2)
+
+
 def test_the_next_symbols_probabilities_add_up_to_one(parameters):
     streams = (np.array([3, 5, symbol, END]) for symbol in range(7))
     logs = [Network(SHAPE, parameters).log_probabilities(stream)[2] for stream in streams]
