@@ -80,7 +80,8 @@ class Cut:
     """Whole texts cut into segments, or segments cut into finer ones by a wider anchor.
 
     A part ends where the anchor's value changes. In a periodic text it never does; there a part
-    ends at the size that no other can exceed. Equal texts are cut alike, wherever they lie.
+    has as many whole periods as fit the size that no other can exceed, so that all are copies of
+    one. Equal texts are cut alike, wherever they lie.
 
     Attributes:
         parts: The new segments.
@@ -91,15 +92,18 @@ class Cut:
 
     def __init__(self, wholes: Segments, length: int, width: int) -> None:
         self._length, self._width = length, width
+        self._text, self._unit = wholes.symbols.tobytes(), wholes.symbols.itemsize
         symbols, firsts, lasts = wholes.symbols, wholes.starts, wholes.starts + wholes.n_suffixes
         changes, anchors = self._anchor_changes(symbols)
         edges = np.sort(np.concatenate([changes, firsts, lasts]))
         parents = np.searchsorted(firsts, edges[:-1], side="right") - 1
 
-        longest = length - width + 1
-        n_parts = -(-np.diff(edges) // longest) * (edges[:-1] < lasts[parents])
-        starts = edges[:-1].repeat(n_parts) + longest * ranges(np.zeros_like(n_parts), n_parts)
-        ends = np.minimum(starts + longest, edges[1:].repeat(n_parts))
+        sizes = np.diff(edges) * (edges[:-1] < lasts[parents])
+        steps = self._steps(edges[:-1], sizes)
+        n_parts = -(-sizes // steps)
+        steps = steps.repeat(n_parts)
+        starts = edges[:-1].repeat(n_parts) + steps * ranges(np.zeros_like(n_parts), n_parts)
+        ends = np.minimum(starts + steps, edges[1:].repeat(n_parts))
         self.parents = parents = parents.repeat(n_parts)
         self.anchors = anchors[np.searchsorted(changes, starts, side="right") - 1]
 
@@ -123,9 +127,20 @@ class Cut:
         digests = map(xxhash.xxh3_64_intdigest, texts, seeds.tolist())
         return np.fromiter(digests, np.uint64, len(seeds)).view(np.int64)
 
+    def _steps(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each run with one anchor, the suffixes in each of its parts."""
+        text, unit, longest = self._text, self._unit, self._length - self._width + 1
+        steps = np.full_like(sizes, longest)
+        for run in np.flatnonzero(sizes > longest).tolist():
+            start = unit * (starts[run] + (sizes[run] - longest) // 2)
+            end = start + unit * self._length
+            period = (text.find(text[start:end], start + 1, end + unit * longest) - start) // unit
+            steps[run] -= longest % max(period, 1)
+        return steps
+
     def _periodic(self) -> np.ndarray:
         """All windows of a part overlap in its middle, which is there twice if two are equal."""
-        parts, text, unit = self.parts, self.parts.symbols.tobytes(), self.parts.symbols.itemsize
+        parts, text, unit = self.parts, self._text, self._unit
         lasts, size = unit * (parts.starts + parts.n_suffixes - 1), unit * self._length
         windows = zip((unit * parts.starts).tolist(), lasts.tolist())
         return lasts != [text.find(text[last : first + size], first) for first, last in windows]

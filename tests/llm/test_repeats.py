@@ -155,12 +155,12 @@ def test_a_passage_of_short_words_is_shared_but_not_removed(spark, rng, tmp_path
     )
 
 
-@pytest.mark.parametrize("period", [b"-", b"0,", b"0123456"])
+@pytest.mark.parametrize("period", [b"-", b"0,", b"0123456", b"a line that is repeated\n"])
 def test_a_periodic_text_has_few_segments_and_fewer_different_ones(period):
     symbols = np.frombuffer((period * 100_000)[:100_000], np.uint8)
     whole = Segments(symbols, *np.array([[0], [len(symbols) - 399], [DIVERSE], [DIVERSE]]))
     cut = Cut(whole, 400, 100)
-    assert len(cut.anchors) < 340 and len(set(cut.digests())) <= len(period) + 2
+    assert len(cut.anchors) < 350 and len(set(cut.digests())) <= 3
     assert cut.parts.n_suffixes.sum() == len(symbols) - 399
 
 
