@@ -99,6 +99,9 @@ EXPECTED = {
         ("assignment_user", 2, "ADA@x_CFO "),
         ("account_delegate", 6, "nobody"),
     ],
+    "damaged_values": [
+        ("target_assignments", 2, "username", "ADA@x_CFO ", "outer_space", "ADA@x_CFO")
+    ],
     "source_conflicts": [("centre", ONE, 2, "Lab"), ("person", "a", 2, "Ada Ash")],
     "directory_dropped_rows": [
         (2, "h1", "a", "repeated_hr_id", 1, True),
@@ -150,6 +153,18 @@ EXPECTED = {
         ("existing_accounts", 1),
         ("accounts_to_create", 5),
     ],
+    "sync_audit_trail": [
+        (ONE, "ada@x_CONT", "keep", 1, 1, "a", "directory", 1),
+        (ONE, "ada@x_CFO", "add", None, 1, "a", "directory", 1),
+        ("B", "bo@x_CONT", "add", None, 3, "b", "directory", 4),
+        ("B", "cy.cole@x_CFO", "add", None, 3, "c", "name", 3),
+        ("C", "eve.elm@x_CONT", "add", None, 4, "e", "name", 4),
+        ("C", "fay.fir@x_CONT", "add", None, 4, "f", "name", 5),
+        ("1", "ADA@x_CFO ", "delete", 2, None, None, None, None),
+        ("C", "gus@x_CFO", "delete", 3, 4, None, None, None),
+        ("B", "hal@x_CFO", "delete", 4, 3, None, None, None),
+        ("B", "ada@x_SP", "delete", 6, 3, None, None, None),
+    ],
     "repeated_deliveries": [(3, "again.csv", "source", 1)],
 }
 
