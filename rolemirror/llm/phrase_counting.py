@@ -284,7 +284,10 @@ def _merge(rows: pa.Table, counting: Counting, width: int) -> pa.Table:
     blocks = np.repeat(rows["block"].to_numpy(), np.diff(bounds))
     no_ages = np.zeros(len(phrases) - len(counted), np.uint8)
     counts = reduced(np.add, values("counts", np.uint32), values("totals", np.int64))
-    witnesses = reduced(np.maximum, blocks, values("witnesses", np.int64))
+    # Each phrase ranks the blocks in an order of its own, so that no block is witness to most.
+    masks = (phrases[order] >> 1).view(np.int64)
+    masked = np.append(blocks, values("witnesses", np.int64))[order] ^ masks
+    witnesses = np.maximum.reduceat(masked, starts) ^ masks[starts]
     ages = reduced(np.maximum, values("ages", np.uint8), no_ages) + 1
     phrases, is_frequent = phrases[order[starts]], counts >= counting.min_count
     is_open = ~is_frequent & (ages < counting.n_shards)
