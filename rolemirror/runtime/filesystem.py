@@ -7,9 +7,10 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -91,13 +92,20 @@ class _Reader(io.RawIOBase):
 
 @contextmanager
 def open_bytes(spark: SparkSession, path: str) -> Iterator[io.BufferedReader]:
-    """A file, fetched only as far as it is read."""
+    """A file, fetched only as far as it is read, and unpacked if its name says it is compressed.
+
+    Raises:
+        OSError: If the file can't be opened, read or unpacked.
+    """
     system, location = _locate(spark, path)
-    stream = system.open(location)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    codec = codecs.getCodec(location)
     try:
-        yield io.BufferedReader(_Reader(stream))
-    finally:
-        stream.close()
+        with closing(system.open(location)) as stored:
+            with closing(codec.createInputStream(stored) if codec else stored) as stream:
+                yield io.BufferedReader(_Reader(stream))
+    except Py4JJavaError as error:
+        raise OSError(f"{path} can't be read: {error.java_exception.getMessage()}") from error
 
 
 def read_text(spark: SparkSession, file: Entry) -> str:

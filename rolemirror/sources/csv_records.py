@@ -24,13 +24,15 @@ from rolemirror.operators.joins import flag_present
 from rolemirror.operators.partitions import place_in_partition
 from rolemirror.operators.rows import union_all
 from rolemirror.runtime.filesystem import Entry, literal
-from rolemirror.sources.encodings import Encoding
+from rolemirror.sources.encodings import FOR_UTF8, Encoding
 
 RECORD_KEY = ("part", "record_no", "line_no")
 OPEN_QUOTE = "a quote is not closed"
 STRAY_QUOTE = "text follows the closing quote of a value that spans lines"
 
 _SPLIT = ("file_name", "offset")
+# Whatever the cluster's settings, a file that is damaged or gone must not pass for a shorter one.
+_STRICT = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
 
 class RecordScan:
@@ -46,14 +48,16 @@ class RecordScan:
         self, spark: SparkSession, files: Sequence[Entry], separator: str, encoding: Encoding
     ) -> None:
         self._separator, self._encoding = separator, encoding
-        self._raw = spark.read.text([literal(file.path) for file in files], lineSep="\n").select(
+        reader = spark.read.options(**_STRICT)
+        self._raw = reader.text([literal(file.path) for file in files], lineSep="\n").select(
             "_metadata.file_name",
             F.col("_metadata.file_block_start").alias("offset"),
             place_in_partition().alias("place"),
             "value",
         )
+        lines = self._lines(self._raw).withColumn("utf8_sign", encoding.utf8_sign(F.col("value")))
         # One row per split, which is no more than Spark itself holds to plan the scan.
-        self._splits = [*_chained(_summaries(self._lines(self._raw)).collect(), files)]
+        self._splits = [*_chained(_summaries(lines).collect(), files)]
         self.has_pieces = any(split["runs_on"] for split in self._splits)
 
     def records(self) -> DataFrame:
@@ -86,14 +90,22 @@ class RecordScan:
     def _lines_of(self, splits: Sequence[dict]) -> DataFrame:
         """The lines of some splits, each with what precedes its split."""
         starts = self._raw.sparkSession.createDataFrame(pa.Table.from_pylist(splits))
-        is_valid = self._encoding.is_valid(F.col("value"))
         return self._lines(self._raw.join(F.broadcast(starts), [*_SPLIT])).withColumns(
             {
                 "file_line": F.expr("lines_before + place - first_place + 1"),
-                "fault": F.when(~is_valid, f"bytes that are not valid {self._encoding.name}"),
+                "fault": self._decoding_fault(F.col("value")),
             }
         )
 
+    def _decoding_fault(self, raw: Column) -> Column:
+        """Why the declared encoding would not give a line's true text, or null."""
+        encoding = self._encoding
+        fault = F.when(~encoding.is_valid(raw), f"bytes that are not valid {encoding.name}")
+        if encoding.is_utf8:
+            return fault
+        is_garbled = F.col("is_file_utf8") & (encoding.utf8_sign(raw) == FOR_UTF8)
+        return fault.when(is_garbled, f"the file is UTF-8, but declared as {encoding.name}")
+
     def _plain_records(self, lines: DataFrame) -> DataFrame:
         numbered = _numbered(lines, F.expr("place - first_place + 1"))
         return numbered.selectExpr(*RECORD_KEY, "file_line", "fault", "text", "true AS is_whole")
@@ -160,7 +172,7 @@ def _summaries(lines: DataFrame) -> DataFrame:
     """
     mark = F.expr("if(opens OR NOT stays_open OR is_blank, place, -1)").alias("place")
     marks = lines.groupBy(*_SPLIT, mark, "opens", "stays_open", "is_blank").agg(
-        F.expr("min(place) AS low"), F.expr("max(place) AS high")
+        F.expr("min(place) AS low"), F.expr("max(place) AS high"), F.expr("max(utf8_sign) AS sign")
     )
     cases = marks.selectExpr("*", "explode(array(false, true)) AS is_inside")
     states = _with_quote_state(cases, F.col("is_inside"), "is_inside")
@@ -169,6 +181,7 @@ def _summaries(lines: DataFrame) -> DataFrame:
     sums = states.groupBy(*_SPLIT, "is_inside").agg(
         F.expr("min(low) AS first_place"),
         F.expr("max(high) AS last_place"),
+        F.expr("max(sign) AS utf8_sign"),
         F.expr(f"int(is_inside) > sum({closings}) AS runs_on"),
         F.expr(f"sum({closings} * place) + count_if(is_blank AND NOT starts_inside) AS skipped"),
     )
@@ -177,7 +190,10 @@ def _summaries(lines: DataFrame) -> DataFrame:
 
 
 def _chained(summaries: Sequence[Row], files: Sequence[Entry]) -> Iterator[dict]:
-    """Each split's true summary, with what precedes it and its file's ``unclosed`` record or -1."""
+    """Each split's true summary, with what precedes it and what holds for its whole file.
+
+    That is the file's ``unclosed`` record or -1, and whether it is UTF-8 though declared otherwise.
+    """
     parts = {file.name: part for part, file in enumerate(files)}
     # Spark reports file names percent-encoded.
     cases = {(parts[unquote(row.file_name)], row.offset, row.is_inside): row for row in summaries}
@@ -192,7 +208,10 @@ def _chained(summaries: Sequence[Row], files: Sequence[Entry]) -> Iterator[dict]
             is_inside = row.runs_on
             n_records += row.n_records
             n_lines += row.n_lines
-        unclosed = n_records - 1 if is_inside else -1
-        for split in splits:
-            yield {**split, "rows_of_earlier_parts": earlier, "unclosed": unclosed}
+        of_file = {
+            "rows_of_earlier_parts": earlier,
+            "unclosed": n_records - 1 if is_inside else -1,
+            "is_file_utf8": max(split["utf8_sign"] for split in splits) == FOR_UTF8,
+        }
+        yield from (split | of_file for split in splits)
         earlier += max(n_records - 1, 0)

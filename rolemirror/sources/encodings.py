@@ -12,7 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What a line's bytes say on whether its file is really UTF-8. For a file, the greatest decides.
+NO_SIGN, FOR_UTF8, AGAINST_UTF8 = range(3)
+
 _ASCII = 128
+# The byte-order marks. Those of UTF-32 come first, as one of them starts with one of UTF-16.
+_MARKS = {
+    codecs.BOM_UTF32_LE: "UTF-32",
+    codecs.BOM_UTF32_BE: "UTF-32",
+    codecs.BOM_UTF16_LE: "UTF-16",
+    codecs.BOM_UTF16_BE: "UTF-16",
+    codecs.BOM_UTF8: "UTF-8",
+}
 
 
 @dataclass(frozen=True)
@@ -47,6 +58,17 @@ class Encoding:
         unused = "".join(rf"\x{byte:02x}" for byte, character in characters if character is None)
         return ~_byte_by_byte(raw).rlike(f"[{unused}]") if unused else F.lit(True)
 
+    def utf8_sign(self, raw: Column) -> Column:
+        """What a line says on whether a file that is declared in a one-byte encoding is UTF-8.
+
+        Nearly all bytes are valid in such an encoding, so validity can't expose that mistake. But
+        real text in it is hardly ever valid UTF-8 too, unless it is all ASCII.
+        """
+        if self.is_utf8:
+            return F.lit(NO_SIGN)
+        sign = F.when(~F.is_valid_utf8(raw), AGAINST_UTF8)
+        return sign.when(F.octet_length(raw) > F.length(raw), FOR_UTF8).otherwise(NO_SIGN)
+
     def decoded(self, raw: Column) -> Column:
         """A line's text. Unless the line ``is_valid``, only its ASCII characters are right."""
         if self.is_utf8:
@@ -77,6 +99,11 @@ class Encoding:
         return [*map(character, range(256))]
 
 
+def marked_encoding(start: bytes) -> str | None:
+    """The encoding that the first bytes of a file announce, if they are a byte-order mark."""
+    return next((name for mark, name in _MARKS.items() if start.startswith(mark)), None)
+
+
 def _translated(text: Column, table: dict[str, str]) -> Column:
     return F.translate(text, "".join(table), "".join(table.values())) if table else text
 

@@ -7,10 +7,14 @@ Nothing is guessed, since one damaged email or one lost record would revoke some
 record is *unreadable* if
 
 - it has bytes that are not valid in the extract's encoding,
+- it is not all ASCII, and its file is valid UTF-8 throughout but declared as something else,
 - it has a quote that is never closed,
 - text follows the closing quote of a value that spans lines, which is how two stray quotes look
   that have swallowed the records between them,
 - or it has another number of fields than the header.
+
+Files named ``*.gz`` or ``*.bz2`` are unpacked as they are read. A gzip file can't be split, so a
+large extract should come as bzip2 or in many parts.
 """
 
 from __future__ import annotations
@@ -18,9 +22,13 @@ from __future__ import annotations
 import codecs
 import csv
 import json
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +38,11 @@ from rolemirror.runtime import filesystem
 from rolemirror.runtime.session import steady_splits
 from rolemirror.runtime.workspace import materialize
 from rolemirror.sources.csv_records import RECORD_KEY, RecordScan, joined_pieces
-from rolemirror.sources.encodings import Encoding
+from rolemirror.sources.encodings import Encoding, marked_encoding
 from rolemirror.sources.layouts import Layout
 
 _FAULTS_NAMED = 5
+_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE\S*\] .*? file (\S+)\.\s")
 
 
 class ExtractError(ValueError):
@@ -107,8 +116,12 @@ class Extract:
         return parsed.rows()
 
     def parse(self, pad_short_records: bool = False) -> ParsedExtract:
-        """Like ``read``, but mark the unreadable records instead of stopping at them."""
-        with steady_splits(self.spark):
+        """Like ``read``, but mark the unreadable records instead of stopping at them.
+
+        Raises:
+            ExtractError: For a file that can't be read to its end, such as a damaged archive.
+        """
+        with steady_splits(self.spark), _naming_failed_files():
             scan = RecordScan(self.spark, self.files, self.layout.separator, self.encoding)
             first = self._parsed(scan.records(), pad_short_records)
         records = first.where("is_whole")
@@ -179,18 +192,34 @@ def open_extract(
     return Extract(spark, layout, files, header, declared)
 
 
+@contextmanager
+def _naming_failed_files() -> Iterator[None]:
+    """Turn a scan's failure on a file into an ``ExtractError``; leave other failures alone."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        if failed := _FAILED_FILE.search(str(error)):
+            raise ExtractError(f"{unquote(failed[1])} can't be read to its end") from error
+        raise
+
+
 def _header(spark: SparkSession, path: str, separator: str, encoding: Encoding) -> list[str]:
     """The fields of a file's first record. Nothing after it is decoded."""
-    with filesystem.open_bytes(spark, path) as file:
-        if file.peek().startswith(codecs.BOM_UTF8):
-            if not encoding.is_utf8:
-                raise ExtractError(f"{path} is marked as UTF-8, but declared as {encoding.name}")
-            file.read(len(codecs.BOM_UTF8))
-        lines = (line.decode(encoding.name) for line in file)
-        try:
-            return next(filter(None, csv.reader(lines, delimiter=separator)), [])
-        except UnicodeDecodeError as error:
-            fault = f"bytes that are not valid {encoding.name}"
-            raise ExtractError(f"{path}, header: {fault}") from error
-        except csv.Error as error:
-            raise ExtractError(f"{path} has no readable header: {error}") from error
+    try:
+        with filesystem.open_bytes(spark, path) as file:
+            if marked := marked_encoding(file.peek()):
+                if marked != "UTF-8" or not encoding.is_utf8:
+                    conflict = f"marked as {marked}, but declared as {encoding.name}"
+                    raise ExtractError(f"{path} is {conflict}")
+                file.read(len(codecs.BOM_UTF8))
+            lines = (line.decode(encoding.name) for line in file)
+            header = next(filter(None, csv.reader(lines, delimiter=separator)), [])
+    except UnicodeDecodeError as error:
+        raise ExtractError(f"{path}, header: bytes that are not valid {encoding.name}") from error
+    except csv.Error as error:
+        raise ExtractError(f"{path} has no readable header: {error}") from error
+    except OSError as error:
+        raise ExtractError(str(error)) from error
+    if any("\0" in name for name in header):
+        raise ExtractError(f"{path}, header: zero bytes, as in UTF-16 or a binary file")
+    return header

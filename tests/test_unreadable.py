@@ -90,6 +90,18 @@ def test_a_directory_in_latin_1_reads_exactly_when_so_declared_and_else_not_at_a
         extract(content, Layout({"id": 0})).read()
 
 
+def test_utf_8_is_not_garbled_by_a_stale_declaration(extract):
+    records = [("id", "name"), ("1", "René"), *[("2", "Ada")] * 40, ("3", "two\nlignés")]
+    content, layout = b"".join(written(record, "utf-8") for record in records), Layout({"name": 1})
+    parsed = extract(content, layout, encoding="latin-1").parse()
+    fault = "the file is UTF-8, but declared as latin-1"
+    assert bag(parsed.faults().drop("file")) == bag([(1, 2, fault), (42, 44, fault)])
+    assert bag(parsed.rows(), "name") == {("Ada",): 40}
+    # One line that is not UTF-8, in whichever split, shows that the declaration is right.
+    rows = extract(content + written(("4", "Zoë"), "latin-1"), layout, encoding="latin-1").read()
+    assert {(1, "RenÃ©"), (43, "Zoë")} < bag(rows).keys()
+
+
 @pytest.mark.parametrize("separator", ",|")
 def test_records_swallowed_between_two_stray_quotes_are_refused(extract, separator):
     swallowed = '"Ada,cfo\n' + "Ben,cfo\n" * 20 + '"Cleo,cfo\n'
@@ -107,6 +119,9 @@ def test_records_swallowed_between_two_stray_quotes_are_refused(extract, separat
         (HEADER.encode("latin-1"), "UTF-8", "header: bytes that are not valid UTF-8"),
         (HEADER.encode("utf-8-sig"), "latin-1", "marked as UTF-8, but declared as latin-1"),
         (HEADER.encode("utf-16"), "UTF-16", "neither UTF-8 nor"),
+        (HEADER.encode("utf-16"), "latin-1", "marked as UTF-16, but declared as latin-1"),
+        (HEADER.encode("utf-32"), "UTF-8", "marked as UTF-32, but declared as UTF-8"),
+        ("a,b\n".encode("utf-16-le"), "UTF-8", "header: zero bytes"),
         (HEADER.encode(), "shift_jis", "neither UTF-8 nor"),
         (HEADER.encode(), "klingon", "unknown encoding"),
     ],
