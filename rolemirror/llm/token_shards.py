@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rolemirror.llm.batches import arrow_schema, records_of, slices, to_batch
+from rolemirror.llm.batches import arrow_schema, ranges, records_of, slices, to_batch
 from rolemirror.llm.columns import id_and_text
 from rolemirror.llm.feistel import FeistelPermutation
+from rolemirror.llm.packing import packed_runs, unpacked_runs
 from rolemirror.llm.phases import settle
 from rolemirror.llm.shard_files import (
     INDEX_FOLDER,
@@ -41,6 +42,7 @@ from rolemirror.runtime import filesystem
 from rolemirror.runtime.workspace import temporary_workspace
 
 _TOKENIZED = "doc_id long, start long, n_tokens long, tokens binary"
+_PIECES = "slot long, sequence long, start long, doc_id long, tokens binary"
 _INDEX = (
     "slot long, sequence long, shard string, byte_offset long, n_tokens long, "
     "doc_ids array<long>, sha256 string"
@@ -109,11 +111,10 @@ def _write_waves(
         key=layout.key,
         vocabulary_sha256=hashlib.sha256(tokenizer.rank_file).hexdigest(),
     )
-    pieces = _slotted_pieces(stream, manifest)
     shards = range(max(manifest.n_shards, 1))
     per_wave = -(-len(shards) // layout.waves)
     waves = [
-        settle(_write_shards(pieces, shards[first : first + per_wave], folder, manifest), "index")
+        settle(_write_shards(stream, shards[first : first + per_wave], folder, manifest), "index")
         for first in shards[::per_wave]
     ]
     return manifest, union_all(waves)
@@ -149,29 +150,35 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer, key: str) -> tuple[Data
     return stream, ends.agg(F.max("end")).first()[0] or 0
 
 
-def _slotted_pieces(stream: DataFrame, manifest: Manifest) -> DataFrame:
-    """Cut the documents where sequences end, and give each piece its sequence's ``slot``."""
+def _slotted_pieces(stream: DataFrame, shards: range, manifest: Manifest) -> DataFrame:
+    """Cut the documents where sequences end; give the pieces whose ``slot`` is in the shards."""
     permutation = FeistelPermutation(manifest.n_sequences, manifest.key)
-    length, width = manifest.sequence_length, manifest.token_bytes
-    schema = "slot long, sequence long, start long, doc_id long, tokens binary"
-    result = arrow_schema(schema)
-
-    def pieces_of(doc_id: int | None, start: int, tokens: bytes) -> Iterator[tuple]:
-        for sequence in range(start // length, (start + len(tokens) // width - 1) // length + 1):
-            begin = (sequence * length - start) * width
-            yield sequence, start, doc_id, tokens[max(begin, 0) : begin + length * width]
+    length = manifest.sequence_length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            documents = records_of(batch, "doc_id", "start", "tokens")
-            pieces = to_batch((p for row in documents for p in pieces_of(*row)), result.remove(0))
-            slots = permutation.forward(pieces["sequence"].to_numpy())
-            yield pieces.add_column(0, result.field(0), pa.array(slots))
-
-    return stream.mapInArrow(cut, schema)
-
-
-def _write_shards(pieces: DataFrame, shards: range, folder: str, manifest: Manifest) -> DataFrame:
+            tokens, bounds = unpacked_runs(batch["tokens"], manifest.dtype)
+            starts = batch["start"].to_numpy()
+            n_pieces = (starts + np.diff(bounds) - 1) // length - starts // length + 1
+            rows = np.repeat(np.arange(len(batch)), n_pieces)
+            sequences = ranges(starts // length, n_pieces)
+            # The pieces lie end to end just as the documents do, so only their bounds are new.
+            cuts = bounds[rows] + np.maximum(sequences * length - starts[rows], 0)
+            slots = permutation.forward(sequences)
+            pieces = {
+                "slot": slots,
+                "sequence": sequences,
+                "start": starts[rows],
+                "doc_id": batch["doc_id"].take(rows),
+                "tokens": packed_runs(tokens, np.append(cuts, len(tokens))),
+            }
+            shard = slots // manifest.sequences_per_shard
+            yield pa.record_batch(pieces).filter((shards.start <= shard) & (shard < shards.stop))
+
+    return stream.select("doc_id", "start", "tokens").mapInArrow(cut, _PIECES)
+
+
+def _write_shards(stream: DataFrame, shards: range, folder: str, manifest: Manifest) -> DataFrame:
     """The index of some shards. Computing it writes their files."""
     schema, per_shard = arrow_schema(_INDEX), manifest.sequences_per_shard
     padding = np.full(manifest.sequence_length, manifest.end_of_text, manifest.dtype).tobytes()
@@ -195,7 +202,7 @@ def _write_shards(pieces: DataFrame, shards: range, folder: str, manifest: Manif
 
     partition = F.expr(f"int(slot DIV {per_shard})") - shards.start
     return (
-        pieces.where(partition.between(0, len(shards) - 1))
+        _slotted_pieces(stream, shards, manifest)
         .repartitionById(len(shards), partition)
         .sortWithinPartitions("slot", "start")
         .mapInArrow(write, _INDEX)
