@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from rolemirror.llm.phases import settle
 from rolemirror.llm.phrase_counting import PhraseCounts
 from rolemirror.operators.joins import inner_join
+from rolemirror.operators.partitions import shuffle_partitions
 from rolemirror.runtime.session import session_settings
 
+_FAN_IN = 64
+
 
 def score_collocations(counts: PhraseCounts, covered_percent: int = 100) -> DataFrame:
     """Score every frequent phrase of two words or more by its weakest cut.
@@ -46,9 +49,22 @@ def score_collocations(counts: PhraseCounts, covered_percent: int = 100) -> Data
 
 
 def best_collocations(scored: DataFrame, per_language: int) -> DataFrame:
-    """Each language's best, with their ``rank`` from 1: by score, by count, then in byte order."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("count"), "phrase")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(f"rank <= {per_language:d}")
+    """Each language's best, with their ``rank`` from 1: by score, by count, then in byte order.
+
+    The best of every partition meet in heats, and the winners of those in further heats. So a task
+    merges only ``_FAN_IN`` lists per language, however many partitions that language fills.
+    """
+
+    def winners(rows: DataFrame, *group: str) -> DataFrame:
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("count"), "phrase")
+        ranked = rows.withColumn("rank", F.row_number().over(order))
+        return ranked.where(F.col("rank") <= per_language)
+
+    rows, n_lists = scored.withColumn("heat", F.spark_partition_id()), shuffle_partitions(scored)
+    while n_lists > _FAN_IN:
+        n_lists = -(-n_lists // _FAN_IN)
+        rows = winners(rows.withColumn("heat", F.expr(f"heat div {_FAN_IN}")), "lang", "heat")
+    best = winners(rows.drop("heat", "rank"), "lang")
     # Up to this limit, Spark cuts each partition down before it brings a language together.
     limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(per_language)}
     with session_settings(scored.sparkSession, limit):

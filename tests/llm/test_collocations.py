@@ -11,6 +11,7 @@ import pytest
 from rolemirror.llm import phrase_counting, queries
 from rolemirror.llm.collocations import best_collocations, score_collocations
 from rolemirror.llm.phrase_counting import Counting, PhraseCounts, count_phrases
+from rolemirror.runtime.session import session_settings
 from rolemirror.runtime.workspace import shared_folder
 from tests.llm.corpora import ascii_lower, documents, prose, sample_rows
 from tests.support import bag, frame
@@ -96,6 +97,21 @@ def test_scores_stay_exact_beyond_64_bits(spark):
     assert bag(scored, "score") == bag([(1000 * a * n // (left * right),)])
 
 
+def test_ranking_in_heats_equals_sorting_each_language(spark, rng, monkeypatch):
+    langs = rng.choices(["en", "de", "xx"], [300, 30, 1], k=2000)
+    rows = [(lang, f"p {i}", rng.randrange(3), rng.randrange(9)) for i, lang in enumerate(langs)]
+    scored = frame(spark, "lang, phrase, count bigint, score bigint", rows).repartition(12)
+    monkeypatch.setattr("rolemirror.llm.collocations._FAN_IN", 3)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
+        best = best_collocations(scored, 20)
+    rows.sort(key=lambda row: (-row[3], -row[2], row[1]))
+    assert bag(best) == bag(
+        (*row, rank)
+        for lang in set(langs)
+        for rank, row in enumerate([row for row in rows if row[0] == lang][:20], start=1)
+    )
+
+
 def test_an_empty_table(spark):
     assert score_collocations(count_phrases(documents(spark, [], ", lang"))).count() == 0
 
