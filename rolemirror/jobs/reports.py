@@ -98,15 +98,25 @@ def search_reports(enriched: DataFrame, search: NameSearch) -> dict[str, DataFra
     return dict(zip(SEARCH_REPORTS, (unmatched_people(enriched), search.candidates())))
 
 
+def wanted_reports(diff: AccessDiff) -> dict[str, DataFrame]:
+    """The assignments that the weekly file calls for, with and without an email."""
+    return {"resolved_assignments": diff.resolved, "unresolved_assignments": diff.unresolved}
+
+
+def addition_reports(diff: AccessDiff) -> dict[str, DataFrame]:
+    """The two uploads that grant access. Planning them stores the additions, which both need."""
+    diff = replace(diff, reuse_additions=True)
+    return {"account_upload": diff.account_upload, "assignments_to_add": diff.to_add}
+
+
+def other_change_reports(diff: AccessDiff) -> dict[str, DataFrame]:
+    """The changes that need not wait for the additions."""
+    return {"accounts_to_create": diff.accounts_to_create, "assignments_to_delete": diff.to_delete}
+
+
 def change_reports(diff: AccessDiff) -> dict[str, DataFrame]:
     """The three uploads, and the overview of all the accounts that the target lacks."""
-    diff = replace(diff, reuse_additions=True)
-    return {
-        "accounts_to_create": diff.accounts_to_create,
-        "account_upload": diff.account_upload,
-        "assignments_to_add": diff.to_add,
-        "assignments_to_delete": diff.to_delete,
-    }
+    return addition_reports(diff) | other_change_reports(diff)
 
 
 def write_upload_order(folder: ReportFolder) -> None:

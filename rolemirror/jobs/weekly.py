@@ -4,6 +4,9 @@ Each step ends in a commit that holds both its changes to the tables and the fac
 A run that was stopped goes on after its last finished step, provided that its input files and
 settings are still the same. In every other case it starts from the top, so earlier runs never
 affect the result.
+
+A step needs only the tables that the step before has drafted. So the next steps are worked out
+while the earlier ones are still being checked, reported and committed, which happens in order.
 """
 
 from __future__ import annotations
@@ -11,8 +14,8 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections.abc import Mapping
-from dataclasses import replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +32,7 @@ from rolemirror.plans.identity import search_unmatched
 from rolemirror.plans.name_search import NameSearch
 from rolemirror.plans.provisioning import missing_delegates
 from rolemirror.plans.sync_audits import revocation_totals
-from rolemirror.runtime.session import run_all, run_together
+from rolemirror.runtime.session import run_all, run_behind, run_together
 from rolemirror.runtime.workspace import temporary_workspace
 from rolemirror.sources.layouts import EXTRACTS
 from rolemirror.sources.tables import Tables
@@ -99,8 +102,17 @@ def output_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return row_counts(outputs, "output_name")
 
 
+@dataclass(frozen=True)
+class _Outcome:
+    """A step's new ``tables``, their ``check``, and the ``reports`` to make before its commit."""
+
+    tables: Tables = field(default_factory=dict)
+    check: Callable[[Tables], None] | None = None
+    reports: Sequence[Callable[[], None]] = ()
+
+
 class _WeeklyRun:
-    """One attempt at a run. Each step returns the new contents of the tables that it changes."""
+    """One attempt at a run. A step only returns its outcome, and changes nothing by itself."""
 
     def __init__(
         self,
@@ -116,12 +128,24 @@ class _WeeklyRun:
         self._store = open_tables(spark, output_dir)
         self._reports = reports.open_reports(spark, output_dir, single_part)
         self._extracts: Tables = {}
+        self._drafted: dict[str, DataFrame] = {}
         self._checks: dict[str, int] = {}
         inputs = [extract.files for extract in self._files.values()]
         deciding = replace(config, max_revoked_share=DEFAULTS.max_revoked_share)
         self._run_id = hashlib.sha256(repr((inputs, deciding)).encode()).hexdigest()
 
     def run(self, stop_after: str) -> dict[str, int]:
+        steps = STEPS[self._resume() : STEPS.index(stop_after) + 1]
+        if steps:
+            needed = {name: self._files[name] for step in steps for name in _STEP_INPUTS[step]}
+            self._extracts = read_extracts(self._spark, needed, self._config)
+            self._write_status(finished=False)
+        run_behind(self._spark, map(self._prepare, steps))
+        self._write_status(finished=stop_after == STEPS[-1])
+        return self._checks
+
+    def _prepare(self, step: str) -> Callable[[], None]:
+        """Work out a step and draft its tables; return the action that makes it take effect."""
         actions = {
             "load_source": self._load_source,
             "match_directory": self._match_directory,
@@ -129,21 +153,21 @@ class _WeeklyRun:
             "apply_matches": self._apply_matches,
             "compare": self._compare,
         }
-        steps = STEPS[self._resume() : STEPS.index(stop_after) + 1]
-        if steps:
-            needed = {name: self._files[name] for step in steps for name in _STEP_INPUTS[step]}
-            self._extracts = read_extracts(self._spark, needed, self._config)
-            self._write_status(finished=False)
-        for step in steps:
-            self._store.commit(
-                actions[step](),
-                progress={"run": self._run_id, "step": step, "checks": self._checks},
-                # Later steps change no keys.
-                check=check_tables if step == "load_source" else None,
-            )
+        outcome = actions[step]()
+        tables = self._store.draft(outcome.tables)
+        self._drafted.update(tables)
+
+        def conclude() -> None:
+            run_all(self._spark, *outcome.reports)
+            progress = {"run": self._run_id, "step": step, "checks": self._checks}
+            self._store.commit(tables, progress=progress, check=outcome.check)
             logger.info("finished the step %s", step)
-        self._write_status(finished=stop_after == STEPS[-1])
-        return self._checks
+
+        return conclude
+
+    def _table(self, name: str) -> DataFrame:
+        """A table as the steps so far leave it, whether or not they have been committed."""
+        return self._drafted[name] if name in self._drafted else self._store.read(name)
 
     def _resume(self) -> int:
         """Take over from a stopped attempt at the same run, and return how many steps it took."""
@@ -162,50 +186,45 @@ class _WeeklyRun:
         status = {"run": self._run_id, "finished": finished, "checks": self._checks}
         self._reports.write_note(STATUS_NOTE, json.dumps(status, indent=2) + "\n")
 
+    def _reporting(self, plan: Callable[[], Tables]) -> Callable[[], None]:
+        """The action that plans some reports, which may take jobs of its own, and writes them."""
+        return lambda: reports.write_reports(self._reports, plan())
+
     @cached_property
     def _search(self) -> NameSearch:
-        users, accounts = self._store.read("users"), self._extracts["target_accounts"]
+        users, accounts = self._table("users"), self._extracts["target_accounts"]
         return search_unmatched(users, accounts, self._config, reuse=True)
 
-    def _load_source(self) -> Tables:
-        return source_tables(self._extracts["source_centres"], self._config)
+    def _load_source(self) -> _Outcome:
+        return _Outcome(source_tables(self._extracts["source_centres"], self._config), check_tables)
 
-    def _match_directory(self) -> Tables:
+    def _match_directory(self) -> _Outcome:
         entries = directory_entries(self._extracts["staff_directory"])
-        return {"users": update_columns(self._store.read("users"), entries, ["user_id"])}
-
-    def _search_names(self) -> Tables:
-        users, search = self._store.read("users"), self._search
+        return _Outcome({"users": update_columns(self._table("users"), entries, ["user_id"])})
 
-        def report() -> None:
-            reports.write_reports(self._reports, reports.search_reports(users, search))
+    def _search_names(self) -> _Outcome:
+        users, search = self._table("users"), self._search
 
-        def check() -> None:
+        def count_findings() -> None:
             undelegated = missing_delegates(self._extracts["target_accounts"], self._config)
             delegates = row_counts({"missing_delegates": undelegated}, "check")
             matches = search.checked_summary().unpivot([], None, "check", "row_count")
             self._checks = dict(matches.unionByName(delegates).collect())
+            logger.info("checks: %s", self._checks)
 
-        run_all(self._spark, report, check)
-        logger.info("checks: %s", self._checks)
-        return {}
+        report = self._reporting(partial(reports.search_reports, users, search))
+        return _Outcome(reports=[report, count_findings])
 
-    def _apply_matches(self) -> Tables:
+    def _apply_matches(self) -> _Outcome:
         matches = self._search.resolved_people()
-        return {"users": update_columns(self._store.read("users"), matches, ["user_id"])}
+        return _Outcome({"users": update_columns(self._table("users"), matches, ["user_id"])})
 
-    def _compare(self) -> Tables:
-        links, users = self._store.read("cc_users"), self._store.read("users")
+    def _compare(self) -> _Outcome:
+        links, users = self._table("cc_users"), self._table("users")
         diff = AccessDiff(links, users, self._extracts, self._config).materialized()
         _require_few_revocations(diff)
-        wanted = {"resolved_assignments": diff.resolved, "unresolved_assignments": diff.unresolved}
-        run_all(
-            self._spark,
-            lambda: reports.write_reports(self._reports, wanted),
-            lambda: reports.write_reports(self._reports, reports.change_reports(diff)),
-        )
-        reports.write_upload_order(self._reports)
-        return {}
+        plans = reports.wanted_reports, reports.addition_reports, reports.other_change_reports
+        return _Outcome(reports=[self._reporting(partial(plan, diff)) for plan in plans])
 
 
 def _require_few_revocations(diff: AccessDiff) -> None:

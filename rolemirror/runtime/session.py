@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from functools import partial
@@ -84,13 +84,17 @@ def steady_splits(spark: SparkSession) -> Iterator[None]:
                 _split_settings.pop(spark).close()
 
 
+def _started(
+    pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], Result]
+) -> Future[Result]:
+    """Hand an action to another thread, with this one's job group and workspace."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+
+
 def run_all(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Take independent actions at once, so that one job's tail doesn't idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-            for action in actions
-        ]
+        running = [_started(pool, spark, action) for action in actions]
     return [future.result() for future in running]
 
 
@@ -99,3 +103,25 @@ def run_together(
 ) -> dict[str, Result]:
     """Call ``action`` for all names at once."""
     return dict(zip(names, run_all(spark, *(partial(action, name) for name in names))))
+
+
+def run_behind(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Take actions strictly in order, while a lazy ``actions`` is already preparing the next.
+
+    No action is taken after one that failed. If a preparation fails, the actions before it still
+    finish. The failure that comes first in that order is raised.
+    """
+
+    def follow(earlier: Future, action: Callable[[], object]) -> None:
+        earlier.result()
+        action()
+
+    with ThreadPoolExecutor(1) as pool:
+        last = pool.submit(lambda: None)
+        try:
+            for action in actions:
+                if last.done() and last.exception():
+                    break
+                last = _started(pool, spark, partial(follow, last, action))
+        finally:
+            last.result()

@@ -58,6 +58,7 @@ class TableStore:
         self._schemas = schemas
         self._version = 0
         self._parts: dict[str, list[str]] = {}
+        self._drafts: dict[tuple[str, DataFrame], str] = {}
         self.progress: dict[str, Any] = {}
         listing = filesystem.list_entries(spark, posixpath.join(folder, "commits"))
         if commits := [entry for entry in listing if entry.is_data]:
@@ -83,6 +84,16 @@ class TableStore:
             if f"{name}/{entry.name}" not in self._parts.get(name, [])
         ]
 
+    def draft(self, tables: Tables) -> Tables:
+        """Write new contents that no reader of the store sees yet, and give them as stored.
+
+        Further work can start from the result at once. Committing it writes no row again.
+        """
+        written = self._write_all(tables)
+        stored = {name: self._read_parts(name, [part]) for name, part in written.items()}
+        self._drafts.update({(name, stored[name]): part for name, part in written.items()})
+        return stored
+
     def commit(
         self,
         replace: Tables | None = None,
@@ -100,10 +111,8 @@ class TableStore:
             check: Is shown the tables as they would be, and can raise to prevent the change.
         """
         replace, append = replace or {}, append or {}
-        writes = {**replace, **append}
-        written = run_together(self._spark, lambda name: self._write(name, writes[name]), writes)
         parts = dict(self._parts)
-        for name, part in written.items():
+        for name, part in self._write_all({**replace, **append}).items():
             parts[name] = [*parts.get(name, []), part] if name in append else [part]
         if check:
             check({name: self._read_parts(name, parts.get(name, [])) for name in self._schemas})
@@ -116,7 +125,12 @@ class TableStore:
         )
         self._version, self._parts, self.progress = version, parts, progress
 
+    def _write_all(self, tables: Tables) -> dict[str, str]:
+        return run_together(self._spark, lambda name: self._write(name, tables[name]), tables)
+
     def _write(self, name: str, rows: DataFrame) -> str:
+        if drafted := self._drafts.pop((name, rows), None):
+            return drafted
         part = f"{name}/{self._version + 1:010d}-{uuid.uuid4().hex[:8]}"
         conform(rows, self._schemas[name]).write.parquet(posixpath.join(self._folder, part))
         return part

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
+from threading import Event
 from types import SimpleNamespace
 
 import pytest
@@ -12,7 +14,7 @@ from rolemirror.jobs.tables import check_tables, open_tables, source_tables
 from rolemirror.operators.constraints import ConstraintError
 from rolemirror.plans.history import assignment_history
 from rolemirror.runtime.filesystem import exists
-from rolemirror.runtime.session import run_together
+from rolemirror.runtime.session import run_behind, run_together
 from rolemirror.runtime.workspace import materialize, shared_folder, temporary_workspace
 from rolemirror.sources.dataset import SCHEMAS, Dataset
 from rolemirror.sources.tables import TableStore
@@ -44,6 +46,48 @@ def test_if_one_table_of_a_commit_fails_none_changes(spark, tmp_path):
     assert bag(TableStore(spark, str(tmp_path), TABLES).read("one")) == bag([("x", None)])
 
 
+def test_a_draft_is_unseen_until_committed_and_is_written_once(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), TABLES)
+    first = store.draft({"one": frame(spark, "a", ["x"])})
+    second = store.draft({"one": first["one"].withColumn("b", F.upper("a"))})
+    assert TableStore(spark, str(tmp_path), TABLES).read("one").isEmpty()
+    for draft, row in ((first, ("x", None)), (second, ("x", "X"))):
+        store.commit(draft)
+        assert bag(TableStore(spark, str(tmp_path), TABLES).read("one")) == bag([row])
+    assert len(list((tmp_path / "one").iterdir())) == 2
+
+
+def test_actions_keep_their_order_while_later_ones_are_prepared(spark):
+    taken, all_prepared = [], Event()
+
+    def actions():
+        yield lambda: taken.append(all_prepared.wait(30))
+        yield from (partial(taken.append, letter) for letter in "abc")
+        all_prepared.set()
+        raise LookupError
+
+    with pytest.raises(LookupError):
+        run_behind(spark, actions())
+    assert taken == [True, *"abc"]
+
+
+def test_no_action_follows_one_that_failed(spark):
+    taken, all_prepared = [], Event()
+
+    def fail():
+        all_prepared.wait(30)
+        raise InterruptedError
+
+    def actions():
+        yield from (fail, partial(taken.append, "late"))
+        all_prepared.set()
+        raise LookupError
+
+    with pytest.raises(InterruptedError):
+        run_behind(spark, actions())
+    assert not taken
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = (TableStore(spark, str(tmp_path), TABLES) for _ in range(2))
     first.commit()
