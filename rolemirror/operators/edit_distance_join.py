@@ -24,6 +24,29 @@ from rolemirror.runtime.workspace import materialize
 _SEGMENTS = 8
 
 
+class EditIndex:
+    """The stored signatures of a column, to be searched for strings within ``max_distance``."""
+
+    def __init__(self, rows: DataFrame, key: str, max_distance: int) -> None:
+        if not 0 <= max_distance <= _SEGMENTS // 2:
+            raise ValueError(f"max_distance must be from 0 to {_SEGMENTS // 2}")
+        self._key, self._max_distance = key, max_distance
+        self._index = materialize(_signatures(rows, key, [(0,) * max_distance]), "signatures")
+
+    def near(self, rows: DataFrame, key: str) -> DataFrame:
+        """Each distinct ``key`` of the rows with every indexed string near it, and how near."""
+        edits = self._max_distance
+        each_growth = product(range(-edits, edits + 1), repeat=edits)
+        growths = [growth for growth in each_growth if sum(map(abs, growth)) <= edits]
+        # Nearly all probes meet nothing. They go first, so that only the rest are merged.
+        probes = _signatures(rows, key, growths).join(self._index, "signature", "left_semi")
+        probes = materialize(probes.distinct(), "probes")
+
+        distance = F.levenshtein(key, self._key, edits).alias("distance")
+        candidates = pair_join(self._index, probes, "signature").select(key, self._key).distinct()
+        return candidates.select(key, self._key, distance).where("distance >= 0")
+
+
 def edit_distance_join(
     left: DataFrame, left_key: str, right: DataFrame, right_key: str, max_distance: int
 ) -> DataFrame:
@@ -31,18 +54,7 @@ def edit_distance_join(
 
     Null and empty keys match nothing. The left side tries every shift, so it should be the smaller.
     """
-    if not 0 <= max_distance <= _SEGMENTS // 2:
-        raise ValueError(f"max_distance must be from 0 to {_SEGMENTS // 2}")
-    each_growth = product(range(-max_distance, max_distance + 1), repeat=max_distance)
-    growths = [growth for growth in each_growth if sum(map(abs, growth)) <= max_distance]
-    index = materialize(_signatures(right, right_key, [(0,) * max_distance]), "signatures")
-    # Nearly all probes meet nothing. They go first, so that only the rest are merged and counted.
-    probes = _signatures(left, left_key, growths).join(index, "signature", "left_semi")
-    probes = materialize(probes.distinct(), "probes")
-
-    distance = F.levenshtein(left_key, right_key, max_distance).alias("distance")
-    candidates = pair_join(index, probes, "signature").select(left_key, right_key).distinct()
-    return candidates.select(left_key, right_key, distance).where("distance >= 0")
+    return EditIndex(right, right_key, max_distance).near(left, left_key)
 
 
 def _signatures(rows: DataFrame, key: str, growths: Sequence[Sequence[int]]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rolemirror.config import SyncConfig
 from rolemirror.functions.people import compact_name, surname
 from rolemirror.functions.text import drop_suffix, fold_case, joined
-from rolemirror.operators.edit_distance_join import edit_distance_join
+from rolemirror.operators.edit_distance_join import EditIndex
 from rolemirror.operators.joins import inner_join
 from rolemirror.operators.pair_join import pair_join, pairs_within
 from rolemirror.operators.rows import keep_first, union_all
@@ -18,27 +18,33 @@ from rolemirror.plans.name_search import SEARCHED_COLUMNS, main_accounts
 from rolemirror.runtime.workspace import materialize
 
 
-def fuzzy_name_matches(
-    people: DataFrame, accounts: DataFrame, config: SyncConfig, max_distance: int = 2
-) -> DataFrame:
-    """Pair people with every open main account whose name is within a few typing errors.
+class AccountSpellings:
+    """The names of the open main accounts, indexed for up to ``max_distance`` typing errors.
 
-    Case and spaces are ignored. ``is_closest`` marks each person's nearest accounts.
+    The index needs no people, so it can be built while those are still being matched otherwise.
     """
-    person_key = compact_name(drop_suffix("fullname", config.contractor_suffix))
-    account_key = compact_name(F.concat("first_name", "last_name"))
-    sought = people.select("user_id", person_key.alias("person_key"))
-    offered = main_accounts(accounts, config).select(
-        "line_no", "username", "email", account_key.alias("account_key")
-    )
 
-    near = edit_distance_join(sought, "person_key", offered, "account_key", max_distance)
-    near = materialize(near, "near-spellings")
-    least = near.groupBy("person_key").agg(F.min("distance").alias("least"))
-    hits = pair_join(inner_join(near, least, ["person_key"]), offered, "account_key")
-    return pair_join(hits, sought, "person_key").selectExpr(
-        "user_id", "line_no", "username", "email", "distance", "distance = least AS is_closest"
-    )
+    def __init__(self, accounts: DataFrame, config: SyncConfig, max_distance: int = 2) -> None:
+        self._config = config
+        account_key = compact_name(F.concat("first_name", "last_name"))
+        self._offered = main_accounts(accounts, config).select(
+            "line_no", "username", "email", account_key.alias("account_key")
+        )
+        self._index = EditIndex(self._offered, "account_key", max_distance)
+
+    def matches(self, people: DataFrame) -> DataFrame:
+        """Pair people with every account whose name is near theirs.
+
+        Case and spaces are ignored. ``is_closest`` marks each person's nearest accounts.
+        """
+        person_key = compact_name(drop_suffix("fullname", self._config.contractor_suffix))
+        sought = people.select("user_id", person_key.alias("person_key"))
+        near = materialize(self._index.near(sought, "person_key"), "near-spellings")
+        least = near.groupBy("person_key").agg(F.min("distance").alias("least"))
+        hits = pair_join(inner_join(near, least, ["person_key"]), self._offered, "account_key")
+        return pair_join(hits, sought, "person_key").selectExpr(
+            "user_id", "line_no", "username", "email", "distance", "distance = least AS is_closest"
+        )
 
 
 def surname_search(

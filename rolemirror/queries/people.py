@@ -10,6 +10,7 @@ from rolemirror.operators.joins import semi_join
 from rolemirror.operators.keyed import upsert_columns, upsert_rows
 from rolemirror.plans import directory, identity, near_names, roster
 from rolemirror.queries.common import output_folder, published, resolution
+from rolemirror.runtime.session import run_all
 from rolemirror.runtime.workspace import materialize
 from rolemirror.sources.dataset import Dataset
 
@@ -112,8 +113,12 @@ def still_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For those still unmatched, the open main accounts within two typing errors of their name."""
     data = Dataset(spark, data_dir)
-    people = materialize(still_unmatched(spark, data_dir), "still-unmatched")
-    return near_names.fuzzy_name_matches(people, data["target_accounts"], data.config)
+    people, spellings = run_all(
+        spark,
+        lambda: materialize(still_unmatched(spark, data_dir), "still-unmatched"),
+        lambda: near_names.AccountSpellings(data["target_accounts"], data.config),
+    )
+    return spellings.matches(people)
 
 
 def surname_search(spark: SparkSession, data_dir: str) -> DataFrame:
