@@ -224,7 +224,8 @@ class _WeeklyRun:
         diff = AccessDiff(links, users, self._extracts, self._config).materialized()
         _require_few_revocations(diff)
         plans = reports.wanted_reports, reports.addition_reports, reports.other_change_reports
-        return _Outcome(reports=[self._reporting(partial(plan, diff)) for plan in plans])
+        writes = [self._reporting(partial(plan, diff)) for plan in plans]
+        return _Outcome(reports=[*writes, partial(reports.write_upload_order, self._reports)])
 
 
 def _require_few_revocations(diff: AccessDiff) -> None:
