@@ -57,6 +57,8 @@ class SyncConfig:
             share of the target's managed assignments. With 1, no run is stopped.
         pad_short_records: Take the fields that a CSV record lacks for null, instead of stopping.
         encodings: The encoding of each extract that is not UTF-8, by the extract's name.
+        refuse_mixed_encodings: Stop at a file in a one-byte encoding that also has lines in UTF-8,
+            instead of reading those as declared.
     """
 
     roles: tuple[Role, ...] = (CONTROLLER, CFO)
@@ -73,6 +75,7 @@ class SyncConfig:
     max_revoked_share: float = 1.0
     pad_short_records: bool = False
     encodings: Mapping[str, str] = field(default_factory=dict)
+    refuse_mixed_encodings: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_revoked_share <= 1:

@@ -18,6 +18,7 @@ from rolemirror.sources.extracts import (
     open_extract,
     require_readable,
 )
+from rolemirror.sources.file_encodings import require_unmixed
 from rolemirror.sources.layouts import EXTRACTS, FULL_EXTRACTS, Layout
 
 
@@ -60,10 +61,13 @@ def read_extracts(
     """The rows of each extract.
 
     Raises:
-        ExtractError: Unless every record of every extract is readable.
+        ExtractError: Unless every record of every extract is readable and, with
+            ``refuse_mixed_encodings``, every file is in one encoding.
     """
     parsed = parse_extracts(spark, extracts, config)
     require_readable(parsed.values())
+    if config.refuse_mixed_encodings:
+        require_unmixed(extracts)
     return {name: extract.rows().drop("was_short") for name, extract in parsed.items()}
 
 

@@ -18,10 +18,12 @@ from rolemirror.operators.rows import row_counts, union_labelled
 from rolemirror.plans.damage import damaged_values
 from rolemirror.runtime.workspace import temporary_workspace
 from rolemirror.sources.extracts import ExtractError, ParsedExtract, require_readable
+from rolemirror.sources.file_encodings import file_encodings, require_unmixed
 from rolemirror.sources.reports import ReportFolder
 
 REPORT = "unreadable_records"
 DAMAGE_REPORT = "damaged_values"
+ENCODING_REPORT = "file_encodings"
 
 
 def unreadable_records(extracts: Mapping[str, ParsedExtract]) -> DataFrame:
@@ -50,11 +52,12 @@ def verify_extracts(
     """Report every unreadable record of a week; if there is none, count each extract's records.
 
     The extracts are found and read as by ``run_weekly_sync``. A second report has the
-    ``damaged_values`` of the readable records, which don't stop a sync.
+    ``damaged_values`` of the readable records, which don't stop a sync. A third has the
+    ``file_encodings``, which show whether another declaration would mend a file.
 
     Raises:
         ExtractError: If a file or a column is missing or, once the report is written, if it lists
-            any record.
+            any record, or if ``refuse_mixed_encodings`` is set and a file is mixed.
     """
     files = open_extracts(spark, extract_paths(week_dir, directory_file, file_names), config)
     with temporary_workspace(spark):
@@ -62,10 +65,13 @@ def verify_extracts(
         report = report_unreadable(spark, parsed, output_dir)
         rows = {name: extract.rows() for name, extract in parsed.items()}
         _reports(spark, output_dir).write(DAMAGE_REPORT, damaged_values(rows))
+        _reports(spark, output_dir).write(ENCODING_REPORT, file_encodings(files))
         try:
             require_readable(parsed.values())
         except ExtractError as error:
             raise ExtractError(f"{error}\nAll are listed in {report}") from None
+        if config.refuse_mixed_encodings:
+            require_unmixed(files)
         return dict(row_counts(rows, "extract_name").collect())
 
 

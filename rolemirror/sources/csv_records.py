@@ -35,6 +35,11 @@ _SPLIT = ("file_name", "offset")
 _STRICT = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
 
+def raw_lines(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    """The ``value`` of every line of some files: its bytes as they are, without the line feed."""
+    return spark.read.options(**_STRICT).text([literal(file.path) for file in files], lineSep="\n")
+
+
 class RecordScan:
     """The records of some files, of which each starts with a header. Empty lines are no records.
 
@@ -48,8 +53,7 @@ class RecordScan:
         self, spark: SparkSession, files: Sequence[Entry], separator: str, encoding: Encoding
     ) -> None:
         self._separator, self._encoding = separator, encoding
-        reader = spark.read.options(**_STRICT)
-        self._raw = reader.text([literal(file.path) for file in files], lineSep="\n").select(
+        self._raw = raw_lines(spark, files).select(
             "_metadata.file_name",
             F.col("_metadata.file_block_start").alias("offset"),
             place_in_partition().alias("place"),

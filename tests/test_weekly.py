@@ -13,6 +13,7 @@ from rolemirror.config import CFO, CONTROLLER, DEFAULTS
 from rolemirror.jobs import reports
 from rolemirror.jobs.audit import AUDITS
 from rolemirror.jobs.tables import TABLE_SCHEMAS, import_tables, open_tables
+from rolemirror.jobs.verification import verify_extracts
 from rolemirror.jobs.weekly import STEPS, RevocationError, output_row_counts, run_weekly_sync
 from rolemirror.sources.dataset import Dataset
 from rolemirror.sources.extracts import Extract, ExtractError
@@ -293,6 +294,23 @@ def test_verifying_lists_garbled_values_without_refusing_them(week):
     ]
 
 
+def test_a_file_of_mixed_encodings_is_reported_and_on_request_refused(spark, week):
+    # Made-up damage: one record of the directory is in UTF-8, and another in ISO-8859-1.
+    week.damage("staff_directory", b"cleo@", "cléo@".encode())
+    week.damage("staff_directory", b"Park", "Pärk".encode("latin-1"))
+    declared = replace(DEFAULTS, encodings={"staff_directory": "latin-1"})
+    cautious = replace(declared, refuse_mixed_encodings=True)
+    with pytest.raises(ExtractError, match="staff_directory.csv .* mixes encodings"):
+        week.run(cautious)
+    assert not week.output.exists()
+
+    with pytest.raises(ExtractError, match="mixes encodings"):
+        verify_extracts(spark, *week.arguments, cautious)
+    _, records = read_parts(week.output / "verification" / "file_encodings")
+    assert sorted(record[0] for record in records) == sorted(EXTRACTS)
+    assert ["staff_directory", "staff_directory.csv", "5", "1", "1", "latin-1", "mixed"] in records
+
+
 def test_an_encoding_for_an_unknown_extract_is_refused(week):
     with pytest.raises(ExtractError, match="declared for staff"):
         week.run(replace(DEFAULTS, encodings={"staff": "ISO-8859-1"}))
