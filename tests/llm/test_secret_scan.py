@@ -79,11 +79,27 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     assert scanned(spark, []) == []
 
 
+def test_a_listed_assignment_starts_at_its_name(spark, tmp_path):
+    expected = {
+        f"😀é TOKEN = '{made_up_hex('a')}'": "assign:3:44,hex:12:44",
+        "secret: AKIAMADEUP00TEST77": "assign:0:26,access:8:26",
+        "0123456789abcdefapikey=Qw3rTyUi0pAs": "hex:0:17,assign:16:35",
+        "passwd=tooshort": "",
+        None: "",
+    }
+    docs = documents(spark, list(enumerate(expected)))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.spans, row.base_sha256) for row in rows] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()
+    ]
+
+
 def test_the_sample_corpus(spark, sample):
     found = {row.doc_id: row for row in queries.secret_findings(spark, str(sample)).collect()}
     for doc_id, text in sample_rows(sample, "documents", "doc_id", "text"):
         spans = sorted(
-            (match.start(1), order, kind, match.end(1))
+            (match.start(), order, kind, match.end())
             for order, (kind, (pattern, least)) in enumerate(GENERIC.items())
             for match in pattern.finditer(text)
             if len(match[1]) >= least
