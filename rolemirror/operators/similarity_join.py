@@ -4,23 +4,35 @@ Put each string's trigrams in order, rarest first. Two similar strings have so m
 their first two common trigrams lie near the front of both lists (the extended prefix filter of
 Wang, Li and Feng, SIGMOD 2012). Strings therefore meet only on a pair of rare trigrams, and a
 64-bit sketch of their sets dismisses most of those meetings inside the join. Both filters are
-exact: every qualifying pair is found. The meetings on a crowded signature are cut into tiles.
+exact: every qualifying pair is found.
+
+An alphabet has only so many trigrams, so in a large table even the rare pairs get crowded. Such a
+signature is lengthened by the next common trigram, again and again, which bounds the strings that
+each one meets on it. The meetings on a signature that stays crowded are cut into tiles.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolemirror.operators.joins import left_lookup
+from rolemirror.operators.joins import left_lookup, semi_join
 from rolemirror.operators.pair_join import pair_join
-from rolemirror.operators.partitions import spread
+from rolemirror.operators.partitions import shuffle_partitions, spread
 from rolemirror.runtime.workspace import materialize
 
 # Beyond this many trigrams a string meets others on single ones, as its pairs would be too many.
 _MAX_PAIRED_SIZE = 64
+# A signature on more texts than this is lengthened, within the limits below. None changes a result.
+_CROWD = 128
+_MAX_LENGTH = 8
+_MAX_SIGNATURES = 1024
+_MAX_BROADCAST_ROWS = 1 << 20
+_TEXTS_PER_TASK = 50_000
 
 
 def similar_pairs(rows: DataFrame, column: str, threshold: float) -> DataFrame:
@@ -37,21 +49,23 @@ def similar_pairs(rows: DataFrame, column: str, threshold: float) -> DataFrame:
     sets = materialize(_trigram_sets(spread(texts, "text")), "trigram-sets")
 
     # Of a pair's smaller set, a greater share must be in common than of its larger one.
-    smaller = _signatures(sets, share, 2 * share / (1 + share), "a")
-    larger = _signatures(sets, share, share, "b")
+    smaller = _signatures(sets, share, 2 * share / (1 + share))
+    partitions = max(shuffle_partitions(sets), sets.count() // _TEXTS_PER_TASK)
+    met = _meetings(smaller, _signatures(sets, share, share), share, partitions)
     size_a, size_b = F.col("size_a"), F.col("size_b")
     sizes = size_a + size_b
     least_unshared = F.greatest(F.expr("bit_count(sketch_a ^ sketch_b)"), size_b - size_a)
     could_qualify = sizes - least_unshared >= 2 * _at_least(share / (1 + share), sizes)
     is_ordered = (size_a < size_b) | ((size_a == size_b) & (F.col("text_a") < F.col("text_b")))
-    # The hint keeps Spark from broadcasting a side whose size it estimates before the explosion.
-    met = pair_join(larger, smaller.hint("merge"), "signature").where(could_qualify & is_ordered)
+    met = met.where(could_qualify & is_ordered)
     candidates = met.groupBy("text_a", "text_b").agg(F.max(sizes).alias("sizes"))
 
     common = F.col("common")
     either = F.col("sizes") - common
     shared = F.size(F.array_intersect(_trigrams("text_a"), _trigrams("text_b")))
-    verified = candidates.withColumn("common", shared).where(common >= _at_least(share, either))
+    # If this could be null, Spark would test that in the join, by computing it for every meeting.
+    counted = candidates.withColumn("common", F.coalesce(shared, F.lit(0)))
+    verified = counted.where(common >= _at_least(share, either))
     return verified.select("text_a", "text_b", (common / either).alias("similarity")).unionByName(
         sets.selectExpr("text AS text_a", "text AS text_b", "1D AS similarity")
     )
@@ -77,28 +91,88 @@ def _trigram_sets(texts: DataFrame) -> DataFrame:
     return counted.groupBy("text").agg(ordered.alias("trigrams"), sketch.alias("sketch"))
 
 
-def _signatures(sets: DataFrame, share: Fraction, own_share: Fraction, side: str) -> DataFrame:
-    """What a text can meet another on, if ``own_share`` of its trigrams have to be in common."""
+def _signatures(sets: DataFrame, share: Fraction, own_share: Fraction) -> DataFrame:
+    """What a text can meet another on, if ``own_share`` of its trigrams have to be in common.
+
+    A ``signature`` stands for ``length`` trigrams, of which the last is at ``place``. On the way
+    there it has passed over ``slack`` trigrams at most.
+    """
     size = F.size("trigrams")
-    front = F.slice("trigrams", 1, size - _at_least(own_share, size) + 2)
+    front = F.slice("trigrams", 1, F.col("slack") + 2)
     least_common = _at_least(share, size)
     needs_singles = (least_common == 1) | (size > _MAX_PAIRED_SIZE)
     needs_pairs = least_common <= _MAX_PAIRED_SIZE
-    # A single trigram is written as a pair with itself.
-    seconds = F.slice(
-        "front",
-        F.col("place") + F.when(needs_singles, 1).otherwise(2),
-        F.when(needs_pairs, size).otherwise(1),
-    )
-    return (
+    singles = (
         spread(sets, "text")
-        .withColumn("front", front)
-        .select("*", F.posexplode("front").alias("place", "first"))
-        .withColumn("second", F.explode(seconds))
-        .select(
-            F.xxhash64("first", "second").alias("signature"),
-            F.col("text").alias(f"text_{side}"),
-            size.alias(f"size_{side}"),
-            F.col("sketch").alias(f"sketch_{side}"),
-        )
+        .withColumn("slack", size - _at_least(own_share, size))
+        .select("*", F.posexplode(front).alias("place", "signature"))
+        .withColumn("signature", F.xxhash64("signature"))
+        .withColumns({"length": F.lit(1), "is_crowded": F.lit(False)})
+    )
+    return _lengthened(singles, needs_pairs, needs_singles)
+
+
+def _lengthened(signatures: DataFrame, grows: Column, also_stays: Column) -> DataFrame:
+    """Replace each signature that ``grows`` by one for each trigram that can be the next shared."""
+    place, is_longer = F.col("place"), F.col("next") > F.col("place")
+    first = F.when(grows & ~also_stays, place + 1).otherwise(place)
+    last = F.when(grows, F.expr("least(slack + length, size(trigrams) - 1)")).otherwise(place)
+    longer = F.xxhash64("signature", F.get("trigrams", "next"))
+    return signatures.withColumn("next", F.explode(F.sequence(first, last))).select(
+        *("text", "trigrams", "sketch", "slack"),
+        F.col("next").alias("place"),
+        F.when(is_longer, longer).otherwise(F.col("signature")).alias("signature"),
+        (F.col("length") + is_longer.cast("int")).alias("length"),
+        (F.col("is_crowded") & ~is_longer).alias("is_crowded"),
+    )
+
+
+def _meetings(smaller: DataFrame, larger: DataFrame, share: Fraction, partitions: int) -> DataFrame:
+    """Pair the texts that share a signature, once the crowded signatures have been lengthened."""
+    size, is_crowded = F.size("trigrams"), F.col("is_crowded")
+    least_common = _at_least(share, size)
+    has_crowds = False
+    for length in range(2, _MAX_LENGTH + 1):
+        is_newest = F.col("length") == length
+        counts = smaller.where(is_newest).groupBy("signature").count()
+        crowds = materialize(counts.where(F.col("count") > _CROWD), "crowds")
+        if not (n_crowds := crowds.count()):
+            break
+        has_crowds = True
+        if n_crowds <= _MAX_BROADCAST_ROWS:
+            crowds = F.broadcast(crowds)
+        marked = {"is_crowded": is_crowded | F.isnotnull("count")}
+        smaller = smaller.join(crowds, "signature", "left").withColumns(marked)
+        larger = larger.join(crowds, "signature", "left").withColumns(marked)
+        if length < _MAX_LENGTH:
+            limit = _slack_limit(length + 1)
+            grows = is_newest & is_crowded & (size - least_common < limit)
+            shares_more = least_common > length
+            # The larger text of a pair decides where they meet, so the smaller may need both.
+            may_fit_too_long = _at_least((1 - share) / share, size) >= limit
+            smaller = _lengthened(smaller, grows, ~shares_more | may_fit_too_long)
+            larger = _lengthened(larger, grows & shares_more, F.lit(False))
+
+    # The hints keep Spark from broadcasting a side whose size it estimates before the explosion.
+    sides = (smaller, "a"), (larger, "b")
+    a, b = (_as_side(rows.where(~is_crowded), side) for rows, side in sides)
+    a, b = (side.repartition(partitions, "signature") for side in (a, b))
+    met = b.join(a.hint("merge"), "signature")
+    if not has_crowds:
+        return met
+    a, b = (materialize(_as_side(rows.where(is_crowded), side), "crowded") for rows, side in sides)
+    return met.unionByName(pair_join(b, semi_join(a, b, ["signature"]).hint("merge"), "signature"))
+
+
+def _slack_limit(length: int) -> int:
+    """The least slack at which a text could get too many signatures of this length."""
+    return next(n for n in itertools.count() if math.comb(n + length, n) > _MAX_SIGNATURES)
+
+
+def _as_side(signatures: DataFrame, side: str) -> DataFrame:
+    return signatures.select(
+        "signature",
+        F.col("text").alias(f"text_{side}"),
+        F.size("trigrams").alias(f"size_{side}"),
+        F.col("sketch").alias(f"sketch_{side}"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations_with_replacement, product
 
@@ -99,6 +100,30 @@ def test_different_similar_names_on_one_signature_are_spread_and_complete(spark,
     assert largest_share(*meetings) < 1 / 8
 
 
+def test_meetings_per_name_stay_bounded_when_no_trigram_is_rare(spark, monkeypatch):
+    chance, made, meet = random.Random(1), [], similarity_join._meetings
+
+    def noting_meetings(*arguments):
+        made.append(meet(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(similarity_join, "_meetings", noting_meetings)
+    names = frame(spark, "name", [("".join(chance.choices("abcd", k=14)),) for _ in range(4000)])
+    found = []
+    for crowd in (16, 4000):
+        monkeypatch.setattr(similarity_join, "_CROWD", crowd)
+        found.append(bag(similarity_join.similar_pairs(names, "name", 0.7)))
+    assert found[0] == found[1]
+    assert made[0].count() < made[1].count() / 2
+
+
+def test_trigrams_are_compared_after_the_join_and_not_for_every_meeting(spark):
+    names = frame(spark, "name", [("john smith",), ("john smithe",)])
+    plan = final_plan(similarity_join.similar_pairs(names, "name", 0.7))
+    assert "array_intersect" in plan
+    assert not re.search("Join.*array_intersect", plan)
+
+
 @pytest.mark.parametrize(
     "name",
     ["name_match_candidates", "fuzzy_name_matches", "surname_search", "similar_account_names"],

@@ -9,6 +9,7 @@ from itertools import combinations_with_replacement, product
 
 import pytest
 
+from rolemirror.operators import similarity_join
 from rolemirror.operators.edit_distance_join import edit_distance_join
 from rolemirror.operators.similarity_join import similar_pairs
 from rolemirror.operators.substring_join import MAX_BROADCAST_BYTES, substring_join
@@ -104,3 +105,9 @@ def test_similarity_join_misses_no_pair(spark, threshold):
     table = frame(spark, "name", [(text,) for text in [*texts, *texts, None]])
     pairs = similar_pairs(table, "name", threshold).collect()
     assert bag((*sorted([a, b]), similarity) for a, b, similarity in pairs) == bag(expected)
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.7])
+def test_similarity_join_misses_no_pair_on_crowded_signatures(spark, monkeypatch, threshold):
+    monkeypatch.setattr(similarity_join, "_CROWD", 1)
+    test_similarity_join_misses_no_pair(spark, threshold)
