@@ -62,13 +62,18 @@ def temporary_workspace(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(
-    rows: DataFrame, label: str, until: ExitStack | None = None, apart_by: str | None = None
+    rows: DataFrame,
+    label: str,
+    until: ExitStack | None = None,
+    apart_by: str | None = None,
+    rows_per_file: int | None = None,
 ) -> DataFrame:
     """Compute rows once, into a Parquet table in the shared folder, and continue from that.
 
     Besides cutting the lineage, this gives later steps column pruning and a true size to plan by.
     With ``until``, the table is removed when that stack is closed. The rows of each value of the
-    column ``apart_by`` get files of their own, so that they can be read alone.
+    column ``apart_by`` get files of their own, so that they can be read alone. With
+    ``rows_per_file``, many tasks can read what a single one wrote.
     """
     spark = rows.sparkSession
     if until is None:
@@ -76,5 +81,6 @@ def materialize(
     else:
         parent = until.enter_context(filesystem.temporary_folder(spark, _application_folder(spark)))
         folder = posixpath.join(parent, label)
-    rows.write.parquet(folder, partitionBy=apart_by)
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    writer.parquet(folder, partitionBy=apart_by)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -7,11 +7,15 @@ every split how it starts and how many records precede it.
 
 The second scan numbers the records. A *plain* split, in which every line is a record, needs only
 arithmetic. Any other passes through a window of its own, so no group is ever larger than a split.
+
+A split here has a bounded number of lines, even where Spark can't cut the file, as with gzip.
+Compressed files are unpacked only once, into a table of lines that both scans read in many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from itertools import groupby
 from urllib.parse import unquote
 
@@ -24,13 +28,16 @@ from rolemirror.operators.joins import flag_present
 from rolemirror.operators.partitions import place_in_partition
 from rolemirror.operators.rows import union_all
 from rolemirror.runtime.filesystem import Entry, literal
+from rolemirror.runtime.workspace import materialize
 from rolemirror.sources.encodings import FOR_UTF8, Encoding
 
 RECORD_KEY = ("part", "record_no", "line_no")
 OPEN_QUOTE = "a quote is not closed"
 STRAY_QUOTE = "text follows the closing quote of a value that spans lines"
 
-_SPLIT = ("file_name", "offset")
+_SPLIT = ("file_name", "offset", "stretch")
+_LINES_PER_SPLIT = 1 << 15
+_PACKED = (".gz", ".bz2")
 # Whatever the cluster's settings, a file that is damaged or gone must not pass for a shorter one.
 _STRICT = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 
@@ -44,33 +51,44 @@ class RecordScan:
     """The records of some files, of which each starts with a header. Empty lines are no records.
 
     Both scans must cut the files alike, so use the object within ``session.steady_splits``.
+    With ``until``, the lines of compressed files are stored only until that stack is closed.
 
     Attributes:
-        has_pieces: Whether any record runs on beyond the end of a split.
+        has_pieces: Whether any record may span several lines.
     """
 
     def __init__(
-        self, spark: SparkSession, files: Sequence[Entry], separator: str, encoding: Encoding
+        self,
+        spark: SparkSession,
+        files: Sequence[Entry],
+        separator: str,
+        encoding: Encoding,
+        until: ExitStack | None = None,
     ) -> None:
         self._separator, self._encoding = separator, encoding
-        self._raw = raw_lines(spark, files).select(
+        raw = raw_lines(spark, files).select(
             "_metadata.file_name",
             F.col("_metadata.file_block_start").alias("offset"),
             place_in_partition().alias("place"),
             "value",
         )
+        if any(file.name.endswith(_PACKED) for file in files):
+            raw = raw.withColumn("value", F.col("value").cast("binary"))
+            raw = materialize(raw, "lines", until, rows_per_file=_LINES_PER_SPLIT)
+            raw = raw.withColumn("value", F.col("value").cast("string"))
+        self._raw = raw.withColumn("stretch", F.expr(f"place div {_LINES_PER_SPLIT}"))
         lines = self._lines(self._raw).withColumn("utf8_sign", encoding.utf8_sign(F.col("value")))
-        # One row per split, which is no more than Spark itself holds to plan the scan.
+        # Two short rows per split, which stand for megabytes of text.
         self._splits = [*_chained(_summaries(lines).collect(), files)]
-        self.has_pieces = any(split["runs_on"] for split in self._splits)
+        self.has_pieces = not all(split["is_plain"] for split in self._splits)
 
     def records(self) -> DataFrame:
         """The decoded ``text`` of each record, and the first ``fault`` that its lines show, if any.
 
         ``part`` is the file's place among the files. ``record_no`` counts within a file, where the
         header is 0, and ``line_no`` counts the data records of all files. ``file_line`` is the line
-        of the fault, or else the record's first. Unless a row ``is_whole``, it is only one split's
-        piece of a record; see ``joined_pieces``.
+        in the file. Unless a row ``is_whole``, it is only one line of a record that has several;
+        see ``joined_pieces``.
         """
         ways = {True: self._plain_records, False: self._gathered_records}
         return union_all(
@@ -121,28 +139,25 @@ class RecordScan:
         is_stray = F.col("starts_inside") & closes_within_field(F.col("text"), self._separator)
         fault = F.when(F.expr("record_no = unclosed"), OPEN_QUOTE).when(is_stray, STRAY_QUOTE)
         lines = _numbered(lines, n_begun).where("starts_inside OR NOT is_blank")
-        is_whole = F.expr("NOT (bool_and(starts_inside) OR bool_and(ends_inside))")
-        return _joined(lines.withColumn("fault", F.coalesce(fault, "fault")), _SPLIT, is_whole)
+        return lines.withColumn("fault", F.coalesce(fault, "fault")).selectExpr(
+            *RECORD_KEY, "file_line", "fault", "text", "NOT (starts_inside OR ends_inside) is_whole"
+        )
 
 
 def joined_pieces(pieces: DataFrame) -> DataFrame:
-    """Put together the records that cross splits.
+    """Put together the records of several lines, at the line of their first fault or their start.
 
     The text of a faulty one is not gathered, since a stray quote can swallow most of a file.
     """
     marked = flag_present(pieces, pieces.where("fault IS NOT NULL"), RECORD_KEY, "is_faulty")
-    return _joined(marked.withColumn("text", F.expr("if(is_faulty, NULL, text)")), (), F.lit(True))
-
-
-def _joined(lines: DataFrame, within: Sequence[str], is_whole: Column) -> DataFrame:
     first_fault = "min(if(fault IS NULL, NULL, struct(file_line, fault)))"
-    records = lines.groupBy(*within, *RECORD_KEY).agg(
+    lines = "collect_list(if(is_faulty, NULL, struct(file_line, text)))"
+    return marked.groupBy(*RECORD_KEY).agg(
         F.expr(f"nvl({first_fault}.file_line, min(file_line)) AS file_line"),
         F.expr(f"{first_fault}.fault AS fault"),
-        F.expr(r"array_join(sort_array(collect_list(struct(file_line, text))).text, '\n') AS text"),
-        is_whole.alias("is_whole"),
+        F.expr(rf"array_join(sort_array({lines}).text, '\n') AS text"),
+        F.lit(True).alias("is_whole"),
     )
-    return records.drop(*within)
 
 
 def _numbered(lines: DataFrame, n_begun: Column) -> DataFrame:
@@ -200,12 +215,15 @@ def _chained(summaries: Sequence[Row], files: Sequence[Entry]) -> Iterator[dict]
     """
     parts = {file.name: part for part, file in enumerate(files)}
     # Spark reports file names percent-encoded.
-    cases = {(parts[unquote(row.file_name)], row.offset, row.is_inside): row for row in summaries}
+    cases = {
+        (parts[unquote(row.file_name)], (row.offset, row.stretch), row.is_inside): row
+        for row in summaries
+    }
     earlier = 0
     for part, places in groupby(sorted({case[:2] for case in cases}), lambda place: place[0]):
         splits, is_inside, n_records, n_lines = [], False, 0, 0
-        for _, offset in places:
-            row = cases[part, offset, is_inside]
+        for _, start in places:
+            row = cases[part, start, is_inside]
             is_plain = row.n_records == row.n_lines and not row.runs_on
             before = {"records_before": n_records, "lines_before": n_lines}
             splits.append({**row.asDict(), **before, "part": part, "is_plain": is_plain})

@@ -13,8 +13,8 @@ record is *unreadable* if
   that have swallowed the records between them,
 - or it has another number of fields than the header.
 
-Files named ``*.gz`` or ``*.bz2`` are unpacked as they are read. A gzip file can't be split, so a
-large extract should come as bzip2 or in many parts.
+Files named ``*.gz`` or ``*.bz2`` are unpacked once. A gzip file can't be split, so one task
+unpacks it; many then parse its lines.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import csv
 import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -121,8 +121,8 @@ class Extract:
         Raises:
             ExtractError: For a file that can't be read to its end, such as a damaged archive.
         """
-        with steady_splits(self.spark), _naming_failed_files():
-            scan = RecordScan(self.spark, self.files, self.layout.separator, self.encoding)
+        with steady_splits(self.spark), _naming_failed_files(), ExitStack() as until:
+            scan = RecordScan(self.spark, self.files, self.layout.separator, self.encoding, until)
             first = self._parsed(scan.records(), pad_short_records)
         records = first.where("is_whole")
         if scan.has_pieces:

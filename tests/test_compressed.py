@@ -11,9 +11,10 @@ import random
 import pytest
 
 from rolemirror.runtime.session import session_settings
+from rolemirror.sources.csv_records import RecordScan
 from rolemirror.sources.extracts import ExtractError, open_extract
 from rolemirror.sources.layouts import Layout
-from tests.support import bag
+from tests.support import bag, final_plan
 
 LAYOUT = Layout({"code": "Code", "name": "Désignation"}, "|")
 SMALL_SPLITS = {"spark.sql.files.minPartitionNum": "8", "spark.sql.files.openCostInBytes": "1"}
@@ -46,6 +47,25 @@ def test_one_bzip2_file_is_read_in_many_splits(spark, tmp_path, records):
         assert bag(open_extract(spark, str(path), LAYOUT).read()) == numbered(records)
 
 
+def test_one_gzip_file_is_parsed_by_many_tasks(spark, tmp_path, records):
+    path, many = tmp_path / "centres.csv.gz", records * 8
+    path.write_bytes(gzip.compress(as_csv(many), compresslevel=1))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        extract = open_extract(spark, str(path), LAYOUT)
+        scanned = RecordScan(spark, extract.files, "|", extract.encoding).records()
+        per_task = scanned.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes = [size for _, size in per_task.collect()]
+        assert max(sizes) < sum(sizes) / 2
+        assert bag(extract.read()) == numbered(many)
+
+
+def test_an_archive_is_unpacked_only_once(spark, tmp_path, records):
+    (tmp_path / "centres.csv.bz2").write_bytes(bz2.compress(as_csv(records[:10])))
+    extract = open_extract(spark, str(tmp_path), LAYOUT)
+    scan = RecordScan(spark, extract.files, "|", extract.encoding)
+    assert "FileScan text" not in final_plan(scan.records())
+
+
 def test_parts_may_be_packed_in_different_ways(spark, tmp_path, records):
     (tmp_path / "1.csv.gz").write_bytes(gzip.compress(as_csv(records[:10])))
     (tmp_path / "2.csv").write_bytes(as_csv(records[10:20]))
