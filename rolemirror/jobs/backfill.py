@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from rolemirror.config import SyncConfig
 from rolemirror.jobs.tables import TABLE_SCHEMAS, source_tables
+from rolemirror.operators.partitions import shuffle_partitions
 from rolemirror.operators.rows import union_labelled
 from rolemirror.plans.roster import people_mentions
-from rolemirror.runtime.session import run_together
+from rolemirror.runtime.session import run_together, session_settings
 from rolemirror.sources.tables import TableStore, conform, read_or_empty
 
 _COUNTED_AS = {"cost_centres": "centres", "users": "people", "cc_users": "assignments"}
@@ -23,6 +24,11 @@ _WEEKS_SCHEMA = (
     "week_date date, centres bigint, people bigint, assignments bigint, malformed bigint, "
     "checksum string, load string"
 )
+# Unpacked into entries, lines take many times the bytes by which Spark sizes a task.
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
 
 
 class WeeklySnapshots:
@@ -50,20 +56,30 @@ class WeeklySnapshots:
         return read_or_empty(self._spark, folder, TABLE_SCHEMAS[table])
 
     def backfill(
-        self, archive: DataFrame, config: SyncConfig, weeks_per_step: int = 13
+        self,
+        archive: DataFrame,
+        config: SyncConfig,
+        weeks_per_step: int = 13,
+        lines_per_task: int = 100_000,
     ) -> list[date]:
         """Load the weeks that are new, or whose lines or settings have changed, and return them.
 
         The weeks of one step share their Spark jobs; a stop loses the work of one step at most.
+        Its shuffles get a partition per ``lines_per_task``, so that larger weeks make more tasks
+        and not larger ones.
         """
         line_hash = F.xxhash64(*archive.columns, F.lit(repr(config))).cast("decimal(28, 0)")
         checksum = F.sum(line_hash).cast("string").alias("checksum")
-        weeks = archive.groupBy("week_date").agg(checksum)
-        stale = weeks.join(self._register.read(_WEEKS), weeks.columns, "left_anti")
+        weeks = archive.groupBy("week_date").agg(checksum, F.count("*").alias("lines"))
+        stale = weeks.join(self._register.read(_WEEKS), ["week_date", "checksum"], "left_anti")
         pending = sorted(stale.collect())
         for start in range(0, len(pending), weeks_per_step):
-            self._load(archive, config, dict(pending[start : start + weeks_per_step]))
-        return [week for week, _ in pending]
+            step = pending[start : start + weeks_per_step]
+            needed = sum(week.lines for week in step) // lines_per_task + 1
+            tasks = {"spark.sql.shuffle.partitions": str(max(needed, shuffle_partitions(archive)))}
+            with session_settings(self._spark, _SMALL_TASKS | tasks):
+                self._load(archive, config, {week.week_date: week.checksum for week in step})
+        return [week.week_date for week in pending]
 
     def _load(self, archive: DataFrame, config: SyncConfig, checksums: Mapping[date, str]) -> None:
         is_loading = F.col("week_date").isin(list(checksums))

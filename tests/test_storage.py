@@ -14,7 +14,7 @@ from rolemirror.jobs.tables import check_tables, open_tables, source_tables
 from rolemirror.operators.constraints import ConstraintError
 from rolemirror.plans.history import assignment_history
 from rolemirror.runtime.filesystem import exists
-from rolemirror.runtime.session import run_behind, run_together
+from rolemirror.runtime.session import run_behind, run_together, session_settings
 from rolemirror.runtime.workspace import materialize, shared_folder, temporary_workspace
 from rolemirror.sources.dataset import SCHEMAS, Dataset
 from rolemirror.sources.tables import TableStore
@@ -157,6 +157,26 @@ def test_a_stopped_backfill_resumes_and_late_lines_reload_only_their_week(
             assert bag(snapshots.read(table, week), *rows.columns) == bag(rows)
 
 
+def test_a_larger_week_is_backfilled_by_more_tasks(spark, tmp_path):
+    lines = [
+        {"line_no": n, "week_date": date(2020, 1, 6), "cost_centre_code": f"C{n}", "cfos": "A (a)"}
+        for n in range(1000)
+    ]
+    snapshots = WeeklySnapshots(spark, str(tmp_path))
+    settings = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        archive = frame(spark, SCHEMAS["source_archive"], lines)
+        snapshots.backfill(archive, DEFAULTS, lines_per_task=100)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    stored = spark.read.parquet(*map(str, (tmp_path / "snapshots" / "cc_users").iterdir()))
+    per_task = [count for _, count in stored.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == 1000
+    assert max(per_task) < 200
+
+
 def test_history_spans_more_weeks_than_a_machine_word_has_bits(spark):
     weeks = [date(2020, 1, 6) + timedelta(weeks=number) for number in range(140)]
     lines = [
