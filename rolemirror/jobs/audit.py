@@ -32,7 +32,7 @@ class _Week:
         self.extracts, self.config, self.expression = extracts, config, expression
         self.source, self.staff = extracts["source_centres"], extracts["staff_directory"]
         self.accounts, self.centres = extracts["target_accounts"], extracts["target_centres"]
-        self.people = identity.Resolution(extracts, config, reuse_search=True)
+        self.people = identity.Resolution(extracts, config, reuse_search=True, reuse_stages=True)
 
     @cached_property
     def diff(self) -> AccessDiff:
@@ -42,7 +42,7 @@ class _Week:
 AUDITS: Mapping[str, Callable[[_Week], DataFrame]] = {
     "key_violations": lambda week: extract_audits.broken_keys(week.extracts, week.config),
     "orphan_rows": lambda week: extract_audits.broken_links(week.extracts),
-    "source_conflicts": lambda week: extract_audits.source_conflicts(week.source, week.config),
+    "source_conflicts": lambda week: extract_audits.source_conflicts(week.people),
     "directory_dropped_rows": lambda week: directory.dropped_rows(week.staff),
     "missing_supervisors": lambda week: hierarchy.missing_supervisors(week.staff),
     "centre_master_diff": lambda week: extract_audits.centre_master_diff(

@@ -15,6 +15,7 @@ from rolemirror.operators.constraints import key_violations, orphan_rows
 from rolemirror.operators.joins import anti_join, semi_join
 from rolemirror.operators.rows import keep_first, union_labelled
 from rolemirror.plans import roster
+from rolemirror.plans.identity import Resolution
 
 
 def broken_keys(extracts: Mapping[str, DataFrame], config: SyncConfig) -> DataFrame:
@@ -56,7 +57,7 @@ def broken_links(extracts: Mapping[str, DataFrame]) -> DataFrame:
     return union_labelled(rules, "rule_name").select("rule_name", "line_no", "missing_key")
 
 
-def source_conflicts(source: DataFrame, config: SyncConfig) -> DataFrame:
+def source_conflicts(people: Resolution) -> DataFrame:
     """The cost centres and people with several names in the weekly file, and the name kept."""
 
     def conflicts(spellings: DataFrame, kept: DataFrame) -> DataFrame:
@@ -64,10 +65,11 @@ def source_conflicts(source: DataFrame, config: SyncConfig) -> DataFrame:
         counts = named.groupBy("key_value").agg(F.count_distinct("name").alias("variants"))
         return counts.where("variants > 1").join(kept.toDF("key_value", "kept_name"), "key_value")
 
-    lines, mentions = roster.coded_lines(source, config), roster.usable_mentions(source, config)
+    source, config = people.extracts["source_centres"], people.config
+    lines = roster.coded_lines(source, config)
     kinds = {
         "centre": conflicts(lines, roster.cost_centre_dim(source, config)),
-        "person": conflicts(mentions, roster.people_dim(mentions, config)),
+        "person": conflicts(people.mentions, people.named),
     }
     return union_labelled(kinds, "kind")
 

@@ -55,6 +55,8 @@ class Resolution:
         extracts: Has ``source_centres``, ``staff_directory`` and ``target_accounts``.
         config: The settings of the sync.
         reuse_search: Store the name search's hits, for callers that take several results from it.
+        reuse_stages: Also store ``mentions``, ``named`` and ``users``, so that the lists of the
+            weekly file are unpacked once however many results are taken.
     """
 
     def __init__(
@@ -62,15 +64,22 @@ class Resolution:
         extracts: Mapping[str, DataFrame],
         config: SyncConfig,
         reuse_search: bool = False,
+        reuse_stages: bool = False,
     ) -> None:
         self.extracts = extracts
         self.config = config
         self._reuse_search = reuse_search
+        self._reuse_stages = reuse_stages
+
+    def _stage(self, rows: DataFrame, label: str) -> DataFrame:
+        return materialize(rows, label) if self._reuse_stages else rows
 
     @cached_property
     def mentions(self) -> DataFrame:
         """The usable entries of the weekly file."""
-        return roster.usable_mentions(self.extracts["source_centres"], self.config)
+        entries = roster.usable_mentions(self.extracts["source_centres"], self.config)
+        needed = entries.select(*roster.ASSIGNMENT_KEY, "fullname", "line_no", "list_pos")
+        return materialize(needed, "mentions") if self._reuse_stages else entries
 
     @cached_property
     def bridge(self) -> DataFrame:
@@ -80,7 +89,7 @@ class Resolution:
     @cached_property
     def named(self) -> DataFrame:
         """The people whom the weekly file names."""
-        return roster.people_dim(self.mentions, self.config)
+        return self._stage(roster.people_dim(self.mentions, self.config), "named")
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -97,7 +106,7 @@ class Resolution:
     @cached_property
     def users(self) -> DataFrame:
         """The people after both kinds of matching."""
-        return apply_name_matches(self.enriched, self.search)
+        return self._stage(apply_name_matches(self.enriched, self.search), "users")
 
 
 def confirmed_matches(reviews: DataFrame) -> DataFrame:

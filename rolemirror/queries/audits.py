@@ -32,7 +32,7 @@ def damaged_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost centres and people that the weekly file names in several ways, and the name kept."""
     data = Dataset(spark, data_dir)
-    return extract_audits.source_conflicts(data["source_centres"], data.config)
+    return extract_audits.source_conflicts(Resolution(data, data.config))
 
 
 def directory_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,11 @@ from rolemirror.operators.pair_join import pair_join, pairs_within
 from rolemirror.operators.partitions import spread
 from rolemirror.operators.rows import keep_first
 from rolemirror.operators.substring_join import substring_join
+from rolemirror.plans.extract_audits import source_conflicts
+from rolemirror.plans.identity import Resolution
 from rolemirror.queries.catalog import QUERIES
 from rolemirror.runtime.session import session_settings
+from rolemirror.sources.dataset import Dataset
 from tests.support import bag, final_plan, frame, sql_rows, write_dataset
 
 # A cluster in miniature: nothing fits a broadcast, and a few kilobytes make a partition large.
@@ -174,6 +177,15 @@ def test_name_matching_has_only_equi_joins_and_stays_in_the_jvm(spark, awkward_d
     assert not re.search("CartesianProduct|NestedLoop|Python", plan)
 
 
+def test_reused_stages_unpack_the_weekly_lists_once(spark, awkward_dir):
+    data = Dataset(spark, str(awkward_dir))
+    people = Resolution(data, data.config, reuse_stages=True)
+    results = {"source_conflicts": source_conflicts(people), "assignment_bridge": people.bridge}
+    for name, rows in results.items():
+        assert "posexplode" not in final_plan(rows)
+        assert bag(rows) == sql_rows(awkward_dir, name)
+
+
 def test_scans_are_pruned_and_filtered(spark, awkward_dir):
     plan = final_plan(QUERIES["cost_centre_dim"](spark, str(awkward_dir)))
     assert "PushedFilters: [IsNotNull(cost_centre_code)]" in plan
