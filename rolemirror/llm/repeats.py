@@ -23,6 +23,7 @@ from rolemirror.llm.batches import map_texts, records_of, slices
 from rolemirror.llm.coded_words import split_words, word_hashes
 from rolemirror.llm.columns import text_or_empty
 from rolemirror.llm.interval_tree import merged_spans
+from rolemirror.llm.key_filter import flag_possible
 from rolemirror.llm.packing import packed_runs
 from rolemirror.llm.phases import settle
 from rolemirror.llm.segments import DIVERSE
@@ -114,7 +115,9 @@ class RepeatedBytes(Repeats):
                 yield key, key["doc_id"], len(text), spans, kept
 
         covered = _with_merged_spans(self._marks.select("key", "spans"))
-        texts = self._texts.join(covered, "key", "left")
+        flagged = flag_possible(self._texts, covered, "key", "may_repeat")
+        joined = flagged.where("may_repeat").join(covered, "key", "left")
+        texts = union_all([joined, flagged.where("NOT may_repeat")])
         texts = texts.select("key", "text", "spans.start", "spans.end")
         schema = f"{_KEY}, doc_id long, n_bytes long, spans {SPANS}, kept binary"
         return map_texts(texts, cut, schema)

@@ -26,6 +26,7 @@ from rolemirror.llm.batches import (
     to_table,
 )
 from rolemirror.llm.interval_tree import BucketScan
+from rolemirror.llm.key_filter import flag_possible
 from rolemirror.llm.packing import unpacked_runs
 from rolemirror.llm.phases import settle
 from rolemirror.llm.segments import DIVERSE, MAX_LENGTH, Cut, Segments, anchor_widths
@@ -81,7 +82,7 @@ class SuffixBuckets:
         with ExitStack() as scratch:
             for width in anchor_widths(self.min_length):
                 places.append(self._suspects(texts, width, scratch if places else None))
-                segments = settle(self._different(texts, places[-1]), "segment-texts", scratch)
+                segments = self._different(texts, places[-1], scratch)
                 n_segments += segments.count()
                 share = max(n_segments // shuffle_partitions(segments), _SMALL_BUCKET)
                 is_crowded = F.col("count") > min(share, self.bucket_limit)
@@ -128,8 +129,8 @@ class SuffixBuckets:
             suspects = inner_join(placed, uses.where("uses > 1").drop("uses"), ["anchor"])
             return settle(suspects.drop("is_periodic"), "suspects", until)
 
-    def _different(self, texts: DataFrame, suspects: DataFrame) -> DataFrame:
-        """Each segment once, with the ``text`` of one of its copies."""
+    def _different(self, texts: DataFrame, suspects: DataFrame, until: ExitStack) -> DataFrame:
+        """Each segment once, with the ``text`` of one of its copies, as a stored table."""
         chosen = suspects.groupBy(*_SEGMENT, "n_suffixes").agg(
             F.sum("copies").alias("copies"),
             *(agreed(name).alias(name) for name in ("owner", "left", "right")),
@@ -137,8 +138,11 @@ class SuffixBuckets:
         )
         unit, size = self.symbol.itemsize, f"n_suffixes + {self.min_length} - int(right < 0)"
         text = F.expr(f"substring(text, {unit} * start + 1, int({unit} * ({size})))")
-        fetched = texts.select("key", "text").join(chosen.select("*", "place.*"), "key")
-        return fetched.withColumn("text", text).drop("key", "start", "place")
+        with ExitStack() as scratch:
+            chosen = settle(chosen.select("*", "place.*").drop("place"), "chosen", scratch)
+            sources = flag_possible(texts.select("key", "text"), chosen, "key", "is_needed")
+            fetched = sources.where("is_needed").join(chosen, "key").withColumn("text", text)
+            return settle(fetched.drop("key", "start", "is_needed"), "segment-texts", until)
 
     def _scanned(self, segments: DataFrame, n_segments: int) -> DataFrame:
         """The marks within each segment. Buckets are scanned many small ones at a time."""
